@@ -1,0 +1,169 @@
+"""Small models of box geometry. Spark reduces the boxes to sufficient statistics and applies what is fitted to them."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boxledger.catalog import Catalog
+from boxledger.functions.geometry import box_area, has_frame, is_valid_box
+from boxledger.schema import CORNERS, TEST, TRAIN
+from boxledger.workspace import materialize, materialize_counted
+
+# Cells per axis of the shape histogram, which bounds what is fitted outside Spark's tasks.
+_HISTOGRAM_CELLS = 128
+
+# The most class centroids that are broadcast at a time.
+CENTROIDS_PER_PASS = 50_000
+
+_NEAREST_TYPE = "STRUCT<distance: DOUBLE, breed_id: BIGINT>"
+
+
+def cluster_box_shapes(catalog: Catalog, per_side: int = 3, tolerance: float = 0.002) -> DataFrame:
+    """Assign every valid box to one of at most `per_side` squared typical shapes relative to its image, by k-means.
+
+    The centres start as the means of equally full groups by width, then height. They settle first on a histogram of
+    fixed size, and then in passes over all boxes until none is further than `tolerance` from the mean of its boxes.
+    """
+    shapes = materialize(
+        catalog.boxes.where(is_valid_box())
+        .join(catalog.images.where(has_frame()), "image_id")
+        .selectExpr("bbox_id", "(xmax - xmin) / width AS rel_width", "(ymax - ymin) / height AS rel_height")
+    )
+    mean_shape = [F.avg(side).alias(side) for side in ("rel_width", "rel_height")]
+    cell = (F.floor(_HISTOGRAM_CELLS / (1 + F.col(side))) for side in ("rel_width", "rel_height"))
+    histogram = shapes.groupBy(*cell).agg(*mean_shape, F.count("*").alias("boxes"))
+    cells = _to_matrix(histogram.select("rel_width", "rel_height", "boxes"))
+    centres = _settle(cells, _even_grid(cells, per_side)) if len(cells) else np.zeros((1, 2))
+    while True:
+        assigned = _with_nearest_centre(shapes, centres)
+        clusters = _to_matrix(assigned.groupBy("centre_width", "centre_height").agg(*mean_shape))
+        if (np.linalg.norm(clusters[:, :2] - clusters[:, 2:], axis=1) <= tolerance).all():
+            return assigned
+        centres = clusters[:, 2:]
+
+
+def estimate_missing_sizes(catalog: Catalog) -> DataFrame:
+    """Estimate unknown sizes from how far an image's valid boxes reach.
+
+    ln(width) and ln(height) are each fitted to ln(largest xmax) and ln(largest ymax) by ordinary least squares. The
+    estimates are null if the images that have a size don't determine the fit.
+    """
+    reach = catalog.boxes.where(is_valid_box()).groupBy("image_id").agg(F.max("xmax").alias("x"), F.max("ymax").alias("y"))
+    samples = reach.where("x > 0 AND y > 0").join(catalog.images, "image_id")
+    samples = materialize(samples.selectExpr("image_id", "ln(x) AS x", "ln(y) AS y", "width", "height"))
+    variables = [F.col("x"), F.col("y"), F.ln("width"), F.ln("height")]
+    count, means, covariances = samples.where(has_frame()).agg(
+        F.count("*"),
+        F.array(*map(F.avg, variables)),
+        F.array(*(F.array(*(F.covar_pop(predictor, other) for other in variables)) for predictor in variables[:2])),
+    ).first()
+
+    estimates = [F.lit(None).cast("double")] * 2
+    covariances = np.array(covariances, dtype=float)
+    if count >= 3 and np.linalg.matrix_rank(covariances[:, :2], tol=1e-13 * covariances[:, :2].trace() + 1e-24) == 2:
+        slopes = np.linalg.solve(covariances[:, :2], covariances[:, 2:]).T.tolist()
+        x, y = F.col("x") - means[0], F.col("y") - means[1]
+        estimates = [F.exp(x * by_x + y * by_y + level) for (by_x, by_y), level in zip(slopes, means[2:])]
+    return samples.where("width IS NULL OR height IS NULL").select(
+        "image_id",
+        estimates[0].alias("width_estimate"),
+        estimates[1].alias("height_estimate"),
+        F.lit(count).cast("long").alias("training_images"),
+    )
+
+
+def predict_breed_from_geometry(catalog: Catalog, centroids_per_pass: int = CENTROIDS_PER_PASS) -> DataFrame:
+    """Predict each test image's class as the one whose train images, on average, frame their largest box most alike.
+
+    An accuracy well above chance means that framing alone gives the class away. If there are more classes than may
+    be broadcast, the test images meet them in several passes and keep the nearest so far.
+    """
+    largest = F.min(F.struct(-box_area(), "bbox_id", *CORNERS)).alias("box")
+    features = materialize(
+        catalog.boxes.where(is_valid_box())
+        .groupBy("image_id")
+        .agg(largest)
+        .join(catalog.images.where(has_frame()), "image_id")
+        .join(catalog.splits, "image_id")
+        .selectExpr("image_id", "breed_id", "split", *(f"box.{c} / {side} AS {c}" for c, side in zip(CORNERS, ["width", "height"] * 2)))
+    )
+    train = features.where(F.col("split") == TRAIN)
+    centroids, count = materialize_counted(train.groupBy("breed_id").agg(*(F.avg(c).alias(c) for c in CORNERS)))
+
+    nothing_yet = F.lit(None).cast(_NEAREST_TYPE)
+    test = features.where(F.col("split") == TEST).withColumn("nearest", nothing_yet)
+    passes = math.ceil(count / centroids_per_pass)
+    for share in range(passes):
+        nearest = _nearest_centroid(centroids.where(F.pmod(F.xxhash64("breed_id"), F.lit(passes)) == share))
+        test = (materialize(test) if share else test).withColumn("nearest", F.least("nearest", nearest))
+    return test.select("image_id", "breed_id", F.col("nearest.breed_id").alias("predicted_breed_id"))
+
+
+def _to_matrix(few_rows: DataFrame) -> np.ndarray:
+    """An aggregate of bounded size as a matrix, sorted so that it doesn't depend on partitioning."""
+    matrix = np.column_stack([column.to_numpy() for column in few_rows.toArrow().columns])
+    return matrix[np.lexsort(matrix.T[::-1])]
+
+
+def _even_grid(cells: np.ndarray, per_side: int) -> np.ndarray:
+    """The means of `per_side` equally heavy groups by width, each cut into as many by height."""
+
+    def cut(weights: np.ndarray, axis: int) -> list[np.ndarray]:
+        order = np.argsort(cells[:, axis], kind="stable")
+        ends = np.cumsum(weights[order])[np.argsort(order)]
+        size, larger = divmod(int(weights.sum()), per_side)
+        bounds = [part * size + min(part, larger) for part in range(per_side + 1)]
+        return [np.clip(ends, low, high) - np.clip(ends - weights, low, high) for low, high in zip(bounds, bounds[1:])]
+
+    groups = [group for column in cut(cells[:, 2], 0) for group in cut(column, 1) if group.any()]
+    return np.array([np.average(cells[:, :2], axis=0, weights=group) for group in groups])
+
+
+def _settle(cells: np.ndarray, centres: np.ndarray, max_steps: int = 300) -> np.ndarray:
+    """Lloyd's algorithm on weighted cells."""
+    points, weights = cells[:, :2], cells[:, 2]
+    for _ in range(max_steps):
+        nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        moved = np.array([np.average(points[nearest == k], axis=0, weights=weights[nearest == k]) for k in np.unique(nearest)])
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
+
+
+def _with_nearest_centre(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
+    offers = (
+        f"struct(hypot(rel_width - {width!r}D, rel_height - {height!r}D) AS distance,"
+        f" {number} AS cluster_no, {width!r}D AS centre_width, {height!r}D AS centre_height)"
+        for number, (width, height) in enumerate(centres.tolist(), start=1)
+    )
+    nearest = shapes.selectExpr("*", f"array_min(array({', '.join(offers)})) AS nearest")
+    return nearest.select(*shapes.columns, "nearest.*").drop("distance")
+
+
+def _nearest_centroid(centroids: DataFrame) -> Column:
+    """The (distance, breed_id) of the centroid nearest to the row's relative corners; ties go to the lowest id."""
+    table = centroids.toArrow().sort_by("breed_id")
+    if not table.num_rows:
+        return F.lit(None)
+    model = (table["breed_id"].to_numpy(), [table[name].to_numpy() for name in CORNERS])
+    shared = centroids.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf(_NEAREST_TYPE)
+    def nearest(*corners: pa.Array) -> pa.Array:
+        breed_ids, positions = shared.value
+        points = [corner.to_numpy() for corner in corners]
+        distances, choices = np.empty(len(points[0])), np.empty(len(points[0]), dtype=np.int64)
+        step = max(1, 250_000 // len(breed_ids))
+        for start in range(0, len(distances), step):
+            rows = slice(start, start + step)
+            squares = sum((point[rows, None] - position) ** 2 for point, position in zip(points, positions))
+            distances[rows], choices[rows] = squares.min(axis=1), breed_ids[squares.argmin(axis=1)]
+        return pa.StructArray.from_arrays([distances, choices], ["distance", "breed_id"])
+
+    return nearest(*CORNERS)
