@@ -2,87 +2,114 @@
 
     <annotation>
       <size><width>100</width><height>80</height></size>
-      <object><name>toy_terrier</name><bndbox><xmin>0</xmin><ymin>0</ymin><xmax>9</xmax><ymax>9</ymax></bndbox></object>
+      <object>
+        <name>toy_terrier</name>
+        <bndbox><xmin>0</xmin><ymin>0</ymin><xmax>9</xmax><ymax>9</ymax></bndbox>
+      </object>
     </annotation>
 
 The top element may have any name. Only direct children count, and of repeated elements the first one, except that
-every `object` is read.
+every `object` is read. Each public function gives null for text that is not exactly one well-formed document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boxledger.functions.numbers import truncated_number
-from boxledger.schema import CORNERS
+from boxledger.functions.plain_documents import is_plain, plain_content
+from boxledger.schema import CORNERS, SIDES
 
 # Every element is declared as an array, because for a plain field `from_xml` would keep the last occurrence.
-SIZE = "size ARRAY<STRUCT<width: ARRAY<STRING>, height: ARRAY<STRING>>>"
-OBJECT_BOXES = f"object ARRAY<STRUCT<bndbox: ARRAY<STRUCT<{', '.join(f'{c}: ARRAY<STRING>' for c in CORNERS)}>>>>"
-OBJECT_NAMES = "object ARRAY<STRUCT<name: ARRAY<STRING>>>"
+_SIZE = "size ARRAY<STRUCT<width: ARRAY<STRING>, height: ARRAY<STRING>>>"
+_BOXES = f"object ARRAY<STRUCT<bndbox: ARRAY<STRUCT<{', '.join(f'{name}: ARRAY<STRING>' for name in CORNERS)}>>>>"
+_NAMES = "object ARRAY<STRUCT<name: ARRAY<STRING>>>"
 
-_WHITE_SPACE = " \t\r\n"
 _END_MARK = "end_of_annotation_document"
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "_unparsed"}
 
 # What XML allows outside the top element: white space, comments and processing instructions.
-_FILLER = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?>(?s:.*?)\?>))*+"
-_LAST_END_TAG = rf"</[^<>]++>{_FILLER}\z"
-_LONE_EMPTY_ELEMENT = rf"\A\x{{FEFF}}?{_FILLER}(?:<!DOCTYPE[^<>]*+>{_FILLER})?<[^<>]+/>{_FILLER}\z"
+_FILLER = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)\b)(?>(?s:.*?)\?>))*+"
+_PROLOG = rf"\A\x{{FEFF}}?(?:<\?xml\s[^<>]*+>)?{_FILLER}(?:<!DOCTYPE[^<>]*+>{_FILLER})?"
+_LONE_EMPTY_ELEMENT = rf"{_PROLOG}<[^<>]+/>{_FILLER}\z"
+_UP_TO_LAST_END_TAG = rf"\A((?s:.*))(?=</[^<>]++>{_FILLER}\z)"
 
 
-def parse_document(xml: Column, *parts: str) -> Column:
-    """The wanted `parts` of a document as a struct; see `is_well_formed` before using it.
+def content_of(xml: Column) -> Column:
+    """A document's numbers, as a struct of `size` and `boxes`.
 
-    `from_xml` stops reading where the top element closes, and would accept two documents run together. A marker is
-    therefore put before the text's last end tag: it shows up under the top element only if that tag closes it.
+    `size` has `width` and `height`, and is null if either is missing or empty. `boxes` has `object_no` and the corners
+    of every object with a box, in document order; a missing corner is 0. Any value that is not a number is null.
     """
-    marked = F.regexp_replace(xml, _LAST_END_TAG, f"<{_END_MARK}/>$0")
-    return F.from_xml(marked, ", ".join([*parts, f"{_END_MARK} STRING", "_unparsed STRING"]), _OPTIONS)
+    return F.when(is_plain(xml), plain_content(xml)).otherwise(parsed_content(xml))
 
 
-def is_well_formed(xml: Column, document: Column) -> Column:
-    """Whether `xml`, which `parse_document` turned into `document`, is exactly one well-formed document."""
-    return document["_unparsed"].isNull() & (document[_END_MARK].isNotNull() | xml.rlike(_LONE_EMPTY_ELEMENT))
+def parsed_content(xml: Column) -> Column:
+    """`content_of` without the shortcut for plain documents."""
 
+    def read(document: Column) -> Column:
+        width, height = (_text(_first(document, "size"), side) for side in SIDES)
+        size = F.struct(truncated_number(width).alias("width"), truncated_number(height).alias("height"))
+        boxes = _boxes(document, lambda text, name: truncated_number(F.coalesce(text, F.lit("0"))).alias(name))
+        return F.struct(F.when((width != "") & (height != ""), size).alias("size"), boxes.alias("boxes"))
 
-def first_child(parent: Column, name: str) -> Column:
-    return F.get(parent[name], 0)
+    return _parse(xml, [_SIZE, _BOXES], read)
 
 
-def child_text(parent: Column, name: str) -> Column:
-    """The text of the first such child, up to any element nested in it; null if there is no such child."""
-    content = first_child(parent, name)
-    return F.when(content.contains("</"), F.substring_index(content, "<", 1)).otherwise(content)
+def box_texts_of(xml: Column) -> Column:
+    """`object_no` and each `<corner>_text` of every object with a box: trimmed, and null if the element is missing."""
+    return _parse(xml, [_BOXES], lambda top: _boxes(top, lambda text, name: _trim(text).alias(f"{name}_text")))
 
 
-def trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+def object_names_of(xml: Column) -> Column:
+    """Every object's trimmed name, which is empty if it has none."""
 
+    def name(item: Column) -> Column:
+        return _trim(F.coalesce(_text(item, "name"), F.lit("")))
 
-def size_of(document: Column) -> Column:
-    """A struct of `width` and `height`, each null if it is not a number; null if either is missing or empty."""
-    size = first_child(document, "size")
-    width, height = child_text(size, "width"), child_text(size, "height")
-    numbers = F.struct(truncated_number(width).alias("width"), truncated_number(height).alias("height"))
-    return F.when((width != "") & (height != ""), numbers)
+    return _parse(xml, [_NAMES], lambda document: F.transform(document["object"], name))
 
 
-def is_bad_size(size: Column) -> Column:
-    """Whether the result of `size_of` is a size that was given, but not in numbers."""
-    return size.isNotNull() & (size["width"].isNull() | size["height"].isNull())
+def _parse(xml: Column, fields: list[str], read: Callable[[Column], Column]) -> Column:
+    """What `read` makes of the document's `fields`.
 
+    `from_xml` stops reading where the top element closes, and would accept two documents run together. A marker is
+    therefore put before the text's last end tag: it shows up under the top element only if that tag closes it.
+    """
 
-def boxes_of(document: Column) -> Column:
-    """`object_no` and the corners of every object that has a box, in document order.
+    def read_if_whole(document: Column) -> Column:
+        is_whole = document[_END_MARK].isNotNull() | xml.rlike(_LONE_EMPTY_ELEMENT)
+        return F.when(document["_unparsed"].isNull() & is_whole, read(document))
+
+    marked = F.regexp_replace(xml, _UP_TO_LAST_END_TAG, f"$1<{_END_MARK}/>")
+    parsed = F.from_xml(marked, ", ".join([*fields, f"{_END_MARK} STRING", "_unparsed STRING"]), _OPTIONS)
+    # As the argument of a lambda, the document is parsed once however often it is used.
+    return F.transform(F.array(parsed), read_if_whole)[0]
 
-    A missing corner is 0 and one that is not a number is null. Objects without a box take a number too.
-    """
+
+def _boxes(document: Column, read_corner: Callable[[Column, str], Column]) -> Column:
+    """Objects without a box are left out, but they take up an `object_no` too."""
 
     def read_box(item: Column, index: Column) -> Column:
-        box = first_child(item, "bndbox")
-        numbers = [truncated_number(F.coalesce(child_text(box, name), F.lit("0"))).alias(name) for name in CORNERS]
-        return F.when(box.isNotNull(), F.struct((index + 1).alias("object_no"), *numbers))
+        box = _first(item, "bndbox")
+        corners = (read_corner(_text(box, name), name) for name in CORNERS)
+        return F.when(box.isNotNull(), F.struct((index + 1).alias("object_no"), *corners))
 
     return F.coalesce(F.array_compact(F.transform(document["object"], read_box)), F.array())
+
+
+def _first(parent: Column, name: str) -> Column:
+    return F.get(parent[name], 0)
+
+
+def _text(parent: Column, name: str) -> Column:
+    """The text of the first such child, up to any element nested in it; null if there is no such child."""
+    content = _first(parent, name)
+    return F.when(content.contains("</"), F.substring_index(content, "<", 1)).otherwise(content)
+
+
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n"))

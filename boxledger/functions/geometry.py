@@ -44,12 +44,20 @@ def overlap_ratio(one: Column, other: Column) -> Column:
 
 def overlap_by_half(one: Column, other: Column) -> Column:
     """Whether `overlap_ratio` is at least one half, decided in exact integer arithmetic."""
-    return is_half_of_union(shared_area(one, other), box_area(one), box_area(other))
+    (left, top, right, bottom), (other_left, other_top, other_right, other_bottom) = corners(one), corners(other)
+    touch = (left < other_right) & (other_left < right) & (top < other_bottom) & (other_top < bottom)
+    return touch & is_half_of_union(shared_area(one, other), box_area(one), box_area(other))
 
 
 def is_half_of_union(shared: Column, one_area: Column, other_area: Column) -> Column:
-    """Whether the shared area is at least as large as what the two boxes have apart from it."""
-    return shared - (one_area - shared) >= other_area - shared
+    """Whether `shared` is at least half of `one_area + other_area - shared`."""
+    return shared * 3 >= one_area + other_area
+
+
+def enclosing_box(box: Column | None = None) -> Column:
+    """The aggregate that gives the smallest box around all boxes of a group."""
+    extremes = zip((F.min, F.min, F.max, F.max), corners(box), CORNERS)
+    return F.struct(*(extreme(corner).alias(name) for extreme, corner, name in extremes))
 
 
 def has_frame() -> Column:

@@ -55,7 +55,8 @@ def annotation_candidates(path: Column | str) -> Column:
 
 def fold_ascii_case(path: Column | str) -> Column:
     """Lower the letters A to Z only, which every case-insensitive system agrees on."""
-    return F.translate(path, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(path) == F.char_length(path)
+    return F.when(is_ascii, F.lower(path)).otherwise(F.translate(path, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def underscores_as_spaces(text: Column | str) -> Column:

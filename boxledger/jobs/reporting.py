@@ -17,7 +17,12 @@ from boxledger.operators.ordering import number_rows
 from boxledger.schema import BOUNDING_BOXES, BREEDS, DATASET_SPLIT, IMAGES
 from boxledger.sinks.versions import TableSet, Version
 
-_PREVIEWS = {"preview_breeds": BREEDS, "preview_images": IMAGES, "preview_splits": DATASET_SPLIT, "preview_boxes": BOUNDING_BOXES}
+_PREVIEWS = {
+    "preview_breeds": BREEDS,
+    "preview_images": IMAGES,
+    "preview_splits": DATASET_SPLIT,
+    "preview_boxes": BOUNDING_BOXES,
+}
 
 
 def run_report_batch(catalog: Catalog, output: str, rows: int = reports.PREVIEW_ROWS) -> Version:
@@ -32,14 +37,14 @@ def run_report_batch(catalog: Catalog, output: str, rows: int = reports.PREVIEW_
 def report_batch_digest(saved: Version) -> DataFrame:
     """All rows that `run_report_batch` saved, as (report, row_no, subject, image_count, avg_bbox_area)."""
     by_size = [F.desc("total_images"), "breed_name", "breed_id"]
-    return union_all(
-        [
-            *(_digest(saved, name, [table.key], f"string({table.key}) AS subject") for name, table in _PREVIEWS.items()),
-            _digest(saved, "image_listing", ["image_id"], "relative_path AS subject"),
-            _digest(saved, "split_summary", ["split"], "split AS subject", "image_count", "avg_bbox_area"),
-            _digest(saved, "breed_summary_top", by_size, "synset AS subject", "total_images AS image_count", "avg_bbox_area"),
-        ]
-    )
+    breed_figures = ("synset AS subject", "total_images AS image_count", "avg_bbox_area")
+    digests = [
+        *(_digest(saved, name, [table.key], f"string({table.key}) AS subject") for name, table in _PREVIEWS.items()),
+        _digest(saved, "image_listing", ["image_id"], "relative_path AS subject"),
+        _digest(saved, "split_summary", ["split"], "split AS subject", "image_count", "avg_bbox_area"),
+        _digest(saved, "breed_summary_top", by_size, *breed_figures),
+    ]
+    return union_all(digests)
 
 
 def run_analysis_batch(
@@ -58,12 +63,14 @@ def run_analysis_batch(
 
 def analysis_batch_digest(saved: Version) -> DataFrame:
     """All rows that `run_analysis_batch` saved, as (report, row_no, subject, amount)."""
-    totals = "1L, 'breeds', total_breeds, 2L, 'images', total_images, 3L, 'bounding_boxes', total_bounding_boxes"
+    totals = """stack(3,
+        1L, 'breeds', total_breeds, 2L, 'images', total_images, 3L, 'bounding_boxes', total_bounding_boxes
+    ) AS (row_no, subject, amount)"""
     by_images, by_area = [F.desc("image_count"), "breed_name", "breed_id"], [F.desc("avg_bbox_area"), "breed_id"]
     # Unlike the other reports, this one has no limit on its length.
     imbalance = number_rows(saved.read("split_imbalance"), [F.desc("difference"), "breed_name", "breed_id"], "row_no")
     digests = [
-        saved.read("dataset_totals").selectExpr("'dataset_totals' AS report", f"stack(3, {totals}) AS (row_no, subject, amount)"),
+        saved.read("dataset_totals").selectExpr("'dataset_totals' AS report", totals),
         _digest(saved, "split_counts", ["split"], "split AS subject", "image_count AS amount"),
         _digest(saved, "top_breeds_by_images", by_images, "breed_name AS subject", "image_count AS amount"),
         _digest(saved, "top_breeds_by_box_area", by_area, "breed_name AS subject", "avg_bbox_area AS amount"),
@@ -88,7 +95,8 @@ def run_queries(catalog: Catalog, queries: Mapping[str, str], output: str) -> Ve
     if unusable := [name for name in queries if not re.fullmatch(r"[^\W_][\w-]*", name)]:
         raise ValueError(f"Names of results must be plain words, unlike {unusable}.")
     register_tables(catalog)
-    return TableSet(catalog.spark, output).publish({name: _read_only(catalog.spark, sql) for name, sql in queries.items()})
+    results = {name: _read_only(catalog.spark, sql) for name, sql in queries.items()}
+    return TableSet(catalog.spark, output).publish(results)
 
 
 def _read_only(spark: SparkSession, sql: str) -> DataFrame:

@@ -29,8 +29,7 @@ def publish_staged_catalog(staged: Catalog, output: str) -> Version:
     if their parent is not published, an `orphan`. Nobody can tell which of two different rows under one key is right,
     so neither is published. Each quarantined row has its `table_name` and `outcome`, and stands for `row_count` rows.
     """
-    collapsed = (rows.groupBy(*table.columns).agg(F.count("*").alias("rows")) for table, rows in staged.tables().items())
-    distinct = Catalog(*concurrently(staged.spark, *(partial(materialize, rows) for rows in collapsed)))
+    distinct = Catalog(*concurrently(staged.spark, *(partial(_collapse_copies, rows) for rows in staged)))
     parents = {table.parent for table in TABLES}
 
     judged: dict[Table, DataFrame] = {}
@@ -43,10 +42,7 @@ def publish_staged_catalog(staged: Catalog, output: str) -> Version:
         rows = rows.select(*table.columns, "rows", F.coalesce(*outcomes, F.lit(PUBLISHED)).alias("verdict"))
         judged[table] = materialize(rows) if table in parents else rows
 
-    quarantine = union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", "stack(2, verdict, 1L, 'copy', rows - 1) AS (outcome, row_count)", *table.columns)
-        for table, rows in judged.items()
-    ).where(f"outcome <> '{PUBLISHED}' AND row_count > 0")
+    quarantine = union_all(_set_aside(table, rows) for table, rows in judged.items())
     catalog = Catalog.build(lambda table: _published(judged[table]))
     return TableSet(staged.spark, output).publish({**catalog.named(), QUARANTINE: quarantine})
 
@@ -61,5 +57,15 @@ def outcome_counts(version: Version) -> DataFrame:
     return outcomes.groupBy("table_name", "outcome").agg(F.sum("row_count").alias("row_count"))
 
 
+def _collapse_copies(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("rows")))
+
+
+def _set_aside(table: Table, judged: DataFrame) -> DataFrame:
+    outcomes = "stack(2, verdict, 1L, 'copy', rows - 1) AS (outcome, row_count)"
+    counted = judged.selectExpr(f"'{table.name}' AS table_name", outcomes, *table.columns)
+    return counted.where((F.col("outcome") != PUBLISHED) & (F.col("row_count") > 0))
+
+
 def _published(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == PUBLISHED)

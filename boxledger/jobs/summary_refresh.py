@@ -32,7 +32,8 @@ def refresh_summary(saved: Version, catalog: Catalog, entries: DataFrame) -> Ver
     `changed` marks the classes that are new or differ. A version can be refreshed only once, so a repeated run fails
     instead of counting the same entries twice.
     """
-    listed = materialize(last_entry_per_path(entries).join(catalog.images.select("relative_path", "image_id", "breed_id"), "relative_path", "left"))
+    known = catalog.images.select("relative_path", "image_id", "breed_id")
+    listed = materialize(last_entry_per_path(entries).join(known, "relative_path", "left"))
     stored = listed.where("image_id IS NOT NULL")
     moving = reports.with_box_totals(stored, catalog.boxes.join(stored.select("image_id"), "image_id", "left_semi"))
     arriving = listed.where("image_id IS NULL").withColumns({"box_count": F.lit(0), "box_area_sum": F.lit(0)})
@@ -54,8 +55,9 @@ def refresh_summary(saved: Version, catalog: Catalog, entries: DataFrame) -> Ver
     refreshed = (
         union_all([before, taken_out, put_in])
         .groupBy("synset")
-        .agg(F.max("before").alias("before"), F.max("naming").alias("naming"), *(F.sum(name).alias(name) for name in shares))
-        .withColumns({"breed_name": F.coalesce("naming.breed_name", "before.breed_name"), "avg_bbox_area": reports.summary_mean()})
+        .agg(*(F.max(name).alias(name) for name in ("before", "naming")), *(F.sum(name).alias(name) for name in shares))
+        .withColumn("breed_name", F.coalesce("naming.breed_name", "before.breed_name"))
+        .withColumn("avg_bbox_area", reports.summary_mean())
         .withColumn("changed", ~F.col("before").eqNullSafe(F.struct(*_REPORTED)))
     )
     draft = saved.draft_next()

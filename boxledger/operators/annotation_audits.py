@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxledger.functions import documents
+from boxledger.frames import spread
+from boxledger.functions.documents import object_names_of
 from boxledger.functions.paths import breed_name_of_folder, underscores_as_spaces
 from boxledger.operators.annotation_files import (
     candidate_files,
@@ -14,7 +15,6 @@ from boxledger.operators.annotation_files import (
     has_problem,
     match_files,
     read_annotations,
-    well_formed_documents,
 )
 from boxledger.schema import ANNOTATION_SOURCE, CORNERS
 
@@ -34,7 +34,8 @@ def unused_annotations(annotation_files: DataFrame, paths: DataFrame) -> DataFra
     names = files_below(annotation_files, root).select("annotation_path")
     is_best = F.col("candidate_no") == F.min("candidate_no").over(Window.partitionBy("relative_path"))
     candidates = candidate_files(paths).join(names, "annotation_path").withColumn("is_used", is_best)
-    usage = candidates.groupBy(F.concat(prefix, "annotation_path").alias("file_path")).agg(F.max("is_used").alias("is_used"))
+    file_path = F.concat(prefix, "annotation_path").alias("file_path")
+    usage = candidates.groupBy(file_path).agg(F.max("is_used").alias("is_used"))
     reason = F.when(F.isnotnull("is_used"), "shadowed").when(F.startswith("file_path", prefix), "orphan")
     return (
         annotation_files.join(usage, "file_path", "left")
@@ -50,9 +51,10 @@ def annotation_drift(images: DataFrame, boxes: DataFrame, matched: DataFrame) ->
     """
     stored_sizes = images.selectExpr("image_id", "struct(width, height) AS stored_size")
     size_changed = F.expr("width IS NOT NULL AND NOT struct(width, height) <=> stored_size").alias("size_changed")
+    readable = matched.where(~has_problem()).join(stored_sizes, "image_id")
     # A file without boxes leaves one row with null corners, so that its image is still compared.
-    in_file = matched.where(~has_problem()).join(stored_sizes, "image_id").select("image_id", size_changed, F.inline_outer("boxes"))
-    stored = boxes.where(F.col("source") == ANNOTATION_SOURCE).select("image_id", *CORNERS, F.lit(True).alias("is_stored"))
+    in_file = readable.select("image_id", size_changed, F.inline_outer("boxes"))
+    stored = boxes.where(F.col("source") == ANNOTATION_SOURCE).selectExpr("image_id", *CORNERS, "true AS is_stored")
     is_in_file, is_stored = F.isnotnull("size_changed") & F.isnotnull("xmin"), F.isnotnull("is_stored")
     return (
         in_file.unionByName(stored, allowMissingColumns=True)
@@ -71,15 +73,11 @@ def annotation_drift(images: DataFrame, boxes: DataFrame, matched: DataFrame) ->
 
 def object_name_mismatches(files: DataFrame) -> DataFrame:
     """Per class folder, the object names other than the folder's own, with their numbers of objects and files."""
-
-    def object_name(item):
-        return underscores_as_spaces(documents.trimmed(F.coalesce(documents.child_text(item, "name"), F.lit(""))))
-
     in_folders = files.where("class_folder IS NOT NULL").select("annotation_path", "class_folder", "xml_text")
-    names = F.explode(F.transform("document.object", object_name)).alias("object_name")
     return (
-        well_formed_documents(in_folders, documents.OBJECT_NAMES)
-        .select("annotation_path", "class_folder", names)
+        spread(in_folders)
+        .select("annotation_path", "class_folder", F.explode(object_names_of(F.col("xml_text"))).alias("name"))
+        .withColumn("object_name", underscores_as_spaces("name"))
         .where(F.col("object_name") != breed_name_of_folder("class_folder"))
         .groupBy("class_folder", "object_name")
         .agg(F.count("*").alias("object_count"), F.count_distinct("annotation_path").alias("file_count"))

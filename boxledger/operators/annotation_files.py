@@ -6,16 +6,18 @@ Documents are parsed in the tasks that scan them, so only their few numbers are
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxledger.frames import spread
-from boxledger.functions import documents
+from boxledger.functions.documents import box_texts_of, content_of
 from boxledger.functions.geometry import box_area, corners, is_valid_box
-from boxledger.functions.paths import annotation_candidates, first_segment
-from boxledger.schema import CORNERS
+from boxledger.functions.paths import annotation_candidates
+from boxledger.schema import SIDES
 
 _log = logging.getLogger(__name__)
 
@@ -35,13 +37,12 @@ def has_problem(problems: Sequence[str] = BROKEN) -> Column:
 
 
 def find_root(annotation_files: DataFrame, spellings: Sequence[str] = ROOT_FOLDERS) -> str | None:
-    """The first of `spellings` that is the top folder of any file. Only the paths are read."""
-    rank = F.nullif(F.array_position(F.lit(list(spellings)), first_segment("file_path")), F.lit(0))
-    best = annotation_files.where(F.col("file_path").contains("/")).agg(F.min(rank)).first()[0]
-    if best is None:
-        _log.warning("There is no annotation folder; expected one of %s.", ", ".join(spellings))
-        return None
-    return spellings[best - 1]
+    """The first of `spellings` that is the top folder of any file. Only paths are read, and only until one fits."""
+    for spelling in spellings:
+        if not files_below(annotation_files, spelling).isEmpty():
+            return spelling
+    _log.warning("There is no annotation folder; expected one of %s.", ", ".join(spellings))
+    return None
 
 
 def files_below(annotation_files: DataFrame, root: str | None) -> DataFrame:
@@ -57,64 +58,38 @@ def annotation_tree(annotation_files: DataFrame, spellings: Sequence[str] = ROOT
     return files_below(annotation_files, root).withColumn("root_folder", F.lit(root).cast("string"))
 
 
-def well_formed_documents(files: DataFrame, *parts: str) -> DataFrame:
-    """The well-formed files, with the given parts of each as the struct `document`."""
-    parsed = _with_document(files, *parts)
-    return parsed.where(documents.is_well_formed(F.col("xml_text"), F.col("document"))).drop("xml_text")
-
-
 def read_annotations(files: DataFrame) -> DataFrame:
     """Replace each file's `xml_text` with what a load needs of it.
 
     `problem` is null or the first of `malformed_xml`, `bad_coordinate` and `bad_size`. `width` and `height` are set
     if the file has a size and no problem. `boxes` holds the valid boxes in document order, and none if it is broken.
     """
-    document, size, boxes = F.col("document"), F.col("content.size"), F.col("content.boxes")
-    content = F.struct(
-        documents.is_well_formed(F.col("xml_text"), document).alias("is_well_formed"),
-        documents.size_of(document).alias("size"),
-        documents.boxes_of(document).alias("boxes"),
-    )
-    problem = (
-        F.when(~F.col("content.is_well_formed"), MALFORMED_XML)
-        .when(F.exists(boxes, lambda box: F.exists(F.array(*corners(box)), F.isnull)), BAD_COORDINATE)
-        .when(documents.is_bad_size(size), BAD_SIZE)
-    )
-    parsed = _with_once(_with_document(files, documents.SIZE, documents.OBJECT_BOXES), "content", content)
-    return parsed.withColumn("problem", problem).select(
-        *(name for name in files.columns if name != "xml_text"),
-        "problem",
-        *(F.when(F.isnull("problem"), size[side]).alias(side) for side in ("width", "height")),
-        F.when(has_problem(), F.array()).otherwise(F.filter(boxes, is_valid_box)).alias("boxes"),
-    )
+    return spread(files).select(*(name for name in files.columns if name != "xml_text"), _annotation_columns())
 
 
 def box_texts(files: DataFrame) -> DataFrame:
-    """Every object's corners as written, only trimmed: null if an element is missing, empty if it is empty."""
-    objects = well_formed_documents(files.select("annotation_path", "xml_text"), documents.OBJECT_BOXES).select(
-        "annotation_path", F.posexplode("document.object").alias("index", "item")
-    )
-    box = documents.first_child(F.col("item"), "bndbox")
-    texts = (documents.trimmed(documents.child_text(box, name)).alias(f"{name}_text") for name in CORNERS)
-    return objects.where(box.isNotNull()).select("annotation_path", (F.col("index") + 1).alias("object_no"), *texts)
+    """The corners of every object in every well-formed file as they are written, only trimmed."""
+    documents = spread(files.select("annotation_path", "xml_text"))
+    return documents.select("annotation_path", F.inline(box_texts_of(F.col("xml_text"))))
 
 
 def valid_boxes(files: DataFrame) -> DataFrame:
     """One row per valid box of every file that is not broken, with its `area`."""
-    annotations = read_annotations(files.select("annotation_path", "xml_text"))
-    return annotations.select("annotation_path", F.inline("boxes")).withColumn("area", box_area())
+    read = read_annotations(files.select("annotation_path", "xml_text"))
+    return read.select("annotation_path", F.inline("boxes")).withColumn("area", box_area())
 
 
 def sizes(files: DataFrame) -> DataFrame:
     """The size in each well-formed file, with the `status` `ok`, `absent` or `bad`, whatever its boxes hold."""
-    parsed = well_formed_documents(files.select("annotation_path", "xml_text"), documents.SIZE)
-    size = F.col("size")
-    is_bad = documents.is_bad_size(size)
-    return parsed.withColumn("size", documents.size_of(F.col("document"))).select(
-        "annotation_path",
-        F.when(size.isNull(), "absent").when(is_bad, "bad").otherwise("ok").alias("status"),
-        *(F.when(~is_bad, size[side]).alias(side) for side in ("width", "height")),
-    )
+
+    def judge(content: Column) -> Column:
+        size, is_bad = content["size"], _is_bad_size(content["size"])
+        status = F.when(size.isNull(), "absent").when(is_bad, "bad").otherwise("ok")
+        sides = (F.when(~is_bad, size[side]).alias(side) for side in SIDES)
+        return F.struct(F.when(content.isNotNull(), status).alias("status"), *sides)
+
+    documents = spread(files.select("annotation_path", "xml_text"))
+    return documents.select("annotation_path", _from_content(judge)).where("status IS NOT NULL")
 
 
 def candidate_files(images: DataFrame) -> DataFrame:
@@ -133,13 +108,28 @@ def match_files(images: DataFrame, files: DataFrame, key: Sequence[str] = ("imag
     return existing.withColumn("rank", rank).where("rank = 1").select(*key, "candidate_no", *files.columns)
 
 
-def _with_document(files: DataFrame, *parts: str) -> DataFrame:
-    return _with_once(spread(files), "document", documents.parse_document(F.col("xml_text"), *parts))
+@cache
+def _annotation_columns() -> Column:
+    def judge(content: Column) -> Column:
+        has_bad_corner = F.exists(content["boxes"], lambda box: reduce(or_, map(F.isnull, corners(box))))
+        breakage = F.when(content.isNull(), MALFORMED_XML).when(has_bad_corner, BAD_COORDINATE)
+        problem = breakage.when(_is_bad_size(content["size"]), BAD_SIZE)
+        return F.struct(
+            problem.alias("problem"),
+            *(F.when(problem.isNull(), content["size"][side]).alias(side) for side in SIDES),
+            F.when(breakage.isNull(), F.filter(content["boxes"], is_valid_box)).otherwise(F.array()).alias("boxes"),
+        )
 
+    return _from_content(judge)
 
-def _with_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row.
 
-    The optimizer copies an ordinary column's expression into every filter on it, but never a generator's.
+def _from_content(judge: Callable[[Column], Column]) -> Column:
+    """The fields that `judge` makes of each row's document, which is read only once.
+
+    They come from a one-row generator, because the optimizer would copy an ordinary column into every filter on it.
     """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
+    return F.inline(F.transform(F.array(content_of(F.col("xml_text"))), judge))
+
+
+def _is_bad_size(size: Column) -> Column:
+    return size.isNotNull() & (size["width"].isNull() | size["height"].isNull())

@@ -5,8 +5,8 @@ centre. So a box is filed in one cell: the one that holds its centre, in a grid
 powers of two just above its own. Its partners can only be in the cells that it touches, in that grid and in those of
 neighbouring sizes. Full cells are cut into tiles, so that the comparisons of even one cell spread over many tasks.
 
-Frames of boxes have `image_id` and a struct `box` with `bbox_id` and the corners. Links have `image_id` and two such
-structs, `one` and `other`.
+Frames of boxes have `image_id` and a struct `box` with `bbox_id` and the corners of a valid box. Links have `image_id`
+and two such structs, `one` and `other`.
 """
 
 from __future__ import annotations
@@ -15,53 +15,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.frames import shuffle_partitions
-from boxledger.functions.geometry import box_area, is_half_of_union, overlap_by_half, shared_area
-from boxledger.workspace import materialize
+from boxledger.functions.geometry import box_area, enclosing_box, is_half_of_union, overlap_by_half, shared_area
+from boxledger.workspace import materialize, materialize_measured
 
 _CELL = ["image_id", "x_level", "y_level", "x_cell", "y_cell"]
 
-# Half of the nine neighbouring grids; the other half are reached from the partner's side.
+# A box's own grid and half of the eight around it; the other half are reached from the partner's side.
 _LEVEL_STEPS = "array((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))"
 
 _TILE_BOXES = 256
-_SAMPLE_TILE_BOXES = 8
 
 
-class BoxGrid:
-    """The grid of one frame of valid boxes."""
+def all_links(boxes: DataFrame) -> DataFrame:
+    """Every pair of boxes that overlap by half, once."""
+    return _links(_visiting(boxes), _filed(boxes), _CELL, across_groups=False)
+
+
+def all_links_across_groups(boxes: DataFrame) -> DataFrame:
+    """Every link between boxes that differ in `box.group_id`. Boxes of one group are never compared."""
+    return _links(_visiting(boxes), _filed(boxes), _CELL, across_groups=True)
+
+
+class LinkSampler:
+    """Finds some of the links across groups, at a cost that doesn't depend on how many there are."""
 
     def __init__(self, boxes: DataFrame):
-        self._boxes = boxes
-        self._cell_sizes = materialize(_filed(boxes).groupBy(*_CELL).count())
-
-    def some_links(self) -> DataFrame:
-        """A few links per box, found by comparing it with one small tile of each cell that it touches."""
-        visitors = self._tiled(_visiting(self._boxes), "one", _SAMPLE_TILE_BOXES)
-        return _links(visitors, self._tiled(_filed(self._boxes), "other", _SAMPLE_TILE_BOXES), [*_CELL, "tile"])
-
-    def all_links(self, known_groups: DataFrame | None = None) -> DataFrame:
-        """Every link, once.
-
-        `known_groups` is the grid's boxes with a `box.group_id`; boxes of one group are then never compared.
-        """
-        boxes = self._boxes if known_groups is None else known_groups
-        group = F.lit(0) if known_groups is None else F.col("other.group_id")
-        residents = self._tiled(_filed(boxes), "other", _TILE_BOXES).withColumn("tile_group", group)
-        tile = [*_CELL, "tile", "tile_group"]
-        outlines = residents.groupBy(*tile).agg(
-            F.expr("struct(min(other.xmin) xmin, min(other.ymin) ymin, max(other.xmax) xmax, max(other.ymax) ymax) AS hull"),
-            F.min(box_area(F.col("other"))).alias("least_area"),
-        )
-        one = F.col("one")
-        worth_a_visit = is_half_of_union(shared_area(one, F.col("hull")), box_area(one), F.col("least_area"))
-        if known_groups is not None:
-            worth_a_visit &= one["group_id"] != F.col("tile_group")
-        visitors = _visiting(boxes).join(materialize(outlines), _CELL).where(worth_a_visit)
-        return _links(visitors.drop("hull", "least_area"), residents, tile)
+        self._cell_sizes, measured = materialize_measured(_filed(boxes).groupBy(*_CELL).count(), most=F.max("count"))
+        self.fullest_cell: int = measured["most"]
+
+    def some_links(self, boxes: DataFrame, share_boxes: int) -> DataFrame:
+        """The links from each box to one random share, of about `share_boxes`, of each cell that it touches."""
 
-    def _tiled(self, rows: DataFrame, box: str, tile_boxes: int) -> DataFrame:
-        tile = F.pmod(F.xxhash64(f"{box}.bbox_id", F.lit(box)), F.ceil(F.col("count") / tile_boxes))
-        return rows.join(self._cell_sizes, _CELL).withColumn("tile", tile).drop("count")
+        def with_share(rows: DataFrame, box: str) -> DataFrame:
+            draw = F.xxhash64(f"{box}.bbox_id", F.lit(box), F.lit(share_boxes))
+            share = F.pmod(draw, F.ceil(F.col("count") / share_boxes))
+            return rows.join(self._cell_sizes, _CELL).withColumn("share", share).drop("count")
+
+        visitors, residents = with_share(_visiting(boxes), "one"), with_share(_filed(boxes), "other")
+        return _links(visitors, residents, [*_CELL, "share"], across_groups=True)
 
 
 def _level(axis: str) -> str:
@@ -84,13 +75,34 @@ def _visiting(boxes: DataFrame) -> DataFrame:
     visits = spread_out.selectExpr("*", f"inline({_LEVEL_STEPS}) AS (x_step, y_step)")
     for a in "xy":
         touched = f"sequence(shiftright(box.{a}min, {a}_level), shiftright(box.{a}max, {a}_level))"
-        visits = visits.selectExpr("*", f"{_level(a)} + {a}_step AS {a}_level").selectExpr("*", f"explode({touched}) AS {a}_cell")
+        visits = visits.selectExpr("*", f"{_level(a)} + {a}_step AS {a}_level")
+        visits = visits.selectExpr("*", f"explode({touched}) AS {a}_cell")
     return visits.selectExpr(*_CELL, "box AS one", "x_step = 0 AND y_step = 0 AS is_own_grid")
 
 
-def _links(visitors: DataFrame, residents: DataFrame, tile: list[str]) -> DataFrame:
+def _links(visitors: DataFrame, residents: DataFrame, place: list[str], across_groups: bool) -> DataFrame:
+    """Compare the visitors of each place with its residents.
+
+    A visitor first meets only an outline of each group of residents, and skips the groups that it cannot link with.
+    """
+    one, other, party = F.col("one"), F.col("other"), [*place, "group_id"]
+    residents = residents.withColumn("group_id", other["group_id"] if across_groups else F.lit(0))
+    outlines = materialize(
+        residents.groupBy(*party).agg(
+            enclosing_box(other).alias("hull"),
+            F.min(box_area(other)).alias("least_area"),
+            F.ceil(F.count("*") / _TILE_BOXES).alias("tiles"),
+        )
+    )
+    may_link = is_half_of_union(shared_area(one, F.col("hull")), box_area(one), F.col("least_area"))
+    if across_groups:
+        may_link = (one["group_id"] != F.col("group_id")) & may_link
+
+    visits = visitors.join(outlines, place).where(may_link)
+    visits = visits.selectExpr(*party, "one", "is_own_grid", "explode(sequence(0L, tiles - 1)) AS tile")
+    tiles = residents.join(outlines, party).selectExpr(*party, "other", "pmod(xxhash64(other.bbox_id), tiles) AS tile")
     # Tiles are small in bytes but costly to compare, so adaptive execution must not merge them into few tasks.
-    width = shuffle_partitions(visitors.sparkSession)
-    meetings = visitors.repartition(width, *tile).join(residents.repartition(width, *tile), tile)
+    width, tile = shuffle_partitions(visitors.sparkSession), [*party, "tile"]
+    meetings = visits.repartition(width, *tile).join(tiles.repartition(width, *tile), tile)
     counted_once = F.expr("NOT is_own_grid OR one.bbox_id < other.bbox_id")
-    return meetings.where(counted_once & overlap_by_half(F.col("one"), F.col("other"))).select("image_id", "one", "other")
+    return meetings.where(counted_once & overlap_by_half(one, other)).select("image_id", "one", "other")

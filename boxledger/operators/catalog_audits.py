@@ -42,9 +42,10 @@ def box_bounds(catalog: Catalog) -> DataFrame:
         .when(has_frame() & (inside == 0), "outside")
         .when(has_frame() & (inside < box_area()), "crossing")
     )
+    share = F.when(is_valid_box(), inside / box_area())
     return (
         catalog.boxes.join(catalog.images, "image_id", "left")
-        .select("bbox_id", "image_id", problem.alias("problem"), F.when(is_valid_box(), inside / box_area()).alias("inside_share"))
+        .select("bbox_id", "image_id", problem.alias("problem"), share.alias("inside_share"))
         .where("problem IS NOT NULL")
     )
 
@@ -87,7 +88,11 @@ def compare_images(stored: DataFrame, staged: DataFrame) -> DataFrame:
         .groupBy("relative_path", *version)
         .agg(F.max("is_staged").alias("is_staged"), F.max("image_id").alias("image_id"))
         .groupBy("relative_path")
-        .agg(F.count("is_staged").alias("staged_versions"), F.count("*").alias("all_versions"), F.max("image_id").alias("stored_image_id"))
+        .agg(
+            F.count("is_staged").alias("staged_versions"),
+            F.count("*").alias("all_versions"),
+            F.max("image_id").alias("stored_image_id"),
+        )
         .select("relative_path", status.alias("status"), "staged_versions", "stored_image_id")
         .where("status IS NOT NULL")
     )
@@ -95,11 +100,12 @@ def compare_images(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
 def column_profile(catalog: Catalog) -> DataFrame:
     """Every column's rows, nulls, exact number of distinct values and extremes, by which to tell two copies apart."""
-    cells = [as_cells(table, rows, table.columns).withColumn("rows", F.lit(1)) for table, rows in catalog.tables().items()]
+    cells = union_all(as_cells(table, rows, table.columns) for table, rows in catalog.tables().items())
     # A weightless cell for every column keeps the columns of empty tables in the result.
     names = ", ".join(f"('{table.name}', '{column}', 0)" for table in TABLES for column in table.columns)
-    cells.append(catalog.spark.sql(f"VALUES {names} AS columns(table_name, column_name, rows)"))
-    values = union_all(cells).groupBy("number", "text", "table_name", "column_name").agg(F.sum("rows").alias("rows"))
+    weightless = catalog.spark.sql(f"VALUES {names} AS columns(table_name, column_name, rows)")
+    weighted = union_all([cells.withColumn("rows", F.lit(1)), weightless])
+    values = weighted.groupBy("number", "text", "table_name", "column_name").agg(F.sum("rows").alias("rows"))
     is_null = F.isnull("number") & F.isnull("text")
     return values.groupBy("table_name", "column_name").agg(
         F.sum("rows").alias("row_count"),

@@ -19,7 +19,7 @@ LINKS_PER_TASK = 200_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """(node, component) for every node in `links`, a frame of (one, other). A component is named by one of its nodes."""
+    """(node, component) for every node in `links`, a frame of (one, other). One of its nodes names a component."""
     contractions = []
     links, count = materialize_counted(links)
     while count > links_per_task:
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("one", "other"))
+    ranked = (F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)") for end in ("one", "other"))
     offers = links.select(F.explode(F.array("one", "other")).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
@@ -60,6 +60,7 @@ def _components_in_one_task(links: DataFrame) -> DataFrame:
                 parent[high] = low
         if parent:
             nodes = list(parent)
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})
+            roots = [root(node) for node in nodes]
+            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)})
 
     return links.coalesce(1).mapInArrow(union_find, links.selectExpr("one AS node", "one AS component").schema)

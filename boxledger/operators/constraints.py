@@ -6,9 +6,8 @@ before the shuffle, so it takes the same time however many rows share one value.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
 from boxledger.frames import union_all
-from boxledger.functions.numbers import sum_or_zero
 from boxledger.schema import TABLES, Table
 from boxledger.workspace import materialize
 
@@ -26,6 +24,9 @@ UNIQUE, NOT_NULL, DOMAIN, FOREIGN_KEY, LENGTH = "unique", "not_null", "domain",
 SCHEMA_RULES = (UNIQUE, NOT_NULL, DOMAIN, FOREIGN_KEY)
 ALL_RULES = (*SCHEMA_RULES, LENGTH)
 
+# The rules that it takes other rows to decide.
+_KEY_RULES = (UNIQUE, FOREIGN_KEY)
+
 _FAULTS_TYPE = "ARRAY<STRUCT<rule_name: STRING, column_name: STRING, value: STRING>>"
 
 
@@ -37,22 +38,43 @@ class Check(NamedTuple):
     column: str
 
     @property
-    def is_on_keys(self) -> bool:
-        """Whether it takes other rows to decide."""
-        return self.rule in (UNIQUE, FOREIGN_KEY)
+    def failure(self) -> str:
+        """The SQL condition under which it fails: on a row of `_key_usage` for key rules, else on one of the table."""
+        table, rule, column = self
+        if rule == UNIQUE:
+            return f"column_name = '{column}' AND {table.name} > 1"
+        if rule == FOREIGN_KEY:
+            return f"column_name = '{column}' AND {table.name} > 0 AND {table.parent.name} = 0"
+        if rule == NOT_NULL:
+            return f"{column} IS NULL"
+        if rule == DOMAIN:
+            return f"{column} NOT IN ({', '.join(map(repr, table.domains[column]))})"
+        return f"char_length({column}) > {table.max_chars[column]}"
+
+    @property
+    def labels(self) -> str:
+        """SQL for the columns that name it in a result."""
+        return f"'{self.table.name}' AS table_name, '{self.rule}' AS rule_name, '{self.column}' AS column_name"
 
 
 def checks_for(rules: Sequence[str], tables: Sequence[Table] = TABLES) -> list[Check]:
-    def columns(table: Table) -> dict:
-        parent_keys = [table.parent.key] if table.parent else []
-        return {UNIQUE: table.unique, NOT_NULL: table.required, DOMAIN: table.domains, FOREIGN_KEY: parent_keys, LENGTH: table.max_chars}
+    """The checks that the given rules stand for in the given tables."""
+
+    def columns(table: Table) -> dict[str, Collection[str]]:
+        return {
+            UNIQUE: table.unique,
+            NOT_NULL: table.required,
+            DOMAIN: table.domains,
+            FOREIGN_KEY: [table.parent.key] if table.parent else [],
+            LENGTH: table.max_chars,
+        }
 
     return [Check(table, rule, column) for table in tables for rule in rules for column in columns(table)[rule]]
 
 
 def breaks_row_rule(table: Table, rule: str) -> Column:
-    """Whether a row of `table` breaks `not_null`, `domain` or `length` in any column; never null."""
-    return F.coalesce(reduce(or_, map(_row_fails, checks_for([rule], [table])), F.lit(False)), F.lit(False))
+    """True if a row of `table` breaks `not_null`, `domain` or `length` in any column."""
+    return _any_fails(checks_for([rule], [table]))
 
 
 def with_faults(catalog: Catalog, rules: Sequence[str] = SCHEMA_RULES) -> Catalog:
@@ -60,55 +82,50 @@ def with_faults(catalog: Catalog, rules: Sequence[str] = SCHEMA_RULES) -> Catalo
 
     Nulls break no rule but `not_null`, and a parent row counts as present whatever else is wrong with it.
     """
-    key_checks = [check for check in checks_for(rules) if check.is_on_keys]
-    faulty_keys = None
-    if key_checks:
-        faulty_keys = materialize(_key_usage(catalog, key_checks).where(reduce(or_, map(_key_fails, key_checks))))
+    key_checks = checks_for([rule for rule in rules if rule in _KEY_RULES])
+    faulty_keys = materialize(_key_usage(catalog, key_checks).where(_any_fails(key_checks))) if key_checks else None
 
     def judge(table: Table) -> DataFrame:
         rows = flagged = catalog.tables()[table]
         faults = []
         for check in checks_for(rules, [table]):
-            if check.is_on_keys:
-                flag = f"fails_{check.rule}_{check.column}"
-                value = "text" if table.is_text(check.column) else "number"
-                values = faulty_keys.where(_key_fails(check)).selectExpr(f"{value} AS {check.column}", f"true AS {flag}")
-                flagged, fails = flagged.join(values, check.column, "left"), F.col(flag)
-            else:
-                fails = _row_fails(check)
-            faults.append(F.when(fails, F.expr(f"struct('{check.rule}', '{check.column}', string({check.column}) AS value)")))
-        return flagged.select(*rows.columns, F.array_compact(F.array(*faults).cast(_FAULTS_TYPE)).alias("faults"))
+            fails = check.failure
+            if check in key_checks:
+                fails, value = f"fails_{check.rule}_{check.column}", "text" if table.is_text(check.column) else "number"
+                values = faulty_keys.where(check.failure).selectExpr(f"{value} AS {check.column}", f"true AS {fails}")
+                flagged = flagged.join(values, check.column, "left")
+            faults.append(f"if({fails}, struct('{check.rule}', '{check.column}', string({check.column})), NULL)")
+        all_faults = f"array_compact(CAST(array({', '.join(faults)}) AS {_FAULTS_TYPE}))"
+        return flagged.selectExpr(*rows.columns, f"{all_faults} AS faults")
 
     return Catalog.build(judge)
 
 
 def violating_rows(catalog: Catalog, rules: Sequence[str] = SCHEMA_RULES) -> DataFrame:
     """The rows of all tables that have `faults`, with `table_name`. Other tables' columns are null in each."""
-    judged = with_faults(catalog, rules).tables()
     return union_all(
-        judged[table].where(F.size("faults") > 0).select(F.lit(table.name).alias("table_name"), "*")
-        for table in TABLES
+        rows.where("size(faults) > 0").selectExpr(f"'{table.name}' AS table_name", "*")
+        for table, rows in with_faults(catalog, rules).tables().items()
         if checks_for(rules, [table])
     )
 
 
 def row_check_counts(catalog: Catalog, rules: Sequence[str]) -> DataFrame:
-    """Each check that a row can fail on its own, with its `violations` and the table's `row_count`. One scan per table."""
-
-    def count(table: Table, rows: DataFrame) -> DataFrame | None:
-        checks = [check for check in checks_for(rules, [table]) if not check.is_on_keys]
-        results = [_result(check, F.count_if(_row_fails(check)), F.count("*").alias("row_count")) for check in checks]
-        return rows.agg(F.array(*results).alias("results")) if checks else None
-
-    per_table = (count(table, rows) for table, rows in catalog.tables().items())
-    return union_all(counts for counts in per_table if counts is not None).select(F.inline("results"))
+    """Each check that a row can fail on its own, with its table's `row_count` and its number of `violations`."""
+    per_table = []
+    for table, rows in catalog.tables().items():
+        if checks := checks_for([rule for rule in rules if rule not in _KEY_RULES], [table]):
+            results = (f"({c.labels}, count(*) AS row_count, count_if({c.failure}) AS violations)" for c in checks)
+            per_table.append(rows.selectExpr(f"array({', '.join(results)}) AS results"))
+    return union_all(per_table).selectExpr("inline(results)")
 
 
 def key_check_counts(catalog: Catalog) -> DataFrame:
     """Each uniqueness and foreign-key check with its `violations`, the number of rows involved."""
-    checks = checks_for([UNIQUE, FOREIGN_KEY])
-    results = [_result(check, sum_or_zero(F.when(_key_fails(check), F.col(check.table.name)))) for check in checks]
-    return _key_usage(catalog, checks).agg(F.array(*results).alias("results")).select(F.inline("results"))
+    checks = checks_for(_KEY_RULES)
+    results = (f"({c.labels}, coalesce(sum(if({c.failure}, {c.table.name}, 0)), 0) AS violations)" for c in checks)
+    totals = _key_usage(catalog, checks).selectExpr(f"array({', '.join(results)}) AS results")
+    return totals.selectExpr("inline(results)")
 
 
 def repeated_keys(violations: DataFrame) -> DataFrame:
@@ -134,22 +151,19 @@ def overlong_values(catalog: Catalog) -> DataFrame:
     """Each value with more code points than its database column takes."""
 
     def lengths(table: Table, rows: DataFrame) -> DataFrame:
-        cells = ", ".join(f"'{name}', char_length({name}), {limit}" for name, limit in table.max_chars.items())
-        return rows.where(breaks_row_rule(table, LENGTH)).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.key} AS row_id",
-            f"stack({len(table.max_chars)}, {cells}) AS (column_name, char_count, max_chars)",
-        )
+        cells = (f"'{name}', {table.key}, char_length({name}), {limit}" for name, limit in table.max_chars.items())
+        stacked = f"stack({len(table.max_chars)}, {', '.join(cells)}) AS (column_name, row_id, char_count, max_chars)"
+        return rows.where(breaks_row_rule(table, LENGTH)).selectExpr(f"'{table.name}' AS table_name", stacked)
 
     values = union_all(lengths(table, rows) for table, rows in catalog.tables().items() if table.max_chars)
-    return values.where("char_count > max_chars").select("table_name", "column_name", "row_id", "char_count", "max_chars")
+    return values.where("char_count > max_chars")
 
 
 def integrity_summary(catalog: Catalog, rules: Sequence[str] = ALL_RULES) -> DataFrame:
     """How many rows of each table break each rule, zeros included. A row counts once per rule."""
-    counts = {rule: F.count_if(F.array_contains("faults.rule_name", rule)).alias(rule) for rule in rules}
+    counts = [F.count_if(F.array_contains("faults.rule_name", rule)).alias(rule) for rule in rules]
     per_table = union_all(
-        rows.agg(F.lit(table.name).alias("table_name"), *counts.values())
+        rows.agg(F.lit(table.name).alias("table_name"), *counts)
         for table, rows in with_faults(catalog, rules).tables().items()
     )
     return per_table.unpivot("table_name", list(rules), "rule_name", "violations")
@@ -162,21 +176,17 @@ def as_cells(table: Table, rows: DataFrame, columns: Collection[str]) -> DataFra
     return rows.selectExpr(f"'{table.name}' AS table_name", stacked)
 
 
-def _row_fails(check: Check) -> Column:
-    if check.rule == NOT_NULL:
-        return F.isnull(check.column)
-    if check.rule == DOMAIN:
-        return ~F.col(check.column).isin(*check.table.domains[check.column])
-    return F.char_length(check.column) > check.table.max_chars[check.column]
+def _any_fails(checks: Sequence[Check]) -> Column:
+    return F.expr(" OR ".join(check.failure for check in checks) or "false")
 
 
 def _key_usage(catalog: Catalog, checks: Sequence[Check]) -> DataFrame:
-    """Per column_name and non-null value (`number` or `text`): its number of rows in each table, under the table's name."""
-    wanted: dict[Table, set[str]] = {}
-    for check in checks:
-        for table in (check.table, check.table.parent) if check.rule == FOREIGN_KEY else (check.table,):
-            wanted.setdefault(table, set()).add(check.column)
-
+    """Each non-null value of the checked key columns, with its number of rows in each table under that table's name."""
+    wanted = defaultdict(set)
+    for table, rule, column in checks:
+        wanted[table].add(column)
+        if rule == FOREIGN_KEY:
+            wanted[table.parent].add(column)
     return (
         union_all(as_cells(table, catalog.tables()[table], sorted(columns)) for table, columns in wanted.items())
         .where("number IS NOT NULL OR text IS NOT NULL")
@@ -185,17 +195,5 @@ def _key_usage(catalog: Catalog, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _key_fails(check: Check) -> Column:
-    """Whether a row of `_key_usage` is a value that fails the check."""
-    table = check.table
-    usage = f"{table.name} > 1" if check.rule == UNIQUE else f"{table.name} > 0 AND {table.parent.name} = 0"
-    return F.expr(f"column_name = '{check.column}' AND {usage}")
-
-
-def _result(check: Check, violations: Column, *more: Column) -> Column:
-    names = {"table_name": check.table.name, "rule_name": check.rule, "column_name": check.column}
-    return F.struct(*(F.lit(text).alias(name) for name, text in names.items()), *more, violations.alias("violations"))
-
-
 def _faults_of(violations: DataFrame, rule: str) -> DataFrame:
     return violations.select("*", F.inline("faults")).where(F.col("rule_name") == rule)

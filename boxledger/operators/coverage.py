@@ -29,7 +29,8 @@ def box_coverage(images: DataFrame, boxes: DataFrame, crowd_limit: int = CROWD_L
         areas = areas.unionByName(tile_areas.groupBy("image_id").agg(F.sum("area").alias("area")))
     covered = F.coalesce("area", F.lit(0))
     share = covered / (F.col("width").cast("double") * F.col("height"))
-    return frames.join(areas, "image_id", "left").select("image_id", covered.alias("covered_area"), share.alias("covered_share"))
+    measured = frames.join(areas, "image_id", "left")
+    return measured.select("image_id", covered.alias("covered_area"), share.alias("covered_share"))
 
 
 def _clip(boxes: DataFrame, frames: DataFrame) -> DataFrame:
@@ -60,8 +61,9 @@ def _cut(pieces: DataFrame, low: str, high: str) -> DataFrame:
     starts = f"sequence({low} - ({low} - tile_{low}) % {step}, {high} - 1, {step})"
     end = F.expr(f"start + least({step}, tile_{high} - start)")
     strips = pieces.selectExpr("*", f"explode({starts}) AS start")
-    bounds = {f"tile_{low}": F.col("start"), f"tile_{high}": end, low: F.greatest(low, "start"), high: F.least(high, end)}
-    return strips.withColumns(bounds).drop("start")
+    tile = {f"tile_{low}": F.col("start"), f"tile_{high}": end}
+    piece = {low: F.greatest(low, "start"), high: F.least(high, end)}
+    return strips.withColumns({**tile, **piece}).drop("start")
 
 
 def _union_areas(pieces: DataFrame, key: list[str]) -> DataFrame:

@@ -53,7 +53,8 @@ def largest_boxes_per_breed(catalog: Catalog, rows: int = TOP_ROWS) -> DataFrame
 
 def box_area_percentiles(catalog: Catalog, percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
     """Exact nearest-rank percentiles of each class's valid box areas."""
-    cumulative = _cumulative_counts(_valid_areas(catalog.boxes).join(catalog.images, "image_id"), {"boxes": F.count("*")})
+    areas = _valid_areas(catalog.boxes).join(catalog.images, "image_id")
+    cumulative = _cumulative_counts(areas, {"boxes": F.count("*")})
     return cumulative.groupBy("breed_id").agg(
         F.max("total_boxes").alias("box_count"),
         F.min("area").alias("min_area"),
@@ -93,7 +94,8 @@ def approx_box_area_quantiles(catalog: Catalog, percents: Sequence[int] = (1, 10
 
 def approx_distinct_images(entries: DataFrame) -> DataFrame:
     """The number of different listed paths per synset and in total, from sketches with a standard error under 1%."""
-    sketches = entries.groupBy("synset").agg(F.count("*").alias("rows"), F.hll_sketch_agg("relative_path", 14).alias("sketch"))
+    sketch = F.hll_sketch_agg("relative_path", 14).alias("sketch")
+    sketches = entries.groupBy("synset").agg(F.count("*").alias("rows"), sketch)
     # Uniting a sketch with itself switches it to the estimator that doesn't depend on the order of the rows.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     return (

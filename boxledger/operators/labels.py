@@ -27,16 +27,20 @@ def label_clashes(entries: DataFrame, breeds: DataFrame | None = None, within: S
     if breeds is not None:
         # Their null ordinal sorts before that of every entry.
         claims = claims.unionByName(_stored_claims(breeds), allowMissingColumns=True)
-    claims = with_previous(ordered_blocks(claims, [*within, "ordinal", "synset"]), [*within, "synset"], "ordinal", "label")
+    claims = ordered_blocks(claims, [*within, "ordinal", "synset"])
+    claims = with_previous(claims, [*within, "synset"], "ordinal", "label")
     moves = materialize(claims.where("label IS DISTINCT FROM previous_label"))
-    changes = moves.selectExpr("* EXCEPT (label, previous_label)", "stack(2, label, 1, previous_label, -1) AS (label, change)")
+    taken_and_released = "stack(2, label, 1, previous_label, -1) AS (label, change)"
+    changes = moves.selectExpr("* EXCEPT (label, previous_label)", taken_and_released)
     holders = running_totals(changes.where("label IS NOT NULL"), [*within, "label"], "ordinal", {"holders": "change"})
     return holders.where("change = 1 AND running_holders > 1 AND ordinal IS NOT NULL").selectExpr(
         "shard_id", "split", "pos", "synset", "label", "running_holders - 1 AS other_holders"
     )
 
 
-def contested_entries(entries: DataFrame, breeds: DataFrame | None = None, within: Sequence[str] = ()) -> DataFrame | None:
+def contested_entries(
+    entries: DataFrame, breeds: DataFrame | None = None, within: Sequence[str] = ()
+) -> DataFrame | None:
     """The entries of the synsets that ever claim another's label, or None if there are no such synsets.
 
     They give the same `label_clashes` as all entries do, and in clean lists they are few or none.
@@ -51,7 +55,7 @@ def contested_entries(entries: DataFrame, breeds: DataFrame | None = None, withi
 
 def label_conflict_groups(breeds: DataFrame, entries: DataFrame) -> DataFrame:
     """Every stored or listed synset with the group of synsets that it is tied to through shared labels."""
-    claims = entries.select("synset", "label").unionByName(breeds.selectExpr("synset", "class_label AS label")).distinct()
+    claims = entries.select("synset", "label").union(breeds.select("synset", "class_label")).distinct()
     # Synsets and labels are the nodes of one graph, told apart by a prefix. A synset without labels links to itself.
     links = claims.selectExpr("'s' || synset AS one", "coalesce('l' || label, 's' || synset) AS other")
     nodes = connected_components(links).selectExpr("component", "if(node LIKE 's%', substr(node, 2), NULL) AS synset")
@@ -66,7 +70,8 @@ def label_conflict_groups(breeds: DataFrame, entries: DataFrame) -> DataFrame:
 def label_mismatches(catalog: Catalog) -> DataFrame:
     """Per class and list_label that is not its own: how many images have it, and which class holds that label."""
     labelled = catalog.images.join(catalog.splits.where("list_label IS NOT NULL"), "image_id")
-    holders = catalog.breeds.groupBy(F.col("class_label").alias("list_label")).agg(F.min("breed_id").alias("claimed_breed_id"))
+    held_label = F.col("class_label").alias("list_label")
+    holders = catalog.breeds.groupBy(held_label).agg(F.min("breed_id").alias("claimed_breed_id"))
     return (
         labelled.groupBy("breed_id", "list_label")
         .agg(F.count("*").alias("image_count"))

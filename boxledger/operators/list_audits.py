@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from boxledger.functions.manifests import MEASURES, declared_counts
 from boxledger.functions.paths import fold_ascii_case, synset_of
-from boxledger.operators.entries import is_entry, known_paths, without_copies
+from boxledger.operators.entries import LIST_ORDER, is_entry, known_paths, without_copies
 from boxledger.schema import TEST, TRAIN
 from boxledger.workspace import materialize
 
 
 def reconcile_manifests(manifests: DataFrame, list_rows: DataFrame) -> DataFrame:
-    """For each shard and count in a manifest: what was `declared`, how many entries were `loaded`, and if they match."""
+    """For each shard and measure: the count `declared`, the number of entries `loaded`, and whether they match."""
     # Rows that are not entries lose their split but stay, so that a shard with only such rows is still reported.
     rows = list_rows.select("shard_id", F.when(is_entry(), F.col("split")).alias("split"), "pos").distinct()
     loaded = rows.groupBy("shard_id").agg(
@@ -21,7 +21,7 @@ def reconcile_manifests(manifests: DataFrame, list_rows: DataFrame) -> DataFrame
         F.count_if(F.col("split") == TEST).alias("test_rows"),
         F.count("split").alias("total_rows"),
     )
-    declared = manifests.select("shard_id", declared_counts("manifest_json").alias("counts"), F.lit(True).alias("has_manifest"))
+    declared = manifests.withColumns({"counts": declared_counts("manifest_json"), "has_manifest": F.lit(True)})
     cells = ", ".join(f"'{name}', counts.{name}, coalesce({name}, 0)" for name in MEASURES)
     difference = F.col("loaded") - F.col("declared")
     status = (
@@ -39,9 +39,9 @@ def reconcile_manifests(manifests: DataFrame, list_rows: DataFrame) -> DataFrame
 
 def list_conflicts(entries: DataFrame) -> DataFrame:
     """The paths with several entries; `in_both` marks those that leak between train and test."""
-    train, test = (F.sum(F.when(F.col("split") == name, 1).otherwise(0)) for name in (TRAIN, TEST))
-    # Most paths are listed once, so the costly distinct counts are taken only of those whose entries differ in place.
-    varies = F.expr("min(shard_id) < max(shard_id) OR min(pos) < max(pos) OR min(ordinal.list_rank) < max(ordinal.list_rank)")
+    train, test = (F.count_if(F.col("split") == name) for name in (TRAIN, TEST))
+    # Most paths are listed once, so the costly distinct counts are taken only of those that stand in several places.
+    varies = F.expr(" OR ".join(f"min(ordinal.{name}) < max(ordinal.{name})" for name in LIST_ORDER))
     repeated = entries.groupBy("relative_path").agg(varies.alias("varies")).where("varies")
     return (
         without_copies(entries.join(materialize(repeated), "relative_path", "left_semi"), "relative_path", "label")

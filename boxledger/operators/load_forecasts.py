@@ -71,7 +71,8 @@ def shard_load_outcomes(list_rows: DataFrame, files: DataFrame) -> DataFrame:
 
     def annotations() -> DataFrame:
         matched = match_files(images, _box_counts(files), ["shard_id", "relative_path"])
-        return materialize(matched.groupBy("shard_id").agg(F.count("problem").alias("bad_files"), F.sum("box_count").alias("box_count")))
+        totals = F.count("problem").alias("bad_files"), F.sum("box_count").alias("box_count")
+        return materialize(matched.groupBy("shard_id").agg(*totals))
 
     clashing, annotated = concurrently(list_rows.sparkSession, clashes, annotations)
     row_kinds = {
@@ -95,7 +96,10 @@ def shard_load_outcomes(list_rows: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.col("bad_files") > 0, "bad_annotation")
         .otherwise("committed")
     )
-    counts = (F.when(outcome == "committed", F.col(n)).otherwise(0).alias(n) for n in ("breed_count", "image_count", "box_count"))
+    counts = (
+        F.when(outcome == "committed", F.col(name)).otherwise(0).alias(name)
+        for name in ("breed_count", "image_count", "box_count")
+    )
     per_shard = findings.groupBy("shard_id").agg(*(sum_or_zero(name).alias(name) for name in findings.columns[1:]))
     return per_shard.select("shard_id", outcome.alias("outcome"), *counts)
 

@@ -14,9 +14,9 @@ def issue_ids(rows: DataFrame, order: list, stored: DataFrame, id_column: str) -
     numbered, highest = concurrently(
         rows.sparkSession,
         lambda: number_rows(rows, order, id_column),
-        lambda: stored.agg(F.max(id_column)).first()[0] or 0,
+        stored.select(id_column).orderBy(F.desc(id_column)).first,
     )
-    return numbered.withColumn(id_column, F.col(id_column) + highest)
+    return numbered.withColumn(id_column, F.col(id_column) + (highest[0] if highest else 0))
 
 
 def resolve_ids(incoming: DataFrame, stored: DataFrame, natural_key: str, id_column: str) -> DataFrame:

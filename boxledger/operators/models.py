@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
 from boxledger.functions.geometry import box_area, has_frame, is_valid_box
-from boxledger.schema import CORNERS, TEST, TRAIN
-from boxledger.workspace import materialize, materialize_counted
+from boxledger.schema import CORNERS, SIDES, TEST, TRAIN
+from boxledger.workspace import materialize
 
 # Cells per axis of the shape histogram, which bounds what is fitted outside Spark's tasks.
 _HISTOGRAM_CELLS = 128
@@ -53,9 +53,14 @@ def estimate_missing_sizes(catalog: Catalog) -> DataFrame:
     ln(width) and ln(height) are each fitted to ln(largest xmax) and ln(largest ymax) by ordinary least squares. The
     estimates are null if the images that have a size don't determine the fit.
     """
-    reach = catalog.boxes.where(is_valid_box()).groupBy("image_id").agg(F.max("xmax").alias("x"), F.max("ymax").alias("y"))
-    samples = reach.where("x > 0 AND y > 0").join(catalog.images, "image_id")
-    samples = materialize(samples.selectExpr("image_id", "ln(x) AS x", "ln(y) AS y", "width", "height"))
+    samples = materialize(
+        catalog.boxes.where(is_valid_box())
+        .groupBy("image_id")
+        .agg(F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
+        .where("xmax > 0 AND ymax > 0")
+        .join(catalog.images, "image_id")
+        .selectExpr("image_id", "ln(xmax) AS x", "ln(ymax) AS y", "width", "height")
+    )
     variables = [F.col("x"), F.col("y"), F.ln("width"), F.ln("height")]
     count, means, covariances = samples.where(has_frame()).agg(
         F.count("*"),
@@ -83,27 +88,35 @@ def predict_breed_from_geometry(catalog: Catalog, centroids_per_pass: int = CENT
     An accuracy well above chance means that framing alone gives the class away. If there are more classes than may
     be broadcast, the test images meet them in several passes and keep the nearest so far.
     """
-    largest = F.min(F.struct(-box_area(), "bbox_id", *CORNERS)).alias("box")
+    relative_corners = (f"box.{name} / {side} AS {name}" for name, side in zip(CORNERS, SIDES * 2))
     features = materialize(
         catalog.boxes.where(is_valid_box())
         .groupBy("image_id")
-        .agg(largest)
+        .agg(F.min(F.struct(-box_area(), "bbox_id", *CORNERS)).alias("box"))
         .join(catalog.images.where(has_frame()), "image_id")
         .join(catalog.splits, "image_id")
-        .selectExpr("image_id", "breed_id", "split", *(f"box.{c} / {side} AS {c}" for c, side in zip(CORNERS, ["width", "height"] * 2)))
+        .selectExpr("image_id", "breed_id", "split", *relative_corners)
     )
-    train = features.where(F.col("split") == TRAIN)
-    centroids, count = materialize_counted(train.groupBy("breed_id").agg(*(F.avg(c).alias(c) for c in CORNERS)))
-
-    nothing_yet = F.lit(None).cast(_NEAREST_TYPE)
-    test = features.where(F.col("split") == TEST).withColumn("nearest", nothing_yet)
-    passes = math.ceil(count / centroids_per_pass)
-    for share in range(passes):
-        nearest = _nearest_centroid(centroids.where(F.pmod(F.xxhash64("breed_id"), F.lit(passes)) == share))
-        test = (materialize(test) if share else test).withColumn("nearest", F.least("nearest", nearest))
+    train, test = (features.where(F.col("split") == name) for name in (TRAIN, TEST))
+    centroids = train.groupBy("breed_id").agg(*(F.avg(name).alias(name) for name in CORNERS))
+
+    test = test.withColumn("nearest", F.lit(None).cast(_NEAREST_TYPE))
+    for index, page in enumerate(_pages(centroids, "breed_id", centroids_per_pass)):
+        nearest = F.least("nearest", _nearest_centroid(catalog.spark, page))
+        test = (materialize(test) if index else test).withColumn("nearest", nearest)
     return test.select("image_id", "breed_id", F.col("nearest.breed_id").alias("predicted_breed_id"))
 
 
+def _pages(rows: DataFrame, key: str, page_rows: int) -> Iterator[pa.Table]:
+    """All rows in order of their unique `key`, at most `page_rows` at a time."""
+    remaining = rows
+    while (page := remaining.orderBy(key).limit(page_rows).toArrow()).num_rows:
+        yield page
+        if page.num_rows < page_rows:
+            return
+        remaining = rows.where(F.col(key) > page[key][-1].as_py())
+
+
 def _to_matrix(few_rows: DataFrame) -> np.ndarray:
     """An aggregate of bounded size as a matrix, sorted so that it doesn't depend on partitioning."""
     matrix = np.column_stack([column.to_numpy() for column in few_rows.toArrow().columns])
@@ -129,7 +142,8 @@ def _settle(cells: np.ndarray, centres: np.ndarray, max_steps: int = 300) -> np.
     points, weights = cells[:, :2], cells[:, 2]
     for _ in range(max_steps):
         nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        moved = np.array([np.average(points[nearest == k], axis=0, weights=weights[nearest == k]) for k in np.unique(nearest)])
+        clusters = (nearest == centre for centre in np.unique(nearest))
+        moved = np.array([np.average(points[cluster], axis=0, weights=weights[cluster]) for cluster in clusters])
         if np.array_equal(moved, centres):
             break
         centres = moved
@@ -146,13 +160,10 @@ def _with_nearest_centre(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
     return nearest.select(*shapes.columns, "nearest.*").drop("distance")
 
 
-def _nearest_centroid(centroids: DataFrame) -> Column:
-    """The (distance, breed_id) of the centroid nearest to the row's relative corners; ties go to the lowest id."""
-    table = centroids.toArrow().sort_by("breed_id")
-    if not table.num_rows:
-        return F.lit(None)
-    model = (table["breed_id"].to_numpy(), [table[name].to_numpy() for name in CORNERS])
-    shared = centroids.sparkSession.sparkContext.broadcast(model)
+def _nearest_centroid(spark: SparkSession, centroids: pa.Table) -> Column:
+    """The (distance, breed_id) of the centroid nearest to the row's relative corners; ties go to the first."""
+    model = (centroids["breed_id"].to_numpy(), [centroids[name].to_numpy() for name in CORNERS])
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(_NEAREST_TYPE)
     def nearest(*corners: pa.Array) -> pa.Array:

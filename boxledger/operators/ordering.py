@@ -7,6 +7,7 @@ consecutive blocks; each block is handled on its own and then shifted by the tot
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,14 +26,13 @@ def ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 without gaps. If `order` has no ties, the numbers don't depend on partitioning."""
     placed, has_several_blocks = _place(rows, order)
-    if not has_several_blocks:
-        return placed.select(*rows.columns, (F.col("position") + 1).alias(name))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.groupBy("block").count()
-    starts = sizes.select("block", (F.coalesce(F.sum("count").over(earlier), F.lit(0)) + 1).alias("start"))
-    # `starts` has one row per shuffle partition, however many rows are numbered.
-    numbered = placed.join(F.broadcast(starts), "block")
-    return numbered.select(*rows.columns, (F.col("start") + F.col("position")).alias(name))
+    starts = [1]
+    if has_several_blocks:
+        # One count per shuffle partition, however many rows are numbered.
+        sizes = dict(placed.groupBy("block").count().collect())
+        starts = list(accumulate((sizes.get(block, 0) for block in range(max(sizes))), initial=1))
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[F.col("block")]
+    return placed.select(*rows.columns, (start + F.col("position")).alias(name))
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], order: str, amounts: Mapping[str, str]) -> DataFrame:
@@ -75,7 +75,8 @@ def _place(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, b
     Range boundaries come from a sample, so the placement is written down before anything depends on it.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed, measured = materialize_measured(ranged.withColumn("slot", F.monotonically_increasing_id()), last=F.max("slot"))
+    slotted = ranged.withColumn("slot", F.monotonically_increasing_id())
+    placed, measured = materialize_measured(slotted, last=F.max("slot"))
     block, position = F.shiftright("slot", _POSITION_BITS), F.col("slot") % (1 << _POSITION_BITS)
     has_several_blocks = (measured["last"] or 0) >> _POSITION_BITS > 0
     return placed.select(*rows.columns, block.alias("block"), position.alias("position")), has_several_blocks

@@ -1,6 +1,6 @@
 """Boxes of one image that overlap by at least half, and so probably mark the same animal.
 
-Images with up to `crowd_limit` boxes are handled directly, in a single shuffle. The others go through `BoxGrid`.
+Images with up to `crowd_limit` boxes are handled directly, in a single shuffle. The others go through `box_grid`.
 Both ways are exact, and boxes that aren't valid are left out.
 """
 
@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxledger.functions.geometry import is_valid_box, overlap_by_half, overlap_ratio
-from boxledger.operators.box_grid import BoxGrid
+from boxledger.functions.geometry import enclosing_box, is_valid_box, overlap_by_half, overlap_ratio
+from boxledger.operators.box_grid import LinkSampler, all_links, all_links_across_groups
 from boxledger.operators.components import connected_components
 from boxledger.operators.crowding import CROWD_LIMIT, split_crowded
 from boxledger.schema import CORNERS
 from boxledger.workspace import materialize
 
+# How many boxes of a cell each box meets in the first search for links, and by what factor that grows.
+_FIRST_SHARE, _SHARE_GROWTH = 8, 32
+
 
 def overlap_pairs(boxes: DataFrame, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
     """Every such pair, lower id first, with its `overlap` and whether both boxes have the `same_source`."""
@@ -25,7 +28,7 @@ def overlap_pairs(boxes: DataFrame, crowd_limit: int = CROWD_LIMIT) -> DataFrame
     links = sparse.withColumnRenamed("box", "one").join(sparse.withColumnRenamed("box", "other"), "image_id")
     links = links.where((one["bbox_id"] < other["bbox_id"]) & overlap_by_half(one, other))
     if crowded is not None:
-        links = links.unionByName(BoxGrid(materialize(crowded)).all_links())
+        links = links.unionByName(all_links(materialize(crowded)))
     return links.select(
         F.least("one.bbox_id", "other.bbox_id").alias("bbox_id_a"),
         F.greatest("one.bbox_id", "other.bbox_id").alias("bbox_id_b"),
@@ -69,21 +72,26 @@ def _groups_within_rows(boxes: DataFrame) -> DataFrame:
 def _groups_by_grid(boxes: DataFrame) -> DataFrame:
     """Group crowded images' boxes without listing their links, which can be quadratic in number.
 
-    Copies are merged first. A few links per box then connect almost all that belongs together, and an exhaustive
-    search between the resulting groups, not within them, finds whatever those links missed.
+    Copies are merged first. Searches through ever larger samples then connect almost all that belongs together, and a
+    last, exhaustive one finds whatever they missed. Each looks only between the groups that are known by then.
     """
-    rectangles = boxes.groupBy("image_id", *CORNERS).agg(F.min("bbox_id").alias("bbox_id"), F.count("*").alias("copies"))
-    box = F.struct("bbox_id", *CORNERS, F.col("bbox_id").alias("group_id")).alias("box")
-    rectangles = materialize(rectangles.select("image_id", box, "copies"))
-    grid = BoxGrid(rectangles)
-    roughly = materialize(_regroup(rectangles, grid.some_links()))
-    exactly = _regroup(roughly, grid.all_links(known_groups=roughly))
-    return exactly.groupBy("image_id", F.col("box.group_id").alias("group")).agg(
-        F.min("box.bbox_id").alias("group_id"),
-        F.sum("copies").alias("box_count"),
-        *(F.min(f"box.{name}").alias(name) for name in ("xmin", "ymin")),
-        *(F.max(f"box.{name}").alias(name) for name in ("xmax", "ymax")),
-    ).drop("group")
+    copies = boxes.groupBy("image_id", *CORNERS).agg(F.min("bbox_id").alias("bbox_id"), F.count("*").alias("copies"))
+    box = F.struct("bbox_id", *CORNERS, F.col("bbox_id").alias("group_id"))
+    rectangles = materialize(copies.select("image_id", box.alias("box"), "copies"))
+    sampler, share = LinkSampler(rectangles), _FIRST_SHARE
+    while share < sampler.fullest_cell:
+        rectangles = materialize(_regroup(rectangles, sampler.some_links(rectangles, share)))
+        share *= _SHARE_GROWTH
+    return (
+        _regroup(rectangles, all_links_across_groups(rectangles))
+        .groupBy("image_id", F.col("box.group_id").alias("component"))
+        .agg(
+            F.min("box.bbox_id").alias("group_id"),
+            F.sum("copies").alias("box_count"),
+            enclosing_box(F.col("box")).alias("hull"),
+        )
+        .select("image_id", "group_id", "box_count", "hull.*")
+    )
 
 
 def _regroup(rectangles: DataFrame, links: DataFrame) -> DataFrame:

@@ -106,7 +106,10 @@ class FirstWins:
             .join(self.stored.breeds, "synset", "left_anti")
             .join(self.stored.breeds, "class_label", "left_anti")
             .groupBy("synset", "class_label")
-            .agg(F.min("ordinal").alias("created_at"), breed_name_of(F.min_by("relative_path", "ordinal")).alias("breed_name"))
+            .agg(
+                F.min("ordinal").alias("created_at"),
+                breed_name_of(F.min_by("relative_path", "ordinal")).alias("breed_name"),
+            )
         )
         created = grant_first_come(claims, ("synset", "class_label"), "created_at")
         return issue_ids(created, ["created_at"], self.stored.breeds, "breed_id")
@@ -127,15 +130,11 @@ class FirstWins:
             .drop("created_at")
         )
 
-    @cached_property
-    def kept_paths(self) -> DataFrame:
-        """Each path that has a kept entry, with the split and list_label of the first one."""
-        return first_entry_per_path(self.judged_entries.where(F.col("verdict") == KEPT))
-
     @cached_property
     def listed_images(self) -> DataFrame:
-        """`kept_paths` with their image_id."""
-        return resolve_ids(self.kept_paths, self.stored.images, "relative_path", "image_id")
+        """Each path that has a kept entry, with its image_id and the split and list_label of the first one."""
+        kept_paths = first_entry_per_path(self.judged_entries.where(F.col("verdict") == KEPT))
+        return resolve_ids(kept_paths, self.stored.images, "relative_path", "image_id")
 
     def catalog(self) -> Catalog:
         """The catalog after the merge; its boxes are the stored ones."""

@@ -51,13 +51,8 @@ def mean_box_area() -> Column:
 def dataset_totals(catalog: Catalog) -> DataFrame:
     """One row with the numbers of classes, images and boxes."""
     tables = {"total_breeds": catalog.breeds, "total_images": catalog.images, "total_bounding_boxes": catalog.boxes}
-    return count_rows(tables)
-
-
-def count_rows(frames: dict[str, DataFrame]) -> DataFrame:
-    """One row with each frame's number of rows under its name."""
-    tagged = union_all(rows.select(F.lit(index).alias("frame")) for index, rows in enumerate(frames.values()))
-    return tagged.agg(*(F.count_if(F.col("frame") == index).alias(name) for index, name in enumerate(frames)))
+    tagged = union_all(rows.selectExpr(f"{number} AS table_no") for number, rows in enumerate(tables.values()))
+    return tagged.selectExpr(*(f"count_if(table_no = {number}) AS {name}" for number, name in enumerate(tables)))
 
 
 def split_counts(catalog: Catalog) -> DataFrame:
@@ -114,8 +109,8 @@ def preview_cells(catalog: Catalog, rows: int = PREVIEW_ROWS) -> DataFrame:
 
 def image_listing(catalog: Catalog, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first images by id, with their class."""
-    listing = catalog.images.join(catalog.breeds, "breed_id").select("image_id", "relative_path", "breed_name", "synset")
-    return preview(listing, rows)
+    listing = catalog.images.join(catalog.breeds, "breed_id")
+    return preview(listing.select("image_id", "relative_path", "breed_name", "synset"), rows)
 
 
 def split_summary(catalog: Catalog, distinct_images: bool = False) -> DataFrame:
@@ -160,7 +155,7 @@ def breed_summary(catalog: Catalog, distinct_images: bool = False) -> DataFrame:
 
 
 def define_summary_view(catalog: Catalog) -> DataFrame:
-    """Offer `breed_summary` to the session's SQL as `SUMMARY_VIEW`, in place of any earlier one, and return the view."""
+    """Offer `breed_summary` to the session's SQL as `SUMMARY_VIEW`, replacing any earlier one, and return the view."""
     breed_summary(catalog).createOrReplaceTempView(SUMMARY_VIEW)
     return catalog.spark.table(SUMMARY_VIEW)
 

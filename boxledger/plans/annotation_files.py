@@ -5,56 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxledger.operators import annotation_audits, annotation_files
-from boxledger.operators.entries import known_paths
-from boxledger.plans.inputs import entries_in, files_in, files_of
-from boxledger.sources.tables import read_table
+from boxledger.plans.inputs import DataFolder
 
 
 def annotation_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file below the annotation folder, whichever of its spellings that has."""
-    return files_in(spark, data_dir).selectExpr("annotation_path", "root_folder", "bigint(octet_length(xml_text)) AS size_bytes")
+    files = DataFolder(spark, data_dir).files
+    return files.selectExpr("annotation_path", "root_folder", "bigint(octet_length(xml_text)) AS size_bytes")
 
 
 def annotation_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored image with the first of its four possible annotation files that exists."""
-    return annotation_files.match_files(read_table(spark, data_dir, "images"), files_in(spark, data_dir).select("annotation_path"))
+    data = DataFolder(spark, data_dir)
+    return annotation_files.match_files(data.table("images"), data.files.select("annotation_path"))
 
 
 def annotation_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corners of every object's box, as they are written."""
-    return annotation_files.box_texts(files_in(spark, data_dir))
+    return annotation_files.box_texts(DataFolder(spark, data_dir).files)
 
 
 def valid_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes with a positive width and height in every file that is not broken."""
-    return annotation_files.valid_boxes(files_in(spark, data_dir))
+    return annotation_files.valid_boxes(DataFolder(spark, data_dir).files)
 
 
 def annotation_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image size in each document, telling absent sizes from faulty ones."""
-    return annotation_files.sizes(files_in(spark, data_dir))
+    return annotation_files.sizes(DataFolder(spark, data_dir).files)
 
 
 def broken_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that would stop a strict load, and how many stored or listed images depend on each."""
-    return annotation_audits.broken_annotations(files_in(spark, data_dir), _known_paths(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return annotation_audits.broken_annotations(data.files, data.paths)
 
 
 def unused_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that no load will ever read."""
-    return annotation_audits.unused_annotations(read_table(spark, data_dir, "annotation_files"), _known_paths(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return annotation_audits.unused_annotations(data.table("annotation_files"), data.paths)
 
 
 def annotation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored images whose boxes or size no longer agree with their file."""
-    images, boxes = (read_table(spark, data_dir, name) for name in ("images", "bounding_boxes"))
-    return annotation_audits.annotation_drift(images, boxes, files_of(images, data_dir))
+    data = DataFolder(spark, data_dir)
+    return annotation_audits.annotation_drift(data.catalog.images, data.catalog.boxes, data.matched_files)
 
 
 def object_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects whose own name, which loads ignore, differs from their folder's class."""
-    return annotation_audits.object_name_mismatches(files_in(spark, data_dir))
-
-
-def _known_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return known_paths(read_table(spark, data_dir, "images"), entries_in(spark, data_dir)).select("relative_path")
+    return annotation_audits.object_name_mismatches(DataFolder(spark, data_dir).files)

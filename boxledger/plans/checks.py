@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxledger.catalog import Catalog
 from boxledger.jobs import staging
 from boxledger.operators import catalog_audits, constraints, labels
-from boxledger.plans.inputs import files_in, saved
+from boxledger.plans.inputs import DataFolder, saved
 from boxledger.schema import DATASET_SPLIT, STAGED_NAMES
 from boxledger.sources.tables import read_catalog, read_staged_catalog, read_table
 from boxledger.workspace import output_or_new
@@ -28,7 +28,8 @@ def check_not_null(spark: SparkSession, data_dir: str, output: str | None = None
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged split rows that are neither train nor test."""
-    return read_table(spark, data_dir, "staged_splits").where(constraints.breaks_row_rule(DATASET_SPLIT, constraints.DOMAIN))
+    splits = read_table(spark, data_dir, "staged_splits")
+    return splits.where(constraints.breaks_row_rule(DATASET_SPLIT, constraints.DOMAIN))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,13 +50,15 @@ def integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_staged_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the staged export's sound rows as a catalog, quarantine the rest, and count each outcome."""
-    version = staging.publish_staged_catalog(read_staged_catalog(spark, data_dir), output_or_new(spark, output, "catalog"))
+    staged = read_staged_catalog(spark, data_dir)
+    version = staging.publish_staged_catalog(staged, output_or_new(spark, output, "catalog"))
     return _under_staged_names(staging.outcome_counts(version))
 
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths on which the stored and the staged images disagree."""
-    return catalog_audits.compare_images(read_table(spark, data_dir, "images"), read_table(spark, data_dir, "staged_images"))
+    data = DataFolder(spark, data_dir)
+    return catalog_audits.compare_images(data.table("images"), data.table("staged_images"))
 
 
 def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,8 @@ def box_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, how many images lack a split, a size, a box or an annotation file."""
-    return catalog_audits.breed_completeness(read_catalog(spark, data_dir), files_in(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return catalog_audits.breed_completeness(data.catalog, data.files)
 
 
 def _save_violations(staged: Catalog, rule: str, output: str | None) -> DataFrame:

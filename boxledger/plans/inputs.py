@@ -1,30 +1,57 @@
-"""The inputs that plans share."""
+"""What plans share: their view of the data folder, and how they save a table."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from boxledger.catalog import Catalog
 from boxledger.operators.annotation_files import annotation_tree, match_files, read_annotations
-from boxledger.operators.entries import to_entries
+from boxledger.operators.entries import known_paths, to_entries
 from boxledger.sinks.versions import save_table
-from boxledger.sources.tables import read_table
+from boxledger.sources.tables import read_catalog, read_staged_catalog, read_table
 from boxledger.workspace import output_or_new
 
 
-def entries_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the folder's list deliveries."""
-    return to_entries(read_table(spark, data_dir, "list_entries"))
+@dataclass
+class DataFolder:
+    """The tables in a data folder, and the frames that several plans derive from them."""
+
+    spark: SparkSession
+    location: str
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.location, name)
+
+    @cached_property
+    def catalog(self) -> Catalog:
+        return read_catalog(self.spark, self.location)
+
+    @cached_property
+    def staged(self) -> Catalog:
+        return read_staged_catalog(self.spark, self.location)
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The entries of the list deliveries."""
+        return to_entries(self.table("list_entries"))
 
-def files_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files below the folder's annotation root."""
-    return annotation_tree(read_table(spark, data_dir, "annotation_files"))
+    @cached_property
+    def paths(self) -> DataFrame:
+        """Every relative_path that is stored or listed."""
+        return known_paths(self.catalog.images, self.entries).select("relative_path")
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """The files below the annotation root."""
+        return annotation_tree(self.table("annotation_files"))
 
-def files_of(images: DataFrame, data_dir: str) -> DataFrame:
-    """Each image's annotation file, read."""
-    files = files_in(images.sparkSession, data_dir).select("annotation_path", "xml_text")
-    return match_files(images, read_annotations(files))
+    @cached_property
+    def matched_files(self) -> DataFrame:
+        """What is in each stored image's annotation file."""
+        return match_files(self.catalog.images, read_annotations(self.files.select("annotation_path", "xml_text")))
 
 
 def saved(rows: DataFrame, name: str, output: str | None) -> DataFrame:

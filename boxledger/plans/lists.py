@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxledger.operators import distributions, entries, labels, list_audits
-from boxledger.plans.inputs import entries_in
+from boxledger.plans.inputs import DataFolder
 from boxledger.sources.list_files import DecodedLists, audit_list_files
 from boxledger.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def list_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entries as one numbered sequence, in the order that decides conflicts and ids."""
-    return entries.numbered_entries(entries_in(spark, data_dir))
+    return entries.numbered_entries(DataFolder(spark, data_dir).entries)
 
 
 def path_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,35 +32,39 @@ def path_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts in each delivery's manifest against the entries that arrived."""
-    manifests, list_rows = (read_table(spark, data_dir, name) for name in ("load_manifests", "list_entries"))
-    return list_audits.reconcile_manifests(manifests, list_rows)
+    data = DataFolder(spark, data_dir)
+    return list_audits.reconcile_manifests(data.table("load_manifests"), data.table("list_entries"))
 
 
 def list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths that are listed more than once, such as in both train and test."""
-    return list_audits.list_conflicts(entries_in(spark, data_dir))
+    return list_audits.list_conflicts(DataFolder(spark, data_dir).entries)
 
 
 def list_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, how many listed images are new, already stored, or stored but not listed."""
-    return list_audits.list_catalog_coverage(read_table(spark, data_dir, "images"), entries_in(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return list_audits.list_catalog_coverage(data.table("images"), data.entries)
 
 
 def case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths that a case-insensitive database or file system would take for one image."""
-    return list_audits.case_collisions(read_table(spark, data_dir, "images"), entries_in(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return list_audits.case_collisions(data.table("images"), data.entries)
 
 
 def label_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry that takes a label which another class holds at that moment."""
-    return labels.label_clashes(entries_in(spark, data_dir), read_table(spark, data_dir, "breeds"))
+    data = DataFolder(spark, data_dir)
+    return labels.label_clashes(data.entries, data.table("breeds"))
 
 
 def label_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of classes that shared labels tie together, each of which has to be repaired as a whole."""
-    return labels.label_conflict_groups(read_table(spark, data_dir, "breeds"), entries_in(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return labels.label_conflict_groups(data.table("breeds"), data.entries)
 
 
 def approx_distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different images the lists name, per class and in total."""
-    return distributions.approx_distinct_images(entries_in(spark, data_dir))
+    return distributions.approx_distinct_images(DataFolder(spark, data_dir).entries)

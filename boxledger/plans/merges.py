@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from boxledger.operators import box_updates, policies
 from boxledger.operators.entries import without_copies
 from boxledger.operators.merge import insert_absent
-from boxledger.plans.inputs import entries_in, files_of, saved
-from boxledger.sources.tables import read_catalog, read_table
+from boxledger.plans.inputs import DataFolder, saved
+from boxledger.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
 
@@ -64,32 +64,33 @@ def insert_new_images(spark: SparkSession, data_dir: str, output: str | None = N
 def insert_new_splits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give a split to the paths that have none; a stored or earlier one stays."""
     merge = _first_wins(spark, data_dir)
-    stored = policies.splits_by_path(merge.stored.images, merge.stored.splits)
-    return saved(insert_absent(stored, merge.kept_paths, "relative_path"), "split_assignments", output)
+    stored = merge.stored.images.select("image_id", "relative_path").join(merge.stored.splits, "image_id")
+    return saved(insert_absent(stored, merge.listed_images, "image_id"), "dataset_split", output).drop("image_id")
 
 
 def policy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images whose split or label depends on whether the last or the first row wins."""
-    return policies.policy_differences(read_catalog(spark, data_dir), entries_in(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return policies.policy_differences(data.catalog, data.entries)
 
 
 def backfill_sizes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the stored images' width and height from their annotation files."""
-    images = read_table(spark, data_dir, "images")
-    updated = box_updates.backfill_sizes(images, files_of(images, data_dir))
+    data = DataFolder(spark, data_dir)
+    updated = box_updates.backfill_sizes(data.catalog.images, data.matched_files)
     return saved(updated, "images", output).select("image_id", "width", "height", "action")
 
 
 def append_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the boxes in every stored image's file to the stored boxes, as a reload does."""
-    images, boxes = (read_table(spark, data_dir, name) for name in ("images", "bounding_boxes"))
-    return saved(box_updates.append_boxes(boxes, files_of(images, data_dir)), "bounding_boxes", output)
+    data = DataFolder(spark, data_dir)
+    return saved(box_updates.append_boxes(data.catalog.boxes, data.matched_files), "bounding_boxes", output)
 
 
 def replace_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reload the annotation boxes without doubling them, keeping boxes from other sources."""
-    images, boxes = (read_table(spark, data_dir, name) for name in ("images", "bounding_boxes"))
-    return saved(box_updates.replace_boxes(boxes, files_of(images, data_dir)), "bounding_boxes", output)
+    data = DataFolder(spark, data_dir)
+    return saved(box_updates.replace_boxes(data.catalog.boxes, data.matched_files), "bounding_boxes", output)
 
 
 def remove_reloaded_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,8 +99,10 @@ def remove_reloaded_boxes(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _last_wins(spark: SparkSession, data_dir: str) -> policies.LastWins:
-    return policies.LastWins(read_catalog(spark, data_dir), entries_in(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return policies.LastWins(data.catalog, data.entries)
 
 
 def _first_wins(spark: SparkSession, data_dir: str) -> policies.FirstWins:
-    return policies.FirstWins(read_catalog(spark, data_dir), entries_in(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return policies.FirstWins(data.catalog, data.entries)

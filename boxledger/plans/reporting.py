@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxledger.frames import union_all
 from boxledger.jobs import reporting, summary_refresh
 from boxledger.operators import reports
-from boxledger.plans.inputs import entries_in
+from boxledger.plans.inputs import DataFolder
 from boxledger.sources.tables import read_catalog
 from boxledger.workspace import output_or_new
 
@@ -102,9 +102,9 @@ def breed_summary_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breed_summary_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the per-class summary, and bring it up to date with the list deliveries."""
-    catalog = read_catalog(spark, data_dir)
-    before = summary_refresh.save_summary(catalog, output_or_new(spark, output, "summary"))
-    after = summary_refresh.refresh_summary(before, catalog, entries_in(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    before = summary_refresh.save_summary(data.catalog, output_or_new(spark, output, "summary"))
+    after = summary_refresh.refresh_summary(before, data.catalog, data.entries)
     return after.read(summary_refresh.SUMMARY).drop("box_area_sum")
 
 
@@ -116,8 +116,8 @@ def report_batch(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def analysis_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the five exploratory reports and list their rows."""
-    catalog = read_catalog(spark, data_dir)
-    return reporting.analysis_batch_digest(reporting.run_analysis_batch(catalog, output_or_new(spark, output, "analysis")))
+    results = reporting.run_analysis_batch(read_catalog(spark, data_dir), output_or_new(spark, output, "analysis"))
+    return reporting.analysis_batch_digest(results)
 
 
 def adhoc_catalog_sql(

@@ -18,4 +18,7 @@ def all_statements() -> dict[str, str]:
 
 
 def _expand(sql: str) -> str:
-    return re.sub(r"\{([a-z_]+)\}", lambda name: _expand((_FOLDER / "shared" / f"{name[1]}.sql").read_text("utf-8")), sql)
+    def shared_query(placeholder: re.Match) -> str:
+        return _expand((_FOLDER / "shared" / f"{placeholder[1]}.sql").read_text("utf-8"))
+
+    return re.sub(r"\{([a-z_]+)\}", shared_query, sql)

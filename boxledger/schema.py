@@ -17,6 +17,7 @@ NO_SPLIT = "none"
 # The source of every box that was read from an annotation file.
 ANNOTATION_SOURCE = "annotation"
 
+SIDES = ("width", "height")
 CORNERS = ("xmin", "ymin", "xmax", "ymax")
 
 _NUMBER = LongType()

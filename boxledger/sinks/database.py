@@ -1,16 +1,18 @@
 """Writing a catalog to a SQL database over JDBC, and reading it back.
 
-Spark commits each partition on its own and may run a task twice. The tasks therefore fill staging tables, and a single
-transaction moves the distinct rows of all four into the real ones, so the database gets everything once or nothing.
+Spark commits each partition on its own, and repeats a task whose executor is lost even if it had committed. The
+primary keys then refuse the repeated rows, and the write carries on with only those that are still missing.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from boxledger.catalog import Catalog
 from boxledger.schema import TABLES, Table
 from boxledger.session import concurrently, is_single_process
+from boxledger.workspace import materialize
+
+_log = logging.getLogger(__name__)
 
 _SETTINGS_PREFIX = "spark.boxledger.database."
+_TRANSFER_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings.
+    """A SQL database that holds, or is to hold, the four catalog tables.
 
     Attributes:
         url: a JDBC URL.
@@ -41,73 +48,119 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database in `spark.boxledger.database.url`, if set; other keys under that prefix are its properties."""
-        settings = {k.removeprefix(_SETTINGS_PREFIX): v for k, v in spark.conf.getAll.items() if k.startswith(_SETTINGS_PREFIX)}
+        settings = {
+            name.removeprefix(_SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(_SETTINGS_PREFIX)
+        }
         return cls(settings.pop("url"), settings) if "url" in settings else None
 
-    def write_catalog(self, catalog: Catalog) -> None:
-        """Add all four tables with their ids, parents first, creating those that don't exist."""
-        suffix = uuid.uuid4().hex[:12]
+    def write_catalog(self, catalog: Catalog, resume: bool = False) -> None:
+        """Write all four tables with their ids, in parallel but parents before children.
+
+        Tables that don't exist are created, and those that do must be empty, unless `resume` says that they hold part
+        of this same catalog from a write that was stopped.
+        """
+        self._prepare_tables(catalog.spark, may_have_rows=resume)
+        for _, siblings in groupby(catalog.tables().items(), key=lambda item: item[0].parent):
+            fills = (partial(self._fill, table, table.name, rows, resume) for table, rows in siblings)
+            concurrently(catalog.spark, *fills)
+
+    def publish_catalog(self, catalog: Catalog) -> None:
+        """Like `write_catalog`, but all or nothing: Spark fills staging tables, and one transaction copies them."""
+        spark, suffix = catalog.spark, uuid.uuid4().hex[:12]
         staging = {table: f"{table.name}_{suffix}" for table in TABLES}
+        self._prepare_tables(spark, may_have_rows=False)
+        self._execute(spark, (f"CREATE TABLE {name} ({self._layout(table)})" for table, name in staging.items()))
         try:
-            concurrently(catalog.spark, *(partial(self._stage, t, rows, staging[t]) for t, rows in catalog.tables().items()))
-            with self._connect(catalog.spark) as connection:
-                self._create_tables(connection)
-                self._move_rows(connection, staging)
+            fills = (partial(self._fill, table, staging[table], rows) for table, rows in catalog.tables().items())
+            concurrently(spark, *fills)
+            targets = (f"{table.name} ({', '.join(map(self._column, table.columns))})" for table in TABLES)
+            self._execute(spark, map("INSERT INTO {} SELECT * FROM {}".format, targets, staging.values()))
         finally:
-            with self._connect(catalog.spark) as connection:
-                _execute(connection, [f"DROP TABLE {name}" for name in staging.values() if _exists(connection, name)])
+            self._execute(spark, (f"DROP TABLE {name}" for name in staging.values()))
 
     def read_catalog(self, spark: SparkSession) -> Catalog:
         """The four tables, each read in parallel by ranges of its primary key."""
-
-        def read(table: Table) -> DataFrame:
-            key, properties = self._column(table.key), {"fetchsize": "10000", **self.properties}
-            extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table.name}) extremes"
-            lowest, highest = spark.read.jdbc(self.url, extremes, properties=properties).first()
-            rows = spark.read.jdbc(self.url, table.name, key, lowest or 0, highest or 0, self.connections, properties=properties)
-            return rows.select(*(rows[self._column(name)].cast(kind).alias(name, metadata={}) for name, kind in table.columns.items()))
-
-        return Catalog(*concurrently(spark, *(partial(read, table) for table in TABLES)))
+        return Catalog(*concurrently(spark, *(partial(self._read, spark, table, table.name) for table in TABLES)))
 
     def table_definition(self, table: Table) -> list[str]:
         """The statements that create a table with its constraints and lookup indexes.
 
         Text keys get no UNIQUE constraint: databases ignore case or trailing spaces in them, and the catalog doesn't.
         """
-        name = self._column
-        clauses = [f"{name(c)} {self._type(table, c)}{' NOT NULL' if c in table.required else ''}" for c in table.columns]
-        clauses.append(f"PRIMARY KEY ({name(table.key)})")
-        clauses += [f"UNIQUE ({name(c)})" for c in table.natural_keys if not table.is_text(c)]
-        clauses += [f"CHECK ({name(c)} IN ({', '.join(map(repr, values))}))" for c, values in table.domains.items()]
+        column = self._column
+        clauses = [self._layout(table)]
+        clauses += [f"UNIQUE ({column(name)})" for name in table.natural_keys if not table.is_text(name)]
+        for name, values in table.domains.items():
+            clauses.append(f"CHECK ({column(name)} IN ({', '.join(map(repr, values))}))")
         if table.parent:
-            clauses.append(f"FOREIGN KEY ({name(table.parent.key)}) REFERENCES {table.parent.name} ({name(table.parent.key)})")
-        indexes = [f"CREATE INDEX {table.name}_by_{c} ON {table.name} ({name(c)})" for c in table.lookups]
+            parent_key = column(table.parent.key)
+            clauses.append(f"FOREIGN KEY ({parent_key}) REFERENCES {table.parent.name} ({parent_key})")
+        indexes = (f"CREATE INDEX {table.name}_by_{name} ON {table.name} ({column(name)})" for name in table.lookups)
         return [f"CREATE TABLE {table.name} ({', '.join(clauses)})", *indexes]
 
-    def _stage(self, table: Table, rows: DataFrame, name: str) -> None:
-        types = ", ".join(f"{column} {self._type(table, column)}" for column in table.columns)
-        properties = {"batchsize": "10000", "numPartitions": str(self.connections), "createTableColumnTypes": types}
-        rows.select(*table.columns).write.jdbc(self.url, name, properties={**properties, **self.properties})
-
-    def _create_tables(self, connection) -> None:
-        for table in TABLES:
-            if not _exists(connection, table.name):
-                _execute(connection, self.table_definition(table))
-
-    def _move_rows(self, connection, staging: Mapping[Table, str]) -> None:
-        quote = connection.getMetaData().getIdentifierQuoteString()
-        inserts = [
-            f"INSERT INTO {table.name} ({', '.join(map(self._column, table.columns))})"
-            f" SELECT DISTINCT {', '.join(quote + column + quote for column in table.columns)} FROM {name}"
-            for table, name in staging.items()
-        ]
-        connection.setAutoCommit(False)
-        try:
-            _execute(connection, inserts)
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
+    def connect(self, spark: SparkSession) -> closing:
+        """A JDBC connection from the session's own process, for use in a `with` statement."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _prepare_tables(self, spark: SparkSession, may_have_rows: bool) -> None:
+        absent = []
+        with self.connect(spark) as connection, closing(connection.createStatement()) as probe:
+            probe.setMaxRows(1)
+            for table in TABLES:
+                try:
+                    has_rows = probe.executeQuery(f"SELECT 1 FROM {table.name}").next()
+                except Py4JJavaError:
+                    absent.append(table)
+                    continue
+                if has_rows and not may_have_rows:
+                    raise ValueError(f"The database table {table.name} is not empty.")
+        self._execute(spark, (statement for table in absent for statement in self.table_definition(table)))
+
+    def _fill(self, table: Table, name: str, rows: DataFrame, may_have_rows: bool = False) -> None:
+        options = {**_TRANSFER_OPTIONS, "numPartitions": str(self.connections), **self.properties}
+        for attempt in range(1, _WRITE_ATTEMPTS + 1):
+            if may_have_rows or attempt > 1:
+                present = self._read(rows.sparkSession, table, name).select(table.key)
+                rows = materialize(rows.join(present, table.key, "left_anti"))
+            try:
+                named = rows.select(*table.columns).toDF(*map(self._column, table.columns))
+                return named.write.jdbc(self.url, name, "append", options)
+            except Py4JJavaError:
+                if attempt == _WRITE_ATTEMPTS:
+                    raise
+                _log.warning("Writing %s failed; trying again with the rows that it still lacks.", name)
+
+    def _read(self, spark: SparkSession, table: Table, name: str) -> DataFrame:
+        key, options = self._column(table.key), {**_TRANSFER_OPTIONS, **self.properties}
+        extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}) extremes"
+        lowest, highest = spark.read.jdbc(self.url, extremes, properties=options).first()
+        rows = spark.read.jdbc(self.url, name, key, lowest or 0, highest or 0, self.connections, properties=options)
+        typed = (rows[self._column(column)].cast(kind).alias(column) for column, kind in table.columns.items())
+        return rows.select(*typed)
+
+    def _execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
+        """Run statements as one transaction."""
+        with self.connect(spark) as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _layout(self, table: Table) -> str:
+        """A table's columns and primary key, as in CREATE TABLE."""
+        columns = (
+            f"{self._column(name)} {self._type(table, name)}{' NOT NULL' if name in table.required else ''}"
+            for name in table.columns
+        )
+        return f"{', '.join(columns)}, PRIMARY KEY ({self._column(table.key)})"
 
     def _column(self, name: str) -> str:
         return self.column_names.get(name, name)
@@ -119,17 +172,13 @@ class Database:
         # Derby measures text in UTF-16 units, and a code point can take two.
         return f"VARCHAR({code_points * (2 if self.url.startswith('jdbc:derby:') else 1)})"
 
-    def _connect(self, spark: SparkSession) -> closing:
-        properties = spark._jvm.java.util.Properties()
-        properties.putAll(dict(self.properties))
-        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
-
 
 @contextmanager
 def in_process_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database, which ships with Spark and opens no port. It is dropped on exit."""
     if not is_single_process(spark):
-        raise RuntimeError(f"Executors cannot see an in-process database; set {_SETTINGS_PREFIX}url or pass a Database.")
+        raise RuntimeError(f"Executors cannot see an in-process database; set {_SETTINGS_PREFIX}url.")
+    # Otherwise Derby leaves a log file in the working directory.
     system_properties = spark._jvm.java.lang.System.getProperties()
     system_properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:boxledger_{uuid.uuid4().hex}"
@@ -138,18 +187,4 @@ def in_process_database(spark: SparkSession) -> Iterator[Database]:
     finally:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError):
-            Database(url, {"drop": "true"})._connect(spark)
-
-
-def _execute(connection, statements: list[str]) -> None:
-    with closing(connection.createStatement()) as statement:
-        for text in statements:
-            statement.execute(text)
-
-
-def _exists(connection, table_name: str) -> bool:
-    try:
-        _execute(connection, [f"SELECT 1 FROM {table_name} WHERE 1 = 0"])
-    except Py4JJavaError:
-        return False
-    return True
+            Database(url, {"drop": "true"}).connect(spark)

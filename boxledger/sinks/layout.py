@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from boxledger.catalog import Catalog
 from boxledger.frames import shuffle_partitions
@@ -19,18 +19,18 @@ def write_lookup_layout(catalog: Catalog, location: str) -> Catalog:
     a lookup skips all row groups whose range misses it. The ranges end in the primary key, so a very large class or
     image is shared among as many tasks as its size calls for.
     """
-    width = shuffle_partitions(catalog.spark)
-    by_breed, by_image = ("breed_id", "image_id"), ("image_id", "bbox_id")
     writers = (
         catalog.breeds.write,
-        catalog.images.repartitionByRange(width, *by_breed).sortWithinPartitions(*by_breed).write.partitionBy("breed_id"),
+        _in_ranges(catalog.images, "breed_id", "image_id").write.partitionBy("breed_id"),
         catalog.splits.write.partitionBy("split"),
-        catalog.boxes.repartitionByRange(width, *by_image).sortWithinPartitions(*by_image).write,
+        _in_ranges(catalog.boxes, "image_id", "bbox_id").write,
+    )
+    folders = {table: f"{location}/{table.name}.parquet" for table in TABLES}
+    concurrently(catalog.spark, *(partial(writer.parquet, folder) for writer, folder in zip(writers, folders.values())))
+    return Catalog.build(
+        lambda table: catalog.spark.read.schema(table.schema).parquet(folders[table]).select(*table.columns)
     )
-    concurrently(catalog.spark, *(partial(w.parquet, f"{location}/{t.name}.parquet") for t, w in zip(TABLES, writers)))
-    return read_lookup_layout(catalog.spark, location)
 
 
-def read_lookup_layout(spark: SparkSession, location: str) -> Catalog:
-    """The catalog that `write_lookup_layout` wrote, with its columns in their declared order."""
-    return Catalog.build(lambda t: spark.read.schema(t.schema).parquet(f"{location}/{t.name}.parquet").select(*t.columns))
+def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)

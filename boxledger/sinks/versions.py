@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from boxledger.catalog import Catalog
 from boxledger.filesystem import Folder
 from boxledger.frames import empty_frame
-from boxledger.schema import TABLES
+from boxledger.schema import TABLES, Table
 from boxledger.session import concurrently
 
 _NOTHING: Mapping[str, DataFrame] = MappingProxyType({})
@@ -51,17 +51,19 @@ class Version:
         return [self._folder.path(part) for part in self._tables[name]["parts"]]
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, StructType.fromJson(self._tables[name]["schema"]))
+        return self._read(self.folders(name), StructType.fromJson(self._tables[name]["schema"]))
+
+    def read_declared(self, table: Table) -> DataFrame:
+        """A catalog table under its declared schema, without any further columns that it was written with."""
+        return self._read(self.folders(table.name), table.schema)
 
     def catalog(self) -> Catalog:
-        """The four catalog tables of this version, under their declared schemas."""
-        return Catalog.build(lambda table: self._read(table.name, table.schema))
+        return Catalog.build(self.read_declared)
 
     def draft_next(self) -> Draft:
         return Draft(self._spark, self._folder, self.number + 1, dict(self._tables), dict(self.notes))
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        folders = self.folders(name)
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self._spark, schema)
 
 
@@ -81,6 +83,12 @@ class Draft(Version):
             kept = self._tables[name]["parts"] if name in append and name in self._tables else []
             self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, f"{parent}/{name}"]}
 
+    def take_newest(self, name: str, parts: int) -> DataFrame:
+        """Remove the rows of a table's last `parts` writes from the draft and return them, to be written as one."""
+        table, taken = self._tables[name], self.folders(name)[-parts:]
+        self._tables[name] = {**table, "parts": table["parts"][:-parts]}
+        return self._read(taken, StructType.fromJson(table["schema"]))
+
     def commit(self, **notes: Any) -> Version:
         """Publish the draft. Tables and notes that it didn't touch carry over from the version before."""
         notes = {**self.notes, **notes}

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.frames import shuffle_partitions, union_all
+from boxledger.functions.paths import file_name_of
 from boxledger.operators.annotation_files import ROOT_FOLDERS
 from boxledger.operators.ordering import number_rows
 from boxledger.session import ship_with_tasks
@@ -28,7 +29,9 @@ ship_with_tasks(__name__)
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
 
 
-def read_annotation_tree(spark: SparkSession, dataset_folder: str, top_folders: Sequence[str] = ROOT_FOLDERS) -> DataFrame:
+def read_annotation_tree(
+    spark: SparkSession, dataset_folder: str, top_folders: Sequence[str] = ROOT_FOLDERS
+) -> DataFrame:
     """Every file below the given top folders of a dataset, as (file_path, class_folder, xml_text, modified_at).
 
     Other top folders, such as the one with the photos, are not entered.
@@ -57,7 +60,7 @@ def read_list_folder(spark: SparkSession, lists_folder: str) -> DataFrame:
     return (
         files.join(volumes, "folder")
         .repartition(shuffle_partitions(spark), "file_path")
-        .select("volume_id", F.substring_index("file_path", "/", -1).alias("file_name"), read_bytes("file_path").alias("content"))
+        .select("volume_id", file_name_of("file_path").alias("file_name"), read_bytes("file_path").alias("content"))
     )
 
 

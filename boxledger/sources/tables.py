@@ -1,4 +1,8 @@
-"""Parquet tables, always read with their declared schemas."""
+"""The tables of a data folder, always read with their declared schemas.
+
+A table is the latest version that a job has published in the folder, or else `<name>.parquet`, which may be one file
+or a folder of them. A frame is bound to the files that exist when it is made, so later loads don't change it.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from boxledger.frames import empty_frame
 from boxledger.schema import INPUT_SCHEMAS, STAGED_NAMES, TABLES, Table
 from boxledger.sinks.versions import TableSet
 
+_CATALOG_TABLES = {table.name: table for table in TABLES}
 _SCHEMAS = {
     **INPUT_SCHEMAS,
     **{table.name: table.schema for table in TABLES},
@@ -20,35 +25,41 @@ _SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The same table as a stream that picks up files as they are added to it."""
-    reader = spark.readStream.schema(_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # Files are never skipped for their age, and the path is a pattern because a plain one has to be a folder.
-    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.option("maxFileAge", "36500d").parquet(f"{literal_dir}/{{{name}.parquet}}")
-
+    """One raw input, staged table or catalog table."""
+    published = TableSet(spark, data_dir).latest() if name in _CATALOG_TABLES else None
+    if published and name in published.names:
+        return published.read_declared(_CATALOG_TABLES[name])
+    return _read_plain(spark, data_dir, name)
 
-def read_catalog(spark: SparkSession, location: str, missing_as_empty: bool = False) -> Catalog:
-    """The catalog at `location`: the latest version that a job published there, or else four plain tables.
 
-    The frames are bound to the files that exist now, so later loads don't change what they return.
-    """
-    published = TableSet(spark, location).latest()
-    if published:
-        return published.catalog()
+def read_catalog(spark: SparkSession, data_dir: str, missing_as_empty: bool = False) -> Catalog:
+    """The four catalog tables, all from the same version."""
+    published = TableSet(spark, data_dir).latest()
 
     def read(table: Table) -> DataFrame:
-        if missing_as_empty and not Folder(spark, location).exists(f"{table.name}.parquet"):
+        if published and table.name in published.names:
+            return published.read_declared(table)
+        if missing_as_empty and not Folder(spark, data_dir).exists(f"{table.name}.parquet"):
             return empty_frame(spark, table.schema)
-        return read_table(spark, location, table.name)
+        return _read_plain(spark, data_dir, table.name)
 
     return Catalog.build(read)
 
 
 def read_staged_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """Another site's unchecked export of the four tables."""
-    return Catalog.build(lambda table: read_table(spark, data_dir, STAGED_NAMES[table.name]))
+    return Catalog.build(lambda table: _read_plain(spark, data_dir, STAGED_NAMES[table.name]))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """`<name>.parquet` as a stream that picks up files as they are added to it."""
+    reader = spark.readStream.schema(_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # Files are never skipped for their age, and the path is a pattern because a plain one has to be a folder.
+    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
+    return reader.option("maxFileAge", "36500d").parquet(f"{literal_dir}/{{{name}.parquet}}")
+
+
+def _read_plain(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    rows = spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    # The columns that a table is partitioned by are read last, whatever the schema says.
+    return rows.selectExpr(*_CATALOG_TABLES[name].columns) if name in _CATALOG_TABLES else rows

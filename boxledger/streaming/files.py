@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxledger.functions.geometry import box_area
-from boxledger.operators.annotation_files import ROOT_FOLDERS, candidate_files, files_below, has_problem, read_annotations
+from boxledger.operators.annotation_files import (
+    ROOT_FOLDERS,
+    candidate_files,
+    files_below,
+    has_problem,
+    read_annotations,
+)
 from boxledger.streaming.runner import MergedTable, greatest_per_key, start_stream
 
 _IMAGE_FILES = MergedTable("image_annotations", greatest_per_key(["image_id"], by="-candidate_no"))
@@ -28,9 +34,8 @@ def start_annotation_load(
         return read_annotations(files).join(candidates, "annotation_path")
 
     files = files_below(annotation_files, root).select("annotation_path", "xml_text")
-    return start_stream(
-        files, output, lambda draft, batch: _IMAGE_FILES.add(draft, offers(batch)), {_IMAGE_FILES.name: offers(files)}, every=every
-    )
+    tables = {_IMAGE_FILES.name: offers(files)}
+    return start_stream(files, output, lambda draft, batch: _IMAGE_FILES.add(draft, offers(batch)), tables, every=every)
 
 
 def read_image_annotations(spark: SparkSession, output: str) -> DataFrame:
@@ -52,14 +57,20 @@ def start_annotation_arrivals(
 ) -> StreamingQuery:
     """Count files, broken files and valid boxes per day and class folder. A late file counts on its own date."""
     files = files_below(annotation_files, root).select(
-        F.to_date("modified_at").alias("modified_date"), F.coalesce("class_folder", F.lit("")).alias("class_folder"), "xml_text"
+        F.col("modified_at").cast("date").alias("modified_date"),
+        F.coalesce("class_folder", F.lit("")).alias("class_folder"),
+        "xml_text",
     )
     counts = (
         read_annotations(files)
         .groupBy("modified_date", "class_folder")
-        .agg(F.count("*").alias("file_count"), F.count_if(has_problem()).alias("broken_count"), F.sum(F.size("boxes")).alias("box_count"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(has_problem()).alias("broken_count"),
+            F.sum(F.size("boxes")).alias("box_count"),
+        )
     )
-    return start_stream(counts, output, _ARRIVALS.add, {_ARRIVALS.name: counts}, every=every, output_mode="update")
+    return _ARRIVALS.start(counts, output, every=every, output_mode="update")
 
 
 def read_annotation_arrivals(spark: SparkSession, output: str) -> DataFrame:

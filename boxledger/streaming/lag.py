@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,13 +48,13 @@ def start_annotation_lag(
 
     def match(draft: Draft, batch: DataFrame) -> None:
         earlier = draft.read(_ARRIVED.name)
-        spans = batch.agg(*(F.array(F.min(time), F.max(time)).alias(time) for time in ("listed_at", "modified_at"))).first()
+        listed, modified = batch.agg(_span("listed_at"), _span("modified_at")).first()
 
-        def near(time: str, span: list) -> DataFrame:
-            return earlier.limit(0) if span[0] is None else earlier.where(F.col(time).between(span[0] - reach, span[1] + reach))
+        def near(time: str, first: int | None, last: int | None) -> DataFrame:
+            return earlier.where(F.lit(False) if first is None else F.col(time).between(first - reach, last + reach))
 
-        of_new_entries = _timely(batch, batch.unionByName(near("modified_at", spans.listed_at)), reach)
-        of_new_files = _timely(near("listed_at", spans.modified_at), batch, reach)
+        of_new_entries = _timely(batch, batch.unionByName(near("modified_at", *listed)), reach)
+        of_new_files = _timely(near("listed_at", *modified), batch, reach)
         concurrently(
             batch.sparkSession,
             lambda: _ARRIVED.add(draft, batch),
@@ -82,6 +82,10 @@ def _timely(entries: DataFrame, files: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _micros(time: str):
+def _span(time: str) -> Column:
+    return F.array(F.min(time), F.max(time))
+
+
+def _micros(time: str) -> Column:
     """A UTC timestamp without a zone as microseconds since 1970, whatever the session's time zone."""
     return F.expr(f"bigint(cast({time} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(19, 6)) * 1000000) AS {time}")

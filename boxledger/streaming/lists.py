@@ -45,8 +45,9 @@ def start_new_images(list_rows: DataFrame, stored: Catalog, output: str, every:
     """
 
     def describe(paths: DataFrame) -> DataFrame:
-        described = paths.withColumns({"synset": synset_of("relative_path"), "file_name": file_name_of("relative_path")})
-        return described.join(stored.breeds, "synset", "left").select("relative_path", "synset", "file_name", "breed_id")
+        with_class = paths.withColumn("synset", synset_of("relative_path")).join(stored.breeds, "synset", "left")
+        file_name = file_name_of("relative_path").alias("file_name")
+        return with_class.select("relative_path", "synset", file_name, "breed_id")
 
     def announce(draft: Draft, batch: DataFrame) -> None:
         known = stored.images.select("relative_path").union(draft.read(_NEW_IMAGES.name).select("relative_path"))
@@ -66,16 +67,26 @@ def start_shard_completeness(list_rows: DataFrame, output: str, every: str | Non
     positions = (
         list_rows.where(F.col("split").isin(*SPLITS))
         .groupBy("shard_id", "split", F.shiftright("pos", 6).alias("word"))
-        .agg(F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, int(pos & 63))) AS bits"), F.max("pos").alias("highest"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.bit_or(F.expr("shiftleft(1L, int(pos & 63))")).alias("bits"),
+            F.max("pos").alias("highest"),
+        )
     )
-    return start_stream(positions, output, _POSITIONS.add, {_POSITIONS.name: positions}, every=every, output_mode="update")
+    return _POSITIONS.start(positions, output, every=every, output_mode="update")
 
 
 def read_shard_completeness(spark: SparkSession, output: str, manifests: DataFrame) -> DataFrame:
     """Each list's distinct rows `received`, its `repeats` and `holes`, and whether it has all that was `declared`."""
     received = F.sum(F.bit_count("bits"))
-    lists = _POSITIONS.read(spark, output).groupBy("shard_id", "split").agg(
-        received.alias("received"), (F.sum("rows") - received).alias("repeats"), (F.max("highest") - received + 1).alias("holes")
+    lists = (
+        _POSITIONS.read(spark, output)
+        .groupBy("shard_id", "split")
+        .agg(
+            received.alias("received"),
+            (F.sum("rows") - received).alias("repeats"),
+            (F.max("highest") - received + 1).alias("holes"),
+        )
     )
     counts = declared_counts("manifest_json")
     declared = F.when(F.col("split") == TRAIN, counts["train_rows"]).otherwise(counts["test_rows"])

@@ -15,26 +15,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxledger.sinks.versions import Draft, TableSet
 
-# The number of folders at which a table is rewritten into one.
-_MAX_FOLDERS = 32
-
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table whose rows are combined by `merge`, which must keep the columns and not depend on order or grouping.
 
-    A batch is merged on its own and appended, so it costs as much as the batch and not as much as the table. Readers
-    merge the appended parts, and every so often a batch does that for good.
+    A batch is merged on its own and appended, so it costs as much as the batch and not as much as the table, and
+    readers merge the appended parts. To keep those few, every `fan_in` parts of one generation become one part of the
+    next, so a row is rewritten only a logarithmic number of times.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    fan_in: int = 16
+
+    def start(self, stream: DataFrame, output: str, **options) -> StreamingQuery:
+        """`start_stream` for a stream whose rows go into this table as they are."""
+        return start_stream(stream, output, self.add, {self.name: stream}, **options)
 
     def add(self, draft: Draft, rows: DataFrame) -> None:
-        if len(draft.folders(self.name)) < _MAX_FOLDERS:
-            draft.write(append={self.name: self.merge(rows)})
-        else:
-            draft.write(replace={self.name: self.merge(draft.read(self.name).unionByName(rows))})
+        """Add one batch; this must be done once in every version after the first."""
+        batches = draft.number - 1
+        while batches and batches % self.fan_in == 0:
+            rows = rows.unionByName(draft.take_newest(self.name, self.fan_in - 1))
+            batches //= self.fan_in
+        draft.write(append={self.name: self.merge(rows)})
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The table as of the last commit."""
