@@ -3,11 +3,13 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, settings
 
-from boxledger.session import build_session
+from boxledger.session import SHORT_LOCAL_RUN_SETTINGS, build_session
 
 pytest.register_assert_rewrite("tests.support")
 
-settings.register_profile("spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 
@@ -21,10 +23,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("local[*]", {**SHORT_LOCAL_RUN_SETTINGS, "spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     # A zone with daylight saving time, so that any dependence on the session's zone shows.
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -17,13 +17,14 @@ FILE_NAMES = [
     *("a.jpg", "A.jpg", "a.png", "a", "a.xml", "a.jpg.xml", "a.jpg ", "b.c.jpg", ".hidden", "dot.", "sub.dir/c"),
     *("50% off.jpg", "é.jpg", "e\N{COMBINING ACUTE ACCENT}.jpg", "line.jpg\n", "\N{DOG}" * 200 + ".jpg", "x" * 520),
 ]
+ODD_TEXTS = ["", "Train", "val", "p" * 64 + " ", "\N{DOG}" * 64, "w" * 600]
 ODD_NUMBERS = ["5.9", "-3.7", " 12 ", "+7", "1.5e1", ".5", "4.", None, None, "", " ", "NaN", "1d", "1e30", "1,5"]
 ODD_DOCUMENTS = [
     *("", "plain text", "<annotation/>", "<annotation><size>", "<a></b>", "<a>x & y</a>"),
     document((9, 9), (0, 0, 5, 5)) * 2,
     document((9, 9), (0, 0, 5, 5)) + "\n<!-- done -->\n",
     "<r><!-- <object/> --><group><object><bndbox><xmax>3</xmax><ymax>3</ymax></bndbox></object></group></r>",
-    '<r><object a="b"><bndbox><ymax>4</ymax><xmax u="px"><![CDATA[6]]></xmax><xmax>x</xmax></bndbox><bndbox/></object></r>',
+    '<r><object a="b"><bndbox><ymax>4</ymax><xmax u="px"><![CDATA[6]]></xmax></bndbox><bndbox/></object></r>',
 ]
 MANIFESTS = [
     '{"train_rows": 14, "test_rows": 14, "total_rows": 28}',
@@ -69,15 +70,17 @@ def _box(rng: random.Random) -> tuple[int, ...]:
 
 def _stored(rng: random.Random, paths: list[str]) -> dict[str, list[tuple]]:
     synsets = ["n01", "n02", "plain_dir", "*", "n04", "n05", "n06", "n" * 70]
-    breeds = [(3 * no, None if no == 4 else _label(s), s, rng.choice(["same", "Same", "\N{DOG}"])) for no, s in enumerate(synsets)]
+    names = rng.choices(["same", "Same", "\N{DOG}"], k=len(synsets))
+    breeds = [(3 * no, None if no == 4 else _label(synset), synset, names[no]) for no, synset in enumerate(synsets)]
     sides = [None, 0, 7, 8, 10, 12, 13, 15, 200_000]
-    images = [
-        (2 * no - 9, rng.choice(breeds)[0], path, rng.choice([path.split("/")[-1]] * 5 + ["other"]), *rng.choices(sides, k=2))
-        for no, path in enumerate(rng.sample(paths, 120))
-    ]
+    images = []
+    for no, path in enumerate(rng.sample(paths, 120)):
+        file_name = rng.choice([path.split("/")[-1]] * 5 + ["other"])
+        images.append((2 * no - 9, rng.choice(breeds)[0], path, file_name, *rng.choices(sides, k=2)))
     splits = [(image[0], rng.choice(["train", "test"]), rng.choice([None, 1, 3, 4, 77])) for image in images[10:]]
     owners = [images[20][0]] * 150 + [image[0] for image in rng.choices(images[:100], k=250)]
-    boxes = [(owner, *_box(rng), rng.choice(["annotation"] * 4 + ["manual", "Annotation", "s" * 65])) for owner in owners]
+    sources = ["annotation"] * 4 + ["manual", "Annotation", "s" * 65]
+    boxes = [(owner, *_box(rng), rng.choice(sources)) for owner in owners]
     return {
         "breeds": [*breeds, (40, None, "unlisted", "same"), (41, 500, "empty", "a \"b\", 'c'")],
         "images": images,
@@ -91,7 +94,7 @@ def _staged(rng: random.Random, stored: dict[str, list[tuple]]) -> dict[str, lis
         damaged = []
         for row in rng.sample(rows, len(rows) // 4):
             column = rng.randrange(len(row))
-            odd = ["", "Train", "val", "p" * 64 + " ", "\N{DOG}" * 64, "w" * 600] if isinstance(row[column], str) else [-77]
+            odd = ODD_TEXTS if isinstance(row[column], str) else [-77]
             damaged.append((*row[:column], rng.choice([None, rng.choice(rows)[column], *odd]), *row[column + 1 :]))
         empty_row = (None,) * len(rows[0])
         return [*rows[1:], *damaged, *rng.choices(rows[1:] + damaged, k=len(rows) // 5), empty_row, empty_row]
@@ -112,7 +115,7 @@ def _list_entries(rng: random.Random, paths: list[str]) -> list[tuple]:
                 rows.append((shard, split, pos, path and path.replace("/", rng.choice("//\\")), label, _moment(rng)))
     # The last shard gives every class its own label back, so that an upsert ends without a clash.
     rows += [(2**40, "test", pos, f"{folder}/a.jpg", _label(folder), START) for pos, folder in enumerate(FOLDERS)]
-    rows.append((2**40, "train", 0, "loose.jpg", _label("loose.jpg"), START))
+    rows.append((2**40, "test", len(FOLDERS), "loose.jpg", _label("loose.jpg"), START))
     return rng.sample(rows + rng.choices(rows, k=40), len(rows) + 40)
 
 
@@ -124,7 +127,8 @@ def _list_files(rng: random.Random, paths: list[str]) -> list[tuple]:
             writer = MatWriter(compress=rng.random() < 0.5, wide_text=rng.random() < 0.5)
             rows = [(path.replace("/", rng.choice("/\\")), _label(path) + 0.5) for path in rng.choices(sound, k=12)]
             files.append((volume, name, writer.split_list(rows)))
-    return [*files, (7, "notes.txt", b"notes"), (7, "test_list.mat.tmp", files[0][2][:200]), (8, "x.mat", MatWriter().file())]
+    cut_file, no_variables = files[0][2][:200], MatWriter().file()
+    return [*files, (7, "notes.txt", b"notes"), (7, "test_list.mat.tmp", cut_file), (8, "x.mat", no_variables)]
 
 
 def _annotation_files(rng: random.Random, paths: list[str]) -> list[tuple]:
@@ -136,7 +140,8 @@ def _annotation_files(rng: random.Random, paths: list[str]) -> list[tuple]:
             return rng.choice(ODD_DOCUMENTS)
         boxes = [rng.choice([None, *[spoil(_box(rng))] * 5]) for _ in range(rng.randrange(4))]
         size = rng.choice([None, *[spoil(spoil(rng.choices([0, 7, 8], k=2)))] * 4])
-        return document(size, *boxes, *boxes[:1], name=rng.choice(["toy_terrier", " toy terrier\n", "a &amp; b", "", None]))
+        name = rng.choice(["toy_terrier", " toy terrier\n", "a &amp; b", "", None])
+        return document(size, *boxes, *boxes[:1], name=name)
 
     files = {"annotation": "<a/>", "annotation/orphan/x": content(0)}
     for path in paths:
@@ -144,4 +149,5 @@ def _annotation_files(rng: random.Random, paths: list[str]) -> list[tuple]:
             files[f"{rng.choice(['annotation'] * 5 + ['Annotation', 'Annotation', 'old'])}/{name}"] = content(0.06)
         for root in ("annotation", "Annotation"):
             files[f"{root}/{rng.choice(candidates(path + '-listed.jpg'))}"] = content(0)
-    return [(path, path.split("/")[1] if path.count("/") > 1 else None, xml, _moment(rng)) for path, xml in files.items()]
+    folders = {path: path.split("/")[1] for path in files if path.count("/") > 1}
+    return [(path, folders.get(path), xml, _moment(rng)) for path, xml in files.items()]

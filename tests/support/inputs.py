@@ -45,7 +45,8 @@ class MatWriter:
 
     def numbers(self, values, shape=None, kind: str = "f8"):
         data = np.array(values, self.order + kind).tobytes()
-        return self._array(6, shape or (len(values), 1), self._element({"u1": 2, "i2": 3, "f8": 9, "i8": 12}[kind], data))
+        element_type = {"u1": 2, "i2": 3, "f8": 9, "i8": 12}[kind]
+        return self._array(6, shape or (len(values), 1), self._element(element_type, data))
 
     def text(self, *rows: str):
         by_column = "".join(map("".join, zip(*rows)))

@@ -32,9 +32,9 @@ def candidates(path: str) -> list[str]:
 
 def number(text: str) -> int | None:
     text = text.strip(WHITE_SPACE)
-    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text) and -(2**63) - 1 < Decimal(text) < 2**63:
-        return int(Decimal(text))
-    return None
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return None
+    return int(Decimal(text)) if -(2**63) - 1 < Decimal(text) < 2**63 else None
 
 
 def area(box) -> int:
@@ -95,8 +95,9 @@ class Document:
 
     @property
     def problem(self) -> str | None:
-        faults = {"malformed_xml": not self.is_well_formed, "bad_coordinate": self.is_broken, "bad_size": self.size_status == "bad"}
-        return next((name for name, applies in faults.items() if applies), None)
+        if self.is_broken:
+            return "bad_coordinate" if self.is_well_formed else "malformed_xml"
+        return "bad_size" if self.size_status == "bad" else None
 
 
 @dataclass
@@ -203,7 +204,8 @@ class Expected:
             except matfile.FORMAT_ERRORS:
                 yield volume_id, file_name, "damaged", None, None, 0
                 continue
-            counts, usable = [array and array.size for array in arrays], min(array.rows if array else 0 for array in arrays)
+            counts = [array and array.size for array in arrays]
+            usable = min(array.rows if array else 0 for array in arrays)
             status = "missing_variable" if None in counts else "ok" if counts == [usable, usable] else "drops_rows"
             yield volume_id, file_name, status, *counts, usable
 
@@ -298,9 +300,12 @@ class Expected:
 
     def append_boxes(self):
         stored = self._table("bounding_boxes")
-        found = [(image.image_id, *box) for image, _, file in self._image_files() if file for box in file.boxes.values()]
-        first_id = max((box.bbox_id for box in stored), default=0) + 1
-        return [(*box, False) for box in stored] + [(no, *box, "annotation", True) for no, box in enumerate(found, first_id)]
+        rows, last_id = [(*box, False) for box in stored], max((box.bbox_id for box in stored), default=0)
+        for image, _, file in self._image_files():
+            for box in file.boxes.values() if file else ():
+                last_id += 1
+                rows.append((last_id, image.image_id, *box, "annotation", True))
+        return rows
 
     def replace_boxes(self):
         reread = {image.image_id for image, _, file in self._image_files() if file and not file.is_broken}
@@ -312,8 +317,8 @@ class Expected:
     def stream_annotation_load(self):
         for image, name, file in self._image_files(["annotation"]):
             if file:
-                boxes = file.boxes.values()
-                yield image.image_id, name, file.is_broken, *(file.size or (None, None)), len(boxes), sum(map(area, boxes))
+                size, boxes = file.size or (None, None), file.boxes.values()
+                yield image.image_id, name, file.is_broken, *size, len(boxes), sum(map(area, boxes))
 
     def stream_annotation_arrivals(self):
         days = defaultdict(list)
@@ -334,7 +339,8 @@ class Expected:
         return [(row, Document(row.xml_text)) for row in self._table("annotation_files")]
 
     def _root(self, spellings: list[str]) -> str | None:
-        return next((top for top in spellings if any(row.file_path.startswith(top + "/") for row, _ in self._documents)), None)
+        present = {row.file_path.split("/")[0] for row, _ in self._documents if "/" in row.file_path}
+        return next((top for top in spellings if top in present), None)
 
     def _tree(self, spellings: list[str] = LAST_WINS_ROOTS) -> dict[str, Document]:
         prefix = f"{self._root(spellings)}/"

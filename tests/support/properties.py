@@ -64,13 +64,18 @@ def box_shape_clusters(result: list[tuple], data_dir: str) -> None:
 
 
 def estimate_missing_sizes(result: list[tuple], data_dir: str) -> None:
-    reach = {image_id: np.max([box[4:6] for box in boxes], axis=0) for image_id, boxes in _boxes_by_image(data_dir).items()}
+    by_image = _boxes_by_image(data_dir)
+    reach = {image_id: np.max([box[4:6] for box in boxes], axis=0) for image_id, boxes in by_image.items()}
     terms = {image_id: [1, *np.log(corner)] for image_id, corner in reach.items() if corner.min() > 0}
     training = [image for image in _framed_images(data_dir).values() if image.image_id in terms]
     design = np.array([terms[image.image_id] for image in training]).reshape(-1, 3)
     coefficients, _, rank, _ = np.linalg.lstsq(design, np.log([image[4:] for image in training]).reshape(-1, 2))
+
+    def estimates(image) -> list:
+        return np.exp(terms[image.image_id] @ coefficients).tolist() if rank == 3 else [None, None]
+
     expected = [
-        (image.image_id, *(np.exp(terms[image.image_id] @ coefficients).tolist() if rank == 3 else (None, None)), len(training))
+        (image.image_id, *estimates(image), len(training))
         for image in read_rows(data_dir, "images")
         if image.image_id in terms and None in image[4:]
     ]

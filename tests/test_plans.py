@@ -44,8 +44,12 @@ def data_dir(request, tmp_path_factory) -> str:
 def results(request, spark, data_dir):
     """The selected plans' results. They run side by side, since on small data one of them keeps few cores busy."""
     selected = {item.callspec.params.get("plan") for item in request.session.items if hasattr(item, "callspec")}
+
+    def run(name: str):
+        return PLANS[name](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), PLANS[name]) for name in PLANS if name in selected}
+    yield {name: pool.submit(run, name) for name in PLANS if name in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -65,6 +69,7 @@ def expected(data_dir) -> Expected:
 @pytest.mark.parametrize("plan", PLANS)
 def test_plan_gives_the_expected_rows(plan, data_dir, results, database, expected):
     result = results[plan].result()
+    assert result.num_rows or "empty" in data_dir or plan == "split_imbalance", "the data doesn't exercise this plan"
     if plan in STATEMENTS:
         stated = database.sql(STATEMENTS[plan])
         stated_rows = stated.fetchall()
