@@ -11,10 +11,13 @@ from boxledger.functions.paths import breed_name_of, synset_of
 from boxledger.operators import reports
 from boxledger.operators.entries import last_entry_per_path
 from boxledger.sinks.versions import TableSet, Version
-from boxledger.workspace import materialize
+from boxledger.workspace import materialize_counted
 
 SUMMARY = "breed_summary"
 
+# Up to this many listed images, their ids are broadcast so that other images' boxes are dropped as they are read.
+_FEW_PATHS = 1_000_000
+
 _REPORTED = ("breed_name", *reports.SUMMARY_COUNTS, "avg_bbox_area")
 
 
@@ -33,9 +36,11 @@ def refresh_summary(saved: Version, catalog: Catalog, entries: DataFrame) -> Ver
     instead of counting the same entries twice.
     """
     known = catalog.images.select("relative_path", "image_id", "breed_id")
-    listed = materialize(last_entry_per_path(entries).join(known, "relative_path", "left"))
-    stored = listed.where("image_id IS NOT NULL")
-    moving = reports.with_box_totals(stored, catalog.boxes.join(stored.select("image_id"), "image_id", "left_semi"))
+    listed, count = materialize_counted(last_entry_per_path(entries).join(known, "relative_path", "left"))
+    stored, boxes = listed.where("image_id IS NOT NULL"), catalog.boxes
+    if count <= _FEW_PATHS:
+        boxes = boxes.join(F.broadcast(stored.select("image_id")), "image_id", "left_semi")
+    moving = reports.with_box_totals(stored, boxes)
     arriving = listed.where("image_id IS NULL").withColumns({"box_count": F.lit(0), "box_area_sum": F.lit(0)})
 
     shares = reports.summary_contributions()

@@ -87,14 +87,18 @@ def with_faults(catalog: Catalog, rules: Sequence[str] = SCHEMA_RULES) -> Catalo
 
     def judge(table: Table) -> DataFrame:
         rows = flagged = catalog.tables()[table]
-        faults = []
-        for check in checks_for(rules, [table]):
-            fails = check.failure
-            if check in key_checks:
-                fails, value = f"fails_{check.rule}_{check.column}", "text" if table.is_text(check.column) else "number"
-                values = faulty_keys.where(check.failure).selectExpr(f"{value} AS {check.column}", f"true AS {fails}")
-                flagged = flagged.join(values, check.column, "left")
-            faults.append(f"if({fails}, struct('{check.rule}', '{check.column}', string({check.column})), NULL)")
+        flags = {check: f"fails_{check.rule}_{check.column}" for check in key_checks if check.table is table}
+        for column in dict.fromkeys(check.column for check in flags):
+            on_column = [check for check in flags if check.column == column]
+            values = faulty_keys.where(_any_fails(on_column)).selectExpr(
+                f"{'text' if table.is_text(column) else 'number'} AS {column}",
+                *(f"{check.failure} AS {flags[check]}" for check in on_column),
+            )
+            flagged = flagged.join(values, column, "left")
+        faults = (
+            f"if({flags.get(c, c.failure)}, struct('{c.rule}', '{c.column}', string({c.column})), NULL)"
+            for c in checks_for(rules, [table])
+        )
         all_faults = f"array_compact(CAST(array({', '.join(faults)}) AS {_FAULTS_TYPE}))"
         return flagged.selectExpr(*rows.columns, f"{all_faults} AS faults")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxledger.frames import union_all
+from boxledger.frames import shuffle_partitions, union_all
 from boxledger.functions.geometry import has_frame, is_valid_box
 from boxledger.operators.crowding import CROWD_LIMIT, split_crowded
 from boxledger.schema import CORNERS
@@ -25,7 +25,9 @@ def box_coverage(images: DataFrame, boxes: DataFrame, crowd_limit: int = CROWD_L
     sparse, crowded = split_crowded(boxes.where(is_valid_box()), ["image_id"], crowd_limit)
     areas = _union_areas(_clip(sparse, frames), ["image_id"])
     if crowded is not None:
-        tile_areas = _union_areas(_in_small_tiles(_clip(crowded, frames), crowd_limit), _TILE)
+        # The join leaves a crowded image's boxes together, so they are dealt out again before they multiply.
+        pieces = _clip(crowded, frames).repartition(shuffle_partitions(boxes.sparkSession), "bbox_id").drop("bbox_id")
+        tile_areas = _union_areas(_in_small_tiles(pieces, crowd_limit), _TILE)
         areas = areas.unionByName(tile_areas.groupBy("image_id").agg(F.sum("area").alias("area")))
     covered = F.coalesce("area", F.lit(0))
     share = covered / (F.col("width").cast("double") * F.col("height"))
@@ -36,7 +38,7 @@ def box_coverage(images: DataFrame, boxes: DataFrame, crowd_limit: int = CROWD_L
 def _clip(boxes: DataFrame, frames: DataFrame) -> DataFrame:
     """The part of each box that is inside its image, with the whole image as its tile."""
     pieces = boxes.join(frames, "image_id").selectExpr(
-        "image_id",
+        *("bbox_id", "image_id"),
         *("0L AS tile_xmin", "0L AS tile_ymin", "width AS tile_xmax", "height AS tile_ymax"),
         *("greatest(xmin, 0) AS xmin", "greatest(ymin, 0) AS ymin"),
         *("least(xmax, width) AS xmax", "least(ymax, height) AS ymax"),

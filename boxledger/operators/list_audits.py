@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxledger.functions.manifests import MEASURES, declared_counts
 from boxledger.functions.paths import fold_ascii_case, synset_of
-from boxledger.operators.entries import LIST_ORDER, is_entry, known_paths, without_copies
+from boxledger.operators.entries import LIST_ORDER, is_entry, known_paths
 from boxledger.schema import TEST, TRAIN
 from boxledger.workspace import materialize
 
@@ -39,12 +39,12 @@ def reconcile_manifests(manifests: DataFrame, list_rows: DataFrame) -> DataFrame
 
 def list_conflicts(entries: DataFrame) -> DataFrame:
     """The paths with several entries; `in_both` marks those that leak between train and test."""
-    train, test = (F.count_if(F.col("split") == name) for name in (TRAIN, TEST))
+    train, test = (F.count_distinct(F.when(F.col("split") == name, F.col("ordinal"))) for name in (TRAIN, TEST))
     # Most paths are listed once, so the costly distinct counts are taken only of those that stand in several places.
     varies = F.expr(" OR ".join(f"min(ordinal.{name}) < max(ordinal.{name})" for name in LIST_ORDER))
     repeated = entries.groupBy("relative_path").agg(varies.alias("varies")).where("varies")
     return (
-        without_copies(entries.join(materialize(repeated), "relative_path", "left_semi"), "relative_path", "label")
+        entries.join(materialize(repeated), "relative_path", "left_semi")
         .groupBy("relative_path")
         .agg(
             train.alias("train_entries"),

@@ -63,7 +63,7 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: str, amounts: M
 def with_previous(rows: DataFrame, group: Sequence[str], order: str, column: str) -> DataFrame:
     """Add `previous_<column>`, the non-null column's value in the group's preceding row. `rows` needs `block`."""
     block, previous = [*group, "block"], f"previous_{column}"
-    block_ends = rows.groupBy(*block).agg(F.max_by(column, order).alias(column))
+    block_ends = rows.groupBy(*block).agg(F.max(F.struct(order, column))[column].alias(column))
     carried = block_ends.select(*block, F.lag(column).over(Window.partitionBy(*group).orderBy("block")).alias(previous))
     within_block = F.lag(column).over(Window.partitionBy(*block).orderBy(order))
     return rows.join(carried, block).withColumn(previous, F.coalesce(within_block, previous))

@@ -25,6 +25,11 @@ def split_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.numbered_entries(DataFolder(spark, data_dir).entries)
 
 
+def unusable_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered rows that no load can use, and why."""
+    return entries.unusable_rows(read_table(spark, data_dir, "list_entries")).drop("listed_at").distinct()
+
+
 def path_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised path, class, file name and stem of every listed path."""
     return entries.describe_paths(read_table(spark, data_dir, "list_entries"))

@@ -1 +1,5 @@
 """Tests of the library."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -4,8 +4,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from boxledger.session import SHORT_LOCAL_RUN_SETTINGS, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.tables import as_if_large
 
 settings.register_profile(
     "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -32,13 +31,8 @@ def spark():
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Make small inputs take the paths of large ones: several partitions per shuffle, and no automatic broadcasts."""
-    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    yield
-    for name in changed:
-        spark.conf.unset(name)
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture

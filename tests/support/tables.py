@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import namedtuple
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -84,5 +85,19 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def as_if_large(spark: SparkSession):
+    """Make small inputs take the paths of large ones: several partitions per shuffle, and no automatic broadcasts."""
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

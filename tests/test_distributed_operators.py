@@ -87,7 +87,8 @@ def test_label_clashes_are_those_of_a_pass_in_list_order(spark):
     rng = random.Random(3)
     places = product(("train", "test"), range(3), range(100))
     rows = [(shard, split, pos, rng.choice("aaabcde"), rng.choice([1, 1, 2, 3])) for split, shard, pos in places]
-    rows.append((9, "test", 0, "uncontested", 50))
+    # The stored class is listed only in the last block, under the label that it has held all along.
+    rows += [(9, "test", 0, "uncontested", 50), (9, "test", 1, "a", 3), (9, "test", 2, "stored", 3)]
     held, expected = {"stored": 3, "a": 2}, []
     for shard, split, pos, synset, label in rows:
         if held.get(synset) != label and (others := Counter(held.values())[label]):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import duckdb
 import pytest
@@ -13,7 +14,7 @@ from boxledger.plans.statements import all_statements
 from tests.support import properties
 from tests.support.awkward import awkward_tables
 from tests.support.models import Expected
-from tests.support.tables import COLUMNS, assert_same_rows, tuples, write_data_folder
+from tests.support.tables import COLUMNS, as_if_large, assert_same_rows, tuples, write_data_folder
 
 PLANS = all_plans()
 STATEMENTS = all_statements()
@@ -48,9 +49,10 @@ def results(request, spark, data_dir):
     def run(name: str):
         return PLANS[name](spark, data_dir).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in PLANS if name in selected}
-    pool.shutdown(cancel_futures=True)
+    with as_if_large(spark) if "awkward" in data_dir else nullcontext():
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {name: pool.submit(run, name) for name in PLANS if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
