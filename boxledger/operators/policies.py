@@ -7,11 +7,12 @@
 | Class only in the test list       | created          | its entries dropped    |
 | New synset whose label is taken   | the labels clash | the entry is dropped   |
 
-Every result is worked out on first use and then shared, so a caller pays only for the tables that it asks for.
+Both give what applying the entries one by one in list order would, but by aggregating them per synset and path.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -28,13 +29,43 @@ from boxledger.session import concurrently
 KEPT = "kept"
 
 
-class LastWins:
-    """Upsert: the last entry of a synset or path overwrites what is stored, and ids never change."""
+class ListMerge(ABC):
+    """One merge of `entries` into `stored`. Ids are issued on first use and then shared by all results."""
 
     def __init__(self, stored: Catalog, entries: DataFrame):
         self.stored = stored
         self.entries = entries
 
+    @property
+    @abstractmethod
+    def listed_images(self) -> DataFrame:
+        """Each path that the merge takes: its image_id, whether that `is_new`, and the winning split and list_label."""
+
+    @abstractmethod
+    def breeds(self) -> DataFrame:
+        """All classes after the merge."""
+
+    @abstractmethod
+    def images(self) -> DataFrame:
+        """All images after the merge."""
+
+    @abstractmethod
+    def splits(self) -> DataFrame:
+        """All split rows after the merge."""
+
+    def catalog(self) -> Catalog:
+        """The catalog after the merge; its boxes are the stored ones."""
+        return self.stored._replace(images=self.images(), breeds=self.breeds(), splits=self.splits())
+
+    def image_paths(self) -> DataFrame:
+        """The image_id and relative_path of all images after the merge, which takes no join."""
+        keys = ["image_id", "relative_path"]
+        return self.stored.images.select(keys).union(self.listed_images.where("is_new").select(keys))
+
+
+class LastWins(ListMerge):
+    """Upsert: the last entry of a synset or path overwrites what is stored. `action` tells what became of a row."""
+
     @cached_property
     def listed_breeds(self) -> DataFrame:
         """Each listed synset with its breed_id and the label and name of its last entry."""
@@ -48,54 +79,39 @@ class LastWins:
 
     @cached_property
     def listed_images(self) -> DataFrame:
-        """Each listed path with its image_id and the split and list_label of its last entry."""
         return resolve_ids(last_entry_per_path(self.entries), self.stored.images, "relative_path", "image_id")
 
-    def catalog(self) -> Catalog:
-        """The catalog after the merge; its boxes are the stored ones."""
-        images = self.images()
-        return Catalog(self.breeds(), images, self.splits(), self.stored.boxes)
-
     def breeds(self) -> DataFrame:
-        """The merged classes with their `action`."""
         return upsert(self.stored.breeds, self.listed_breeds, "breed_id")
 
-    def shared_labels(self) -> DataFrame:
-        """Each class_label that more than one class ends with."""
-        labels = self.breeds().where("class_label IS NOT NULL").groupBy("class_label").count()
-        return labels.where("count > 1").select("class_label")
-
     def images(self) -> DataFrame:
-        """The merged images with their `action`. Listed paths refresh class and file name; sizes stay."""
-        breeds, images = self._listed_breeds_and_images()
-        return upsert(self.stored.images, _describe_images(images, breeds), "image_id")
+        """All images after the merge. Listed paths refresh their class and file name; sizes stay."""
+        return upsert(self.stored.images, self._described_images(), "image_id")
+
+    def splits(self) -> DataFrame:
+        return upsert(self.stored.splits, self.listed_images, "image_id")
 
     def new_images(self) -> DataFrame:
         """Only the images that the merge adds."""
-        breeds, images = self._listed_breeds_and_images()
-        return append_rows(self.stored.images.limit(0), _describe_images(images.where("is_new"), breeds)).drop("is_new")
+        return append_rows(self.stored.images.limit(0), self._described_images().where("is_new")).drop("is_new")
 
-    def splits(self) -> DataFrame:
-        """The merged split rows with their `action`."""
-        return upsert(self.stored.splits, self.listed_images, "image_id")
+    def shared_labels(self) -> DataFrame:
+        """Each class_label that more than one class ends with."""
+        labels = self.breeds().where("class_label IS NOT NULL").groupBy("class_label").count()
+        return labels.where("count > 1").select("class_label")
 
     def entry_ids(self) -> DataFrame:
         """The breed_id and image_id that each entry resolves to."""
-        breeds, images = self._listed_breeds_and_images()
-        entries = without_copies(self.entries, "relative_path")
-        with_images = entries.join(images.select("relative_path", "image_id"), "relative_path")
-        return _describe_images(with_images, breeds).select("shard_id", "split", "pos", "breed_id", "image_id")
+        ids = self._described_images().select("relative_path", "breed_id", "image_id")
+        return without_copies(self.entries, "relative_path").join(ids, "relative_path").drop("relative_path")
 
-    def _listed_breeds_and_images(self) -> list[DataFrame]:
-        return concurrently(self.stored.spark, lambda: self.listed_breeds, lambda: self.listed_images)
+    def _described_images(self) -> DataFrame:
+        images, breeds = concurrently(self.stored.spark, lambda: self.listed_images, lambda: self.listed_breeds)
+        return _describe_images(images, breeds)
 
 
-class FirstWins:
-    """Insert if absent: stored rows never change, and only train entries create classes."""
-
-    def __init__(self, stored: Catalog, entries: DataFrame):
-        self.stored = stored
-        self.entries = entries
+class FirstWins(ListMerge):
+    """Insert if absent: stored rows never change, and only train entries create classes. Added rows are `is_new`."""
 
     @cached_property
     def new_breeds(self) -> DataFrame:
@@ -132,30 +148,22 @@ class FirstWins:
 
     @cached_property
     def listed_images(self) -> DataFrame:
-        """Each path that has a kept entry, with its image_id and the split and list_label of the first one."""
         kept_paths = first_entry_per_path(self.judged_entries.where(F.col("verdict") == KEPT))
         return resolve_ids(kept_paths, self.stored.images, "relative_path", "image_id")
 
-    def catalog(self) -> Catalog:
-        """The catalog after the merge; its boxes are the stored ones."""
-        return Catalog(self.breeds(), self.images(), self.splits(), self.stored.boxes)
-
     def breeds(self) -> DataFrame:
-        """The stored and created classes, told apart by `is_new`."""
         return append_rows(self.stored.breeds, self.new_breeds)
 
     def images(self) -> DataFrame:
-        """The stored and created images, told apart by `is_new`."""
         return append_rows(self.stored.images, _describe_images(self.listed_images.where("is_new"), self.breeds()))
 
     def splits(self) -> DataFrame:
-        """The stored split rows, and new ones for the listed images that had none."""
         return insert_absent(self.stored.splits, self.listed_images, "image_id")
 
 
-def splits_by_path(images: DataFrame, splits: DataFrame) -> DataFrame:
-    """Split rows named by their image's relative_path instead of its id."""
-    return images.select("image_id", "relative_path").join(splits, "image_id").drop("image_id")
+def splits_by_path(catalog: Catalog) -> DataFrame:
+    """The split rows with their image's relative_path."""
+    return catalog.images.select("image_id", "relative_path").join(catalog.splits, "image_id")
 
 
 def policy_differences(stored: Catalog, entries: DataFrame) -> DataFrame:
@@ -167,7 +175,7 @@ def policy_differences(stored: Catalog, entries: DataFrame) -> DataFrame:
         .agg(F.max(assignment).alias("last"), F.min(F.when(F.col("verdict") == KEPT, assignment)).alias("first"))
     )
     return (
-        per_path.join(splits_by_path(stored.images, stored.splits), "relative_path", "left")
+        per_path.join(splits_by_path(stored), "relative_path", "left")
         .selectExpr(
             "relative_path",
             "last.split AS last_split",

@@ -154,9 +154,13 @@ def breed_summary(catalog: Catalog, distinct_images: bool = False) -> DataFrame:
     return breed_totals(catalog, distinct_images).withColumn("avg_bbox_area", summary_mean()).drop("box_area_sum")
 
 
-def define_summary_view(catalog: Catalog) -> DataFrame:
-    """Offer `breed_summary` to the session's SQL as `SUMMARY_VIEW`, replacing any earlier one, and return the view."""
-    breed_summary(catalog).createOrReplaceTempView(SUMMARY_VIEW)
+def define_summary_view(catalog: Catalog, replace: bool = True) -> DataFrame:
+    """Offer `breed_summary` to the session's SQL as `SUMMARY_VIEW`, and return the view.
+
+    Without `replace`, a view that is already defined stays as it is.
+    """
+    if replace or not catalog.spark.catalog.tableExists(SUMMARY_VIEW):
+        breed_summary(catalog).createOrReplaceTempView(SUMMARY_VIEW)
     return catalog.spark.table(SUMMARY_VIEW)
 
 

@@ -64,7 +64,7 @@ def insert_new_images(spark: SparkSession, data_dir: str, output: str | None = N
 def insert_new_splits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give a split to the paths that have none; a stored or earlier one stays."""
     merge = _first_wins(spark, data_dir)
-    stored = merge.stored.images.select("image_id", "relative_path").join(merge.stored.splits, "image_id")
+    stored = policies.splits_by_path(merge.stored)
     return saved(insert_absent(stored, merge.listed_images, "image_id"), "dataset_split", output).drop("image_id")
 
 

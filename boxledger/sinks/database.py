@@ -121,14 +121,14 @@ class Database:
         self._execute(spark, (statement for table in absent for statement in self.table_definition(table)))
 
     def _fill(self, table: Table, name: str, rows: DataFrame, may_have_rows: bool = False) -> None:
-        options = {**_TRANSFER_OPTIONS, "numPartitions": str(self.connections), **self.properties}
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             if may_have_rows or attempt > 1:
                 present = self._read(rows.sparkSession, table, name).select(table.key)
                 rows = materialize(rows.join(present, table.key, "left_anti"))
+            shares = rows.select(*table.columns).repartition(self.connections, table.key)
+            named = shares.sortWithinPartitions(table.key).toDF(*map(self._column, table.columns))
             try:
-                named = rows.select(*table.columns).toDF(*map(self._column, table.columns))
-                return named.write.jdbc(self.url, name, "append", options)
+                return named.write.jdbc(self.url, name, "append", {**_TRANSFER_OPTIONS, **self.properties})
             except Py4JJavaError:
                 if attempt == _WRITE_ATTEMPTS:
                     raise

@@ -1,14 +1,15 @@
-"""A copy of the catalog arranged for the common lookups, in place of a database's indexes."""
+"""Copies of the catalog arranged for the common lookups and joins, in place of a database's indexes."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
 from boxledger.frames import shuffle_partitions
-from boxledger.schema import TABLES
+from boxledger.schema import IMAGES, TABLES, Table
 from boxledger.session import concurrently
 
 
@@ -32,5 +33,26 @@ def write_lookup_layout(catalog: Catalog, location: str) -> Catalog:
     )
 
 
+def write_bucketed_tables(catalog: Catalog, location: str, prefix: str, buckets: int) -> Catalog:
+    """Save the catalog as new Spark SQL tables named `<prefix><table>`, and return it from them.
+
+    Images, split rows and boxes are bucketed and sorted alike by image_id. That takes one shuffle of each now, and
+    saves it in every report that later joins them. A report then reads each bucket in one task, so this suits catalogs
+    in which no image has more boxes than a bucket should hold. The prefix may name a database, as in `photos.`.
+    """
+
+    def save(table: Table, rows: DataFrame) -> DataFrame:
+        writer = rows.write
+        if IMAGES.key in table.columns:
+            # Rebalancing brings each bucket together, but shares one that an image overfills among several tasks.
+            bucket = F.pmod(F.hash(IMAGES.key), F.lit(buckets))
+            by_bucket = rows.withColumn("bucket", bucket).hint("rebalance", "bucket").drop("bucket")
+            writer = by_bucket.write.bucketBy(buckets, IMAGES.key).sortBy(IMAGES.key)
+        writer.saveAsTable(prefix + table.name, format="parquet", path=f"{location}/{table.name}.parquet")
+        return catalog.spark.table(prefix + table.name)
+
+    return Catalog(*concurrently(catalog.spark, *(partial(save, *item) for item in catalog.tables().items())))
+
+
 def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)

@@ -11,6 +11,7 @@ import codecs
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +27,7 @@ from boxledger.workspace import materialize_measured
 
 ship_with_tasks(__name__)
 
+_BATCH_ROWS = 10_000
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
 
 
@@ -71,15 +73,16 @@ def _list_tree(spark: SparkSession, base: str, start_folders: Sequence[str]) ->
         files, root = _open(base)
         for folder in (cell.as_py() for batch in batches for cell in batch["file_path"]):
             found = files.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-            found = [item for item in found if item.type in (fs.FileType.File, fs.FileType.Directory)]
+            wanted = (item for item in found if item.type in (fs.FileType.File, fs.FileType.Directory))
             prefix = f"{folder}/" if folder else ""
-            yield pa.record_batch(
-                {
-                    "file_path": pa.array([prefix + item.base_name for item in found], pa.string()),
-                    "is_file": pa.array([item.is_file for item in found], pa.bool_()),
-                    "modified_at": pa.array([(item.mtime_ns or 0) // 1000 for item in found], pa.timestamp("us")),
-                }
-            )
+            while items := list(islice(wanted, _BATCH_ROWS)):
+                yield pa.record_batch(
+                    {
+                        "file_path": [prefix + item.base_name for item in items],
+                        "is_file": [item.is_file for item in items],
+                        "modified_at": pa.array([(item.mtime_ns or 0) // 1000 for item in items], pa.timestamp("us")),
+                    }
+                )
 
     width = shuffle_partitions(spark)
     folders = spark.range(1).select(F.explode(F.lit(list(start_folders))).alias("file_path"))

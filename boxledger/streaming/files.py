@@ -18,10 +18,10 @@ from boxledger.operators.annotation_files import (
     has_problem,
     read_annotations,
 )
-from boxledger.streaming.runner import MergedTable, greatest_per_key, start_stream
+from boxledger.streaming.runner import MergedTable, greatest_per_key, sums_per_key
 
 _IMAGE_FILES = MergedTable("image_annotations", greatest_per_key(["image_id"], by="-candidate_no"))
-_ARRIVALS = MergedTable("annotation_arrivals", greatest_per_key(["modified_date", "class_folder"], by="file_count"))
+_ARRIVALS = MergedTable("annotation_arrivals", sums_per_key(["modified_date", "class_folder"]))
 
 
 def start_annotation_load(
@@ -34,8 +34,7 @@ def start_annotation_load(
         return read_annotations(files).join(candidates, "annotation_path")
 
     files = files_below(annotation_files, root).select("annotation_path", "xml_text")
-    tables = {_IMAGE_FILES.name: offers(files)}
-    return start_stream(files, output, lambda draft, batch: _IMAGE_FILES.add(draft, offers(batch)), tables, every=every)
+    return _IMAGE_FILES.start(files, output, offers, every=every)
 
 
 def read_image_annotations(spark: SparkSession, output: str) -> DataFrame:
@@ -56,21 +55,18 @@ def start_annotation_arrivals(
     annotation_files: DataFrame, output: str, root: str = ROOT_FOLDERS[0], every: str | None = None
 ) -> StreamingQuery:
     """Count files, broken files and valid boxes per day and class folder. A late file counts on its own date."""
-    files = files_below(annotation_files, root).select(
-        F.col("modified_at").cast("date").alias("modified_date"),
-        F.coalesce("class_folder", F.lit("")).alias("class_folder"),
-        "xml_text",
-    )
-    counts = (
-        read_annotations(files)
-        .groupBy("modified_date", "class_folder")
-        .agg(
-            F.count("*").alias("file_count"),
-            F.count_if(has_problem()).alias("broken_count"),
-            F.sum(F.size("boxes")).alias("box_count"),
+
+    def counts(files: DataFrame) -> DataFrame:
+        return read_annotations(files).select(
+            F.col("modified_at").cast("date").alias("modified_date"),
+            F.coalesce("class_folder", F.lit("")).alias("class_folder"),
+            F.lit(1).cast("long").alias("file_count"),
+            has_problem().cast("long").alias("broken_count"),
+            F.size("boxes").cast("long").alias("box_count"),
         )
-    )
-    return _ARRIVALS.start(counts, output, every=every, output_mode="update")
+
+    files = files_below(annotation_files, root).select("modified_at", "class_folder", "xml_text")
+    return _ARRIVALS.start(files, output, counts, every=every)
 
 
 def read_annotation_arrivals(spark: SparkSession, output: str) -> DataFrame:

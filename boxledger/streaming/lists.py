@@ -29,7 +29,7 @@ def start_split_upserts(list_rows: DataFrame, stored: Catalog, output: str, ever
     assignments = to_entries(list_rows).selectExpr("relative_path", "ordinal", "split", "label AS list_label")
     # Stored rows have no ordinal, which loses to that of any entry.
     no_ordinal = F.lit(None).cast(assignments.schema["ordinal"].dataType)
-    first_rows = splits_by_path(stored.images, stored.splits).withColumn("ordinal", no_ordinal)
+    first_rows = splits_by_path(stored).drop("image_id").withColumn("ordinal", no_ordinal)
     return start_stream(assignments, output, _ASSIGNMENTS.add, {_ASSIGNMENTS.name: first_rows}, every=every)
 
 

@@ -15,6 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxledger.sinks.versions import Draft, TableSet
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -26,12 +32,13 @@ class MergedTable:
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    merge: Transform = _unchanged
     fan_in: int = 16
 
-    def start(self, stream: DataFrame, output: str, **options) -> StreamingQuery:
-        """`start_stream` for a stream whose rows go into this table as they are."""
-        return start_stream(stream, output, self.add, {self.name: stream}, **options)
+    def start(self, stream: DataFrame, output: str, prepare: Transform = _unchanged, **options) -> StreamingQuery:
+        """`start_stream` for this table alone, which starts empty and takes what `prepare` makes of each batch."""
+        tables = {self.name: prepare(stream)}
+        return start_stream(stream, output, lambda draft, batch: self.add(draft, prepare(batch)), tables, **options)
 
     def add(self, draft: Draft, rows: DataFrame) -> None:
         """Add one batch; this must be done once in every version after the first."""
@@ -46,7 +53,7 @@ class MergedTable:
         return self.merge(TableSet(spark, output).current().read(self.name))
 
 
-def greatest_per_key(key: Sequence[str], by: str) -> Callable[[DataFrame], DataFrame]:
+def greatest_per_key(key: Sequence[str], by: str) -> Transform:
     """A merge that keeps each key's row with the greatest value of the SQL expression `by`; null is the least."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -56,6 +63,11 @@ def greatest_per_key(key: Sequence[str], by: str) -> Callable[[DataFrame], DataF
     return merge
 
 
+def sums_per_key(key: Sequence[str]) -> Transform:
+    """A merge that adds up all other columns."""
+    return lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
+
+
 def start_stream(
     stream: DataFrame,
     output: str,
@@ -72,7 +84,10 @@ def start_stream(
         every: a trigger interval such as `1 minute`. Without one, the query ends when it has caught up.
     """
     table_set = TableSet(stream.sparkSession, output)
-    if table_set.latest() is None:
+    latest = table_set.latest()
+    if latest and "batch_id" not in latest.notes:
+        raise ValueError(f"{output} holds another job's tables; a stream needs a location of its own.")
+    if latest is None:
         first = table_set.draft()
         for name, rows in tables.items():
             first.declare(name, rows.schema)

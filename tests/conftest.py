@@ -21,8 +21,9 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {**SHORT_LOCAL_RUN_SETTINGS, "spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory):
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("tables"))}
+    session = build_session("local[*]", {**SHORT_LOCAL_RUN_SETTINGS, **settings})
     session.sparkContext.setLogLevel("ERROR")
     # A zone with daylight saving time, so that any dependence on the session's zone shows.
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -91,6 +91,13 @@ def test_images_count_once_per_box_unless_asked_otherwise(spark):
     assert tuples(reports.breed_summary(catalog, distinct_images=True))[0][4:] == (3, 1, 1, 3, 2.33)
 
 
+def test_the_summary_view_is_replaced_unless_it_is_to_be_kept(spark):
+    one_class, no_class = catalog_of(spark, [(1, 1, "a", "x")]), catalog_of(spark)
+    assert reports.define_summary_view(one_class).count() == 1
+    assert reports.define_summary_view(no_class, replace=False).count() == 1
+    assert reports.define_summary_view(no_class).count() == 0
+
+
 def test_a_gap_at_the_threshold_is_no_imbalance(spark):
     images = [(number, 1 if number < 25 else 2) for number in range(51)]
     splits = [(number, "train") for number in range(51)]
