@@ -5,13 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from boxledger.jobs import load, reporting
 from boxledger.plans.directory import all_plans
-from boxledger.session import build_session
+from boxledger.session import SHORT_LOCAL_RUN_SETTINGS, build_session
 from boxledger.sinks.database import Database
 from boxledger.sinks.versions import save_table
 from boxledger.sources.tables import read_catalog, read_table
@@ -31,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load a lists folder and a dataset folder, all or nothing."""
-    spark = build_session()
+    spark = _session(options)
     result = load.ingest_folders(
         spark,
         options.lists_folder,
@@ -47,7 +50,7 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _merge(options: argparse.Namespace) -> None:
     """Merge a data folder's list_entries and annotation_files into a catalog, setting faults aside."""
-    spark = build_session()
+    spark = _session(options)
     result = load.merge_load(
         read_table(spark, options.data_dir, "list_entries"),
         read_table(spark, options.data_dir, "annotation_files"),
@@ -61,7 +64,7 @@ def _merge(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a plan on a data folder or catalog."""
-    spark, plan = build_session(), all_plans()[options.plan]
+    spark, plan = _session(options), all_plans()[options.plan]
     if "output" in inspect.signature(plan).parameters:
         result = plan(spark, options.data_dir, output=options.output)
     elif options.output:
@@ -74,15 +77,20 @@ def _run(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Run the query in each file on a catalog, and save its result under the file's name."""
     queries = {path.stem: path.read_text("utf-8") for path in options.files}
-    results = reporting.run_queries(read_catalog(build_session(), options.catalog), queries, options.output)
+    results = reporting.run_queries(read_catalog(_session(options), options.catalog), queries, options.output)
     for name in queries:
         print(name, *results.folders(name))
 
 
 def _plans(options: argparse.Namespace) -> None:
     """List the plans that can be run."""
-    for name, plan in all_plans().items():
-        print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
+    print("\n".join(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}" for name, plan in all_plans().items()))
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    if not options.small:
+        return build_session()
+    return build_session("local[*]", {**SHORT_LOCAL_RUN_SETTINGS, "spark.sql.shuffle.partitions": str(os.cpu_count())})
 
 
 def _print_counts(result: load.LoadResult) -> None:
@@ -92,6 +100,7 @@ def _print_counts(result: load.LoadResult) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boxledger")
+    parser.add_argument("--small", action="store_true", help="run on this machine, with settings for small data")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command, *positionals: str) -> argparse.ArgumentParser:

@@ -20,6 +20,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row. Unlike `isEmpty`, this starts no tasks for the partitions after the one that has it."""
+    return bool(rows.selectExpr("1").take(1))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxledger.frames import spread
+from boxledger.frames import has_rows, spread
 from boxledger.functions.documents import box_texts_of, content_of
 from boxledger.functions.geometry import box_area, corners, is_valid_box
 from boxledger.functions.paths import annotation_candidates
@@ -39,7 +39,7 @@ def has_problem(problems: Sequence[str] = BROKEN) -> Column:
 def find_root(annotation_files: DataFrame, spellings: Sequence[str] = ROOT_FOLDERS) -> str | None:
     """The first of `spellings` that is the top folder of any file. Only paths are read, and only until one fits."""
     for spelling in spellings:
-        if not files_below(annotation_files, spelling).isEmpty():
+        if has_rows(files_below(annotation_files, spelling)):
             return spelling
     _log.warning("There is no annotation folder; expected one of %s.", ", ".join(spellings))
     return None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
 from boxledger.functions.geometry import box_area, is_valid_box
+from boxledger.functions.numbers import sum_or_zero
 from boxledger.operators.ordering import running_totals
 from boxledger.operators.reports import TOP_ROWS, image_facts, mean_box_area
 from boxledger.schema import NO_SPLIT, SPLITS
@@ -95,19 +96,13 @@ def approx_box_area_quantiles(catalog: Catalog, percents: Sequence[int] = (1, 10
 def approx_distinct_images(entries: DataFrame) -> DataFrame:
     """The number of different listed paths per synset and in total, from sketches with a standard error under 1%."""
     sketch = F.hll_sketch_agg("relative_path", 14).alias("sketch")
-    sketches = entries.groupBy("synset").agg(F.count("*").alias("rows"), sketch)
+    sketches = entries.groupBy("synset").agg(F.count("*").alias("row_count"), sketch)
     # Uniting a sketch with itself switches it to the estimator that doesn't depend on the order of the rows.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    return (
-        sketches.rollup("synset")
-        .agg(F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
-        .select(
-            F.when(F.isnull("synset"), "total").otherwise("breed").alias("grain"),
-            F.coalesce("synset", F.lit(ALL)).alias("synset"),
-            "row_count",
-            estimate.alias("image_estimate"),
-        )
-    )
+    total = sketches.agg(sum_or_zero("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+    levels = [sketches.withColumn("grain", F.lit("breed")), total.withColumn("grain", F.lit("total"))]
+    named = union_all(levels).fillna({"synset": ALL})
+    return named.select("grain", "synset", "row_count", estimate.alias("image_estimate"))
 
 
 def frequent_image_sizes(images: DataFrame, min_percent: float = 1) -> DataFrame:

@@ -71,8 +71,9 @@ def list_catalog_coverage(images: DataFrame, entries: DataFrame) -> DataFrame:
 
 def case_collisions(images: DataFrame, entries: DataFrame) -> DataFrame:
     """The stored or listed paths that differ from another only in the case of the letters A to Z."""
-    spellings = known_paths(images, entries).withColumn("folded_path", fold_ascii_case("relative_path"))
-    # Counting a column that the other side needs too lets both sides share one shuffle of the paths.
-    counts = spellings.groupBy("folded_path").agg(F.count("is_stored").alias("spelling_count"))
-    shared = counts.where("spelling_count > 1")
-    return spellings.join(shared, "folded_path").select("relative_path", "folded_path", "spelling_count", "is_stored")
+    folded = fold_ascii_case("relative_path")
+    counts = known_paths(images, entries).groupBy(folded.alias("folded_path")).agg(F.count("*").alias("spelling_count"))
+    shared = materialize(counts.where("spelling_count > 1"))
+    is_shared = folded == F.col("folded_path")
+    colliding = known_paths(*(side.join(shared, is_shared, "left_semi") for side in (images, entries)))
+    return colliding.join(shared, is_shared).select("relative_path", "folded_path", "spelling_count", "is_stored")

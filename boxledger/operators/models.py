@@ -42,9 +42,10 @@ def cluster_box_shapes(catalog: Catalog, per_side: int = 3, tolerance: float = 0
     while True:
         assigned = _with_nearest_centre(shapes, centres)
         clusters = _to_matrix(assigned.groupBy("centre_width", "centre_height").agg(*mean_shape))
-        if (np.linalg.norm(clusters[:, :2] - clusters[:, 2:], axis=1) <= tolerance).all():
+        used, centres = clusters[:, :2], clusters[:, 2:]
+        # The relative part allows for the order of summation in a cluster of enormous outliers.
+        if np.allclose(used, centres, rtol=1e-12, atol=tolerance / 2**0.5):
             return assigned
-        centres = clusters[:, 2:]
 
 
 def estimate_missing_sizes(catalog: Catalog) -> DataFrame:

@@ -27,7 +27,9 @@ from boxledger.workspace import materialize_measured
 
 ship_with_tasks(__name__)
 
-_BATCH_ROWS = 10_000
+_LISTING_SCHEMA = "file_path STRING, is_file BOOLEAN, modified_at TIMESTAMP_NTZ"
+_LISTING_BATCH_ROWS = 10_000
+_FOLDERS_PER_TASK, _LISTS_PER_TASK, _DOCUMENTS_PER_TASK = 16, 16, 2000
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
 
 
@@ -36,11 +38,12 @@ def read_annotation_tree(
 ) -> DataFrame:
     """Every file below the given top folders of a dataset, as (file_path, class_folder, xml_text, modified_at).
 
-    Other top folders, such as the one with the photos, are not entered.
+    Other top folders, such as the one with the photos, are not entered, and a file is opened only if its text is used.
     """
     base = _absolute(dataset_folder)
-    read_text = F.arrow_udf(lambda paths: _read(base, paths, _xml_text, pa.string()), "string")
-    return _list_tree(spark, base, top_folders).select(
+    read_text = F.arrow_udf(lambda paths: pa.array(map(_xml_text, _contents(base, paths)), pa.string()), "string")
+    files, count = _list_tree(spark, base, top_folders)
+    return _dealt_out(files, count, _DOCUMENTS_PER_TASK).select(
         "file_path",
         F.nullif(F.regexp_extract("file_path", r"\A[^/]*/([^/]*)/", 1), F.lit("")).alias("class_folder"),
         read_text("file_path").alias("xml_text"),
@@ -55,27 +58,33 @@ def read_list_folder(spark: SparkSession, lists_folder: str) -> DataFrame:
     compared as numbers, so `part9` comes before `part10`.
     """
     base = _absolute(lists_folder)
-    read_bytes = F.arrow_udf(lambda paths: _read(base, paths, bytes, pa.binary()), "binary")
-    files = _list_tree(spark, base, [""]).withColumn("folder", F.regexp_replace("file_path", r"/?[^/]*+\z", ""))
+
+    def read_one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, content in enumerate(_contents(base, batch["file_path"])):
+                yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+
+    files, count = _list_tree(spark, base, [""])
+    files = files.withColumn("folder", F.regexp_replace("file_path", r"/?[^/]*+\z", ""))
     padded = F.regexp_replace(F.regexp_replace("folder", r"\d+", "0" * 20 + "$0"), r"0*(\d{20,})", "$1")
     volumes = number_rows(files.select("folder").distinct(), [padded, "folder"], "volume_id")
     return (
-        files.join(volumes, "folder")
-        .repartition(shuffle_partitions(spark), "file_path")
-        .select("volume_id", file_name_of("file_path").alias("file_name"), read_bytes("file_path").alias("content"))
+        _dealt_out(files.join(volumes, "folder").select("volume_id", "file_path"), count, _LISTS_PER_TASK)
+        .mapInArrow(read_one_by_one, "volume_id BIGINT, file_path STRING, content BINARY")
+        .select("volume_id", file_name_of("file_path").alias("file_name"), "content")
     )
 
 
-def _list_tree(spark: SparkSession, base: str, start_folders: Sequence[str]) -> DataFrame:
-    """The (file_path, modified_at) of all files below the start folders, with paths relative to `base`."""
+def _list_tree(spark: SparkSession, base: str, start_folders: Sequence[str]) -> tuple[DataFrame, int]:
+    """The (file_path, modified_at) of all files below the start folders, relative to `base`, and their number."""
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(base)
+        files, root = fs.FileSystem.from_uri(base)
         for folder in (cell.as_py() for batch in batches for cell in batch["file_path"]):
             found = files.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
             wanted = (item for item in found if item.type in (fs.FileType.File, fs.FileType.Directory))
             prefix = f"{folder}/" if folder else ""
-            while items := list(islice(wanted, _BATCH_ROWS)):
+            while items := list(islice(wanted, _LISTING_BATCH_ROWS)):
                 yield pa.record_batch(
                     {
                         "file_path": [prefix + item.base_name for item in items],
@@ -84,27 +93,32 @@ def _list_tree(spark: SparkSession, base: str, start_folders: Sequence[str]) ->
                     }
                 )
 
-    width = shuffle_partitions(spark)
-    folders = spark.range(1).select(F.explode(F.lit(list(start_folders))).alias("file_path"))
-    folder_count, levels = len(start_folders), []
+    folders = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(start_folders))).alias("file_path"))
+    folder_count, file_count, levels = len(start_folders), 0, []
     while folder_count:
-        children = folders.repartition(min(width, folder_count), "file_path").mapInArrow(
-            list_children, "file_path STRING, is_file BOOLEAN, modified_at TIMESTAMP_NTZ"
+        children, measured = materialize_measured(
+            _dealt_out(folders, folder_count, _FOLDERS_PER_TASK).mapInArrow(list_children, _LISTING_SCHEMA),
+            folders=F.count_if(~F.col("is_file")),
+            files=F.count_if("is_file"),
         )
-        children, measured = materialize_measured(children, folders=F.count_if(~F.col("is_file")))
         levels.append(children.where("is_file").drop("is_file"))
-        folders, folder_count = children.where("NOT is_file").select("file_path"), measured["folders"]
-    return union_all(levels).repartition(width, "file_path")
+        folders = children.where("NOT is_file").select("file_path")
+        folder_count, file_count = measured["folders"], file_count + measured["files"]
+    return union_all(levels), file_count
 
 
-def _read(base: str, paths: pa.Array, convert, result_type: pa.DataType) -> pa.Array:
-    files, root = _open(base)
+def _dealt_out(paths: DataFrame, count: int, per_task: int) -> DataFrame:
+    """`count` paths in about `per_task` to a task, but in no fewer tasks than cores and no more than a shuffle has."""
+    spark = paths.sparkSession
+    tasks = max(min(count // per_task, shuffle_partitions(spark)), spark.sparkContext.defaultParallelism)
+    return paths.repartition(max(min(tasks, count), 1), "file_path")
 
-    def content(path: str):
-        with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
-            return convert(stream.read())
 
-    return pa.array([content(path) for path in paths.to_pylist()], result_type)
+def _contents(base: str, paths: pa.Array) -> Iterator[bytes]:
+    files, root = fs.FileSystem.from_uri(base)
+    for path in paths.to_pylist():
+        with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
+            yield stream.read()
 
 
 def _xml_text(content: bytes) -> str:
@@ -123,7 +137,3 @@ def _xml_text(content: bytes) -> str:
 def _absolute(location: str) -> str:
     location = str(location)
     return location.rstrip("/") if re.match(r"\w\w+:/", location) else os.path.abspath(location)
-
-
-def _open(base: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(base)

@@ -13,7 +13,7 @@ from tests.support.tables import assert_same_rows, read_rows
 
 
 def approx_distinct_images(result: list[tuple], data_dir: str) -> None:
-    paths = defaultdict(list)
+    paths = defaultdict(list, {("total", "*"): []})
     for row in read_rows(data_dir, "list_entries"):
         if row.split in ("train", "test") and row.raw_path and row.label is not None:
             path = row.raw_path.replace("\\", "/")
