@@ -1,7 +1,7 @@
 """How much of each image lies inside at least one of its boxes.
 
-The area is measured tile by tile. A whole image is one tile unless it has more than `crowd_limit` boxes; then it is cut
-into smaller ones, again and again, until each tile has few enough pieces of boxes or is filled by a single one.
+An image with up to `crowd_limit` boxes is measured as a whole. Any other is cut into tiles, again and again, until each
+tile has few enough pieces of boxes or is filled by a single one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from boxledger.frames import shuffle_partitions, union_all
 from boxledger.functions.geometry import has_frame, is_valid_box
 from boxledger.operators.crowding import CROWD_LIMIT, split_crowded
 from boxledger.schema import CORNERS
-from boxledger.workspace import materialize
+from boxledger.workspace import materialize, materialize_measured
 
 _TILE = ["image_id", *(f"tile_{name}" for name in CORNERS)]
 _CUTS_PER_SIDE = 4
@@ -23,16 +23,16 @@ def box_coverage(images: DataFrame, boxes: DataFrame, crowd_limit: int = CROWD_L
     """The exact `covered_area` and `covered_share` of every image with a positive width and height."""
     frames = images.where(has_frame()).select("image_id", "width", "height")
     sparse, crowded = split_crowded(boxes.where(is_valid_box()), ["image_id"], crowd_limit)
-    areas = _union_areas(_clip(sparse, frames), ["image_id"])
+    measured = frames.join(_gather(sparse, ["image_id"]), "image_id", "left")
+    covered = F.coalesce(_union_area("width", "height"), F.lit(0))
     if crowded is not None:
         # The join leaves a crowded image's boxes together, so they are dealt out again before they multiply.
         pieces = _clip(crowded, frames).repartition(shuffle_partitions(boxes.sparkSession), "bbox_id").drop("bbox_id")
-        tile_areas = _union_areas(_in_small_tiles(pieces, crowd_limit), _TILE)
-        areas = areas.unionByName(tile_areas.groupBy("image_id").agg(F.sum("area").alias("area")))
-    covered = F.coalesce("area", F.lit(0))
-    share = covered / (F.col("width").cast("double") * F.col("height"))
-    measured = frames.join(areas, "image_id", "left")
-    return measured.select("image_id", covered.alias("covered_area"), share.alias("covered_share"))
+        by_tiles = _tile_areas(pieces, crowd_limit).groupBy("image_id").agg(F.sum("area").alias("area"))
+        measured, covered = measured.join(by_tiles, "image_id", "left"), F.coalesce("area", covered)
+    return measured.withColumn("covered_area", covered).selectExpr(
+        "image_id", "covered_area", "covered_area / (double(width) * height) AS covered_share"
+    )
 
 
 def _clip(boxes: DataFrame, frames: DataFrame) -> DataFrame:
@@ -46,15 +46,23 @@ def _clip(boxes: DataFrame, frames: DataFrame) -> DataFrame:
     return pieces.where(is_valid_box())
 
 
-def _in_small_tiles(crowded: DataFrame | None, limit: int) -> DataFrame:
-    """Pieces that cover the same area as the given ones, at most `limit` to a tile."""
-    settled = []
-    while crowded is not None:
-        pieces = materialize(_cut(_cut(crowded, "xmin", "xmax"), "ymin", "ymax").distinct())
-        filling = pieces.where(" AND ".join(f"{name} = tile_{name}" for name in CORNERS))
-        sparse, crowded = split_crowded(pieces.join(filling.select(*_TILE), _TILE, "left_anti"), _TILE, limit)
-        settled += [filling, sparse]
-    return union_all(settled)
+def _tile_areas(pieces: DataFrame, limit: int) -> DataFrame:
+    """The covered `area` in each of some tiles that together make up the given ones."""
+    fills_tile = F.expr(" AND ".join(f"{name} = tile_{name}" for name in CORNERS))
+    state = F.when(F.bool_or(fills_tile), "filled").when(F.count("*") > limit, "crowded").otherwise("sparse")
+    areas = []
+    while True:
+        pieces = materialize(_cut(_cut(pieces, "xmin", "xmax"), "ymin", "ymax").distinct())
+        tiles, counted = materialize_measured(
+            pieces.groupBy(*_TILE).agg(state.alias("state")), crowded=F.count_if(F.col("state") == "crowded")
+        )
+        filled, sparse, crowded = (tiles.where(F.col("state") == name) for name in ("filled", "sparse", "crowded"))
+        gathered = _gather(pieces.join(sparse, _TILE, "left_semi"), _TILE)
+        areas.append(gathered.select("image_id", _union_area("tile_xmax", "tile_ymax").alias("area")))
+        areas.append(filled.selectExpr("image_id", "(tile_xmax - tile_xmin) * (tile_ymax - tile_ymin) AS area"))
+        if not counted["crowded"]:
+            return union_all(areas)
+        pieces = pieces.join(crowded, _TILE, "left_semi")
 
 
 def _cut(pieces: DataFrame, low: str, high: str) -> DataFrame:
@@ -68,25 +76,27 @@ def _cut(pieces: DataFrame, low: str, high: str) -> DataFrame:
     return strips.withColumns({**tile, **piece}).drop("start")
 
 
-def _union_areas(pieces: DataFrame, key: list[str]) -> DataFrame:
-    """The `area` of the union of each key's pieces, summed over the vertical strips between their edges."""
+def _gather(boxes: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's distinct `boxes` from the top down, and their vertical `edges` from left to right."""
+    top_down = F.sort_array(F.collect_set(F.struct("ymin", "ymax", "xmin", "xmax")))
+    gathered = boxes.groupBy(*key).agg(top_down.alias("boxes"))
+    return gathered.withColumn("edges", F.sort_array(F.array_union("boxes.xmin", "boxes.xmax")))
+
+
+def _union_area(right: str, bottom: str) -> Column:
+    """The area that a gathered row's boxes cover between the origin and the given sides, strip by strip."""
     edges = F.col("edges")
 
-    def extend(swept: Column, piece: Column) -> Column:
-        reach = F.greatest(swept["reach"], piece["ymax"])
-        length = swept["length"] + (reach - F.greatest(swept["reach"], piece["ymin"]))
-        return F.struct(length.alias("length"), reach.alias("reach"))
+    def extend(swept: Column, box: Column) -> Column:
+        start = F.greatest(swept["reach"], box["ymin"])
+        end = F.greatest(start, F.least(box["ymax"], bottom))
+        return F.struct((swept["length"] + (end - start)).alias("length"), end.alias("reach"))
 
     def add_strip(area: Column, index: Column) -> Column:
-        left, right = edges[index - 1], edges[index]
-        crossing = F.filter("pieces", lambda piece: (piece["xmin"] <= left) & (piece["xmax"] >= right))
-        swept = F.aggregate(crossing, F.expr("struct(0L AS length, 0L AS reach)"), extend)
-        return area + (right - left) * swept["length"]
+        start, end = edges[index - 1], edges[index]
+        crossing = F.filter("boxes", lambda box: (box["xmin"] <= start) & (box["xmax"] >= end))
+        covered = F.aggregate(crossing, F.expr("struct(0L AS length, 0L AS reach)"), extend)["length"]
+        return area + F.greatest(F.least(end, right) - F.greatest(start, F.lit(0)), F.lit(0)) * covered
 
-    top_down = F.sort_array(F.collect_set(F.struct("ymin", "ymax", "xmin", "xmax")))
-    return (
-        pieces.groupBy(*key)
-        .agg(top_down.alias("pieces"))
-        .withColumn("edges", F.sort_array(F.array_union("pieces.xmin", "pieces.xmax")))
-        .select(*key, F.aggregate(F.expr("sequence(1, size(edges) - 1)"), F.expr("0L"), add_strip).alias("area"))
-    )
+    strips = F.when(edges.isNotNull(), F.expr("sequence(1, size(edges) - 1)"))
+    return F.aggregate(strips, F.expr("0L"), add_strip)

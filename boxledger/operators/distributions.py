@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
+from boxledger.frames import union_all
 from boxledger.functions.geometry import box_area, is_valid_box
 from boxledger.functions.numbers import sum_or_zero
 from boxledger.operators.ordering import running_totals
 from boxledger.operators.reports import TOP_ROWS, image_facts, mean_box_area
 from boxledger.schema import NO_SPLIT, SPLITS
+from boxledger.workspace import materialize
 
 # What a column holds in the rows of a subtotal over it.
 ALL = "*"
@@ -66,7 +68,9 @@ def box_area_percentiles(catalog: Catalog, percents: Sequence[int] = (25, 50, 75
 
 def split_area_shift(catalog: Catalog) -> DataFrame:
     """Per class, the Kolmogorov-Smirnov distance `max_gap` between train and test box areas, and their `mean_ratio`."""
-    areas = _valid_areas(catalog.boxes).join(catalog.images.join(catalog.splits, "image_id"), "image_id")
+    # Spark splits a skewed join only if both sides come straight from a shuffle, which the output of a join doesn't.
+    assigned = materialize(catalog.images.join(catalog.splits, "image_id").select("image_id", "breed_id", "split"))
+    areas = _valid_areas(catalog.boxes).join(assigned, "image_id")
     cumulative = _cumulative_counts(areas, {name: F.count_if(F.col("split") == name) for name in SPLITS})
     return (
         cumulative.where("total_train > 0 AND total_test > 0")
