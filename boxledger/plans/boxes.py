@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxledger.operators import coverage, distributions, models, overlap
+from boxledger.operators import coverage, distributions, framing, overlap, shape_clusters, size_estimates
 from boxledger.sources.tables import read_catalog
 
 
@@ -61,14 +61,14 @@ def box_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box with the nearest of nine typical shapes relative to its image."""
-    return models.cluster_box_shapes(read_catalog(spark, data_dir))
+    return shape_clusters.cluster_box_shapes(read_catalog(spark, data_dir))
 
 
 def estimate_missing_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated sizes for the images that have boxes but no recorded size."""
-    return models.estimate_missing_sizes(read_catalog(spark, data_dir))
+    return size_estimates.estimate_missing_sizes(read_catalog(spark, data_dir))
 
 
 def breed_from_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test image's class as predicted from framing alone, to show how far framing gives the class away."""
-    return models.predict_breed_from_geometry(read_catalog(spark, data_dir))
+    return framing.predict_breed_from_geometry(read_catalog(spark, data_dir))

@@ -19,13 +19,15 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# For one JVM that runs many small jobs: warm up quickly, and share even a few megabytes among all cores.
+# For one JVM that runs many small jobs: allocate little, and share even a few megabytes among all cores.
 SHORT_LOCAL_RUN_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -Xmn768m -XX:+UseTransparentHugePages"
     ),
+    "spark.buffer.pageSize": "2m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -22,7 +22,12 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("tables"))}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("tables")),
+        # The inputs are too small to repay the JVM's optimizing compiler.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", {**SHORT_LOCAL_RUN_SETTINGS, **settings})
     session.sparkContext.setLogLevel("ERROR")
     # A zone with daylight saving time, so that any dependence on the session's zone shows.

@@ -9,10 +9,10 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from boxledger.operators import models as geometry_models
 from boxledger.operators.components import connected_components
 from boxledger.operators.coverage import box_coverage
 from boxledger.operators.entries import to_entries
+from boxledger.operators.framing import predict_breed_from_geometry
 from boxledger.operators.labels import contested_entries, label_clashes
 from boxledger.operators.matching import grant_first_come
 from boxledger.operators.ordering import number_rows, ordered_blocks, running_totals
@@ -140,5 +140,5 @@ def test_coverage_equals_the_number_of_covered_pixels(spark, crowd_limit):
 
 def test_more_classes_than_may_be_broadcast_are_met_in_several_passes(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, **awkward_tables())
-    predictions = geometry_models.predict_breed_from_geometry(read_catalog(spark, data_dir), centroids_per_pass=2)
+    predictions = predict_breed_from_geometry(read_catalog(spark, data_dir), centroids_per_pass=2)
     properties.breed_from_geometry(tuples(predictions), data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from boxledger.jobs import deliveries, reporting, staging, summary_refresh
-from boxledger.operators import constraints, models, reports
+from boxledger.operators import constraints, reports, size_estimates
 from boxledger.plans import merges
 from boxledger.plans.inputs import DataFolder
 from boxledger.plans.reporting import report_batch
@@ -109,7 +109,7 @@ def test_a_gap_at_the_threshold_is_no_imbalance(spark):
 def test_sizes_are_not_estimated_from_images_that_leave_the_fit_open(spark, reaches):
     images = [(number, 1, "p", "f", 10 + number, 20) for number in range(len(reaches))] + [(len(reaches), 1)]
     boxes = [(number, number, 0, 0, *reach, "manual") for number, reach in enumerate([*reaches, (3, 3)])]
-    estimates = models.estimate_missing_sizes(catalog_of(spark, images=images, boxes=boxes))
+    estimates = size_estimates.estimate_missing_sizes(catalog_of(spark, images=images, boxes=boxes))
     assert tuples(estimates) == [(len(reaches), None, None, len(reaches))]
 
 

@@ -50,7 +50,7 @@ def results(request, spark, data_dir):
         return PLANS[name](spark, data_dir).toArrow()
 
     with as_if_large(spark) if "awkward" in data_dir else nullcontext():
-        pool = ThreadPoolExecutor(max_workers=4)
+        pool = ThreadPoolExecutor(max_workers=6)
         yield {name: pool.submit(run, name) for name in PLANS if name in selected}
         pool.shutdown(cancel_futures=True)
 
