@@ -1,10 +1,13 @@
-"""Running several reports on one state of the catalog, and saving them together."""
+"""Running several reports on one state of the catalog, and saving them together.
+
+Parquet keeps no order, so every saved report has a `row_no` that counts its rows from 1.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +18,7 @@ from boxledger.frames import union_all
 from boxledger.operators import reports
 from boxledger.operators.ordering import number_rows
 from boxledger.schema import BOUNDING_BOXES, BREEDS, DATASET_SPLIT, IMAGES
+from boxledger.session import concurrently
 from boxledger.sinks.versions import TableSet, Version
 
 _PREVIEWS = {
@@ -27,56 +31,62 @@ _PREVIEWS = {
 
 def run_report_batch(catalog: Catalog, output: str, rows: int = reports.PREVIEW_ROWS) -> Version:
     """Define the summary view, and save the table previews, image listing, split summary and ranked view."""
-    results = {name: reports.preview(catalog.tables()[table], rows) for name, table in _PREVIEWS.items()}
-    results["image_listing"] = reports.image_listing(catalog, rows)
-    results["split_summary"] = reports.split_summary(catalog)
-    results["breed_summary_top"] = reports.largest_breeds(reports.define_summary_view(catalog), rows)
+    ranked_view = reports.largest_breeds(reports.define_summary_view(catalog), rows)
+    results = {
+        **{name: _numbered(reports.preview(catalog.tables()[table], rows)) for name, table in _PREVIEWS.items()},
+        "image_listing": _numbered(reports.image_listing(catalog, rows)),
+        "split_summary": _numbered(reports.split_summary(catalog)),
+        "breed_summary_top": _numbered(ranked_view, reports.BY_TOTAL_IMAGES),
+    }
     return TableSet(catalog.spark, output).publish(results)
 
 
 def report_batch_digest(saved: Version) -> DataFrame:
     """All rows that `run_report_batch` saved, as (report, row_no, subject, image_count, avg_bbox_area)."""
-    by_size = [F.desc("total_images"), "breed_name", "breed_id"]
-    breed_figures = ("synset AS subject", "total_images AS image_count", "avg_bbox_area")
-    digests = [
-        *(_digest(saved, name, [table.key], f"string({table.key}) AS subject") for name, table in _PREVIEWS.items()),
-        _digest(saved, "image_listing", ["image_id"], "relative_path AS subject"),
-        _digest(saved, "split_summary", ["split"], "split AS subject", "image_count", "avg_bbox_area"),
-        _digest(saved, "breed_summary_top", by_size, *breed_figures),
-    ]
-    return union_all(digests)
+    columns = {
+        **{name: [f"string({table.key}) AS subject"] for name, table in _PREVIEWS.items()},
+        "image_listing": ["relative_path AS subject"],
+        "split_summary": ["split AS subject", "image_count", "avg_bbox_area"],
+        "breed_summary_top": ["synset AS subject", "total_images AS image_count", "avg_bbox_area"],
+    }
+    return _digest(saved, columns)
 
 
 def run_analysis_batch(
     catalog: Catalog, output: str, rows: int = reports.TOP_ROWS, threshold: int = reports.IMBALANCE_THRESHOLD
 ) -> Version:
     """Save the totals, split sizes, largest classes, classes with the largest boxes, and imbalanced classes."""
-    results = {
-        "dataset_totals": reports.dataset_totals(catalog),
-        "split_counts": reports.split_counts(catalog),
-        "top_breeds_by_images": reports.top_breeds_by_images(catalog, rows),
-        "top_breeds_by_box_area": reports.top_breeds_by_box_area(catalog, rows),
-        "split_imbalance": reports.split_imbalance(catalog, threshold),
+    draft = TableSet(catalog.spark, output).draft()
+    short_reports = {
+        "dataset_totals": _numbered(reports.dataset_totals(catalog)),
+        "split_counts": _numbered(reports.split_counts(catalog)),
+        "top_breeds_by_images": _numbered(reports.top_breeds_by_images(catalog, rows), reports.BY_IMAGE_COUNT),
+        "top_breeds_by_box_area": _numbered(reports.top_breeds_by_box_area(catalog, rows), reports.BY_BOX_AREA),
     }
-    return TableSet(catalog.spark, output).publish(results)
+
+    def save_imbalance() -> None:
+        """Unlike the other reports, this one has no limit on its length."""
+        imbalance, order = reports.split_imbalance(catalog, threshold), reports.sort_keys(reports.BY_DIFFERENCE)
+        draft.write(replace={"split_imbalance": number_rows(imbalance, order, "row_no")})
+
+    concurrently(catalog.spark, save_imbalance, lambda: draft.write(replace=short_reports))
+    return draft.commit()
 
 
 def analysis_batch_digest(saved: Version) -> DataFrame:
-    """All rows that `run_analysis_batch` saved, as (report, row_no, subject, amount)."""
-    totals = """stack(3,
-        1L, 'breeds', total_breeds, 2L, 'images', total_images, 3L, 'bounding_boxes', total_bounding_boxes
-    ) AS (row_no, subject, amount)"""
-    by_images, by_area = [F.desc("image_count"), "breed_name", "breed_id"], [F.desc("avg_bbox_area"), "breed_id"]
-    # Unlike the other reports, this one has no limit on its length.
-    imbalance = number_rows(saved.read("split_imbalance"), [F.desc("difference"), "breed_name", "breed_id"], "row_no")
-    digests = [
-        saved.read("dataset_totals").selectExpr("'dataset_totals' AS report", totals),
-        _digest(saved, "split_counts", ["split"], "split AS subject", "image_count AS amount"),
-        _digest(saved, "top_breeds_by_images", by_images, "breed_name AS subject", "image_count AS amount"),
-        _digest(saved, "top_breeds_by_box_area", by_area, "breed_name AS subject", "avg_bbox_area AS amount"),
-        imbalance.selectExpr("'split_imbalance' AS report", "row_no", "breed_name AS subject", "difference AS amount"),
-    ]
-    return union_all(digests)
+    """All rows that `run_analysis_batch` saved, as (report, row_no, subject, amount). Each total gets a row."""
+    totals = saved.read("dataset_totals").selectExpr(
+        "'dataset_totals' AS report",
+        """stack(3, 1L, 'breeds', total_breeds, 2L, 'images', total_images, 3L, 'bounding_boxes', total_bounding_boxes)
+        AS (row_no, subject, amount)""",
+    )
+    columns = {
+        "split_counts": ["split AS subject", "image_count AS amount"],
+        "top_breeds_by_images": ["breed_name AS subject", "image_count AS amount"],
+        "top_breeds_by_box_area": ["breed_name AS subject", "avg_bbox_area AS amount"],
+        "split_imbalance": ["breed_name AS subject", "difference AS amount"],
+    }
+    return totals.unionByName(_digest(saved, columns))
 
 
 def register_tables(catalog: Catalog) -> None:
@@ -110,7 +120,11 @@ def _read_only(spark: SparkSession, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
-def _digest(saved: Version, name: str, order: list, *columns: str) -> DataFrame:
-    """The given columns of a short saved report, with its name and each row's place in it."""
-    row_no = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return saved.read(name).withColumn("row_no", row_no).selectExpr(f"'{name}' AS report", "row_no", *columns)
+def _numbered(short_report: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Add `row_no` to a report that a limit or the number of splits keeps short, by default along its first column."""
+    in_order = Window.orderBy(*reports.sort_keys(order or short_report.columns[:1]))
+    return short_report.withColumn("row_no", F.row_number().over(in_order).cast("long"))
+
+
+def _digest(saved: Version, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    return union_all(saved.read(name).selectExpr(f"'{name}' AS report", "row_no", *columns[name]) for name in columns)

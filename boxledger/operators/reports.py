@@ -7,6 +7,8 @@ primary key, so the rows at a cut are always the same ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,19 @@ TOP_ROWS = 10
 PREVIEW_ROWS = 100
 IMBALANCE_THRESHOLD = 25
 
+# The orders of the ranked reports; a leading minus means descending.
+BY_IMAGE_COUNT = ("-image_count", "breed_name", "breed_id")
+BY_BOX_AREA = ("-avg_bbox_area", "breed_id")
+BY_DIFFERENCE = ("-difference", "breed_name", "breed_id")
+BY_TOTAL_IMAGES = ("-total_images", "breed_name", "breed_id")
+
 SUMMARY_COUNTS = ("total_images", "train_images", "test_images", "total_bounding_boxes")
 
 
+def sort_keys(order: Sequence[str]) -> list[Column]:
+    return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order]
+
+
 def boxes_by_image(boxes: DataFrame) -> DataFrame:
     """`box_count` and `box_area_sum` for each image that has boxes."""
     return boxes.groupBy("image_id").agg(F.count("*").alias("box_count"), exact_sum(box_area()).alias("box_area_sum"))
@@ -63,14 +75,14 @@ def split_counts(catalog: Catalog) -> DataFrame:
 def top_breeds_by_images(catalog: Catalog, rows: int = TOP_ROWS) -> DataFrame:
     """The classes with the most images."""
     counts = catalog.images.groupBy("breed_id").agg(F.count("*").alias("image_count"))
-    ranked = counts.join(catalog.breeds, "breed_id").orderBy(F.desc("image_count"), "breed_name", "breed_id")
+    ranked = counts.join(catalog.breeds, "breed_id").orderBy(sort_keys(BY_IMAGE_COUNT))
     return ranked.limit(rows).select("breed_id", "breed_name", "synset", "image_count")
 
 
 def top_breeds_by_box_area(catalog: Catalog, rows: int = TOP_ROWS) -> DataFrame:
     """The classes with the largest mean box area."""
     means = boxes_by_image(catalog.boxes).join(catalog.images, "image_id").groupBy("breed_id").agg(mean_box_area())
-    ranked = means.join(catalog.breeds, "breed_id").orderBy(F.desc("avg_bbox_area"), "breed_id")
+    ranked = means.join(catalog.breeds, "breed_id").orderBy(sort_keys(BY_BOX_AREA))
     return ranked.limit(rows).select("breed_id", "breed_name", "avg_bbox_area")
 
 
@@ -84,7 +96,7 @@ def split_imbalance(catalog: Catalog, threshold: int = IMBALANCE_THRESHOLD) -> D
         .where(F.col("difference") > threshold)
         .join(catalog.breeds, "breed_id")
         .select("breed_id", "breed_name", "train_count", "test_count", "difference")
-        .orderBy(F.desc("difference"), "breed_name", "breed_id")
+        .orderBy(sort_keys(BY_DIFFERENCE))
     )
 
 
@@ -166,7 +178,7 @@ def define_summary_view(catalog: Catalog, replace: bool = True) -> DataFrame:
 
 def largest_breeds(summary: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The rows of a class summary with the most images."""
-    return summary.orderBy(F.desc("total_images"), "breed_name", "breed_id").limit(rows)
+    return summary.orderBy(sort_keys(BY_TOTAL_IMAGES)).limit(rows)
 
 
 def image_overview(catalog: Catalog) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from boxledger.operators.components import connected_components
 from boxledger.operators.coverage import box_coverage
+from boxledger.operators.distributions import approx_distinct_images
 from boxledger.operators.entries import to_entries
 from boxledger.operators.framing import predict_breed_from_geometry
 from boxledger.operators.labels import contested_entries, label_clashes
@@ -138,6 +139,13 @@ def test_coverage_equals_the_number_of_covered_pixels(spark, crowd_limit):
     assert_same_rows(box_coverage(catalog.images, catalog.boxes, crowd_limit), expected)
 
 
+def test_image_estimates_are_close_and_ignore_repeats_and_partitioning(spark):
+    paths = spark.range(60_000, numPartitions=1).selectExpr("string(id % 2) AS synset", "string(id) AS relative_path")
+    once = approx_distinct_images(paths).select("synset", "image_estimate")
+    assert dict(tuples(once)) == pytest.approx({"0": 30_000, "1": 30_000, "*": 60_000}, rel=0.05)
+    assert_same_rows(approx_distinct_images(paths.union(paths).repartition(5)).select(*once.columns), once)
+
+
 def test_more_classes_than_may_be_broadcast_are_met_in_several_passes(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, **awkward_tables())
     predictions = predict_breed_from_geometry(read_catalog(spark, data_dir), centroids_per_pass=2)

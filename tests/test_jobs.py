@@ -41,6 +41,16 @@ def test_deliveries_give_the_same_state_wherever_they_stop(spark, data, tmp_path
         assert_same_rows(one.read(name), other.read(name))
 
 
+def test_a_refresh_gives_the_same_summary_without_its_broadcast(data, tmp_path, monkeypatch):
+    def refreshed(name: str):
+        saved = summary_refresh.save_summary(data.catalog, str(tmp_path / name))
+        return summary_refresh.refresh_summary(saved, data.catalog, data.entries).read(summary_refresh.SUMMARY)
+
+    with_broadcast = refreshed("few")
+    monkeypatch.setattr(summary_refresh, "_FEW_PATHS", 0)
+    assert_same_rows(refreshed("many"), with_broadcast)
+
+
 def test_a_summary_cannot_take_the_same_entries_twice(data, output):
     saved = summary_refresh.save_summary(data.catalog, output)
     unchanged = summary_refresh.refresh_summary(saved, data.catalog, data.entries.limit(0))
@@ -81,7 +91,7 @@ def test_reports_on_tables_that_do_not_exist_yet_are_saved_empty(spark, tmp_path
     assert report_batch(spark, str(tmp_path), output).isEmpty()
     saved = TableSet(spark, output).current()
     assert len(saved.names) == 7
-    assert saved.read("breed_summary_top").columns == spark.table(reports.SUMMARY_VIEW).columns
+    assert saved.read("breed_summary_top").columns == [*spark.table(reports.SUMMARY_VIEW).columns, "row_no"]
 
 
 def test_images_count_once_per_box_unless_asked_otherwise(spark):

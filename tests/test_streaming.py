@@ -12,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 from boxledger.plans import streams
 from boxledger.plans.directory import all_plans
 from boxledger.sinks.versions import Draft, TableSet
+from boxledger.sources.tables import stream_table
+from boxledger.streaming import lists
 from boxledger.streaming.runner import MergedTable
 from tests.support.awkward import awkward_tables
-from tests.support.tables import COLUMNS, arrow_table, assert_same_rows, tuples, write_data_folder
+from tests.support.tables import COLUMNS, arrow_table, assert_same_rows, catalog_of, tuples, write_data_folder
 
 STREAMS = {name: plan for name, plan in all_plans().items() if plan.__module__ == streams.__name__}
 STREAMED_TABLES = ("list_entries", "annotation_files")
@@ -68,6 +70,29 @@ def test_order_batches_and_stops_do_not_change_the_result(spark, tmp_path, inter
     assert_same_rows(interrupted_results[name], in_one_batch)
 
 
+def test_a_running_stream_picks_up_files_as_they_come(spark, tmp_path, output):
+    folder = tmp_path / "data [1]" / "list_entries.parquet"
+    folder.mkdir(parents=True)
+    list_rows = stream_table(spark, str(folder.parent), "list_entries")
+    query = lists.start_new_images(list_rows, catalog_of(spark), output, every="100 milliseconds")
+    try:
+        assert lists.read_new_images(spark, output).isEmpty()
+        pq.write_table(arrow_table("list_entries", [(1, "test", 0, "n1-a/b.jpg", 1)] * 2), tmp_path / "part.parquet")
+        (tmp_path / "part.parquet").rename(folder / "part.parquet")
+        # The first wait may end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(lists.read_new_images(spark, output)) == [("n1-a/b.jpg", "n1", "b.jpg", None)]
+
+
+def test_a_stream_does_not_write_among_the_tables_of_another_job(spark, tmp_path, output):
+    TableSet(spark, output).draft().commit()
+    with pytest.raises(ValueError, match="location of its own"):
+        streams.stream_shard_completeness(spark, write_data_folder(tmp_path), output)
+
+
 def test_compaction_keeps_every_row_and_leaves_older_parts_alone(spark, output):
     tables, table = TableSet(spark, output), MergedTable("numbers", fan_in=2)
     first_folder = tables.publish({table.name: spark.range(1)}).folders(table.name)[0]
