@@ -58,6 +58,7 @@ def _divide(pending: DataFrame, parts: int) -> list[DataFrame]:
     ).first()
     if lowest is None:
         return []
+    # No part but the last takes the highest shard, so that the work is divided even if that shard is most of it.
     ends = sorted({min(end, highest - 1) for end in quantiles[:-1] if lowest < highest} | {highest})
     return [pending.where(shard.between(start, end)) for start, end in zip([lowest, *(end + 1 for end in ends)], ends)]
 

@@ -31,7 +31,7 @@ def save_summary(catalog: Catalog, output: str) -> Version:
 def refresh_summary(saved: Version, catalog: Catalog, entries: DataFrame) -> Version:
     """Replace `saved`, the summary of `catalog`, with that of the catalog after a last-wins merge of `entries`.
 
-    Each listed image takes its share out of its old class and puts it into its new one; no other image is looked at.
+    Each listed image takes its share out of its old class and puts it into its new one; all other shares stay.
     `changed` marks the classes that are new or differ. A version can be refreshed only once, so a repeated run fails
     instead of counting the same entries twice.
     """

@@ -40,7 +40,9 @@ def to_entries(list_rows: DataFrame, order: Sequence[str] = LIST_ORDER) -> DataF
 
 def without_copies(entries: DataFrame, *columns: str) -> DataFrame:
     """One row per entry, with its shard_id, split and pos, and the given further columns."""
-    return entries.select("shard_id", "split", "pos", *columns).distinct()
+    # As one struct, the rows get a shuffle of their own instead of staying as a join on a hot synset left them.
+    whole = entries.select(F.struct("shard_id", "split", "pos", *columns).alias("entry"))
+    return whole.distinct().select("entry.*")
 
 
 def unusable_rows(list_rows: DataFrame) -> DataFrame:
