@@ -55,4 +55,4 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def bit_flips(width: int, most: int) -> np.ndarray:
     """Every mask of `width` bits in which at most `most` are set."""
     chosen = (bits for count in range(most + 1) for bits in combinations([1 << bit for bit in range(width)], count))
-    return np.fromiter(map(sum, chosen), np.int64)
+    return np.fromiter(map(sum, chosen), np.uint64).view(np.int64)
