@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
 from boxledger.functions.geometry import has_frame, is_valid_box
-from boxledger.workspace import materialize
+from boxledger.operators.ordering import number_rows
+from boxledger.workspace import materialize_counted
 
-# Cells per axis of the shape histogram, which bounds what is fitted outside Spark's tasks.
-_HISTOGRAM_CELLS = 128
+_SIDES = ("rel_width", "rel_height")
 
 
-def cluster_box_shapes(catalog: Catalog, per_side: int = 3, tolerance: float = 0.002) -> DataFrame:
+def cluster_box_shapes(catalog: Catalog, per_side: int = 3, tolerance: float = 0.005) -> DataFrame:
     """Assign every valid box to one of at most `per_side` squared typical shapes, the nearest.
 
-    The centres start as the means of equally full groups by width, then height. They settle first on a histogram of
-    fixed size, and then in passes over all boxes until none is further than `tolerance` from the mean of its boxes.
+    The centres start as the exact means of equally full groups by width, then height. Lloyd's passes over all boxes
+    then move them until none is further than `tolerance` from the mean of its boxes. No pass raises the summed squared
+    distance, so the result is never worse than that grid.
     """
-    shapes = materialize(
+    shapes, count = materialize_counted(
         catalog.boxes.where(is_valid_box())
         .join(catalog.images.where(has_frame()), "image_id")
         .selectExpr("bbox_id", "(xmax - xmin) / width AS rel_width", "(ymax - ymin) / height AS rel_height")
     )
-    mean_shape = [F.avg(side).alias(side) for side in ("rel_width", "rel_height")]
-    cell = (F.floor(_HISTOGRAM_CELLS / (1 + F.col(side))) for side in ("rel_width", "rel_height"))
-    histogram = shapes.groupBy(*cell).agg(*mean_shape, F.count("*").alias("boxes"))
-    cells = _to_matrix(histogram.select("rel_width", "rel_height", "boxes"))
-    centres = _settle(cells, _even_grid(cells, per_side)) if len(cells) else np.zeros((1, 2))
+    if not count:
+        return _with_nearest_centre(shapes, np.zeros((1, 2)))
+    mean_shape = [F.avg(side).alias(side) for side in _SIDES]
+    centres = _to_matrix(_even_grid(shapes, count, per_side).groupBy("cell").agg(*mean_shape).drop("cell"))
     while True:
         assigned = _with_nearest_centre(shapes, centres)
         clusters = _to_matrix(assigned.groupBy("centre_width", "centre_height").agg(*mean_shape))
@@ -45,31 +47,14 @@ def _to_matrix(few_rows: DataFrame) -> np.ndarray:
     return matrix[np.lexsort(matrix.T[::-1])]
 
 
-def _even_grid(cells: np.ndarray, per_side: int) -> np.ndarray:
-    """The means of `per_side` equally heavy groups by width, each cut into as many by height."""
-
-    def cut(weights: np.ndarray, axis: int) -> list[np.ndarray]:
-        order = np.argsort(cells[:, axis], kind="stable")
-        ends = np.cumsum(weights[order])[np.argsort(order)]
-        size, larger = divmod(int(weights.sum()), per_side)
-        bounds = [part * size + min(part, larger) for part in range(per_side + 1)]
-        return [np.clip(ends, low, high) - np.clip(ends - weights, low, high) for low, high in zip(bounds, bounds[1:])]
-
-    groups = [group for column in cut(cells[:, 2], 0) for group in cut(column, 1) if group.any()]
-    return np.array([np.average(cells[:, :2], axis=0, weights=group) for group in groups])
-
-
-def _settle(cells: np.ndarray, centres: np.ndarray, max_steps: int = 300) -> np.ndarray:
-    """Lloyd's algorithm on weighted cells."""
-    points, weights = cells[:, :2], cells[:, 2]
-    for _ in range(max_steps):
-        nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        clusters = (nearest == centre for centre in np.unique(nearest))
-        moved = np.array([np.average(points[cluster], axis=0, weights=weights[cluster]) for cluster in clusters])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+def _even_grid(shapes: DataFrame, count: int, per_side: int) -> DataFrame:
+    """Add `cell`: one of `per_side` near-equal groups by width, each cut into as many by height, larger ones first."""
+    sizes, shapes = [count], shapes.withColumn("cell", F.lit(0))
+    for side in _SIDES:
+        sizes = [len(range(part, size, per_side)) for size in sizes for part in range(per_side)]
+        cells_passed = sum((F.col("rank") > end).cast("int") for end in accumulate(sizes))
+        shapes = number_rows(shapes, ["cell", side, "bbox_id"], "rank").withColumn("cell", cells_passed).drop("rank")
+    return shapes
 
 
 def _with_nearest_centre(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
