@@ -1,4 +1,4 @@
-"""Reading annotation documents with Spark's own XML parser.
+"""Reading annotation documents.
 
     <annotation>
       <size><width>100</width><height>80</height></size>
@@ -10,32 +10,33 @@
 
 The top element may have any name. Only direct children count, and of repeated elements the first one, except that
 every `object` is read. Each public function gives null for text that is not exactly one well-formed document.
+
+A load reads the usual documents in the JVM (see `plain_documents`). All others go in Arrow batches to a conforming XML
+parser. Spark's `from_xml` is none: it ignores what follows the top element, refuses a document's own entities, and
+returns escaped markup and child elements alike. External entities are never fetched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from boxledger.functions.numbers import truncated_number
 from boxledger.functions.plain_documents import is_plain, plain_content
 from boxledger.schema import CORNERS, SIDES
+from boxledger.session import ship_with_tasks
 
-# Every element is declared as an array, because for a plain field `from_xml` would keep the last occurrence.
-_SIZE = "size ARRAY<STRUCT<width: ARRAY<STRING>, height: ARRAY<STRING>>>"
-_BOXES = f"object ARRAY<STRUCT<bndbox: ARRAY<STRUCT<{', '.join(f'{name}: ARRAY<STRING>' for name in CORNERS)}>>>>"
-_NAMES = "object ARRAY<STRUCT<name: ARRAY<STRING>>>"
-
-_END_MARK = "end_of_annotation_document"
-_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "_unparsed"}
+ship_with_tasks(__name__)
 
-# What XML allows outside the top element: white space, comments and processing instructions.
-_FILLER = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)\b)(?>(?s:.*?)\?>))*+"
-_PROLOG = rf"\A\x{{FEFF}}?(?:<\?xml\s[^<>]*+>)?{_FILLER}(?:<!DOCTYPE[^<>]*+>{_FILLER})?"
-_LONE_EMPTY_ELEMENT = rf"{_PROLOG}<[^<>]+/>{_FILLER}\z"
-_UP_TO_LAST_END_TAG = rf"\A((?s:.*))(?=</[^<>]++>{_FILLER}\z)"
+_BOX = pa.struct({"object_no": pa.int32(), **dict.fromkeys(CORNERS, pa.string())})
+_TEXTS = pa.struct(
+    {"is_whole": pa.bool_(), **dict.fromkeys(SIDES, pa.string()), "names": pa.list_(pa.string()), "boxes": pa.list_(_BOX)}
+)
 
 
 def content_of(xml: Column) -> Column:
@@ -44,72 +45,62 @@ def content_of(xml: Column) -> Column:
     `size` has `width` and `height`, and is null if either is missing or empty. `boxes` has `object_no` and the corners
     of every object with a box, in document order; a missing corner is 0. Any value that is not a number is null.
     """
-    return F.when(is_plain(xml), plain_content(xml)).otherwise(parsed_content(xml))
+    unusual = _texts_of(F.when(~is_plain(xml), xml))
+    return F.when(unusual.isNotNull(), _numbers(unusual)).when(xml.isNotNull(), plain_content(xml))
 
 
 def parsed_content(xml: Column) -> Column:
     """`content_of` without the shortcut for plain documents."""
-
-    def read(document: Column) -> Column:
-        width, height = (_text(_first(document, "size"), side) for side in SIDES)
-        size = F.struct(truncated_number(width).alias("width"), truncated_number(height).alias("height"))
-        boxes = _boxes(document, lambda text, name: truncated_number(F.coalesce(text, F.lit("0"))).alias(name))
-        return F.struct(F.when((width != "") & (height != ""), size).alias("size"), boxes.alias("boxes"))
-
-    return _parse(xml, [_SIZE, _BOXES], read)
+    return _numbers(_texts_of(xml))
 
 
 def box_texts_of(xml: Column) -> Column:
     """`object_no` and each `<corner>_text` of every object with a box: trimmed, and null if the element is missing."""
-    return _parse(xml, [_BOXES], lambda top: _boxes(top, lambda text, name: _trim(text).alias(f"{name}_text")))
+    return _boxes(_texts_of(xml), lambda text, name: _trim(text).alias(f"{name}_text"))
 
 
 def object_names_of(xml: Column) -> Column:
     """Every object's trimmed name, which is empty if it has none."""
+    return F.transform(_texts_of(xml)["names"], _trim)
 
-    def name(item: Column) -> Column:
-        return _trim(F.coalesce(_text(item, "name"), F.lit("")))
 
-    return _parse(xml, [_NAMES], lambda document: F.transform(document["object"], name))
+def _numbers(texts: Column) -> Column:
+    size = F.struct(*(truncated_number(texts[side]).alias(side) for side in SIDES))
+    has_size = (texts["width"] != "") & (texts["height"] != "")
+    boxes = _boxes(texts, lambda text, name: truncated_number(F.coalesce(text, F.lit("0"))).alias(name))
+    return F.when(texts["is_whole"], F.struct(F.when(has_size, size).alias("size"), boxes.alias("boxes")))
 
 
-def _parse(xml: Column, fields: list[str], read: Callable[[Column], Column]) -> Column:
-    """What `read` makes of the document's `fields`.
-
-    `from_xml` stops reading where the top element closes, and would accept two documents run together. A marker is
-    therefore put before the text's last end tag: it shows up under the top element only if that tag closes it.
-    """
-
-    def read_if_whole(document: Column) -> Column:
-        is_whole = document[_END_MARK].isNotNull() | xml.rlike(_LONE_EMPTY_ELEMENT)
-        return F.when(document["_unparsed"].isNull() & is_whole, read(document))
+def _boxes(texts: Column, read_corner: Callable[[Column, str], Column]) -> Column:
+    def read_box(box: Column) -> Column:
+        return F.struct(box["object_no"].alias("object_no"), *(read_corner(box[name], name) for name in CORNERS))
 
-    marked = F.regexp_replace(xml, _UP_TO_LAST_END_TAG, f"$1<{_END_MARK}/>")
-    parsed = F.from_xml(marked, ", ".join([*fields, f"{_END_MARK} STRING", "_unparsed STRING"]), _OPTIONS)
-    # As the argument of a lambda, the document is parsed once however often it is used.
-    return F.transform(F.array(parsed), read_if_whole)[0]
+    return F.transform(texts["boxes"], read_box)
 
 
-def _boxes(document: Column, read_corner: Callable[[Column, str], Column]) -> Column:
-    """Objects without a box are left out, but they take up an `object_no` too."""
-
-    def read_box(item: Column, index: Column) -> Column:
-        box = _first(item, "bndbox")
-        corners = (read_corner(_text(box, name), name) for name in CORNERS)
-        return F.when(box.isNotNull(), F.struct((index + 1).alias("object_no"), *corners))
-
-    return F.coalesce(F.array_compact(F.transform(document["object"], read_box)), F.array())
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n"))
 
 
-def _first(parent: Column, name: str) -> Column:
-    return F.get(parent[name], 0)
+def _texts_of(xml: Column) -> Column:
+    """The texts of the elements that count, as `_TEXTS`; null if `xml` is."""
+    return F.arrow_udf(_parse_batch, from_arrow_type(_TEXTS))(xml.cast("binary"))
 
 
-def _text(parent: Column, name: str) -> Column:
-    """The text of the first such child, up to any element nested in it; null if there is no such child."""
-    content = _first(parent, name)
-    return F.when(content.contains("</"), F.substring_index(content, "<", 1)).otherwise(content)
+def _parse_batch(documents: pa.Array) -> pa.Array:
+    return pa.array([None if document is None else _parse(document) for document in documents.to_pylist()], _TEXTS)
 
 
-def _trim(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n"))
+def _parse(document: bytes) -> tuple:
+    try:
+        top = ElementTree.fromstring(document.decode())
+    except (ElementTree.ParseError, UnicodeDecodeError):
+        return False, None, None, None, None
+    size, objects = top.find("size"), top.findall("object")
+    boxes = (
+        (number, *map(box.findtext, CORNERS))
+        for number, item in enumerate(objects, start=1)
+        if (box := item.find("bndbox")) is not None
+    )
+    sides = (None if size is None else size.findtext(side) for side in SIDES)
+    return True, *sides, [item.findtext("name", "") for item in objects], list(boxes)

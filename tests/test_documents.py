@@ -16,6 +16,12 @@ from tests.support.tables import assert_same_rows, frame
 
 PLAIN = document((100, 80), (0, 0, 10, 10), (5.9, 5, 25.2, 15)).replace("<size>", "<a>b</a><c>\n<d>e</d></c><size>")
 
+MARKUP_AS_TEXT = ["9&lt;/x", "<![CDATA[9</x>]]>", "<![CDATA[<i>pug</i>]]>", "9&#60;b/>", "<b/>9", "9<b>&lt;/</b>"]
+ENTITIES = [
+    *('<!ENTITY n "9">', '<!ENTITY m "1"><!ENTITY n "&m;&#50;">', '<!ENTITY n "7<b/>">', '<!ENTITY other "9">'),
+    *('<!ENTITY n "&n;">', '<!ENTITY n SYSTEM "file:///proc/self/oom_score">'),
+]
+
 UNUSUAL = [
     *ODD_DOCUMENTS,
     *(document((text, 5), (0, 0, 9, 9)) for text in ODD_NUMBERS),
@@ -27,6 +33,11 @@ UNUSUAL = [
     "<a><size><height>2</height><width>1</width><width>x</width></size></a>",
     "<object><object>text<bndbox> </bndbox></object><object><object><bndbox/></object></object></object>",
     "<a><object><bndbox><xmax>1<!-- c -->2</xmax><ymax>&#51;<b>4</b>5</ymax><xmax>x</xmax></bndbox></object></a>",
+    *(document((text, 5), (0, 0, text, 9), name=text) for text in MARKUP_AS_TEXT),
+    *(document((5, 5), (0, 0, text, 9)) for text in MARKUP_AS_TEXT),
+    *(document((text, 5), (0, 0, 9, 9)) for text in MARKUP_AS_TEXT),
+    *(f"<!DOCTYPE a [{entities}]>" + document(("&n;", 5), (0, 0, "&n;", 9), name="&n;") for entities in ENTITIES),
+    *("<a><end_of_annotation_document/></a>junk", "<a><end_of_annotation_document/></a><a></a>", "<x:a/>"),
     PLAIN.replace("<name>", "<xmin>3</xmin><name>"),
     PLAIN.replace("<d>e</d>", "<width>7</width>"),
     PLAIN.replace("<a>b</a>", f"<a>{'long remark ' * 20_000}</a>"),
