@@ -39,7 +39,7 @@ def shared_area(one: Column, other: Column) -> Column:
 def overlap_ratio(one: Column, other: Column) -> Column:
     """The area of two valid boxes' intersection divided by that of their union."""
     shared = shared_area(one, other)
-    return shared / (box_area(one) - shared + box_area(other))
+    return shared / ((box_area(one) - shared).cast("double") + box_area(other))
 
 
 def overlap_by_half(one: Column, other: Column) -> Column:
@@ -50,8 +50,8 @@ def overlap_by_half(one: Column, other: Column) -> Column:
 
 
 def is_half_of_union(shared: Column, one_area: Column, other_area: Column) -> Column:
-    """Whether `shared` is at least half of `one_area + other_area - shared`."""
-    return shared * 3 >= one_area + other_area
+    """Whether `shared` is at least half of `one_area + other_area - shared`. Only differences, so no overflow."""
+    return shared - (one_area - shared) >= other_area - shared
 
 
 def enclosing_box(box: Column | None = None) -> Column:

@@ -16,8 +16,9 @@ def declared_counts(manifest_json: Column | str) -> Column:
     """A struct of `MEASURES`, each null unless it is a JSON integer; null unless the text is one whole JSON object.
 
     `from_json` ignores whatever follows the first value, so the text is parsed inside an envelope whose last field
-    is only reached if nothing does.
+    is only reached if nothing does but further fields. Those are ruled out by parsing it inside an array as well.
     """
     enveloped = F.concat(F.lit('{"manifest":'), manifest_json, F.lit(',"complete":true}'))
     parsed = F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)
-    return F.when(parsed["complete"], parsed["manifest"])
+    is_one_value = F.json_array_length(F.concat(F.lit("["), manifest_json, F.lit("]"))) == 1
+    return F.when(parsed["complete"] & is_one_value, parsed["manifest"])

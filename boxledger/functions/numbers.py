@@ -38,7 +38,8 @@ def mean(total: Column, count: Column) -> Column:
 def mean_to_hundredths(total: Column, count: Column) -> Column:
     """`total / count` to two decimals, halves away from zero.
 
-    The division is done on integers, because a double cannot tell a true half such as 1.005 from its neighbours.
+    The division is done on decimals, because a double cannot tell a true half such as 1.005 from its neighbours, and
+    the hundredths of a large mean don't fit 64 bits.
     """
-    hundredths = F.call_function("div", total * 200 + F.when(total < 0, -count).otherwise(count), count * 2)
-    return F.when(count > 0, hundredths / 100)
+    shifted = total * 200 + F.when(total < 0, -count).otherwise(count)
+    return F.when(count > 0, ((shifted - shifted % (count * 2)) / (count * 200)).cast("double"))

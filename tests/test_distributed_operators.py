@@ -18,6 +18,7 @@ from boxledger.operators.labels import contested_entries, label_clashes
 from boxledger.operators.matching import grant_first_come
 from boxledger.operators.ordering import number_rows, ordered_blocks, running_totals
 from boxledger.operators.overlap import overlap_groups, overlap_pairs
+from boxledger.operators.shape_clusters import cluster_box_shapes
 from boxledger.sources.tables import read_catalog
 from tests.support import models, properties
 from tests.support.awkward import awkward_tables
@@ -125,6 +126,27 @@ def test_overlap_groups_follow_chains_of_any_length(spark, crowd_limit):
     assert_same_rows(overlap_groups(frame(spark, "bounding_boxes", boxes), crowd_limit), expected)
 
 
+@pytest.mark.parametrize("crowd_limit", [1, 10_000])
+def test_boxes_whose_areas_only_just_fit_64_bits_overlap(spark, crowd_limit):
+    side = 3 * 10**9
+    boxes = frame(spark, "bounding_boxes", [(no, 1, shift, 0, side + shift, side, "a") for no, shift in enumerate([0, 0, 10**9])])
+    pairs = overlap_pairs(boxes, crowd_limit).select("bbox_id_a", "bbox_id_b", "overlap")
+    assert_same_rows(pairs, [(0, 1, 1.0), (0, 2, 0.5), (1, 2, 0.5)])
+    assert tuples(overlap_groups(boxes, crowd_limit).select("box_count")) == [(3,)]
+
+
+@pytest.mark.parametrize(
+    ("count", "least_side", "outliers"),
+    [(5000, 970, 0), (5000, 950, 0), (300, 1, 3), *((count, 1, 0) for count in (1, 2, 8, 10, 13, 20))],
+)
+def test_shape_clusters_beat_the_even_grid_on_tight_crops_few_boxes_and_outliers(spark, tmp_path, count, least_side, outliers):
+    rng = random.Random(count)
+    sides = [[rng.randint(least_side, 10**9 if no < outliers else 1000) for _ in range(2)] for no in range(count)]
+    boxes = [(no, 1, 0, 0, *corner, "manual") for no, corner in enumerate(sides)]
+    data_dir = write_data_folder(tmp_path, images=[(1, 1, "path", "name", 1000, 1000)], bounding_boxes=boxes)
+    properties.box_shape_clusters(tuples(cluster_box_shapes(read_catalog(spark, data_dir))), data_dir)
+
+
 @pytest.mark.parametrize("crowd_limit", [3, 10_000])
 def test_coverage_equals_the_number_of_covered_pixels(spark, crowd_limit):
     boxes = scattered_boxes(70, reach=50)
