@@ -47,5 +47,9 @@ class Folder:
         self._files.mkdirs(self._handle(name))
         self._files.deleteOnExit(self._handle(name))
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that this run has made."""
+        self._files.delete(self._handle(name), True)
+
     def _handle(self, name: str):
         return self._path_class(self.path(name))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxledger.workspace import materialize, materialize_counted
+from boxledger.workspace import materialize, materialize_counted, release
 
 # The most links that one task is ever asked to go through.
 LINKS_PER_TASK = 200_000
@@ -25,16 +25,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while count > links_per_task:
         leaders = materialize(_leaders(links, seed=len(contractions)))
         contractions.append(leaders)
+        superseded = links
         for end in ("one", "other"):
             links = links.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
         remaining = links.where("one <> other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
         links, count = materialize_counted(remaining.distinct())
+        release(superseded)
 
     components = _components_in_one_task(links)
     for leaders in reversed(contractions):
         merged = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(components)
+    components = materialize(components)
+    release(links, *contractions)
+    return components
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

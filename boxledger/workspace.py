@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from boxledger.session import is_single_process
 
 _lock = threading.RLock()
 _intermediate_folders: dict[str, str] = {}
+# The parent folder and name of each table that `materialize` has written, which are all that `release` can remove.
+_written: WeakKeyDictionary[DataFrame, tuple[str, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,11 +41,23 @@ def output_or_new(spark: SparkSession, output: str | None, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them from a table that lasts until the application ends."""
+    """Compute `rows` once and return them from a table that lasts until its `release` or the application's end."""
     spark = rows.sparkSession
-    location = f"{_intermediate_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder, name = _intermediate_folder(spark), uuid.uuid4().hex
+    rows.write.parquet(f"{folder}/{name}")
+    saved = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    with _lock:
+        _written[saved] = folder, name
+    return saved
+
+
+def release(*superseded: DataFrame) -> None:
+    """Free the tables behind results of `materialize` that nothing will read again. Other frames are left alone."""
+    for rows in superseded:
+        with _lock:
+            folder, name = _written.pop(rows, (None, None))
+        if name:
+            Folder(rows.sparkSession, folder).remove(name)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
