@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.operators.ordering import number_rows
 from boxledger.session import concurrently
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def highest_id(stored: DataFrame, id_column: str) -> int:
+    """The id after which new ones start: the highest that is stored, or 0."""
+    highest = stored.select(id_column).orderBy(F.desc(id_column)).first()
+    return highest[0] if highest else 0
+
 
 def issue_ids(rows: DataFrame, order: list, stored: DataFrame, id_column: str) -> DataFrame:
     """Add `id_column`, counting up in `order` from the highest id in `stored`. Gaps among stored ids stay open."""
     numbered, highest = concurrently(
-        rows.sparkSession,
-        lambda: number_rows(rows, order, id_column),
-        stored.select(id_column).orderBy(F.desc(id_column)).first,
+        rows.sparkSession, lambda: number_rows(rows, order, id_column), lambda: highest_id(stored, id_column)
     )
-    return numbered.withColumn(id_column, F.col(id_column) + (highest[0] if highest else 0))
+    return numbered.withColumn(id_column, F.col(id_column) + highest)
 
 
 def resolve_ids(incoming: DataFrame, stored: DataFrame, natural_key: str, id_column: str) -> DataFrame:
     """Give each incoming row its stored id, or the next free one in `first_seen` order, and say which by `is_new`.
 
-    `incoming` has one row per natural key. The result is materialized, so it can be used many times.
+    `incoming` has one row per natural key. Only the new rows are sorted and written down, and a filter on `is_new`
+    reads nothing else.
     """
-    known = stored.select(natural_key, F.col(id_column).alias("stored_id"))
-    matched = incoming.join(known, natural_key, "left")
-    # A null stored_id sorts first, so the new rows take the lowest numbers.
-    numbered = issue_ids(matched, ["stored_id", "first_seen"], stored, id_column)
-    resolved_id = F.coalesce("stored_id", id_column).alias(id_column)
-    return numbered.select(resolved_id, *incoming.columns, F.isnull("stored_id").alias("is_new"))
+    ids = stored.select(natural_key, id_column)
+    new = issue_ids(incoming.join(ids, natural_key, "left_anti"), ["first_seen"], stored, id_column)
+    known = incoming.join(ids, natural_key).selectExpr(id_column, *incoming.columns, "false AS is_new")
+    return known.union(new.selectExpr(id_column, *incoming.columns, "true AS is_new"))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -64,3 +71,18 @@ def append_rows(stored: DataFrame, added: DataFrame) -> DataFrame:
 def insert_absent(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Add the incoming rows whose key is not stored; stored rows never change."""
     return append_rows(stored, incoming.join(stored.select(key), key, "left_anti"))
+
+
+def greatest_per_key(key: Sequence[str], by: str) -> Transform:
+    """A merge that keeps each key's row with the greatest value of the SQL expression `by`; null is the least."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        ranked = F.struct(F.expr(by).alias("merge_rank"), *(name for name in rows.columns if name not in key))
+        return rows.groupBy(*key).agg(F.max(ranked).alias("best")).select(*key, "best.*").select(*rows.columns)
+
+    return merge
+
+
+def sums_per_key(key: Sequence[str]) -> Transform:
+    """A merge that adds up all other columns."""
+    return lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))

@@ -118,14 +118,13 @@ class FirstWins(ListMerge):
         """The classes that train entries create because synset and label are both free, with `created_at`."""
         claims = (
             self.entries.where(F.col("split") == TRAIN)
-            .withColumnRenamed("label", "class_label")
-            .join(self.stored.breeds, "synset", "left_anti")
-            .join(self.stored.breeds, "class_label", "left_anti")
-            .groupBy("synset", "class_label")
+            .groupBy("synset", F.col("label").alias("class_label"))
             .agg(
                 F.min("ordinal").alias("created_at"),
                 breed_name_of(F.min_by("relative_path", "ordinal")).alias("breed_name"),
             )
+            .join(self.stored.breeds, "synset", "left_anti")
+            .join(self.stored.breeds, "class_label", "left_anti")
         )
         created = grant_first_come(claims, ("synset", "class_label"), "created_at")
         return issue_ids(created, ["created_at"], self.stored.breeds, "breed_id")
