@@ -1,56 +1,70 @@
 """Applying list deliveries shard after shard, in commits that a stopped run resumes from.
 
-Every commit holds the images, their splits and the record of applied shards. The result is the same wherever a run
-stops and however the shards are grouped into commits.
+Every commit holds the images, their splits and a digest of the rows applied from each shard. The result is the same
+wherever a run stops and however the shards are grouped into commits.
+
+A shard that has gained rows since it was applied has another digest, and is applied again. Each split row remembers
+the place of the entry that set it and yields only to a later one, so neither that nor a late, lower shard can undo
+newer deliveries. Images that come late get the next free ids, as issued ids never change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxledger.catalog import Catalog
+from boxledger.functions.numbers import exact_sum
 from boxledger.operators.entries import DELIVERY_ORDER, to_entries
-from boxledger.operators.merge import upsert
+from boxledger.operators.merge import greatest_per_key
 from boxledger.operators.policies import LastWins
 from boxledger.schema import BREEDS, DATASET_SPLIT, IMAGES
 from boxledger.sinks.versions import TableSet, Version
+from boxledger.workspace import materialize
 
 APPLIED_SHARDS = "applied_shards"
 
+_DIGEST = "shard_id BIGINT, row_count BIGINT, checksum DECIMAL(38, 0)"
+_PLACE = "STRUCT<shard_id: BIGINT, list_rank: INT, pos: BIGINT>"
+
 
 def start_deliveries(stored: Catalog, output: str) -> None:
     """Make the stored classes, images and splits the starting state at `output`, unless there is a state already."""
     draft = TableSet(stored.spark, output).draft()
     if APPLIED_SHARDS not in draft.names:
-        splits = stored.splits.withColumn("last_shard_id", F.lit(None).cast("long"))
+        splits = stored.splits.withColumn("last_seen", F.lit(None).cast(_PLACE))
         draft.write(replace={BREEDS.name: stored.breeds, IMAGES.name: stored.images, DATASET_SPLIT.name: splits})
-        draft.declare(APPLIED_SHARDS, splits.selectExpr("last_shard_id AS shard_id").schema)
+        draft.declare(APPLIED_SHARDS, StructType.fromDDL(_DIGEST))
         draft.commit()
 
 
 def apply_deliveries(list_rows: DataFrame, output: str, commits: int = 1, stop_after: int | None = None) -> int:
-    """Apply the shards that `output` has not seen, lowest first, and return the number of commits made.
+    """Apply the shards with rows that `output` has not seen, lowest first, and return the number of commits made.
 
     Args:
-        commits: into how many commits of about equally many rows to divide the work.
+        list_rows: all rows delivered so far, or only the new ones.
+        commits: into how many commits of about equally many shards to divide the work.
         stop_after: stop once this many are made, and leave the rest to a later run.
     """
     state = TableSet(list_rows.sparkSession, output).current()
-    pending = list_rows.join(state.read(APPLIED_SHARDS), "shard_id", "left_anti")
-    batches = _divide(pending, commits)[:stop_after]
-    for batch in batches:
-        state = _apply(state, batch)
-    return len(batches)
+    checksum = exact_sum(F.xxhash64("split", "pos", "raw_path", "label")).alias("checksum")
+    digests = list_rows.groupBy("shard_id").agg(F.count("*").alias("row_count"), checksum)
+    pending = materialize(digests.join(state.read(APPLIED_SHARDS), digests.columns, "left_anti"))
+    ranges = _divide(pending, commits)[:stop_after]
+    for in_range in ranges:
+        state = _apply(state, list_rows.where(in_range), pending.where(in_range))
+    return len(ranges)
 
 
 def image_assignments(state: Version) -> DataFrame:
     """Every image with its split, list_label and the shard that listed it last."""
     assigned = state.read(IMAGES.name).join(state.read(DATASET_SPLIT.name), "image_id", "left")
-    return assigned.select("relative_path", "image_id", "split", "list_label", "last_shard_id")
+    last_shard = F.col("last_seen.shard_id").alias("last_shard_id")
+    return assigned.select("relative_path", "image_id", "split", "list_label", last_shard)
 
 
-def _divide(pending: DataFrame, parts: int) -> list[DataFrame]:
+def _divide(pending: DataFrame, parts: int) -> list[Column]:
     """Consecutive ranges of shards. The boundaries are estimates, which only affects how even the parts are."""
     shard = F.col("shard_id")
     lowest, highest, quantiles = pending.agg(
@@ -58,29 +72,25 @@ def _divide(pending: DataFrame, parts: int) -> list[DataFrame]:
     ).first()
     if lowest is None:
         return []
-    # No part but the last takes the highest shard, so that the work is divided even if that shard is most of it.
     ends = sorted({min(end, highest - 1) for end in quantiles[:-1] if lowest < highest} | {highest})
-    return [pending.where(shard.between(start, end)) for start, end in zip([lowest, *(end + 1 for end in ends)], ends)]
+    return [shard.between(start, end) for start, end in zip([lowest, *(end + 1 for end in ends)], ends)]
 
 
-def _apply(state: Version, batch: DataFrame) -> Version:
-    """Commit one range of shards. Classes and images are only added to, so just the split rows are rewritten.
+def _apply(state: Version, list_rows: DataFrame, shards: DataFrame) -> Version:
+    """Commit the given shards. Classes and images are only added to, so just the split rows are rewritten.
 
     A new class is there for its images to belong to and has no label yet, because deliveries may disagree on it.
     """
-    stored = Catalog.empty(batch.sparkSession)._replace(breeds=state.read(BREEDS.name), images=state.read(IMAGES.name))
-    merge = LastWins(stored, to_entries(batch, DELIVERY_ORDER))
+    stored = Catalog.empty(shards.sparkSession)._replace(breeds=state.read(BREEDS.name), images=state.read(IMAGES.name))
+    merge = LastWins(stored, to_entries(list_rows.join(shards, "shard_id", "left_semi"), DELIVERY_ORDER))
     new_images = merge.new_images()
     new_breeds = merge.listed_breeds.where("is_new").withColumn("class_label", F.lit(None).cast("long"))
-    assignments = merge.listed_images.withColumn("last_shard_id", F.col("last_seen.shard_id"))
+    splits = state.read(DATASET_SPLIT.name)
+    latest = greatest_per_key(["image_id"], by="last_seen")
 
     draft = state.draft_next()
     draft.write(
-        replace={DATASET_SPLIT.name: upsert(state.read(DATASET_SPLIT.name), assignments, "image_id").drop("action")},
-        append={
-            BREEDS.name: new_breeds.select(*BREEDS.columns),
-            IMAGES.name: new_images,
-            APPLIED_SHARDS: batch.select("shard_id").distinct(),
-        },
+        replace={DATASET_SPLIT.name: latest(splits.unionByName(merge.listed_images.select(splits.columns)))},
+        append={BREEDS.name: new_breeds.select(*BREEDS.columns), IMAGES.name: new_images, APPLIED_SHARDS: shards},
     )
     return draft.commit()
