@@ -47,6 +47,11 @@ def stem_of(path: Column | str) -> Column:
     return F.regexp_replace(path, _SUFFIX, "")
 
 
+def without_suffixes(path: Column | str) -> Column:
+    """The path up to the first dot of its file name, which an image shares with all its annotation candidates."""
+    return F.regexp_replace(path, r"\.[^/]*+\z", "")
+
+
 def annotation_candidates(path: Column | str) -> Column:
     """The four names that an image's annotation file may have, best first."""
     stem, suffix = stem_of(path), F.lit(ANNOTATION_SUFFIX)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxledger.functions.geometry import box_area
+from boxledger.functions.paths import without_suffixes
 from boxledger.operators.annotation_files import (
     ROOT_FOLDERS,
     candidate_files,
@@ -18,7 +19,9 @@ from boxledger.operators.annotation_files import (
     has_problem,
     read_annotations,
 )
-from boxledger.streaming.runner import MergedTable, greatest_per_key, sums_per_key
+from boxledger.operators.merge import greatest_per_key, sums_per_key
+from boxledger.sinks.versions import Draft
+from boxledger.streaming.runner import MergedTable, cached, narrow_to_batch, start_stream
 
 _IMAGE_FILES = MergedTable("image_annotations", greatest_per_key(["image_id"], by="-candidate_no"))
 _ARRIVALS = MergedTable("annotation_arrivals", sums_per_key(["modified_date", "class_folder"]))
@@ -27,14 +30,22 @@ _ARRIVALS = MergedTable("annotation_arrivals", sums_per_key(["modified_date", "c
 def start_annotation_load(
     annotation_files: DataFrame, images: DataFrame, output: str, root: str = ROOT_FOLDERS[0], every: str | None = None
 ) -> StreamingQuery:
-    """Keep each image's size and boxes current. A better-named file replaces an earlier match, even if it is broken."""
+    """Keep each image's size and boxes current. A better-named file replaces an earlier match, even if it is broken.
 
-    def offers(files: DataFrame) -> DataFrame:
-        candidates = candidate_files(images).select("image_id", "candidate_no", "annotation_path")
-        return read_annotations(files).join(candidates, "annotation_path")
+    Only the images that are named like a file of the batch are expanded into candidates and shuffled.
+    """
+
+    def offers(annotations: DataFrame, wanting: DataFrame) -> DataFrame:
+        candidates = candidate_files(wanting).select("image_id", "candidate_no", "annotation_path")
+        return annotations.join(candidates, "annotation_path")
+
+    def load(draft: Draft, batch: DataFrame) -> None:
+        with cached(read_annotations(batch)) as read:
+            named = narrow_to_batch(images, without_suffixes("relative_path"), read, without_suffixes("annotation_path"))
+            _IMAGE_FILES.add(draft, offers(read, named))
 
     files = files_below(annotation_files, root).select("annotation_path", "xml_text")
-    return _IMAGE_FILES.start(files, output, offers, every=every)
+    return start_stream(files, output, load, {_IMAGE_FILES.name: offers(read_annotations(files), images)}, every=every)
 
 
 def read_image_annotations(spark: SparkSession, output: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Matching arriving list rows with arriving annotation files, to see which images are annotated promptly.
 
 Either side may come arbitrarily late. A stream-stream join would then have to keep every row in executor state, and
-could never emit an entry without a file. Both sides are kept as tables instead: each batch's rows are joined with the
-other side's rows from the same span of event time, and Parquet statistics skip the rest of its history.
+could never emit an entry without a file. Both sides are kept as tables instead: they are stored by day, and a batch
+is joined only with the days around its own rows. Parquet statistics skip all others, so one very late row adds a few
+days to the work, not the history in between.
 """
 
 from __future__ import annotations
@@ -13,14 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxledger.functions.paths import annotation_candidates
+from boxledger.functions.paths import annotation_candidates, without_suffixes
 from boxledger.operators.annotation_files import ROOT_FOLDERS, files_below
 from boxledger.operators.entries import to_entries
 from boxledger.session import concurrently
-from boxledger.sinks.versions import Draft
-from boxledger.streaming.runner import MergedTable, start_stream
+from boxledger.sinks.versions import Draft, TableSet
+from boxledger.streaming.runner import MergedTable, cached, narrow_to_batch, start_stream
 
 _ENTRY = ["shard_id", "split", "pos"]
+_DAY = timedelta(days=1) // timedelta(microseconds=1)
+
+
+def _by_day(arrivals: DataFrame) -> DataFrame:
+    return arrivals.hint("rebalance", "day").sortWithinPartitions("day")
 
 
 def _merge_matches(matches: DataFrame) -> DataFrame:
@@ -28,7 +34,7 @@ def _merge_matches(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*_ENTRY).agg(F.bit_or("timely").alias("timely"), F.min("lag_micros").alias("lag_micros"))
 
 
-_ARRIVED = MergedTable("arrived")
+_ARRIVED = MergedTable("arrived", _by_day)
 _MATCHES = MergedTable("timely_matches", _merge_matches)
 
 
@@ -44,22 +50,16 @@ def start_annotation_lag(
     reach = within // timedelta(microseconds=1)
     entries = to_entries(list_rows).select(*_ENTRY, "relative_path", _micros("listed_at"))
     files = files_below(annotation_files, root).select("annotation_path", _micros("modified_at"))
-    arrivals = entries.unionByName(files, allowMissingColumns=True)
+    day = F.expr(f"coalesce(listed_at, modified_at) div {_DAY}")
+    arrivals = entries.unionByName(files, allowMissingColumns=True).withColumn("day", day)
+    name = without_suffixes(F.coalesce("relative_path", "annotation_path"))
 
     def match(draft: Draft, batch: DataFrame) -> None:
-        earlier = draft.read(_ARRIVED.name)
-        listed, modified = batch.agg(_span("listed_at"), _span("modified_at")).first()
-
-        def near(time: str, first: int | None, last: int | None) -> DataFrame:
-            return earlier.where(F.lit(False) if first is None else F.col(time).between(first - reach, last + reach))
-
-        of_new_entries = _timely(batch, batch.unionByName(near("modified_at", *listed)), reach)
-        of_new_files = _timely(near("listed_at", *modified), batch, reach)
-        concurrently(
-            batch.sparkSession,
-            lambda: _ARRIVED.add(draft, batch),
-            lambda: _MATCHES.add(draft, of_new_entries.unionByName(of_new_files)),
-        )
+        with cached(batch):
+            nearby = draft.read(_ARRIVED.name).where(F.col("day").isin(_days_in_reach(batch, reach)))
+            earlier = narrow_to_batch(nearby, name, batch, name)
+            matches = _timely(batch, batch.unionByName(earlier), reach).unionByName(_timely(earlier, batch, reach))
+            concurrently(batch.sparkSession, lambda: _ARRIVED.add(draft, batch), lambda: _MATCHES.add(draft, matches))
 
     tables = {_ARRIVED.name: arrivals, _MATCHES.name: _timely(entries, files, reach)}
     return start_stream(arrivals, output, match, tables, every=every)
@@ -67,8 +67,9 @@ def start_annotation_lag(
 
 def read_annotation_lag(spark: SparkSession, output: str) -> DataFrame:
     """Each entry's number of `timely_files`, and the time from its listing to the earliest of them."""
-    entries = _ARRIVED.read(spark, output).where("listed_at IS NOT NULL").select(*_ENTRY, F.lit(0).alias("timely"))
-    merged = _merge_matches(entries.unionByName(_MATCHES.read(spark, output), allowMissingColumns=True))
+    state = TableSet(spark, output).current()
+    entries = state.read(_ARRIVED.name).where("listed_at IS NOT NULL").select(*_ENTRY, F.lit(0).alias("timely"))
+    merged = _merge_matches(entries.unionByName(state.read(_MATCHES.name), allowMissingColumns=True))
     return merged.select(*_ENTRY, F.bit_count("timely").cast("long").alias("timely_files"), "lag_micros")
 
 
@@ -82,8 +83,10 @@ def _timely(entries: DataFrame, files: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _span(time: str) -> Column:
-    return F.array(F.min(time), F.max(time))
+def _days_in_reach(batch: DataFrame, reach: int) -> list[int]:
+    """The days on which a partner of any row can lie. The calendar bounds their number, however large the batch."""
+    margin, touched = -(-reach // _DAY), batch.select("day").distinct().collect()
+    return sorted({row.day + step for row in touched for step in range(-margin, margin + 1)})
 
 
 def _micros(time: str) -> Column:

@@ -14,14 +14,21 @@ from boxledger.catalog import Catalog
 from boxledger.functions.manifests import declared_counts
 from boxledger.functions.paths import file_name_of, synset_of
 from boxledger.operators.entries import to_entries
+from boxledger.operators.merge import greatest_per_key
 from boxledger.operators.policies import splits_by_path
 from boxledger.schema import SPLITS, TRAIN
 from boxledger.sinks.versions import Draft
-from boxledger.streaming.runner import MergedTable, greatest_per_key, start_stream
+from boxledger.streaming.runner import MergedTable, cached, narrow_to_batch, start_stream
+
+
+def _merge_positions(words: DataFrame) -> DataFrame:
+    merged = F.sum("rows").alias("rows"), F.bit_or("bits").alias("bits"), F.max("highest").alias("highest")
+    return words.groupBy("shard_id", "split", "word").agg(*merged)
+
 
 _ASSIGNMENTS = MergedTable("split_assignments", greatest_per_key(["relative_path"], by="ordinal"))
 _NEW_IMAGES = MergedTable("new_images")
-_POSITIONS = MergedTable("received_positions", greatest_per_key(["shard_id", "split", "word"], by="rows"))
+_POSITIONS = MergedTable("received_positions", _merge_positions)
 
 
 def start_split_upserts(list_rows: DataFrame, stored: Catalog, output: str, every: str | None = None) -> StreamingQuery:
@@ -41,7 +48,8 @@ def read_split_assignments(spark: SparkSession, output: str) -> DataFrame:
 def start_new_images(list_rows: DataFrame, stored: Catalog, output: str, every: str | None = None) -> StreamingQuery:
     """Append each listed path that the catalog lacks to a table, once.
 
-    That table itself remembers what was announced, so no executor holds state that grows with the stream.
+    That table itself remembers what was announced, so no executor holds state that grows with the stream. Of the
+    stored and announced paths, only those that a batch may repeat are shuffled.
     """
 
     def describe(paths: DataFrame) -> DataFrame:
@@ -51,7 +59,9 @@ def start_new_images(list_rows: DataFrame, stored: Catalog, output: str, every:
 
     def announce(draft: Draft, batch: DataFrame) -> None:
         known = stored.images.select("relative_path").union(draft.read(_NEW_IMAGES.name).select("relative_path"))
-        _NEW_IMAGES.add(draft, describe(batch.distinct().join(known, "relative_path", "left_anti")))
+        with cached(batch.distinct()) as listed:
+            known = narrow_to_batch(known, F.col("relative_path"), listed, F.col("relative_path"))
+            _NEW_IMAGES.add(draft, describe(listed.join(known, "relative_path", "left_anti")))
 
     paths = to_entries(list_rows).select("relative_path")
     return start_stream(paths, output, announce, {_NEW_IMAGES.name: describe(paths)}, every=every)
@@ -63,17 +73,12 @@ def read_new_images(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_shard_completeness(list_rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Track which positions of each list have arrived. The state takes one bit per position, in words of 64."""
-    positions = (
-        list_rows.where(F.col("split").isin(*SPLITS))
-        .groupBy("shard_id", "split", F.shiftright("pos", 6).alias("word"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.bit_or(F.expr("shiftleft(1L, int(pos & 63))")).alias("bits"),
-            F.max("pos").alias("highest"),
-        )
+    """Track which positions of each list have arrived. The table takes one bit per position, in words of 64."""
+    positions = list_rows.where(F.col("split").isin(*SPLITS)).selectExpr(
+        *("shard_id", "split", "shiftright(pos, 6) AS word"),
+        *("1L AS rows", "shiftleft(1L, int(pos & 63)) AS bits", "pos AS highest"),
     )
-    return _POSITIONS.start(positions, output, every=every, output_mode="update")
+    return _POSITIONS.start(positions, output, every=every)
 
 
 def read_shard_completeness(spark: SparkSession, output: str, manifests: DataFrame) -> DataFrame:

@@ -1,21 +1,23 @@
 """Applying a stream to a versioned table set exactly once.
 
 Each micro-batch becomes one commit that records its batch id, so a batch that Spark replays after a stop is skipped.
-None of the streams has a watermark: a row counts however late it comes.
+None of the streams has a watermark or a state store: a row counts however late it comes, and all state is in tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boxledger.operators.merge import Transform
 from boxledger.sinks.versions import Draft, TableSet
 
-Transform = Callable[[DataFrame], DataFrame]
+_BITMAP_WORDS = 1 << 20
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -53,19 +55,30 @@ class MergedTable:
         return self.merge(TableSet(spark, output).current().read(self.name))
 
 
-def greatest_per_key(key: Sequence[str], by: str) -> Transform:
-    """A merge that keeps each key's row with the greatest value of the SQL expression `by`; null is the least."""
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for several uses. Its lineage stays, so what an executor takes with it is read again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
-    def merge(rows: DataFrame) -> DataFrame:
-        ranked = F.struct(F.expr(by).alias("merge_rank"), *(name for name in rows.columns if name not in key))
-        return rows.groupBy(*key).agg(F.max(ranked).alias("best")).select(*key, "best.*").select(*rows.columns)
 
-    return merge
+def narrow_to_batch(history: DataFrame, key: Column, batch: DataFrame, batch_key: Column) -> DataFrame:
+    """The rows of `history` whose key the batch has, and a few more, found without shuffling `history`.
 
+    The batch's keys are hashed into a bitmap of fixed size, which is all that is broadcast. A join with the result
+    then moves the rows that the batch touches, and one in 67 of the others for each million keys in the batch.
+    """
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        position = F.pmod(F.xxhash64(value), 64 * _BITMAP_WORDS)
+        return F.shiftright(position, 6), F.call_function("shiftleft", F.expr("1L"), (position % 64).cast("int"))
 
-def sums_per_key(key: Sequence[str]) -> Transform:
-    """A merge that adds up all other columns."""
-    return lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
+    (batch_word, batch_bit), (word, bit) = word_and_bit(batch_key), word_and_bit(key)
+    bitmap = batch.groupBy(batch_word.alias("bitmap_word")).agg(F.bit_or(batch_bit).alias("bitmap_bits"))
+    is_set = (word == F.col("bitmap_word")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
+    return history.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def start_stream(
@@ -75,7 +88,6 @@ def start_stream(
     tables: Mapping[str, DataFrame],
     *,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start feeding `stream` to `apply_batch`, or resume where the last run at `output` stopped.
 
@@ -99,10 +111,7 @@ def start_stream(
         if batch_id > draft.notes["batch_id"]:
             apply_batch(draft, batch)
             draft.commit(batch_id=batch_id)
-        else:
-            # Stateful operators still have to go through a replayed batch to save their state.
-            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{output}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     return writer.foreachBatch(commit_batch).trigger(**trigger).start()

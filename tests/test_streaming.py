@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from boxledger.plans import streams
 from boxledger.plans.directory import all_plans
 from boxledger.sinks.versions import Draft, TableSet
 from boxledger.sources.tables import stream_table
 from boxledger.streaming import lists
-from boxledger.streaming.runner import MergedTable
+from boxledger.streaming.runner import MergedTable, narrow_to_batch
 from tests.support.awkward import awkward_tables
-from tests.support.tables import COLUMNS, arrow_table, assert_same_rows, catalog_of, tuples, write_data_folder
+from tests.support.tables import (
+    COLUMNS,
+    arrow_table,
+    assert_same_rows,
+    catalog_of,
+    physical_plan,
+    tuples,
+    write_data_folder,
+)
 
 STREAMS = {name: plan for name, plan in all_plans().items() if plan.__module__ == streams.__name__}
 STREAMED_TABLES = ("list_entries", "annotation_files")
@@ -60,6 +71,7 @@ def interrupted_results(spark, tmp_path_factory):
                 assert all(isinstance(run.exception(), StreamingQueryException) for run in run_all().values())
         results = {name: run.result() for name, run in run_all().items()}
     assert {TableSet(spark, folder / name).current().notes["batch_id"] for name in STREAMS} == {2}
+    assert not list(folder.glob("*/checkpoint/state")), "a stream keeps a state store"
     return results
 
 
@@ -70,6 +82,63 @@ def test_order_batches_and_stops_do_not_change_the_result(spark, tmp_path, inter
     assert_same_rows(interrupted_results[name], in_one_batch)
 
 
+@pytest.fixture
+def added_rows(monkeypatch) -> dict:
+    """The rows that each table was last given by a batch."""
+    add, added = MergedTable.add, {}
+
+    def note(table, draft, rows):
+        added[table.name] = rows
+        add(table, draft, rows)
+
+    monkeypatch.setattr(MergedTable, "add", note)
+    return added
+
+
+def unnarrowed_scans(node) -> int:
+    """How many tables a physical plan reads other than through the broadcast bitmap of its batch."""
+    if node.nodeName() == "BroadcastHashJoin" and "bitmap_word" in node.simpleString(100):
+        return "Join" in node.left().toString() or "Generate" in node.left().toString()
+    children = [node.children().apply(number) for number in range(node.children().size())]
+    return node.nodeName().startswith("Scan parquet") + sum(map(unnarrowed_scans, children))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "class_tables"),
+    [
+        ("stream_annotation_load", "image_annotations", 0),
+        ("stream_new_images", "new_images", 1),
+        ("stream_annotation_lag", "timely_matches", 0),
+    ],
+)
+def test_a_batch_shuffles_neither_the_catalog_nor_the_history(
+    spark, tmp_path, output, like_a_cluster, added_rows, name, table, class_tables
+):
+    for part in range(2):
+        deliver(tmp_path / "data", part, parts=2)
+        STREAMS[name](spark, str(tmp_path / "data"), output)
+    plan = added_rows[table]._jdf.queryExecution().sparkPlan()
+    assert "bitmap_word" in plan.toString() and unnarrowed_scans(plan) == class_tables
+
+
+def test_narrowing_keeps_every_key_of_the_batch_and_hardly_any_other(spark):
+    history, batch = spark.range(200_000), spark.range(0, 400_000, 100)
+    kept = {row.id for row in narrow_to_batch(history, F.col("id"), batch, F.col("id")).collect()}
+    assert kept >= set(range(0, 200_000, 100)) and len(kept) < 2050
+
+
+def test_a_very_late_row_adds_only_its_own_days_to_the_work(spark, tmp_path, output, added_rows):
+    folder = tmp_path / "list_entries.parquet"
+    folder.mkdir()
+    pq.write_table(arrow_table("annotation_files", []), tmp_path / "annotation_files.parquet")
+    for shard, days in enumerate([range(10, 50), (10, 50)]):
+        rows = [(shard, "test", day, "a/b.jpg", 1, datetime(1970, 1, 1) + timedelta(days=day)) for day in days]
+        pq.write_table(arrow_table("list_entries", rows), folder / f"{shard}.parquet")
+        streams.stream_annotation_lag(spark, str(tmp_path), output)
+    pushed = re.findall(r"PushedFilters: .*?In\(day, \[(.*?)\]", physical_plan(added_rows["timely_matches"]))
+    assert set(pushed) == {"10,11,49,50,51,9"}
+
+
 def test_a_running_stream_picks_up_files_as_they_come(spark, tmp_path, output):
     folder = tmp_path / "data [1]" / "list_entries.parquet"
     folder.mkdir(parents=True)
