@@ -20,6 +20,7 @@ from boxledger.operators.ordering import number_rows
 from boxledger.schema import BOUNDING_BOXES, BREEDS, DATASET_SPLIT, IMAGES
 from boxledger.session import concurrently
 from boxledger.sinks.versions import TableSet, Version
+from boxledger.workspace import materialize
 
 _PREVIEWS = {
     "preview_breeds": BREEDS,
@@ -31,11 +32,12 @@ _PREVIEWS = {
 
 def run_report_batch(catalog: Catalog, output: str, rows: int = reports.PREVIEW_ROWS) -> Version:
     """Define the summary view, and save the table previews, image listing, split summary and ranked view."""
-    ranked_view = reports.largest_breeds(reports.define_summary_view(catalog), rows)
+    totalled = catalog._replace(boxes=materialize(reports.boxes_by_image(catalog.boxes)))
+    ranked_view = reports.largest_breeds(reports.define_summary_view(totalled), rows)
     results = {
         **{name: _numbered(reports.preview(catalog.tables()[table], rows)) for name, table in _PREVIEWS.items()},
         "image_listing": _numbered(reports.image_listing(catalog, rows)),
-        "split_summary": _numbered(reports.split_summary(catalog)),
+        "split_summary": _numbered(reports.split_summary(totalled)),
         "breed_summary_top": _numbered(ranked_view, reports.BY_TOTAL_IMAGES),
     }
     return TableSet(catalog.spark, output).publish(results)

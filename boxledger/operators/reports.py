@@ -39,7 +39,12 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
 
 
 def boxes_by_image(boxes: DataFrame) -> DataFrame:
-    """`box_count` and `box_area_sum` for each image that has boxes."""
+    """`box_count` and `box_area_sum` for each image that has boxes.
+
+    Totals are returned as they are, so several reports can share them as the `boxes` of their catalog.
+    """
+    if "box_area_sum" in boxes.columns:
+        return boxes
     return boxes.groupBy("image_id").agg(F.count("*").alias("box_count"), exact_sum(box_area()).alias("box_area_sum"))
 
 
@@ -181,12 +186,13 @@ def largest_breeds(summary: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return summary.orderBy(sort_keys(BY_TOTAL_IMAGES)).limit(rows)
 
 
-def image_overview(catalog: Catalog) -> DataFrame:
-    """The catalog flattened to one row per image, with its class, split, size and box totals."""
+def image_overview(catalog: Catalog, *more_columns: Column | str) -> DataFrame:
+    """The catalog flattened to one row per image, with its class, split, size, box totals and `more_columns`."""
     per_image = with_box_totals(catalog.images.join(catalog.splits, "image_id", "left"), catalog.boxes)
     return per_image.join(catalog.breeds, "breed_id", "left").select(
         *("relative_path", "image_id", "file_name", "breed_id", "synset", "breed_name", "class_label"),
         *("split", "list_label", "width", "height", "box_count", F.col("box_area_sum").cast("long")),
+        *more_columns,
     )
 
 

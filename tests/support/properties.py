@@ -105,8 +105,18 @@ def breed_from_geometry(result: list[tuple], data_dir: str) -> None:
 def adhoc_catalog_sql(result: list[tuple], data_dir: str) -> None:
     splits = _splits(data_dir)
     counts = Counter((box.source, splits.get(box.image_id, "none")) for box in read_rows(data_dir, "bounding_boxes"))
-    found = [json.loads(text).values() for name, text in result if name == "boxes_by_source"]
-    assert_same_rows(found, [(*key, count) for key, count in counts.items()])
+    boxes, by_breed = Counter(box.image_id for box in read_rows(data_dir, "bounding_boxes")), defaultdict(list)
+    synsets = {breed.breed_id: breed.synset for breed in read_rows(data_dir, "breeds")}
+    for image in read_rows(data_dir, "images"):
+        is_portrait = None not in image[4:] and image.height > image.width
+        by_breed[synsets[image.breed_id]].append((is_portrait, 1, boxes[image.image_id]))
+    totals = [(synset, *map(sum, zip(*images))) for synset, images in by_breed.items()]
+    expected = [
+        *(("boxes_by_source", *key, count) for key, count in counts.items()),
+        *(("portraits_by_breed", synset, portraits, images) for synset, portraits, images, _ in totals),
+        *(("breeds_with_extra_boxes", synset, images, held) for synset, _, images, held in totals if held > images),
+    ]
+    assert_same_rows([(name, *json.loads(text).values()) for name, text in result], expected)
 
 
 def _splits(data_dir: str) -> dict:
