@@ -35,15 +35,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _ingest(options: argparse.Namespace) -> None:
     """Load a lists folder and a dataset folder, all or nothing."""
     spark = _session(options)
+    database = Database.from_settings(spark)
+    keeps_stored = options.keep_stored and not database
     result = load.ingest_folders(
         spark,
         options.lists_folder,
         options.dataset_folder,
         options.catalog,
         load.POLICIES[options.policy],
-        stored=read_catalog(spark, options.catalog, missing_as_empty=True) if options.keep_stored else None,
+        stored=read_catalog(spark, options.catalog, missing_as_empty=True) if keeps_stored else None,
         replace_boxes=options.replace_boxes,
-        database=Database.from_settings(spark),
+        database=database,
+        load_id=options.load_id,
     )
     _print_counts(result)
 
@@ -57,6 +60,7 @@ def _merge(options: argparse.Namespace) -> None:
         options.catalog,
         load.POLICIES[options.policy],
         replace_boxes=options.replace_boxes,
+        database=Database.from_settings(spark),
         load_id=options.load_id,
     )
     _print_counts(result)
@@ -113,8 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, "lists_folder", "dataset_folder", "catalog")
     ingest.add_argument("--keep-stored", action="store_true", help="load on top of what the catalog holds")
     merge = add("merge", _merge, "data_dir", "catalog")
-    merge.add_argument("--load-id", help="a name for the load; one that the catalog has seen is skipped")
     for loader in (ingest, merge):
+        loader.add_argument("--load-id", help="a name for the load; one that the catalog has seen is skipped")
         loader.add_argument("--policy", choices=load.POLICIES, default=load.LAST_WINS.name)
         loader.add_argument("--replace-boxes", action="store_true", help="replace boxes that earlier loads read")
 

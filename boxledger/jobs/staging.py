@@ -1,4 +1,4 @@
-"""Turning another site's unchecked export into a catalog that keeps every constraint."""
+"""Turning another site's unchecked export into a catalog that keeps every constraint, or merging it into one."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
 from boxledger.frames import union_all
+from boxledger.jobs.load import validate
 from boxledger.operators.constraints import DOMAIN, NOT_NULL, UNIQUE, with_faults
-from boxledger.schema import TABLES, Table
+from boxledger.operators.merge import append_rows, insert_absent, issue_ids, resolve_ids
+from boxledger.schema import BREEDS, IMAGES, TABLES, Table
 from boxledger.session import concurrently
 from boxledger.sinks.versions import TableSet, Version
 from boxledger.workspace import materialize
@@ -29,6 +31,60 @@ def publish_staged_catalog(staged: Catalog, output: str) -> Version:
     if their parent is not published, an `orphan`. Nobody can tell which of two different rows under one key is right,
     so neither is published. Each quarantined row has its `table_name` and `outcome`, and stands for `row_count` rows.
     """
+    accepted, quarantine = _sort_out(staged)
+    return TableSet(staged.spark, output).publish({**accepted.named(), QUARANTINE: quarantine})
+
+
+def merge_staged_catalog(stored: Catalog, staged: Catalog, output: str) -> Version:
+    """Add to `stored` what only the sound rows of `staged` have, and publish the result with a `QUARANTINE`.
+
+    Rows are judged as in `publish_staged_catalog`, and a new class whose label a stored one holds is `label_taken`.
+    Classes match by synset and images by path. Stored rows never change, and new ones get the next free ids in the
+    order of their staged ids. An image takes its staged split row, and its staged boxes, only if it has none, so
+    merging again changes nothing. The published images say whether they are `is_new`.
+
+    Raises:
+        LoadRefused: the result breaks a constraint, which only a faulty `stored` can cause.
+    """
+    accepted, quarantine = _sort_out(staged, stored.breeds)
+
+    def resolved(table: Table, natural_key: str) -> DataFrame:
+        incoming = accepted.named()[table.name].withColumnRenamed(table.key, "first_seen")
+        return materialize(resolve_ids(incoming, stored.tables()[table], natural_key, table.key))
+
+    def following(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+        ids = parents.selectExpr("first_seen AS staged_id", key)
+        return rows.withColumnRenamed(key, "staged_id").join(ids, "staged_id").drop("staged_id")
+
+    breeds, images = concurrently(
+        stored.spark, lambda: resolved(BREEDS, "synset"), lambda: resolved(IMAGES, "relative_path")
+    )
+    without_boxes = images.join(stored.boxes.select("image_id").distinct(), "image_id", "left_anti")
+    boxes = following(accepted.boxes.withColumnRenamed("bbox_id", "first_seen"), without_boxes, "image_id")
+    merged = Catalog(
+        append_rows(stored.breeds, breeds.where("is_new")),
+        append_rows(stored.images, following(images.where("is_new"), breeds, "breed_id")),
+        insert_absent(stored.splits, following(accepted.splits, images, "image_id"), "image_id"),
+        append_rows(stored.boxes, issue_ids(boxes, ["first_seen"], stored.boxes, "bbox_id")),
+    )
+    draft = TableSet(stored.spark, output).draft()
+    draft.write(replace={**merged.named(), IMAGES.name: merged.images, QUARANTINE: quarantine})
+    validate(draft.catalog())
+    return draft.commit()
+
+
+def outcome_counts(version: Version) -> DataFrame:
+    """How many staged rows of each table met each outcome, counted in what `publish_staged_catalog` wrote."""
+    published = (
+        rows.selectExpr(f"'{name}' AS table_name", f"'{PUBLISHED}' AS outcome", "1L AS row_count")
+        for name, rows in version.catalog().named().items()
+    )
+    outcomes = union_all([*published, version.read(QUARANTINE)])
+    return outcomes.groupBy("table_name", "outcome").agg(F.sum("row_count").alias("row_count"))
+
+
+def _sort_out(staged: Catalog, stored_breeds: DataFrame | None = None) -> tuple[Catalog, DataFrame]:
+    """The sound rows, and the quarantine of all others."""
     distinct = Catalog(*concurrently(staged.spark, *(partial(_collapse_copies, rows) for rows in staged)))
     parents = {table.parent for table in TABLES}
 
@@ -39,22 +95,15 @@ def publish_staged_catalog(staged: Catalog, output: str) -> Version:
             sound_parents = _published(judged[table.parent]).selectExpr(table.parent.key, "true AS has_parent")
             rows = rows.join(sound_parents, table.parent.key, "left")
             outcomes.append(F.when(F.isnull("has_parent"), "orphan"))
+        elif stored_breeds is not None:
+            rows = rows.join(stored_breeds.selectExpr("synset", "true AS is_known"), "synset", "left")
+            rows = rows.join(stored_breeds.selectExpr("class_label", "true AS is_held"), "class_label", "left")
+            outcomes.append(F.when(F.isnull("is_known") & F.col("is_held"), "label_taken"))
         rows = rows.select(*table.columns, "rows", F.coalesce(*outcomes, F.lit(PUBLISHED)).alias("verdict"))
         judged[table] = materialize(rows) if table in parents else rows
 
     quarantine = union_all(_set_aside(table, rows) for table, rows in judged.items())
-    catalog = Catalog.build(lambda table: _published(judged[table]))
-    return TableSet(staged.spark, output).publish({**catalog.named(), QUARANTINE: quarantine})
-
-
-def outcome_counts(version: Version) -> DataFrame:
-    """How many staged rows of each table met each outcome, counted in what `publish_staged_catalog` wrote."""
-    published = (
-        rows.selectExpr(f"'{name}' AS table_name", f"'{PUBLISHED}' AS outcome", "1L AS row_count")
-        for name, rows in version.catalog().named().items()
-    )
-    outcomes = union_all([*published, version.read(QUARANTINE)])
-    return outcomes.groupBy("table_name", "outcome").agg(F.sum("row_count").alias("row_count"))
+    return Catalog.build(lambda table: _published(judged[table])), quarantine
 
 
 def _collapse_copies(rows: DataFrame) -> DataFrame:

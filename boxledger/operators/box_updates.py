@@ -6,14 +6,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxledger.operators.annotation_files import has_problem
-from boxledger.operators.merge import append_rows, issue_ids
+from boxledger.operators.merge import append_rows, highest_id
 from boxledger.schema import ANNOTATION_SOURCE, BOUNDING_BOXES, CORNERS
 from boxledger.workspace import materialize
 
+# New box ids are dealt in this many interleaved sequences, each of which one task can count on its own.
+_LANES = 1 << 14
+
 
 def backfill_sizes(images: DataFrame, matched: DataFrame) -> DataFrame:
     """Overwrite width and height together wherever the image's file has a usable size.
@@ -32,11 +35,22 @@ def backfill_sizes(images: DataFrame, matched: DataFrame) -> DataFrame:
     return updated.drop("new_width", "new_height")
 
 
+def with_box_offsets(matched: DataFrame, box_count: Column) -> DataFrame:
+    """Add `box_offset`, which reserves ids for each image's boxes in the lane of its image_id.
+
+    That takes no global order, and the offsets don't depend on partitioning. They leave gaps.
+    """
+    lane = F.pmod("image_id", _LANES)
+    so_far = Window.partitionBy(lane).orderBy("image_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return matched.withColumn("box_offset", (F.sum(box_count).over(so_far) - box_count) * _LANES + lane + 1)
+
+
 def new_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
-    """The files' valid boxes as table rows, numbered after the stored ones by image and document order."""
-    found = matched.select("image_id", F.inline("boxes"))
-    numbered = issue_ids(found, ["image_id", "object_no"], stored_boxes, "bbox_id")
-    return numbered.withColumn("source", F.lit(ANNOTATION_SOURCE)).select(*BOUNDING_BOXES.columns)
+    """The valid boxes of files `with_box_offsets` as table rows, whose ids are new and rise in document order."""
+    found = matched.select("image_id", "box_offset", F.posexplode("boxes").alias("place", "box"))
+    bbox_id = f"{highest_id(stored_boxes, 'bbox_id')}L + box_offset + place * {_LANES}L AS bbox_id"
+    rows = found.selectExpr(bbox_id, "image_id", "box.*", f"'{ANNOTATION_SOURCE}' AS source")
+    return rows.selectExpr(*BOUNDING_BOXES.columns)
 
 
 def without_reread_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
@@ -47,12 +61,12 @@ def without_reread_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFra
 
 def append_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
     """Add every valid box, marked `is_new`. Nothing is deduplicated, so loading twice doubles the boxes."""
-    return append_rows(stored_boxes, new_boxes(stored_boxes, matched))
+    return append_rows(stored_boxes, new_boxes(stored_boxes, with_box_offsets(matched, F.size("boxes"))))
 
 
 def replace_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
     """Swap each re-read image's annotation boxes for those in its file; boxes from other sources stay."""
-    matched = materialize(matched.select("image_id", "problem", "boxes"))
+    matched = materialize(with_box_offsets(matched.select("image_id", "problem", "boxes"), F.size("boxes")))
     return append_rows(without_reread_boxes(stored_boxes, matched), new_boxes(stored_boxes, matched))
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.functions import paths
 from boxledger.operators.ordering import number_rows
-from boxledger.schema import SPLITS, TEST
+from boxledger.schema import BREEDS, IMAGES, SPLITS, TEST
 
 # One load takes all train lists before all test lists.
 LIST_ORDER = ("list_rank", "shard_id", "pos")
@@ -46,9 +48,16 @@ def without_copies(entries: DataFrame, *columns: str) -> DataFrame:
 
 
 def unusable_rows(list_rows: DataFrame) -> DataFrame:
-    """The list rows that are not entries, each with its `reason`."""
-    reason = F.when(~F.col("split").isin(*SPLITS), "unknown_split").when(F.isnull("label"), "missing_label")
-    return list_rows.where(~is_entry()).withColumn("reason", reason.otherwise("missing_path"))
+    """The list rows that are not entries. `reason` is the first of `bad_split`, `no_path` and `no_label` to apply."""
+    reason = F.when(~F.col("split").isin(*SPLITS), "bad_split").when(F.col("raw_path") != "", "no_label")
+    return list_rows.where(~is_entry()).withColumn("reason", reason.otherwise("no_path"))
+
+
+def is_overlong() -> Column:
+    """Whether an entry's path, file name, synset or class name is too long for a length-limited database."""
+    derived = {"file_name": paths.file_name_of("relative_path"), "breed_name": paths.breed_name_of("relative_path")}
+    limits = {**BREEDS.max_chars, **IMAGES.max_chars}
+    return reduce(or_, (F.length(derived.get(name, name)) > limit for name, limit in limits.items()))
 
 
 def numbered_entries(entries: DataFrame) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from boxledger.catalog import Catalog
 from boxledger.frames import union_all
 from boxledger.functions.numbers import sum_or_zero
-from boxledger.operators.annotation_files import match_files, read_annotations
+from boxledger.operators.annotation_files import (
+    CAPITAL_FIRST_ROOT_FOLDERS,
+    ROOT_FOLDERS,
+    files_below,
+    find_root,
+    match_files,
+    read_annotations,
+)
 from boxledger.operators.entries import is_entry, to_entries
 from boxledger.operators.labels import contested_entries, label_clashes
 from boxledger.operators.policies import KEPT, FirstWins
@@ -17,12 +24,12 @@ from boxledger.session import concurrently
 from boxledger.workspace import materialize
 
 
-def load_summary(stored: Catalog, entries: DataFrame, files: DataFrame) -> DataFrame:
+def load_summary(stored: Catalog, entries: DataFrame, annotation_files: DataFrame) -> DataFrame:
     """The counts that each policy reports when it merges the same input twice in a row, setting faulty files aside.
 
     `last_wins` reports the catalog's classes and images and `first_wins` the ones it added; both report the boxes they
     added. A second `first_wins` run creates no class, since whatever refused one is still there, but it does keep the
-    entries that came before their class was created.
+    entries that came before their class was created. Each policy reads the annotation folder that it prefers.
     """
     first_wins = FirstWins(stored, entries)
 
@@ -33,15 +40,22 @@ def load_summary(stored: Catalog, entries: DataFrame, files: DataFrame) -> DataF
         mentions = mentions.unionByName(stored.images.selectExpr("relative_path", "0 AS run_no"))
         return materialize(mentions.groupBy("relative_path").agg(F.min("run_no").alias("run_no")))
 
-    paths, box_counts = concurrently(stored.spark, paths_by_run, lambda: _box_counts(files))
+    def box_counts_by_policy() -> list[DataFrame]:
+        roots = [find_root(annotation_files, spellings) for spellings in (ROOT_FOLDERS, CAPITAL_FIRST_ROOT_FOLDERS)]
+        by_root = {root: _box_counts(files_below(annotation_files, root)) for root in set(roots)}
+        return [by_root[root] for root in roots]
+
+    paths, (strict_files, lenient_files) = concurrently(stored.spark, paths_by_run, box_counts_by_policy)
     figures = union_all(
         [
             stored.boxes.selectExpr("1 AS stored_boxes"),
             stored.breeds.select("synset").union(entries.select("synset")).distinct().selectExpr("1 AS all_breeds"),
             first_wins.new_breeds.selectExpr("1 AS new_breeds"),
             paths.selectExpr("1 AS all_images", "int(run_no = 1) AS images_1", "int(run_no = 2) AS images_2"),
-            match_files(paths, box_counts, ["relative_path", "run_no"]).selectExpr(
-                "if(problem IS NULL, box_count, 0) AS strict_boxes",
+            match_files(paths, strict_files, ["relative_path"]).selectExpr(
+                "if(problem IS NULL, box_count, 0) AS strict_boxes"
+            ),
+            match_files(paths, lenient_files, ["relative_path", "run_no"]).selectExpr(
                 "if(run_no <= 1, box_count, 0) AS boxes_1",
                 "if(run_no <= 2, box_count, 0) AS boxes_2",
             ),

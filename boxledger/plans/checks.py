@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from boxledger.catalog import Catalog
 from boxledger.jobs import staging
 from boxledger.operators import catalog_audits, constraints, labels
+from boxledger.operators.reports import image_overview
 from boxledger.plans.inputs import DataFolder, saved
-from boxledger.schema import DATASET_SPLIT, STAGED_NAMES
+from boxledger.schema import DATASET_SPLIT, IMAGES, STAGED_NAMES
 from boxledger.sources.tables import read_catalog, read_staged_catalog, read_table
 from boxledger.workspace import output_or_new
 
@@ -55,6 +56,13 @@ def publish_staged_catalog(spark: SparkSession, data_dir: str, output: str | Non
     return _under_staged_names(staging.outcome_counts(version))
 
 
+def merge_staged_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the staged export into the stored catalog by natural keys, adding only what is absent."""
+    data = DataFolder(spark, data_dir)
+    version = staging.merge_staged_catalog(data.catalog, data.staged, output_or_new(spark, output, "catalog"))
+    return image_overview(version.catalog()._replace(images=version.read(IMAGES.name)), "is_new")
+
+
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths on which the stored and the staged images disagree."""
     data = DataFolder(spark, data_dir)

@@ -6,18 +6,22 @@ primary keys then refuse the repeated rows, and the write carries on with only t
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, nullcontext, suppress
+from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from boxledger.catalog import Catalog
+from boxledger.frames import empty_frame
 from boxledger.schema import TABLES, Table
 from boxledger.session import concurrently, is_single_process
 from boxledger.workspace import materialize
@@ -28,6 +32,12 @@ _SETTINGS_PREFIX = "spark.boxledger.database."
 _TRANSFER_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 _WRITE_ATTEMPTS = 3
 
+# The table in which each load records its counts, under the SHA-256 of its id.
+_LOADS = "catalog_loads"
+_LOADS_LAYOUT = "load_key CHAR(64) NOT NULL PRIMARY KEY, breed_count BIGINT, image_count BIGINT, box_count BIGINT"
+# What a staged row does to its table.
+_INSERT, _UPDATE, _DELETE = range(3)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -47,13 +57,20 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
-        """The database in `spark.boxledger.database.url`, if set; other keys under that prefix are its properties."""
+        """The database in `spark.boxledger.database.url`, if set.
+
+        Under the same prefix, `connections` and `column.<name>` set those attributes, and other keys are properties.
+        """
         settings = {
             name.removeprefix(_SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(_SETTINGS_PREFIX)
         }
-        return cls(settings.pop("url"), settings) if "url" in settings else None
+        if "url" not in settings:
+            return None
+        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
+        columns = {key.removeprefix("column."): settings.pop(key) for key in [*settings] if key.startswith("column.")}
+        return cls(url, settings, connections, columns)
 
     def write_catalog(self, catalog: Catalog, resume: bool = False) -> None:
         """Write all four tables with their ids, in parallel but parents before children.
@@ -63,26 +80,44 @@ class Database:
         """
         self._prepare_tables(catalog.spark, may_have_rows=resume)
         for _, siblings in groupby(catalog.tables().items(), key=lambda item: item[0].parent):
-            fills = (partial(self._fill, table, table.name, rows, resume) for table, rows in siblings)
+            fills = (partial(self._fill, table, rows, resume) for table, rows in siblings)
             concurrently(catalog.spark, *fills)
 
-    def publish_catalog(self, catalog: Catalog) -> None:
-        """Like `write_catalog`, but all or nothing: Spark fills staging tables, and one transaction copies them."""
-        spark, suffix = catalog.spark, uuid.uuid4().hex[:12]
-        staging = {table: f"{table.name}_{suffix}" for table in TABLES}
-        self._prepare_tables(spark, may_have_rows=False)
-        self._execute(spark, (f"CREATE TABLE {name} ({self._layout(table)})" for table, name in staging.items()))
+    def publish_changes(self, before: Catalog, after: Catalog, load_id: str, counts: Sequence[int]) -> None:
+        """Bring the database from `before` to `after` and record the load, all or nothing. Other rows aren't touched.
+
+        Spark fills staging tables with the rows that differ, and one transaction applies them. A load that has been
+        recorded already fails on its key, and changes nothing.
+        """
+        spark, suffix = after.spark, uuid.uuid4().hex[:12]
+        staging = [replace(t, name=f"{t.name}_{suffix}", columns={**t.columns, "effect": LongType()}) for t in TABLES]
+        changes = map(_changed_rows, TABLES, before, after)
+        deletes, updates, inserts = zip(*map(self._change_statements, TABLES, staging))
+        record = f"INSERT INTO {_LOADS} VALUES ('{_load_key(load_id)}', {', '.join(f'{count:d}' for count in counts)})"
+
+        self._prepare_tables(spark, may_have_rows=True)
+        self._execute(spark, (f"CREATE TABLE {table.name} ({self._layout(table)})" for table in staging))
         try:
-            fills = (partial(self._fill, table, staging[table], rows) for table, rows in catalog.tables().items())
-            concurrently(spark, *fills)
-            targets = (f"{table.name} ({', '.join(map(self._column, table.columns))})" for table in TABLES)
-            self._execute(spark, map("INSERT INTO {} SELECT * FROM {}".format, targets, staging.values()))
+            concurrently(spark, *(partial(self._fill, table, rows) for table, rows in zip(staging, changes)))
+            self._execute(spark, [record, *reversed(deletes), *chain.from_iterable(zip(updates, inserts))])
         finally:
-            self._execute(spark, (f"DROP TABLE {name}" for name in staging.values()))
+            self._execute(spark, (f"DROP TABLE {table.name}" for table in staging))
+
+    def recorded_load(self, spark: SparkSession, load_id: str) -> tuple[int, int, int] | None:
+        """The counts that `publish_changes` recorded under this id, if that load has committed."""
+        if _LOADS not in self._existing_tables(spark):
+            return None
+        query = f"(SELECT breed_count, image_count, box_count FROM {_LOADS} WHERE load_key = '{_load_key(load_id)}') one"
+        return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()
 
     def read_catalog(self, spark: SparkSession) -> Catalog:
-        """The four tables, each read in parallel by ranges of its primary key."""
-        return Catalog(*concurrently(spark, *(partial(self._read, spark, table, table.name) for table in TABLES)))
+        """The four tables, each read in parallel by ranges of its primary key. One that doesn't exist is empty."""
+        existing = self._existing_tables(spark)
+
+        def read(table: Table) -> DataFrame:
+            return self._read(spark, table) if table.name in existing else empty_frame(spark, table.schema)
+
+        return Catalog(*concurrently(spark, *(partial(read, table) for table in TABLES)))
 
     def table_definition(self, table: Table) -> list[str]:
         """The statements that create a table with its constraints and lookup indexes.
@@ -106,36 +141,51 @@ class Database:
         properties.putAll(dict(self.properties))
         return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _prepare_tables(self, spark: SparkSession, may_have_rows: bool) -> None:
-        absent = []
+    def _existing_tables(self, spark: SparkSession) -> dict[str, bool]:
+        """Each of the library's tables that the database has, and whether it has any row."""
+        found = {}
         with self.connect(spark) as connection, closing(connection.createStatement()) as probe:
             probe.setMaxRows(1)
-            for table in TABLES:
-                try:
-                    has_rows = probe.executeQuery(f"SELECT 1 FROM {table.name}").next()
-                except Py4JJavaError:
-                    absent.append(table)
-                    continue
-                if has_rows and not may_have_rows:
-                    raise ValueError(f"The database table {table.name} is not empty.")
-        self._execute(spark, (statement for table in absent for statement in self.table_definition(table)))
-
-    def _fill(self, table: Table, name: str, rows: DataFrame, may_have_rows: bool = False) -> None:
+            for name in (*(table.name for table in TABLES), _LOADS):
+                with suppress(Py4JJavaError):
+                    found[name] = probe.executeQuery(f"SELECT 1 FROM {name}").next()
+        return found
+
+    def _prepare_tables(self, spark: SparkSession, may_have_rows: bool) -> None:
+        existing = self._existing_tables(spark)
+        if not may_have_rows and (filled := [name for name, has_rows in existing.items() if has_rows]):
+            raise ValueError(f"The database table {filled[0]} is not empty.")
+        definitions = {table.name: self.table_definition(table) for table in TABLES}
+        definitions[_LOADS] = [f"CREATE TABLE {_LOADS} ({_LOADS_LAYOUT})"]
+        self._execute(spark, (sql for name, creating in definitions.items() if name not in existing for sql in creating))
+
+    def _change_statements(self, table: Table, staging: Table) -> tuple[str, str, str]:
+        """The delete, update and insert that apply a staging table, in SQL that needs no dialect."""
+        key, *others = columns = [self._column(name) for name in table.columns]
+        name, listed, having = table.name, ", ".join(columns), f"FROM {staging.name} WHERE effect ="
+        values = (f"{column} = (SELECT s.{column} FROM {staging.name} s WHERE s.{key} = {name}.{key})" for column in others)
+        return (
+            f"DELETE FROM {name} WHERE {key} IN (SELECT {key} {having} {_DELETE})",
+            f"UPDATE {name} SET {', '.join(values)} WHERE {key} IN (SELECT {key} {having} {_UPDATE})",
+            f"INSERT INTO {name} ({listed}) SELECT {listed} {having} {_INSERT}",
+        )
+
+    def _fill(self, table: Table, rows: DataFrame, may_have_rows: bool = False) -> None:
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             if may_have_rows or attempt > 1:
-                present = self._read(rows.sparkSession, table, name).select(table.key)
+                present = self._read(rows.sparkSession, table).select(table.key)
                 rows = materialize(rows.join(present, table.key, "left_anti"))
             shares = rows.select(*table.columns).repartition(self.connections, table.key)
             named = shares.sortWithinPartitions(table.key).toDF(*map(self._column, table.columns))
             try:
-                return named.write.jdbc(self.url, name, "append", {**_TRANSFER_OPTIONS, **self.properties})
+                return named.write.jdbc(self.url, table.name, "append", {**_TRANSFER_OPTIONS, **self.properties})
             except Py4JJavaError:
                 if attempt == _WRITE_ATTEMPTS:
                     raise
-                _log.warning("Writing %s failed; trying again with the rows that it still lacks.", name)
+                _log.warning("Writing %s failed; trying again with the rows that it still lacks.", table.name)
 
-    def _read(self, spark: SparkSession, table: Table, name: str) -> DataFrame:
-        key, options = self._column(table.key), {**_TRANSFER_OPTIONS, **self.properties}
+    def _read(self, spark: SparkSession, table: Table) -> DataFrame:
+        name, key, options = table.name, self._column(table.key), {**_TRANSFER_OPTIONS, **self.properties}
         extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}) extremes"
         lowest, highest = spark.read.jdbc(self.url, extremes, properties=options).first()
         rows = spark.read.jdbc(self.url, name, key, lowest or 0, highest or 0, self.connections, properties=options)
@@ -173,6 +223,27 @@ class Database:
         return f"VARCHAR({code_points * (2 if self.url.startswith('jdbc:derby:') else 1)})"
 
 
+def _load_key(load_id: str) -> str:
+    return hashlib.sha256(load_id.encode()).hexdigest()
+
+
+def _changed_rows(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that differ between two states of a table, each with its `effect`."""
+    row = F.struct(*table.columns)
+    old, new = before.select(table.key, row.alias("old")), after.select(table.key, row.alias("new"))
+    effect = F.when(F.isnull("old"), _INSERT).when(F.isnull("new"), _DELETE).otherwise(_UPDATE)
+    differing = old.join(new, table.key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select(F.coalesce("new", "old").alias("row"), effect.alias("effect")).select("row.*", "effect")
+
+
+@contextmanager
+def given_or_in_process(spark: SparkSession, database: Database | None) -> Iterator[Database]:
+    """`database`, or else the one in the session's settings, or else an `in_process_database`."""
+    database = database or Database.from_settings(spark)
+    with nullcontext(database) if database else in_process_database(spark) as chosen:
+        yield chosen
+
+
 @contextmanager
 def in_process_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database, which ships with Spark and opens no port. It is dropped on exit."""

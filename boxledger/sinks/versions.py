@@ -83,11 +83,15 @@ class Draft(Version):
             kept = self._tables[name]["parts"] if name in append and name in self._tables else []
             self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, f"{parent}/{name}"]}
 
+    def read_newest(self, name: str, parts: int = 1) -> DataFrame:
+        """The rows of a table's last `parts` writes."""
+        return self._read(self.folders(name)[-parts:], StructType.fromJson(self._tables[name]["schema"]))
+
     def take_newest(self, name: str, parts: int) -> DataFrame:
         """Remove the rows of a table's last `parts` writes from the draft and return them, to be written as one."""
-        table, taken = self._tables[name], self.folders(name)[-parts:]
+        table, taken = self._tables[name], self.read_newest(name, parts)
         self._tables[name] = {**table, "parts": table["parts"][:-parts]}
-        return self._read(taken, StructType.fromJson(table["schema"]))
+        return taken
 
     def commit(self, **notes: Any) -> Version:
         """Publish the draft. Tables and notes that it didn't touch carry over from the version before."""

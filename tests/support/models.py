@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import cached_property
-from itertools import combinations
+from itertools import combinations, count
 from xml.etree import ElementTree
 
-from boxledger.schema import CORNERS
+from boxledger.schema import CORNERS, STAGED_NAMES, TABLES
 from boxledger.sources import matfile
 from tests.support.tables import read_rows
 
@@ -176,6 +176,18 @@ def best_file(path: str, tree: dict) -> str | None:
     return next((name for name in candidates(path) if name in tree), None)
 
 
+def with_their_parents(tables, is_sound) -> list[list]:
+    """Of the four tables' rows, those that are sound and whose parent is kept. `is_sound` also sees value counts."""
+    kept = {}
+    for table, rows in zip(TABLES, tables):
+        uses = Counter((name, getattr(row, name)) for row in rows for name in table.unique)
+        kept[table] = [row for row in rows if is_sound(table, row, uses)]
+        if table.parent:
+            parents = {row[0] for row in kept[table.parent]}
+            kept[table] = [row for row in kept[table] if getattr(row, table.parent.key) in parents]
+    return list(kept.values())
+
+
 def in_list_order(list_rows) -> list[tuple]:
     """Rows of (shard_id, split, pos, raw_path, label, ...) as entries of (split, path, label)."""
     usable = {tuple(row[:5]) for row in list_rows if row[1] in ("train", "test") and row[3] and row[4] is not None}
@@ -217,6 +229,17 @@ class Expected:
         state = self._load(CatalogState(), self.split_list_scan(), last_wins=False)
         return [] if state.met_a_fault else state.overview()
 
+    def ingest_reload(self):
+        state, rows = CatalogState(), []
+        for _ in range(2):
+            boxes_before = state.box_count
+            self._load(state, self.split_list_scan(), last_wins=True)
+            if state.met_a_clash or state.met_a_fault:
+                break
+            counts = len(state.classes), len(state.images), state.box_count - boxes_before
+            rows = [(*row, *counts) for row in state.overview()]
+        return rows
+
     def merge_load_last_wins(self):
         state = self._load(self._stored(), self._table("list_entries"), last_wins=True)
         labels = [label for _, _, label in state.classes.values() if label is not None]
@@ -225,13 +248,76 @@ class Expected:
     def merge_load_first_wins(self):
         return self._load(self._stored(), self._table("list_entries"), last_wins=False).overview()
 
+    def database_merge_load(self):
+        def fits(path: str) -> bool:
+            texts = (*class_of(path), path, path.split("/")[-1])
+            return all(len(text) <= limit for text, limit in zip(texts, (64, 255, 512, 255)))
+
+        def is_short(table, row, _) -> bool:
+            return all(len(getattr(row, name)) <= limit for name, limit in table.max_chars.items())
+
+        exported = with_their_parents([self._table(table.name) for table in TABLES], is_short)
+        rows = [row for row in self._table("list_entries") if row.raw_path and fits(row.raw_path.replace("\\", "/"))]
+        return self._load(CatalogState(*exported), rows, last_wins=False).overview()
+
+    def load_quarantine(self):
+        rows = sorted({row[:5] for row in self._table("list_entries")}, key=lambda r: (r[1] == "test", r[0], r[2]))
+        for policy, roots in (("last_wins", LAST_WINS_ROOTS), ("first_wins", FIRST_WINS_ROOTS)):
+            state, tree, last_wins = self._stored(), self._tree(roots), policy == "last_wins"
+            for shard_id, split, pos, raw_path, label in rows:
+                state.apply_entries(in_list_order([(shard_id, split, pos, raw_path, label)]), last_wins)
+                has_class = class_of((raw_path or "").replace("\\", "/"))[0] in state.classes
+                faults = {
+                    "bad_split": split not in ("train", "test"),
+                    "no_path": not raw_path,
+                    "no_label": label is None,
+                    "label_taken" if split == "train" else "unknown_breed": not has_class,
+                }
+                for reason in [name for name, applies in faults.items() if applies][:1]:
+                    yield policy, "list_row", f"{shard_id}/{split}/{pos}", reason, None
+            root = self._root(roots)
+            for name, users in Counter(best_file(path, tree) for path in state.images).items():
+                if name is not None and (tree[name].is_broken or last_wins and tree[name].problem):
+                    yield policy, "annotation_file", f"{root}/{name}", tree[name].problem, users
+
+    def merge_staged_catalog(self):
+        state = self._stored()
+        labels, known_paths = {label for *_, label in state.classes.values()} - {None}, set(state.images)
+
+        def is_sound(table, row, uses: Counter) -> bool:
+            values = row._asdict()
+            return (
+                all(values[name] is not None for name in table.required)
+                and values.get("split", "test") in ("train", "test")
+                and all(values[name] is None or uses[name, values[name]] == 1 for name in table.unique)
+                and (values.get("class_label") not in labels or row.synset in state.classes)
+            )
+
+        staged = [set(self._table(STAGED_NAMES[table.name])) for table in TABLES]
+        breeds, images, splits, boxes = map(sorted, with_their_parents(staged, is_sound))
+        breed_ids = count(max((values[0] for values in state.classes.values()), default=0) + 1)
+        image_ids = count(max((image.image_id for image in state.images.values()), default=0) + 1)
+        synsets, paths = ({row[0]: row[2] for row in rows} for rows in (breeds, images))
+        for row in breeds:
+            if row.synset not in state.classes:
+                state.classes[row.synset] = (next(breed_ids), row.breed_name, row.class_label)
+        for row in images:
+            if row.relative_path not in known_paths:
+                state.images[row[2]] = ImageState(next(image_ids), row.file_name, synsets[row.breed_id], row[4:])
+        for row in splits:
+            if (image := state.images[paths[row.image_id]]).assignment[0] is None:
+                image.assignment = row[1:]
+        for row in [row for row in boxes if not state.images[paths[row.image_id]].boxes]:
+            state.images[paths[row.image_id]].boxes.append(row[2:6])
+        return [(*row, row[0] not in known_paths) for row in state.overview()]
+
     def load_summary(self):
         for policy in ("last_wins", "first_wins"):
             state, last_wins = self._stored(), policy == "last_wins"
             for run_no in (1, 2):
                 classes, images = (0, 0) if last_wins else (len(state.classes), len(state.images))
                 state.apply_entries(in_list_order(self._table("list_entries")), last_wins)
-                added = state.apply_files(self._tree(), last_wins)
+                added = state.apply_files(self._tree(LAST_WINS_ROOTS if last_wins else FIRST_WINS_ROOTS), last_wins)
                 yield policy, run_no, len(state.classes) - classes, len(state.images) - images, added, state.box_count
 
     def shard_load_outcomes(self):
@@ -278,7 +364,7 @@ class Expected:
                 odd = [(row.class_folder, name) for name in names if name != class_of(row.class_folder)[1]]
                 objects.update(odd)
                 files.update(set(odd))
-        return [(*key, count, files[key]) for key, count in objects.items()]
+        return [(*key, total, files[key]) for key, total in objects.items()]
 
     def annotation_drift(self):
         stored = defaultdict(set)
@@ -301,10 +387,10 @@ class Expected:
     def append_boxes(self):
         stored = self._table("bounding_boxes")
         rows, last_id = [(*box, False) for box in stored], max((box.bbox_id for box in stored), default=0)
+        lanes = [count(last_id + 1 + lane, 2**14) for lane in range(2**14)]
         for image, _, file in self._image_files():
             for box in file.boxes.values() if file else ():
-                last_id += 1
-                rows.append((last_id, image.image_id, *box, "annotation", True))
+                rows.append((next(lanes[image.image_id % 2**14]), image.image_id, *box, "annotation", True))
         return rows
 
     def replace_boxes(self):

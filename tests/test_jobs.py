@@ -6,12 +6,12 @@ import pytest
 
 from boxledger.jobs import deliveries, reporting, staging, summary_refresh
 from boxledger.operators import constraints, reports, size_estimates
-from boxledger.plans import merges
+from boxledger.plans import checks, merges
 from boxledger.plans.inputs import DataFolder
 from boxledger.plans.reporting import report_batch
 from boxledger.sinks.versions import ConcurrentCommit, Draft, TableSet
 from tests.support.awkward import awkward_tables
-from tests.support.tables import assert_same_rows, catalog_of, tuples, write_data_folder
+from tests.support.tables import assert_same_rows, catalog_of, frame, tuples, write_data_folder
 
 
 @pytest.fixture
@@ -41,6 +41,45 @@ def test_deliveries_give_the_same_state_wherever_they_stop(spark, data, tmp_path
         assert_same_rows(one.read(name), other.read(name))
 
 
+@pytest.mark.parametrize("resend_old_rows", [True, False])
+def test_late_rows_and_shards_are_applied_and_cannot_undo_newer_ones(spark, output, resend_old_rows):
+    on_time = [(2, "train", 5, "a/1", 1), (3, "test", 0, "a/2", 1)]
+    late = [
+        *((2, "train", 0, "a/1", 7), (2, "train", 1, "a/2", 7), (2, "train", 2, "a/3", 1), (3, "test", 1, "a/2", 9)),
+        *((1, "test", 0, "a/1", 7), (1, "test", 1, "b/4", 2)),
+    ]
+    deliveries.start_deliveries(catalog_of(spark), output)
+    assert deliveries.apply_deliveries(frame(spark, "list_entries", on_time), output) == 1
+    rows = frame(spark, "list_entries", late + on_time * resend_old_rows)
+    assert [deliveries.apply_deliveries(rows, output) for _ in range(2)] == [1, 0]
+    assert_same_rows(
+        deliveries.image_assignments(TableSet(spark, output).current()),
+        [("a/1", 1, "train", 1, 2), ("a/2", 2, "test", 9, 3), ("b/4", 3, "test", 2, 1), ("a/3", 4, "train", 1, 2)],
+    )
+
+
+def test_the_rows_with_missing_values_are_saved_with_their_faults(spark, data, output):
+    checks.check_not_null(spark, data.location, output)
+    version = TableSet(spark, output).current()
+    saved = version.read(*version.names)
+    for table, rows in data.staged.tables().items():
+        faults = ((row, [name for name in table.required if row[name] is None]) for row in rows.collect())
+        expected = [(*row, names) for row, names in faults if names]
+        assert expected
+        assert_same_rows(saved.where(saved.table_name == table.name).select(*table.columns, "faults.column_name"), expected)
+
+
+def test_merging_an_export_keeps_stored_rows_and_merging_it_again_changes_nothing(spark, data, output):
+    staged = data.staged._replace(breeds=data.staged.breeds.union(frame(spark, "breeds", [(900, 777, "rival", "x")])))
+    stored = catalog_of(spark, [(5, 777, "holder", "x")], [(8, 5, "holder/1", "1")], [], [(3, 8, 0, 0, 1, 1, "manual")])
+    once = staging.merge_staged_catalog(stored, staged, output)
+    twice = staging.merge_staged_catalog(once.catalog(), staged, output)
+    assert tuples(once.read(staging.QUARANTINE).where("outcome = 'label_taken'").select("synset")) == [("rival",)]
+    for before, first, second in zip(stored, once.catalog(), twice.catalog()):
+        assert set(tuples(before)) < set(tuples(first))
+        assert_same_rows(first, second)
+
+
 def test_a_refresh_gives_the_same_summary_without_its_broadcast(data, tmp_path, monkeypatch):
     def refreshed(name: str):
         saved = summary_refresh.save_summary(data.catalog, str(tmp_path / name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from boxledger.__main__ import main
 from boxledger.jobs import load
@@ -17,7 +18,7 @@ from boxledger.sources.folders import read_annotation_tree, read_list_folder
 from boxledger.sources.list_files import DecodedLists, manifests_among
 from boxledger.sources.tables import read_catalog
 from tests.support.inputs import MatWriter, document
-from tests.support.tables import assert_same_rows, catalog_of, frame, tuples, write_data_folder
+from tests.support.tables import assert_same_rows, catalog_of, frame, physical_plan, tuples, write_data_folder
 
 MAT = MatWriter(compress=True)
 TRAIN = [
@@ -72,6 +73,10 @@ def write_files(folder, contents) -> str:
     return str(folder)
 
 
+def stop(*_, **__):
+    raise KeyboardInterrupt
+
+
 def totals(catalog) -> tuple:
     return tuples(reports.dataset_totals(catalog))[0]
 
@@ -81,7 +86,7 @@ def test_last_wins_load_and_a_reload_that_doubles_only_the_boxes(spark, output,
     catalog = first.version.catalog()
     assert_same_rows(reports.image_overview(catalog), LAST_WINS_IMAGES)
     assert tuples(reports.split_summary(catalog)) == [("test", 3, 12.5), ("train", 4, 110.0)]
-    assert_same_rows(catalog.boxes.select("bbox_id", "xmax"), [(1, 10), (2, 25), (3, 7), (4, 3), (5, 3)])
+    assert_same_rows(catalog.boxes.select("bbox_id", "xmax"), [(2, 10), (2 + 2**14, 25), (3, 7), (4, 3), (7, 3)])
 
     again = load.ingest(list_files(spark), annotation_files(spark), output, stored=catalog)
     assert first.counts == again.counts == (4, 6, 5)
@@ -104,6 +109,46 @@ def test_first_wins_load_into_a_database_and_a_reload(spark, output):
     assert totals(again.version.catalog()) == (3, 5, 4)
 
 
+def test_a_load_that_stops_between_database_and_output_is_finished_by_its_rerun(spark, output, monkeypatch):
+    inputs = list_files(spark), annotation_files(spark)
+    with in_process_database(spark) as database:
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Draft, "commit", stop)
+            load.ingest(*inputs, output, database=database)
+        assert TableSet(spark, output).latest() is None
+        reruns = [load.ingest(*inputs, output, database=database) for _ in range(2)]
+        assert [(rerun.version.number, rerun.counts) for rerun in reruns] == [(1, (4, 6, 5))] * 2
+        for catalog in (database.read_catalog(spark), read_catalog(spark, output)):
+            assert_same_rows(reports.image_overview(catalog), LAST_WINS_IMAGES)
+
+
+def test_a_second_load_into_a_filled_database_inserts_what_is_absent_and_needs_no_output(spark):
+    more_lists = {"train_list.mat": MAT.split_list([("n04-renamed/g.jpg", 4), ("n01-other/a.jpg", 9)])}
+    with in_process_database(spark) as database:
+        load.ingest(list_files(spark), annotation_files(spark), policy=load.FIRST_WINS, database=database)
+        before = tuples(database.read_catalog(spark).boxes)
+        files = annotation_files(spark, {"plain_dir/d": document((7, 8))})
+        second = load.ingest(list_files(spark, more_lists), files, policy=load.FIRST_WINS, database=database)
+        after = database.read_catalog(spark)
+        assert (second.counts, totals(after)) == ((1, 3, 5), (4, 8, 9))
+        assert set(before) < set(tuples(after.boxes))
+        assert tuples(after.images.where("image_id = 4").select("width", "height")) == [(7, 8)]
+
+
+@pytest.mark.parametrize("policy", load.POLICIES.values(), ids=load.POLICIES)
+def test_a_load_writes_its_boxes_twice_and_never_sorts_them_as_a_whole(spark, output, monkeypatch, policy):
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_boxes(writer, *arguments):
+        if "xmin" in writer._df.schema.simpleString():
+            plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_boxes)
+    load.ingest(list_files(spark), annotation_files(spark), output, policy)
+    assert len(plans) == 2 and not any("rangepartitioning" in plan or "SinglePartition" in plan for plan in plans)
+
+
 def test_first_wins_ignores_a_bad_size_and_drops_an_entry_whose_label_is_taken(spark, output):
     files = annotation_files(spark, {"B/2": BAD_SIZE["plain_dir/d"]})
     catalog = load.ingest(list_files(spark, PASSING_CLASH), files, output, load.FIRST_WINS).version.catalog()
@@ -132,18 +177,16 @@ def test_a_refused_load_writes_nothing(spark, output, policy, lists, files, root
 def test_a_merge_sets_faulty_rows_and_files_aside(spark, output):
     rows = deliveries(spark, (2, "val", 0, "a/b", 1), (2, "train", 0, "", 1), (2, "train", 1, "late/x", 1))
     files = annotation_files(spark, {"plain_dir/d": document(None, ("x", 0, 1, 1))})
-    version = load.merge_load(rows, files, output, load.FIRST_WINS).version
+    load.merge_load(rows, files, output, load.FIRST_WINS)
+    version = TableSet(spark, load.quarantine_of(output)).current()
     assert_same_rows(
         version.read(load.QUARANTINED_ROWS).select("raw_path", "reason"),
-        [("a/b", "unknown_split"), ("", "missing_path"), ("late/x", "label_taken"), (TEST[2][0], "unknown_breed")],
+        [("a/b", "bad_split"), ("", "no_path"), ("late/x", "label_taken"), (TEST[2][0], "unknown_breed")],
     )
-    assert tuples(version.read(load.QUARANTINED_FILES)) == [(4, "plain_dir/d", "bad_coordinate")]
+    assert tuples(version.read(load.QUARANTINED_FILES)) == [("annotation/plain_dir/d", "bad_coordinate", 1)]
 
 
 def test_a_stopped_merge_leaves_the_catalog_readable_and_its_reruns_add_boxes_once(spark, output, monkeypatch):
-    def stop(*_, **__):
-        raise KeyboardInterrupt
-
     def merge(load_id):
         return load.merge_load(deliveries(spark), annotation_files(spark, BAD_SIZE), output, load_id=load_id)
 
@@ -167,6 +210,7 @@ def test_a_merge_that_would_break_a_constraint_publishes_nothing(spark, output,
     with pytest.raises(load.LoadRefused, match=cause):
         load.merge_load(deliveries(spark), annotation_files(spark), output, stored=catalog_of(spark, **stored))
     assert TableSet(spark, output).latest() is None
+    assert TableSet(spark, load.quarantine_of(output)).current().names == [load.QUARANTINED_ROWS, load.QUARANTINED_FILES]
 
 
 def test_refused_loads_show_no_images_or_the_stored_ones(spark, tmp_path):
