@@ -16,32 +16,36 @@ from numpy.lib.stride_tricks import sliding_window_view
 from boxledger.llm.arrays import byte_layout, ranges
 
 CHUNK_BYTES, CHUNK_STRIDE = 256, 240
-# The symbol that fills the chunk of a text shorter than one.
-_PADDING = 256
-_CHUNKS_AT_ONCE = 16
+# What fills the chunk of a shorter text. Each place has a symbol of its own, so that short doesn't look repetitive.
+_PADDING = np.arange(256, 256 + CHUNK_BYTES, dtype=np.uint16)
+_CHUNKS_AT_ONCE = 8
+_LEARNING_RATES = {"filters": 0.006, "hidden": 0.006, "hidden_bias": 0.04, "output": 0.04, "output_bias": 0.04}
 
 # Plain arrays by name, which `numpy.savez` can store.
 Weights = dict[str, np.ndarray]
 
 
-def initial_weights(random: np.random.Generator, width: int = 4, filters: int = 16, hidden: int = 16) -> Weights:
-    """An untrained network, which gives every text 0.5."""
+def initial_weights(random: np.random.Generator, width: int = 6, filters: int = 32, hidden: int = 16) -> Weights:
+    """An untrained network, which gives every text 0.5.
+
+    Half of the hidden units start out near the average of all filters. It measures how varied a chunk is, whatever its
+    words, which few examples of repetitive text would not teach.
+    """
+    averages = np.arange(hidden) % 2
     weights = {
-        "filters": random.normal(0, 0.2, (width, _PADDING + 1, filters)),
-        "hidden": random.normal(0, filters**-0.5, (filters, hidden)),
-        "hidden_bias": np.zeros(hidden),
+        "filters": random.normal(0, 0.2, (width, 256 + len(_PADDING), filters)),
+        "hidden": random.normal(averages * 5 / filters, np.where(averages, 0.1, 0.5) / filters**0.5, (filters, hidden)),
+        "hidden_bias": averages * np.linspace(0, 1.25, hidden),
         "output": np.zeros(2 * hidden),
         "output_bias": np.zeros(1),
     }
-    weights["hidden"] -= weights["hidden"].mean(axis=0)
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
 def predict(weights: Weights, texts: pa.Array) -> np.ndarray:
     """The probability of label 1 for each text of a binary array."""
     chunks, bounds = _chunks(texts)
-    pooled = np.vstack([responses.max(axis=0) for responses in _responses(weights["filters"], chunks)])
-    return _combine(weights, pooled, bounds)[-1]
+    return _combine(weights, _pooled(weights["filters"], chunks), bounds)[-1]
 
 
 def train(texts: Sequence[bytes], labels: np.ndarray, epochs: int = 6, batch_size: int = 16, seed: int = 0) -> Weights:
@@ -56,13 +60,17 @@ def train(texts: Sequence[bytes], labels: np.ndarray, epochs: int = 6, batch_siz
     samples, batches_per_epoch = pa.array(texts, pa.large_binary()), -(-len(texts) // batch_size)
     epochs = max(epochs, -(-400 // batches_per_epoch))
     batches = [rows for _ in range(epochs) for rows in np.array_split(random.permutation(len(texts)), batches_per_epoch)]
+    # Shift the filters so that their pooled responses start out around zero.
+    filters = weights["filters"]
+    filters -= _pooled(filters, _chunks(samples.take(batches[0]))[0]).mean(axis=0) / len(filters)
+
     means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
     for step, rows in enumerate(batches, start=1):
-        rate = 0.02 * (1 - (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        pace = (1 - (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in gradients(weights, samples.take(rows), labels[rows]).items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
-            weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-4)
+            weights[name] -= _LEARNING_RATES[name] * pace * means[name] / (np.sqrt(squares[name]) + 1e-4)
     return weights
 
 
@@ -101,7 +109,7 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.minimum(ranges(np.zeros_like(counts), counts) * CHUNK_STRIDE, last_start.repeat(counts))
     chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts + offsets[:-1].repeat(counts)]
     is_text = np.arange(CHUNK_BYTES) < lengths.repeat(counts)[:, None]
-    return np.where(is_text, chunks, np.uint16(_PADDING)), np.append(0, counts.cumsum())
+    return np.where(is_text, chunks, _PADDING), np.append(0, counts.cumsum())
 
 
 def _responses(filters: np.ndarray, chunks: np.ndarray) -> Iterator[np.ndarray]:
@@ -115,6 +123,10 @@ def _responses(filters: np.ndarray, chunks: np.ndarray) -> Iterator[np.ndarray]:
         yield responses
 
 
+def _pooled(filters: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    return np.vstack([responses.max(axis=0) for responses in _responses(filters, chunks)])
+
+
 def _combine(weights: Weights, pooled: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From pooled filters to each chunk's description, each text's summary of those, and its probability."""
     described = np.tanh(pooled.astype(np.float64) @ weights["hidden"] + weights["hidden_bias"])

@@ -1,6 +1,6 @@
 """Scoring documents for quality with a byte-level convolutional network (see `byte_network`).
 
-The network is fitted on a bounded sample of labelled documents. Its weights, under 100 KB, then go out with the tasks
+The network is fitted on a bounded sample of labelled documents. Its weights, about 400 KB, then go out with the tasks
 that scan the corpus, and every whole text is scored without a shuffle. The text is the only input of a score.
 """
 

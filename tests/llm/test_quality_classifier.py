@@ -38,7 +38,7 @@ def test_gradients_equal_finite_differences():
 
 
 def test_a_pattern_is_seen_wherever_it_lies_in_a_text():
-    weights = {**random_weights(), "filters": np.zeros((4, 257, 16))}
+    weights = {**random_weights(), "filters": np.zeros((4, 512, 16))}
     weights["filters"][range(4), list(b"JUNK")] = 0.1
     weights["hidden"], weights["output"] = np.eye(16), np.repeat([0.0, 0.1], 16)
     texts = [b"." * place + b"JUNK" + b"." * (1000 - place) for place in range(1001)]
