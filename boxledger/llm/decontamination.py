@@ -37,7 +37,8 @@ _MATCH = pa.struct(
 _MATCHES = "array<struct<item_id: long, similarity: double, start_word: long, end_word: long>>"
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
-_WINDOWS_AT_ONCE = 12_000
+_WINDOWS_AT_ONCE = 24_000
+_CHUNK_BYTES = 1 << 20
 
 
 def find_benchmark_items(
@@ -63,7 +64,7 @@ def find_benchmark_items(
         def search(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(_Matcher(shared.value, shingle_words, min_similarity, radius).match, chunks)
 
-        return measure_texts(search, _MATCHES)
+        return measure_texts(search, _MATCHES, _CHUNK_BYTES)
 
     blocks = _item_blocks(benchmark, items_per_pass)
     matches, digest = matches_in(next(blocks)), F.sha2(text_bytes(), 256)
@@ -161,13 +162,16 @@ class _Matcher:
     def _candidates(self, word_hashes: np.ndarray) -> Iterator[tuple[int, int]]:
         """(first word, item) wherever a window of the item's size is within the radius; for each item, left to right."""
         for width, indexes in self._indexes.items():
-            step = max(_WINDOWS_AT_ONCE, *indexes)
+            step, in_reach = max(_WINDOWS_AT_ONCE, *indexes), defaultdict(list)
             for offset in range(0, len(word_hashes), step):
                 shingles = _shingle_hashes(word_hashes[offset : offset + step + max(indexes) + width], width)
                 for count, fingerprints in window_fingerprints(shingles, indexes):
-                    items, index = indexes[count]
-                    for window, member in sorted(index.search(fingerprints[:step])):
-                        yield offset + window, items[member]
+                    windows = indexes[count][1].in_reach(fingerprints[:step])
+                    if len(windows):
+                        in_reach[count].append((offset + windows, fingerprints[windows]))
+            for count, parts in in_reach.items():
+                (items, index), (starts, fingerprints) = indexes[count], map(np.concatenate, zip(*parts))
+                yield from ((starts[window], items[member]) for window, member in sorted(index.search(fingerprints)))
 
     def _similarity(self, window: list[bytes], item: int) -> float:
         """The sum of each shingle's smaller count, over the sum of its larger one."""

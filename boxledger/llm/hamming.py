@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 
@@ -29,11 +31,12 @@ class HammingIndex:
 
     Each of four blocks tolerates some errors, and the tolerances are such that exceeding all of them takes
     radius + 1 errors. A fingerprint is listed under every block value within tolerance, so a query needs one lookup
-    per block.
+    per block. Each block also knows how near any value comes to a stored one, which rules most queries out sooner.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius, self._tables = fingerprints, radius, []
+        self._least_errors = [_least_errors(values) for values in _blocks(fingerprints)]
         for block, values in enumerate(_blocks(fingerprints)):
             flips = bit_flips(_BLOCK_BITS, (radius - block) // _BLOCKS)
             listed = (values[:, None] ^ flips).ravel()
@@ -42,6 +45,11 @@ class HammingIndex:
             members = (np.argsort(listed) // max(len(flips), 1)).astype(np.min_scalar_type(len(fingerprints)))
             self._tables.append((counts > 0, starts, members))
 
+    def in_reach(self, queries: np.ndarray) -> np.ndarray:
+        """The positions of the queries worth a `search`: those whose blocks' least errors fit the radius together."""
+        errors = (table.take(values, mode="wrap") for table, values in zip(self._least_errors, _blocks(queries)))
+        return (reduce(iadd, errors) <= self._radius).nonzero()[0]
+
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """(position of a query, position of a stored fingerprint) for every pair within the radius."""
         found = set()
@@ -60,6 +68,14 @@ def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
+def _least_errors(values: np.ndarray) -> np.ndarray:
+    """For every 16-bit value, the fewest bits in which it differs from one of `values`."""
+    every_byte, least = np.arange(256, dtype=np.uint8), np.full((256, 256), _BLOCK_BITS, np.uint8)
+    for high, low in zip(*np.divmod(np.unique(values), 256)):
+        np.minimum(least, np.bitwise_count(every_byte ^ high)[:, None] + np.bitwise_count(every_byte ^ low), out=least)
+    return least.ravel()
+
+
 def _count_bits(hashes: np.ndarray, length: int) -> Planes:
     """The counters of all windows of one length, by doubling."""
     if length == 1:

@@ -46,13 +46,13 @@ def test_copies_are_found_anywhere_and_in_any_spelling(spark, items_per_pass):
     item, other, words = prose(100, 30), prose(101, 400), prose(100, 30).split()
     items = [(1, item), (1, item), (2, other), (3, "Tiny item"), (4, None), (5, "?!"), (None, prose(102, 9))]
     docs = [
-        *((1, item), (2, f"{prose(1, 11_990)} «{item.upper().replace(' ', ',\n')}» {item}")),
+        *((1, item), (2, f"{prose(1, 23_990)} «{item.upper().replace(' ', ',\n')}» {item}")),
         *((3, f"{prose(2, 100_000)} {other} tiny-ITEM"), (4, " ".join(words[:15])), (5, " ".join(words[15:]))),
         *((6, " ".join(reversed(words))), (7, None), (8, prose(102, 9))),
     ]
     assert matches(spark, docs, items, items_per_pass=items_per_pass) == {
         1: [(1, 1.0, 0, 30)],
-        2: [(1, 1.0, 11_990, 12_020)],
+        2: [(1, 1.0, 23_990, 24_020)],
         3: [(2, 1.0, 100_000, 100_400), (3, 1.0, 100_400, 100_402)],
         8: [(None, 1.0, 0, 9)],
     }
