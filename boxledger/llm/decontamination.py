@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.frames import union_all
-from boxledger.llm.arrays import scramble
+from boxledger.llm.arrays import ranges, scramble
 from boxledger.llm.columns import attach, unused_name
-from boxledger.llm.hamming import HammingIndex, window_fingerprints
+from boxledger.llm.hamming import HammingIndex, stretch_fingerprints, window_fingerprints
 from boxledger.llm.texts import Words, measure_texts, text_bytes
 from boxledger.workspace import materialize
 
@@ -52,10 +53,10 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Add `matches`: (item_id, similarity, start_word, end_word) of the best window for each item found, by item_id.
 
-    `benchmark` has an integer `item_id` and `text`. Of equally similar windows the first counts. An item shorter than
-    a shingle must occur as a whole, and one without words matches nothing, as does a null or empty document. Repeated
-    benchmark rows count once. Documents are independent, so null ids and repeated rows need no rule. Either table may
-    be empty, and a column that is already called `name` is replaced.
+    `benchmark` has an integer `item_id` and `text`. Of equally similar windows the first counts, and a document
+    shorter than an item is one window. An item shorter than a shingle must occur as a whole, and one without words
+    matches nothing, as does a null or empty document. Repeated benchmark rows count once. Documents are independent,
+    so null ids and repeated rows need no rule. Either table may be empty, and a column called `name` is replaced.
     """
 
     def matches_in(items: list[tuple[int, bytes]]) -> Column:
@@ -123,8 +124,11 @@ def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(hashes)
 
 
-def _shingles(words: list[bytes], width: int) -> Counter:
-    return Counter(zip(*(words[place:] for place in range(min(width, len(words))))))
+def _weighted_jaccard(one: list[bytes], other: list[bytes], width: int) -> float:
+    """Over the shingles of two word lists, the sum of the smaller counts divided by the sum of the larger."""
+    one, other = (Counter(zip(*(words[place:] for place in range(width)))) for words in (one, other))
+    shared = (one & other).total()
+    return shared / (one.total() + other.total() - shared)
 
 
 class _Matcher:
@@ -133,48 +137,64 @@ class _Matcher:
     def __init__(self, items: list[tuple[int, bytes]], shingle_words: int, min_similarity: float, radius: int):
         self._ids = [item_id for item_id, _ in items]
         self._words = _plain_words([text for _, text in items])
-        self._lengths = self._words.counts().tolist()
-        self._shingle_words, self._min_similarity = shingle_words, min_similarity
-
-        hashes, by_shape = self._words.hashes(), defaultdict(dict)
-        for item, (first, length) in enumerate(zip(self._words.bounds, self._lengths)):
-            if width := min(shingle_words, length):
-                shingles = _shingle_hashes(hashes[first : first + length], width)
-                ((count, fingerprints),) = window_fingerprints(shingles, [len(shingles)])
-                by_shape[width, count][item] = fingerprints[0]
+        self._lengths, self._min_similarity = self._words.counts(), min_similarity
+
         # By shingle width, then by number of shingles: the items of that size, and their index.
-        self._indexes = defaultdict(dict)
-        for (width, count), members in by_shape.items():
-            self._indexes[width][count] = list(members), HammingIndex(np.array([*members.values()]), radius)
+        self._indexes: dict[int, dict[int, tuple[np.ndarray, HammingIndex]]] = {}
+        widths = np.minimum(self._lengths, shingle_words)
+        for width in set(widths.tolist()) - {0}:
+            members = np.flatnonzero(widths == width)
+            shingles, counts = _shingle_hashes(self._words.hashes(), width), self._lengths[members] - width + 1
+            fingerprints = stretch_fingerprints(shingles, self._words.bounds[members], counts)
+            self._indexes[width] = {
+                count: (members[counts == count], HammingIndex(fingerprints[counts == count], radius))
+                for count in set(counts.tolist())
+            }
 
     def match(self, texts: pa.Array) -> pa.Array:
+        """Verify the candidates, which come as (first word, number of words, item), and keep each text's best."""
         words, best = _plain_words(texts.to_pylist()), [{} for _ in range(len(texts))]
-        for start, item in self._candidates(words.hashes()):
-            text, length = words.bounds.searchsorted(start, "right") - 1, self._lengths[item]
-            to_beat = best[text][item][1] if item in best[text] else 0
-            if start + length <= words.bounds[text + 1] and to_beat < 1:
-                similarity = self._similarity(words.spelled(start, length), item)
-                if similarity >= self._min_similarity and similarity > to_beat:
-                    place = start - words.bounds[text]
-                    best[text][item] = (self._ids[item], similarity, place, place + length)
+        hashes = words.hashes()
+        for width in self._indexes:
+            for start, length, item in chain(self._near_windows(hashes, width), self._near_texts(words, hashes, width)):
+                text = words.bounds.searchsorted(start, "right") - 1
+                to_beat = best[text][item][1] if item in best[text] else 0
+                if start + length <= words.bounds[text + 1] and to_beat < 1:
+                    wanted = self._words.spelled(self._words.bounds[item], self._lengths[item])
+                    similarity = _weighted_jaccard(words.spelled(start, length), wanted, width)
+                    if similarity >= self._min_similarity and similarity > to_beat:
+                        place = start - words.bounds[text]
+                        best[text][item] = (self._ids[item], similarity, place, place + length)
         return pa.array([list(found.values()) for found in best], pa.list_(_MATCH))
 
-    def _candidates(self, word_hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(first word, item) wherever a window of the item's size is within the radius; for each item, left to right."""
-        for width, indexes in self._indexes.items():
-            step, in_reach = max(_WINDOWS_AT_ONCE, *indexes), defaultdict(list)
-            for offset in range(0, len(word_hashes), step):
-                shingles = _shingle_hashes(word_hashes[offset : offset + step + max(indexes) + width], width)
-                for count, fingerprints in window_fingerprints(shingles, indexes):
-                    windows = indexes[count][1].in_reach(fingerprints[:step])
-                    if len(windows):
-                        in_reach[count].append((offset + windows, fingerprints[windows]))
-            for count, parts in in_reach.items():
-                (items, index), (starts, fingerprints) = indexes[count], map(np.concatenate, zip(*parts))
-                yield from ((starts[window], items[member]) for window, member in sorted(index.search(fingerprints)))
-
-    def _similarity(self, window: list[bytes], item: int) -> float:
-        """The sum of each shingle's smaller count, over the sum of its larger one."""
-        wanted = _shingles(self._words.spelled(self._words.bounds[item], len(window)), self._shingle_words)
-        shared = (_shingles(window, self._shingle_words) & wanted).total()
-        return shared / (2 * wanted.total() - shared)
+    def _near_windows(self, hashes: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
+        """The windows within the radius of an item of their size; for each item, from left to right."""
+        indexes, waiting = self._indexes[width], defaultdict(list)
+        step = max(_WINDOWS_AT_ONCE, *indexes)
+
+        def search(count: int) -> Iterator[tuple[int, int, int]]:
+            (items, index), (starts, fingerprints) = indexes[count], map(np.concatenate, zip(*waiting.pop(count)))
+            return ((starts[at], count + width - 1, items[member]) for at, member in sorted(index.search(fingerprints)))
+
+        for offset in range(0, len(hashes), step):
+            shingles = _shingle_hashes(hashes[offset : offset + step + max(indexes) + width], width)
+            for count, fingerprints in window_fingerprints(shingles, indexes):
+                if len(windows := indexes[count][1].in_reach(fingerprints[:step])):
+                    waiting[count].append((offset + windows, fingerprints[windows]))
+                    if sum(len(starts) for starts, _ in waiting[count]) >= _WINDOWS_AT_ONCE:
+                        yield from search(count)
+        for count in list(waiting):
+            yield from search(count)
+
+    def _near_texts(self, words: Words, hashes: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
+        """The whole texts within the radius of an item that is longer, but not too long to be similar enough."""
+        indexes, lengths = self._indexes[width], words.counts()
+        short = np.flatnonzero((width <= lengths) & (lengths < max(indexes) + width - 1))
+        starts, lengths, counts = words.bounds[short], lengths[short], lengths[short] - width + 1
+        shingles = _shingle_hashes(hashes[ranges(starts, lengths)], width)
+        fingerprints = stretch_fingerprints(shingles, lengths.cumsum() - lengths, counts)
+        for count, (items, index) in indexes.items():
+            texts = index.in_reach(fingerprints)
+            if len(texts := texts[(counts[texts] < count) & (counts[texts] / count >= self._min_similarity)]):
+                for at, member in index.search(fingerprints[texts]):
+                    yield starts[texts[at]], lengths[texts[at]], items[member]

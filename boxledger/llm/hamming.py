@@ -26,6 +26,15 @@ def window_fingerprints(hashes: np.ndarray, lengths: Iterable[int]) -> Iterator[
         yield length, _at_least(planes, length // 2 + 1)
 
 
+def stretch_fingerprints(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The SimHash of `hashes[start:start + length]` for each start and positive length."""
+    chosen, fingerprints = hashes[ranges(starts, lengths)], np.zeros(len(starts), np.uint64)
+    for bit in range(64 if len(starts) else 0):
+        ones = np.add.reduceat(chosen >> bit & 1, lengths.cumsum() - lengths)
+        fingerprints[2 * ones > lengths] |= np.uint64(1 << bit)
+    return fingerprints
+
+
 class HammingIndex:
     """Finds all stored fingerprints within `radius` bits of a query.
 

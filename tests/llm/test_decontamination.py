@@ -67,11 +67,17 @@ def test_edited_copies_are_found_by_their_exact_similarity(spark, words, recall)
     assert len(found) >= recall * len(docs) if recall else not found
 
 
+def test_a_document_that_is_most_of_an_item_is_found(spark):
+    docs = [(words, prose(1, words)) for words in (4, 83, 100, 103)]
+    assert matches(spark, docs, [(1, prose(1, 104))]) == {100: [(1, 0.96, 0, 100)], 103: [(1, 0.99, 0, 103)]}
+
+
 def test_dropping_keeps_odd_rows_and_their_columns_without_a_shuffle(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_contaminated(docs, documents(spark, [(1, prose(2, 40))], BENCHMARK))
     assert kept.columns == docs.columns and "Exchange" not in physical_plan(kept)
-    assert_same_rows(kept.select("doc_id", "matches"), [(row[0], "extra") for row in odd_rows() if row[1] != prose(2, 80)])
+    clean = [(row[0], "extra") for row in odd_rows() if row[1] != prose(2, 80)]
+    assert_same_rows(kept.select("doc_id", "matches"), clean)
 
 
 def test_either_table_may_be_empty(spark):
@@ -83,7 +89,8 @@ def test_the_plan_flags_the_documents_that_hold_an_item(spark):
         return [(number, f" {' '.join(re.findall(r'[^\W_]+', text.casefold()))} ") for number, text in rows]
 
     items = plain(sample_rows("benchmark", "item_id", "text"))
-    expected = {n: [str(i) for i, item in items if item in text] for n, text in plain(sample_rows("documents", "doc_id", "text"))}
+    texts = plain(sample_rows("documents", "doc_id", "text"))
+    expected = {number: [str(item_id) for item_id, item in items if item in text] for number, text in texts}
     found = plans.benchmark_leaks(spark, sample_folder()).select("doc_id", "contaminated", "items")
     assert any(expected.values())
     assert_same_rows(found, [(number, bool(held), ",".join(held)) for number, held in expected.items()])
