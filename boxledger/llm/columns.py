@@ -23,7 +23,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Mapping[str, Column], how: str = "left") -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Mapping[str, Column]) -> DataFrame:
     """Add the other columns of `lookup` to the rows that have its keys. A null key matches a null key.
 
     `on` names the key columns that both sides share, or maps each key of `lookup` to an expression over `rows`.
@@ -31,11 +31,16 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Mapping[str,
     keys = on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
     renamed = {name: unused_name(rows) + name for name in lookup.columns}
     matching = [value.eqNullSafe(F.col(renamed[name])) for name, value in keys.items()]
-    joined = rows.join(lookup.toDF(*renamed.values()), matching, how)
+    joined = rows.join(lookup.toDF(*renamed.values()), matching, "left")
     added = {name: F.col(alias) for name, alias in renamed.items() if name not in keys}
     return joined.withColumns(added).drop(*renamed.values())
 
 
+def uniform_draw(purpose: str) -> Column:
+    """A number from 0 to below 1 that depends only on `doc_id` and `purpose`, so a retried task draws it again."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), F.col("doc_id").cast("string")), 11) / 2.0**53
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once per row, even where `body` uses it inside an array function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

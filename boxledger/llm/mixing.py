@@ -16,16 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxledger.llm.columns import attach, with_fields
+from boxledger.llm.columns import attach, uniform_draw, with_fields
 from boxledger.llm.texts import Words, measure_texts
-from boxledger.workspace import materialize, materialize_measured
+from boxledger.workspace import materialize, materialize_measured, release
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Tempered:
-    """Weigh each value by its tokens to this power: 1 keeps the corpus's shares, 0 makes them equal."""
+    """Weigh each value by its tokens to this power: 1 keeps the corpus's shares, 0 makes them equal.
+
+    A value that has fewer tokens than that asks for gives all it has, and the others share what is left.
+    """
 
     exponent: float
 
@@ -52,7 +55,7 @@ def mix(
     rows with the same id, null included, share it. An empty table gives an empty result.
     """
     probabilities = calibrate(docs, targets, token_share).select(*targets, "probability")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), F.col("doc_id").cast("string")), 11) / 2.0**53
+    draw = uniform_draw(f"mix {seed}")
     return attach(docs, probabilities, list(targets)).withColumn("sampled", draw < F.col("probability"))
 
 
@@ -110,18 +113,32 @@ def with_tokens_and_topic(docs: DataFrame, topics: int = 8, content_bytes: int =
 
 def _wanted_tokens(cells: DataFrame, margin: str, target: Target, budget: float) -> DataFrame:
     """(margin, wanted): the budget shared among the margin's values that have tokens, by their weights."""
+    supply, weight = F.col("n_tokens"), F.col("weight")
+    values = cells.groupBy(margin).agg(F.sum(supply).alias("n_tokens"))
+    values = values.withColumn("weight", F.coalesce(F.when(supply > 0, _weight(F.col(margin), target)), F.lit(0.0)))
+    values, measured = materialize_measured(values, total=F.sum(weight), tightest=F.max(F.try_divide(weight, supply)))
+    scale = budget / (measured["total"] or 1)
+    if not isinstance(target, Tempered) or scale * measured["tightest"] <= 1:
+        return values.select(margin, (weight * scale).alias("wanted"))
+
+    exhausted = 0
+    while True:
+        runs_out = weight * scale >= supply
+        totals = F.count_if(runs_out), F.sum(F.when(runs_out, supply)), F.sum(F.when(~runs_out, weight))
+        count, given, other_weight = values.agg(*totals).first()
+        if count <= exhausted or not other_weight:
+            return values.select(margin, F.least(weight * scale, supply).alias("wanted"))
+        exhausted, scale = count, (budget - given) / other_weight
+
+
+def _weight(value: Column, target: Target) -> Column:
     if isinstance(target, Tempered):
-        weight = F.pow("n_tokens", target.exponent)
-    else:
-        if any(share < 0 for share in target.values()):
-            raise ValueError("Target weights cannot be negative.")
-        named = [F.lit(part) for value, share in target.items() if value is not None for part in (value, float(share))]
-        weight = F.when(F.col(margin).isNull(), float(target.get(None, 0)))
-        weight = weight.otherwise(F.try_element_at(F.create_map(*named), F.col(margin))) if named else weight
-    values = cells.groupBy(margin).agg(F.sum("n_tokens").alias("n_tokens"))
-    weighted = values.select(margin, F.coalesce(F.when(F.col("n_tokens") > 0, weight), F.lit(0.0)).alias("weight"))
-    weighted, total = materialize_measured(weighted, weight=F.sum("weight"))
-    return weighted.select(margin, (F.col("weight") * (budget / (total["weight"] or 1))).alias("wanted"))
+        return F.pow("n_tokens", target.exponent)
+    if any(share < 0 for share in target.values()):
+        raise ValueError("Target weights cannot be negative.")
+    named = [F.lit(part) for name, share in target.items() if name is not None for part in (name, float(share))]
+    weight = F.when(value.isNull(), float(target.get(None, 0)))
+    return weight.otherwise(F.try_element_at(F.create_map(*named), value)) if named else weight
 
 
 def _rake_in_memory(
@@ -161,7 +178,9 @@ def _rake_in_spark(
             compared, measured = materialize_measured(compared, miss=F.expr("max(abs(expected - wanted))"))
             miss = max(miss, measured["miss"])
             scaled = F.expr("least(probability * coalesce(try_divide(wanted, expected), 1), 1)")
-            cells = materialize(attach(cells, compared, [margin]).withColumn("probability", scaled).select(cells.columns))
+            superseded, raked = cells, attach(cells, compared, [margin]).withColumn("probability", scaled)
+            cells = materialize(raked.select(cells.columns))
+            release(superseded, compared)
         if miss <= allowed_miss:
             break
     return cells, miss

@@ -62,6 +62,14 @@ def test_a_target_beyond_the_supply_takes_all_of_it_and_is_reported(corpus, capl
     assert "cannot all be met" in caplog.text
 
 
+def test_tempered_targets_take_all_of_a_rare_value_and_still_fill_the_budget(spark, caplog):
+    supplies = [("rare", 10), ("small", 190), ("large", 400), ("huge", 600)]
+    docs = spark.createDataFrame(supplies, "source string, n_tokens long")
+    cells = calibrate(docs, {"source": Tempered(0)})
+    assert_same_rows(cells, [("rare", 10, 1.0), ("small", 190, 1.0), ("large", 400, 1 / 2), ("huge", 600, 1 / 3)])
+    assert not caplog.text
+
+
 def test_odd_rows_all_get_a_probability(spark):
     rows = mix(with_tokens_and_topic(with_clashing_columns(documents(spark, odd_rows())))).collect()
     assert len(rows) == len(odd_rows())
