@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from boxledger.llm import byte_network
 from boxledger.llm.byte_network import Weights
+from boxledger.llm.columns import uniform_draw
 from boxledger.llm.texts import measure_texts, text_bytes
-from boxledger.workspace import materialize
+from boxledger.workspace import materialize, materialize_counted
 
 THRESHOLD = 0.3
 
@@ -35,9 +36,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_bytes: int
     """
     known = labels.where(~is_held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = known.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
-    chosen = F.broadcast(chosen.orderBy(draw, "doc_id").limit(max_rows))
+    label = F.avg(F.col("quality").cast("double")).alias("label")
+    known, count = materialize_counted(known.groupBy("doc_id").agg(label))
+    # Only about twice the rows that are wanted leave their tasks to be ranked.
+    draw = uniform_draw(f"quality {seed}")
+    likely = known.where(draw * count < 2 * max_rows + 100)
+    chosen = F.broadcast(likely.orderBy(draw, "doc_id").limit(max_rows))
     texts = docs.select("doc_id", text_bytes().alias("text")).join(chosen, "doc_id")
     sample = materialize(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
 

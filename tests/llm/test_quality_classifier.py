@@ -47,9 +47,11 @@ def test_a_pattern_is_seen_wherever_it_lies_in_a_text():
 
 
 def test_the_plan_is_accurate_on_held_out_documents(spark):
-    rows, labels = plans.quality_scores(spark, sample_folder()).collect(), dict(sample_rows("labels", "doc_id", "quality"))
+    rows = plans.quality_scores(spark, sample_folder()).collect()
+    labels = dict(sample_rows("labels", "doc_id", "quality"))
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) > 0.95
 
 
 def test_the_sample_is_bounded_and_has_no_held_out_row(spark, monkeypatch):
@@ -62,7 +64,8 @@ def test_the_sample_is_bounded_and_has_no_held_out_row(spark, monkeypatch):
 
 def test_odd_rows_are_learned_from_and_scored(spark):
     docs = with_clashing_columns(documents(spark, [*((n + 200, text) for n, text in TEXTS), *odd_rows()]))
-    labels = [(n + 200, int(n % 3 > 0)) for n, _ in TEXTS] + [(-3, 0), (-2, 0), (100, 1), (100, 1), (None, 0), (1, None)]
+    labels = [(n + 200, int(n % 3 > 0)) for n, _ in TEXTS]
+    labels += [(-3, 0), (-2, 0), (100, 1), (100, 1), (None, 0), (1, None)]
     weights = fit(docs, documents(spark, labels, LABELS))
     rows = classify(docs, weights).collect()
     assert len(rows) == docs.count() and all(0 <= row.score <= 1 for row in rows)
