@@ -46,8 +46,8 @@ class Rule:
 RULES = (
     Rule("word_length", "word_chars", "n_words", least_spread=0.4, two_sided=True),
     Rule("symbols", "n_symbols", "n_words", least_spread=0.025),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.075),
-    Rule("repeated_words", "n_repeat_words", "n_words", least_spread=0.075),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.1),
+    Rule("repeated_words", "n_repeat_words", "n_words", least_spread=0.1),
 )
 
 
@@ -79,7 +79,9 @@ def sketch_ratios(counted: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     return sketches.sketch(counted.select(*_GROUP, F.inline(ratios)), [*_GROUP, "rule"], "ratio")
 
 
-def thresholds(sketched: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, min_group: int = 100) -> DataFrame:
+def thresholds(
+    sketched: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, min_group: int = 100
+) -> DataFrame:
     """(lang, source, rule, low, high): `reach` times the distance between the quartiles, below and above them.
 
     `sketched` may be the union of several loads' sketches. A group of fewer than `min_group` documents takes the
@@ -96,7 +98,8 @@ def thresholds(sketched: DataFrame, rules: Sequence[Rule] = RULES, reach: float
     groups = attach(groups, materialize(quartiles("corpus", ["rule"], 0)), ["rule"])
 
     def setting(name: str) -> Column:
-        return F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, getattr(rule, name))))[F.col("rule")]
+        by_rule = F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, getattr(rule, name))))
+        return by_rule[F.col("rule")]
 
     chosen = F.coalesce("own", "language", "corpus")
     margin = reach * F.greatest(chosen["upper"] - chosen["lower"], setting("least_spread"))

@@ -45,7 +45,8 @@ def test_thresholds_follow_the_group_and_small_groups_their_language(spark, like
     def marked_up(seed: int) -> str:
         return prose(seed, 80).replace("e", "*")
 
-    rows = [(n, prose(n, 80), "en", "news") for n in range(400)] + [(n, marked_up(n), "md", "wiki") for n in range(400, 510)]
+    rows = [(number, prose(number, 80), "en", "news") for number in range(400)]
+    rows += [(number, marked_up(number), "md", "wiki") for number in range(400, 510)]
     groups = [("en", "news"), ("md", "wiki"), ("md", "tiny"), ("en", "tiny"), (None, None)]
     rows += [(1000 + number, marked_up(7), *group) for number, group in enumerate(groups)]
     failed = {row.doc_id: row.failed_rules for row in apply_rules(documents(spark, rows)).where("NOT kept").collect()}
