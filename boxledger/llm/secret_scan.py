@@ -70,7 +70,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
         docs = attach(docs, candidates.withColumnRenamed("names", suspected), {"id": trigrams.posting_id()})
 
     def verified(rank: int, rule: SecretRule) -> Column:
-        is_candidate = F.coalesce(F.array_contains(suspected, rule.kind), F.lit(False)) if rule.kind in queries else True
+        is_candidate = F.array_contains(suspected, rule.kind).eqNullSafe(True) if rule.kind in queries else True
         has_match = F.lit(is_candidate) & F.col("text").rlike(rule.pattern)
         return F.when(has_match, _spans(rank, rule)).otherwise(F.array().cast(_SPANS))
 

@@ -39,7 +39,8 @@ def sort_suffixes(suffixes: np.ndarray, groups: np.ndarray, base: int = BASE) ->
         order = _mergesort(suffixes, groups, extension)
         before, after = order[inner - 1], order[inner]
         common[inner] = extension(before, after)
-        if np.array_equal(common[inner], by_bytes(before, after)) and _in_order(suffixes, before, after, common[inner]).all():
+        exact = by_bytes(before, after)
+        if np.array_equal(common[inner], exact) and _in_order(suffixes, before, after, exact).all():
             break
     return order, common
 

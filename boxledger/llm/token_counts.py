@@ -109,7 +109,8 @@ class TokenCounter:
         stretches = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
         encoded = stretches.flatten().view(pa.large_binary()).dictionary_encode()
         known = self._known_stretches.get
-        counts = np.array([known(text) or self._count_stretch(text) for text in encoded.dictionary.to_pylist()], np.int64)
+        distinct = encoded.dictionary.to_pylist()
+        counts = np.array([known(stretch) or self._count_stretch(stretch) for stretch in distinct], np.int64)
         totals = np.concatenate([[0], counts[encoded.indices.to_numpy()].cumsum()])
         return pa.array(np.diff(totals[stretches.offsets.to_numpy()]))
 

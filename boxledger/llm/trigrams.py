@@ -60,7 +60,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     texts = docs.select(posting_id().alias("id"), F.lower("text").cast("binary").alias("bytes"))
     starts = texts.withColumn("start", F.explode(F.expr(f"sequence(0, length(bytes), {_PIECE_BYTES})")))
     pieces = starts.select("id", F.expr(f"substring(bytes, start + 1, {_PIECE_BYTES + 2})").alias("piece"))
-    places = pieces.withColumn("place", F.explode(F.expr("if(length(piece) > 2, sequence(1, length(piece) - 2), null)")))
+    places = pieces.selectExpr("*", "explode(if(length(piece) > 2, sequence(1, length(piece) - 2), null)) AS place")
     keys = F.expr("hex(substring(piece, place, 3))").alias("trigram"), F.shiftright("id", 6).alias("block")
     return places.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, int(id & 63)))").alias("members"))
 

@@ -46,7 +46,8 @@ def odd_rows() -> list[tuple]:
     """Odd texts, a very long one, a repeated row, two texts under one id, and nulls in every column."""
     rows = [(number - 3, text, "en", "web") for number, text in enumerate([*ODD_TEXTS, prose(1, 120_000)])]
     repeated = (100, prose(2, 80), "de", None)
-    return [*rows, repeated, repeated, (100, prose(3, 80), None, "web"), (None, prose(4, 80)), (2**63 - 1, prose(5, 60))]
+    rows += [repeated, repeated, (100, prose(3, 80), None, "web")]
+    return [*rows, (None, prose(4, 80)), (2**63 - 1, prose(5, 60))]
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

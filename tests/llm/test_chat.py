@@ -29,12 +29,11 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, turns_per_example):
     rng = random.Random(1)
     fragments = [*CONTROL_STRINGS, *(marker[1:] for marker in CONTROL_STRINGS), *"<[\\\n$é🐕 ", "\\\\"]
     roles = ["user", "assistant", "assistant", "system", None, "[/ROLE]</s>"]
-    turns = [
-        (rng.choice([None, *range(40)]), rng.choice([None, *range(-1, 12)]), rng.choice(roles), "".join(rng.choices(fragments, k=n % 7)))
-        for n in range(900)
-    ]
-    turns += [*turns[:20], *((50, n, "assistant", text) for n, text in enumerate([*corpus.ODD_TEXTS, "long " * 200_000]))]
-    examples = format_conversations(corpus.with_clashing_columns(corpus.documents(spark, turns, TURNS)), "assistant", turns_per_example)
+    choices = [None, *range(40)], [None, *range(-1, 12)], roles
+    turns = [(*map(rng.choice, choices), "".join(rng.choices(fragments, k=n % 7))) for n in range(900)]
+    turns += turns[:20] + [(50, n, "assistant", text) for n, text in enumerate([*corpus.ODD_TEXTS, "long " * 200_000])]
+    rows = corpus.with_clashing_columns(corpus.documents(spark, turns, TURNS))
+    examples = format_conversations(rows, turns_per_example=turns_per_example)
     stated = corpus.stated(TURN_DIGESTS_SQL, "conversations", corpus.table(TURNS, turns))
     assert_same_rows(audit_examples(examples).drop("formatted_chars"), stated)
 

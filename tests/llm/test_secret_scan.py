@@ -44,7 +44,8 @@ def satisfies(text: str, term) -> bool:
     "pattern",
     [
         *(rule.pattern for rule in RULES if rule.kind != "hex"),
-        *(r"ab(cd|ef)+ghi", r"(abc)*def?", r"x(abc)+|a[bB]{2,3}c\d", r"\bkey[^a]s(?:é|ab)end$", r"(a|b|c)(d|e|f)(g|h)ijk"),
+        *(r"ab(cd|ef)+ghi", r"(abc)*def?", r"x(abc)+|a[bB]{2,3}c\d"),
+        *(r"\bkey[^a]s(?:é|ab)end$", r"(a|b|c)(d|e|f)(g|h)ijk"),
     ],
 )
 @given(data=st.data())
@@ -85,7 +86,8 @@ def test_the_plan_is_native_and_agrees_with_sql_and_a_full_scan(spark):
     rows, texts = report.collect(), dict(corpus.sample_rows("documents", "doc_id", "text"))
     assert_same_rows([row[:4] for row in rows], corpus.stated(SECRET_COUNTS_SQL, "documents"))
     for row in rows:
-        base, everything = (",".join("%s:%d:%d" % span for span in scan(texts[row.doc_id], r)) for r in (RULES[:3], RULES))
+        scans = (scan(texts[row.doc_id], rules) for rules in (RULES[:3], RULES))
+        base, everything = (",".join(f"{kind}:{start}:{end}" for kind, start, end in spans) for spans in scans)
         assert (row.base_sha256, row.spans) == (hashlib.sha256(base.encode()).hexdigest(), everything)
 
 

@@ -16,7 +16,8 @@ from boxledger.llm.token_counts import TokenCounter, count_merges, count_tokens,
 from tests.llm.corpus import documents, odd_rows, sample_folder, sample_rows, with_clashing_columns
 from tests.support.tables import assert_same_rows
 
-WORD_ENDS, BYTE_LEVEL = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (plans.TOKENIZER_FILE, "byte_bpe_50k.json"))
+WORD_ENDS = os.path.join(os.environ["TOKENIZER_DIR"], plans.TOKENIZER_FILE)
+BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 FRAGMENTS = [*" \n\t\v\x1c Σİß́", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "</w>", "the"]
 library_tokenizer = cache(Tokenizer.from_file)
 
