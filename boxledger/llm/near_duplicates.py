@@ -5,12 +5,14 @@ Texts are reduced to fingerprints where they are scanned. Distinct fingerprints
 
 Copies collapse to one fingerprint before any search. A crowded bucket is cut into blocks that are joined pairwise in
 many tasks, and a task passes on a spanning forest of its links, not the links, so no step emits all pairs of a group.
-Two unrelated fingerprints meet about once in 15,000 times, which costs one XOR and no row.
+Two unrelated fingerprints meet about once in 15,000 times, which costs one XOR and no row. The members of
+a bucket too full even for blocks meet instead at their midpoints: the 2,081 values within two bits of each, for a
+distance of four. That is exact too, and bounds the work per fingerprint however large a group of near copies grows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,16 +21,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxledger.frames import shuffle_partitions
+from boxledger.frames import shuffle_partitions, union_all
 from boxledger.llm import golay
-from boxledger.llm.arrays import ranges
+from boxledger.llm.arrays import bit_flips, ranges
 from boxledger.llm.columns import unused_name
 from boxledger.llm.texts import Words, measure_texts
 from boxledger.operators.components import connected_components
-from boxledger.workspace import materialize
+from boxledger.workspace import materialize, materialize_measured, release
 
 # About so many fingerprints of one bucket are gathered in a row; a larger bucket has several such blocks.
 BLOCK_SIZE = 4096
+# Beyond so many blocks in a bucket, comparing them would cost more than listing each member's midpoints.
+MOST_BLOCKS = 128
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _FINGERPRINTS_AT_ONCE = 1 << 10
@@ -75,22 +79,33 @@ def simhash(shingle_words: int = 4) -> Column:
     return measure_texts(partial(map, partial(_fingerprints, shingle_words=shingle_words)), "long")
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE, most_blocks: int = MOST_BLOCKS
+) -> DataFrame:
     """(one, other): links between distinct values of `fingerprint` that connect all pairs within `max_distance`."""
-    width = shuffle_partitions(fingerprints.sparkSession)
-    spread = fingerprints.select("fingerprint").repartition(width, "fingerprint")
-    keyed = spread.mapInArrow(partial(_with_keys, max_distance=max_distance), "key int, fingerprint long")
-    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
-    keyed = keyed.join(materialize(sizes.where("blocks > 1")), "key", "left")
+    keyed = _keyed(fingerprints, partial(golay.fuzzy_keys, max_distance=max_distance))
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded, largest = materialize_measured(sizes.where("blocks > 1"), blocks=F.max("blocks"))
+    keyed, is_overfull = keyed.join(crowded, "key", "left"), F.coalesce(F.col("blocks") > most_blocks, F.lit(False))
 
     # `block` is null in a bucket that is not cut.
-    gathered = keyed.groupBy("key", F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int").alias("block"))
-    blocks = gathered.agg(F.collect_list("fingerprint").alias("ones"))
-    blocks = materialize(blocks.where("size(ones) > 1 OR block IS NOT NULL"))
+    gathered = keyed.where(~is_overfull).groupBy("key", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
+    members = F.collect_list("fingerprint").alias("ones")
+    blocks = materialize(gathered.agg(members).where("size(ones) > 1 OR block IS NOT NULL"))
     later = blocks.where("block > 0").select("key", "ones", F.expr("explode(sequence(0, block - 1))").alias("block"))
     across = later.join(blocks.withColumnRenamed("ones", "others").hint("merge"), ["key", "block"])
-    tiles = blocks.selectExpr("ones", "ones AS others").unionByName(across.select("ones", "others"))
-    return tiles.mapInArrow(partial(_verify, max_distance=max_distance), "one long, other long").distinct()
+    # A pair of blocks is small but costly, so pairs are dealt evenly instead of by their bytes.
+    tiles = [blocks, across.repartition(shuffle_partitions(blocks.sparkSession), "ones", "others")]
+    if (largest["blocks"] or 0) > most_blocks:
+        dense = keyed.where(is_overfull).select("fingerprint").distinct()
+        midpoints = _keyed(dense, partial(_variants, flips=bit_flips(64, (max_distance + 1) // 2)))
+        tiles.append(midpoints.groupBy("key").agg(members).where("size(ones) > 1"))
+
+    tiles = union_all(tiles).select("ones", F.coalesce("others", "ones").alias("others"))
+    # A forest depends on the order of a task's rows. It is written before any shuffle, so retries cannot mix two.
+    forests = materialize(tiles.mapInArrow(partial(_verify, max_distance=max_distance), "one long, other long"))
+    release(crowded, blocks)
+    return forests.distinct()
 
 
 def _smallest_reachable(rows: DataFrame, max_distance: int, block_size: int) -> DataFrame:
@@ -124,12 +139,21 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(2 * ones > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel())
 
 
-def _with_keys(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for offset in range(0, len(batch), _FINGERPRINTS_AT_ONCE):
-            fingerprints = batch["fingerprint"].slice(offset, _FINGERPRINTS_AT_ONCE).to_numpy()
-            owners, keys = golay.fuzzy_keys(fingerprints, max_distance)
-            yield pa.record_batch({"key": keys, "fingerprint": fingerprints[owners]})
+def _keyed(fingerprints: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for offset in range(0, len(batch), _FINGERPRINTS_AT_ONCE):
+                values = batch["fingerprint"].slice(offset, _FINGERPRINTS_AT_ONCE).to_numpy()
+                owners, keys = keys_of(values)
+                yield pa.record_batch({"key": keys.astype(np.int64), "fingerprint": values[owners]})
+
+    width = shuffle_partitions(fingerprints.sparkSession)
+    spread = fingerprints.select("fingerprint").repartition(width, "fingerprint")
+    return spread.mapInArrow(with_keys, "key long, fingerprint long")
+
+
+def _variants(fingerprints: np.ndarray, flips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(fingerprints)).repeat(len(flips)), (fingerprints[:, None] ^ flips).ravel()
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
