@@ -1,6 +1,7 @@
 """Removing every long string that occurred earlier in the corpus, exactly, with a sparse suffix array.
 
-The suffix array is partitioned by the hash of its suffixes' first bytes, the `key` of a piece (see `pieces`):
+Identical texts enter it once, under their smallest id. The array is partitioned by the hash of its suffixes' first
+bytes, the `key` of a piece (see `pieces`):
 
 1. Only keys are sorted at first. A piece whose key occurs once holds no repeat, and its bytes never move.
 2. The other pieces are cut out and suffix-sorted (see `suffix_sort`), first where they are cut, which settles repeats
@@ -54,14 +55,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, pieces_per_part: int =
         raise ValueError("min_bytes and pieces_per_part must be positive.")
     width = shuffle_partitions(docs.sparkSession)
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    # All three uses of the texts read this one shuffle.
+    # Every use of the texts reads this one shuffle, and whatever is joined to them is dealt out in the same way.
     texts = rows.repartition(width, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
 
     def beside_texts(found: DataFrame, **lists) -> DataFrame:
         gathered = found.repartition(width, "doc_id").groupBy("doc_id")
         return texts.join(gathered.agg(*(F.collect_list(v).alias(k) for k, v in lists.items())), "doc_id", "left")
 
-    keys = texts.mapInArrow(partial(_keys, window=min_bytes), "key long, doc_id long, number int")
+    originals = texts.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"))
+    originals = originals.select("doc_id", F.lit(True).alias("is_original")).repartition(width, "doc_id")
+    searched = texts.join(originals, "doc_id", "left").selectExpr("doc_id", "if(is_original, text, X'') AS text")
+    keys = searched.mapInArrow(partial(_keys, window=min_bytes), "key long, doc_id long, number int")
     keys = keys.repartitionByRange(width, *keys.columns).sortWithinPartitions(*keys.columns)
     shared = keys.mapInArrow(partial(_shared_keys, pieces_per_part=pieces_per_part), "doc_id long, number int, part int")
 
@@ -70,7 +74,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, pieces_per_part: int =
     for _ in ("by anchor", "by whole window"):
         in_order = findings.repartition(width, "key", "part").sortWithinPartitions("key", "part", "doc_id", "start")
         findings = in_order.mapInArrow(partial(_sort_by_key, window=min_bytes), _FINDINGS)
-    return beside_texts(findings, spans=F.struct("start", "extent")).mapInArrow(_remove_spans, _CLEANED)
+
+    marked = beside_texts(findings, spans=F.struct("start", "extent")).join(originals, "doc_id", "left")
+    is_whole_repeat = F.isnull("is_original") & (F.length("text") >= min_bytes)
+    spans = F.when(is_whole_repeat, F.expr("array(struct(0 AS start, length(text) AS extent))")).otherwise(F.col("spans"))
+    return marked.select("doc_id", "text", spans.alias("spans")).mapInArrow(_remove_spans, _CLEANED)
 
 
 def _text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
