@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.llm.columns import let, prefix_sums
+from boxledger.workspace import materialize
 
 BEGIN, END, ROLE_BEGIN, ROLE_END, NEXT_TURN = "<s>", "</s>", "[ROLE]", "[/ROLE]", "[NEXT]"
 # The template's own markers, and those that common tokenizers and instruction formats reserve.
 CONTROL_STRINGS = (BEGIN, END, ROLE_BEGIN, ROLE_END, NEXT_TURN, "[INST]", "[/INST]", "<unk>", "<|endoftext|>")
 
-_TO_ESCAPE = "|".join(rf"{re.escape(marker[0])}(?=\\*{re.escape(marker[1:])})" for marker in CONTROL_STRINGS)
+_RESTS = "|".join(rf"(?<={re.escape(marker[0])})\\*+{re.escape(marker[1:])}" for marker in CONTROL_STRINGS)
+# The first character of a control string, however many backslashes follow it.
+_TO_ESCAPE = f"[{re.escape(''.join(sorted({marker[0] for marker in CONTROL_STRINGS})))}](?={_RESTS})"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 
 
@@ -82,9 +85,11 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     """
     lines = F.transform(read_turns(F.col("text")), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     read = F.struct("example", lines.alias("lines"), read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"))
-    conversations = examples.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("examples"), F.sum(F.length("text")).alias("formatted_chars")
-    )
+    # Only conversations of several examples are shuffled again.
+    long_ids = materialize(examples.where("example > 0").selectExpr("conv_id AS long_id").distinct())
+    short, long = (examples.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
+    gathered = F.sort_array(F.collect_list(read)).alias("examples"), F.sum(F.length("text")).alias("formatted_chars")
+    conversations = long.groupBy("conv_id").agg(*gathered).union(short.select("conv_id", F.array(read), F.length("text")))
     all_lines, loss = F.flatten("examples.lines"), F.array_join("examples.loss", "")
     return conversations.select(
         "conv_id",
