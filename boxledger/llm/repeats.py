@@ -31,6 +31,7 @@ from boxledger.llm.texts import text_bytes
 
 PIECES_PER_PART = 2048
 _CHUNK_BYTES = 1 << 20
+_SEGMENT_BYTES = 1 << 18
 _KEYS_AT_ONCE = 1 << 18
 _PIECES_AT_ONCE = 1 << 13
 
@@ -58,26 +59,31 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, pieces_per_part: int =
     # Every use of the texts reads this one shuffle, and whatever is joined to them is dealt out in the same way.
     texts = rows.repartition(width, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
 
-    def beside_texts(found: DataFrame, **lists) -> DataFrame:
-        gathered = found.repartition(width, "doc_id").groupBy("doc_id")
-        return texts.join(gathered.agg(*(F.collect_list(v).alias(k) for k, v in lists.items())), "doc_id", "left")
+    def beside_texts(found: DataFrame, name: str, *fields: str) -> DataFrame:
+        return texts.join(found.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias(name)), "doc_id", "left")
 
     originals = texts.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"))
     originals = originals.select("doc_id", F.lit(True).alias("is_original")).repartition(width, "doc_id")
     searched = texts.join(originals, "doc_id", "left").selectExpr("doc_id", "if(is_original, text, X'') AS text")
     keys = searched.mapInArrow(partial(_keys, window=min_bytes), "key long, doc_id long, number int")
     keys = keys.repartitionByRange(width, *keys.columns).sortWithinPartitions(*keys.columns)
-    shared = keys.mapInArrow(partial(_shared_keys, pieces_per_part=pieces_per_part), "doc_id long, number int, part int")
+    keep_shared = partial(_shared_keys, pieces_per_part=pieces_per_part)
+    shared = keys.mapInArrow(keep_shared, "doc_id long, number int, part int")
 
-    wanted = beside_texts(shared, wanted=F.struct("number", "part"))
+    # The numbers of a text's wanted pieces return to it as bitmaps of 64.
+    packed = shared.repartition(width, "doc_id").groupBy("doc_id", "part", F.expr("number & -64").alias("first"))
+    packed = packed.agg(F.expr("bit_or(shiftleft(1L, number & 63))").alias("bits"))
+    wanted = beside_texts(packed, "wanted", "part", "first", "bits")
     findings = wanted.mapInArrow(partial(_cut_and_sort, window=min_bytes), _FINDINGS)
     for _ in ("by anchor", "by whole window"):
         in_order = findings.repartition(width, "key", "part").sortWithinPartitions("key", "part", "doc_id", "start")
         findings = in_order.mapInArrow(partial(_sort_by_key, window=min_bytes), _FINDINGS)
 
-    marked = beside_texts(findings, spans=F.struct("start", "extent")).join(originals, "doc_id", "left")
+    marked = beside_texts(findings.repartition(width, "doc_id"), "spans", "start", "extent")
+    marked = marked.join(originals, "doc_id", "left")
     is_whole_repeat = F.isnull("is_original") & (F.length("text") >= min_bytes)
-    spans = F.when(is_whole_repeat, F.expr("array(struct(0 AS start, length(text) AS extent))")).otherwise(F.col("spans"))
+    whole_text = F.expr("array(struct(0 AS start, length(text) AS extent))")
+    spans = F.when(is_whole_repeat, whole_text).otherwise(F.col("spans"))
     return marked.select("doc_id", "text", spans.alias("spans")).mapInArrow(_remove_spans, _CLEANED)
 
 
@@ -85,23 +91,37 @@ def _text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in chunks_of(batch["text"], _CHUNK_BYTES))
 
 
+def _segments(docs: pa.RecordBatch, window: int) -> Iterator[tuple[int, pa.Array]]:
+    """(offset, the stretch of each text from there) for stretches of bounded length that share out all windows.
+
+    A piece's number is its segment's offset plus its place in the segment.
+    """
+    for offset in range(0, pc.max(pc.binary_length(docs["text"])).as_py(), _SEGMENT_BYTES):
+        yield offset, pc.binary_slice(docs["text"], offset, offset + _SEGMENT_BYTES + window - 1)
+
+
 def _keys(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     cutter = Cutter(window)
     for docs in _text_chunks(batches):
-        cuts = cutter.cut(docs["text"])
-        numbers = cuts.numbers().astype(np.int32)
-        yield pa.record_batch({"key": cuts.key, "doc_id": docs["doc_id"].take(cuts.text), "number": numbers})
+        for offset, texts in _segments(docs, window):
+            cuts = cutter.cut(texts)
+            numbers = (offset + cuts.numbers()).astype(np.int32)
+            yield pa.record_batch({"key": cuts.key, "doc_id": docs["doc_id"].take(cuts.text), "number": numbers})
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch], pieces_per_part: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pieces whose key is not alone. The first and last key in sight may go on elsewhere, so count as split."""
+    """Keep the pieces whose key is not alone, and name each part of a split key after its first piece.
+
+    The first and the last key in sight may go on elsewhere, so they count as split.
+    """
     for batch in _regrouped(batches, _KEYS_AT_ONCE):
         key, doc_id, number = (column.to_numpy() for column in batch.columns)
         first, end = run_bounds(key)
         is_split = (first == 0) | (end == len(key)) | (end - first > pieces_per_part)
         kept = np.flatnonzero(is_split | (end - first > 1))
         head = kept - (kept - first[kept]) % pieces_per_part
-        part_name = scramble(scramble(doc_id[head].view(np.uint64)) + number[head].astype(np.uint64)).astype(np.int32) | 1
+        head_hash = scramble(scramble(doc_id[head].view(np.uint64)) + number[head].astype(np.uint64))
+        part_name = head_hash.astype(np.int32) | 1
         yield pa.record_batch({"doc_id": doc_id[kept], "number": number[kept], "part": part_name * is_split[kept]})
 
 
@@ -120,20 +140,28 @@ def _cut_and_sort(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     """Cut out the wanted pieces. One whose windows all repeat among its neighbours is not shuffled, only its span."""
     cutter = Cutter(window)
     for docs in _text_chunks(batch.filter(batch["wanted"].is_valid()) for batch in batches):
-        all_cuts, wanted = cutter.cut(docs["text"]), docs["wanted"].flatten()
-        text = np.repeat(np.arange(len(docs)), docs["wanted"].value_lengths().to_numpy())
-        chosen = np.searchsorted(all_cuts.text, text) + wanted.field("number").to_numpy()
-        in_text_order = np.argsort(chosen)
-        for offset in range(0, len(chosen), _PIECES_AT_ONCE):
-            these = in_text_order[offset : offset + _PIECES_AT_ONCE]
-            cuts, part = all_cuts.take(chosen[these]), wanted.field("part").to_numpy()[these]
-            doc_id = docs["doc_id"].to_numpy()[cuts.text]
-            pieces = _findings(cuts.key, part, doc_id, cuts.start, cuts.lead, piece_bytes(docs["text"], cuts))
-            pieces = pieces.take(np.lexsort((cuts.start, doc_id, cuts.key)))
-            repeated = repeated_windows(pieces["bytes"], pieces["extent"].to_numpy(), pieces["key"].to_numpy(), window)
-            is_open = _first_windows(pieces, repeated).any(axis=1)
-            yield pieces.filter(is_open)
-            yield _spans(pieces.filter(~is_open), repeated[~is_open])
+        for offset, texts in _segments(docs, window):
+            for pieces in _wanted_pieces(docs, offset, texts, cutter.cut(texts)):
+                pieces = pieces.sort_by([(name, "ascending") for name in ("key", "doc_id", "start")])
+                repeated = _repeated(pieces, pieces["key"].to_numpy(), window)
+                is_open = _first_windows(pieces, repeated).any(axis=1)
+                yield pieces.filter(is_open)
+                yield _spans(pieces.filter(~is_open), repeated[~is_open])
+
+
+def _wanted_pieces(docs: pa.RecordBatch, offset: int, texts: pa.Array, all_cuts: Cuts) -> Iterator[pa.RecordBatch]:
+    part, first, bits = (column.to_numpy() for column in docs["wanted"].flatten().flatten())
+    text = np.repeat(np.arange(len(docs)), docs["wanted"].value_lengths().to_numpy())
+    in_segment = np.flatnonzero((offset <= first) & (first < offset + _SEGMENT_BYTES))
+    entry, bit = np.divmod(np.flatnonzero(np.unpackbits(bits[in_segment].view(np.uint8), bitorder="little")), 64)
+    entry = in_segment[entry]
+    chosen = np.searchsorted(all_cuts.text, text[entry]) + first[entry] - offset + bit
+    in_text_order = np.argsort(chosen)
+    for taken in range(0, len(chosen), _PIECES_AT_ONCE):
+        these = in_text_order[taken : taken + _PIECES_AT_ONCE]
+        cuts = all_cuts.take(chosen[these])
+        doc_id = docs["doc_id"].take(cuts.text)
+        yield _findings(cuts.key, part[entry[these]], doc_id, offset + cuts.start, cuts.lead, piece_bytes(texts, cuts))
 
 
 def _sort_by_key(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -145,7 +173,7 @@ def _sort_by_key(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         if not len(pieces):
             continue
         groups = np.cumsum(run_starts(pieces["key"].to_numpy(), pieces["part"].to_numpy()))
-        repeated = repeated_windows(pieces["bytes"], pieces["extent"].to_numpy(), groups, window)
+        repeated = _repeated(pieces, groups, window)
         firsts = _first_windows(pieces, repeated)
         goes_on = (groups == groups[-1]) & firsts.any(axis=1)
         yield _spans(pieces, repeated)
@@ -155,6 +183,10 @@ def _sort_by_key(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         yield from _single_windows(pieces, held_firsts)
 
 
+def _repeated(pieces: pa.RecordBatch, groups: np.ndarray, window: int) -> np.ndarray:
+    return repeated_windows(pieces["bytes"], pieces["extent"].to_numpy(), groups, window)
+
+
 def _first_windows(pieces: pa.RecordBatch, repeated: np.ndarray) -> np.ndarray:
     window = repeated.shape[1]
     return (np.arange(window) <= pc.binary_length(pieces["bytes"]).to_numpy()[:, None] - window) & ~repeated
