@@ -27,6 +27,7 @@ _RESTS = "|".join(rf"(?<={re.escape(marker[0])})\\*+{re.escape(marker[1:])}" for
 # The first character of a control string, however many backslashes follow it.
 _TO_ESCAPE = f"[{re.escape(''.join(sorted({marker[0] for marker in CONTROL_STRINGS})))}](?={_RESTS})"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
+_PAGE_CHARS = 1024
 
 
 def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_per_example: int = 1024) -> DataFrame:
@@ -44,7 +45,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_p
     turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     collected = turns.groupBy("conv_id", example).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    messages = F.aggregate("turns", F.array().cast(_MESSAGES), _add_turn)
+    messages = _merge_turns(F.col("turns"))
     laid_out = collected.select("conv_id", "example", _pieces(messages, loss_role).alias("pieces"))
     ends = prefix_sums(F.transform("pieces", lambda piece: F.length(piece["text"])))
 
@@ -72,8 +73,15 @@ def read_turns(text: Column) -> Column:
 
 def read_loss_text(text: Column, loss_spans: Column) -> Column:
     """All that lies under the loss mask, unescaped and with nothing between the spans."""
-    masked = F.transform(loss_spans, lambda span: text.substr(span["start"] + 1, span["end"] - span["start"]))
-    return F.array_join(F.transform(masked, unescape), "")
+
+    def masked(pages: Column, span: Column) -> Column:
+        page, length = F.floor(span["start"] / _PAGE_CHARS), span["end"] - span["start"]
+        around = F.array_join(F.slice(pages, page + 1, F.floor(length / _PAGE_CHARS) + 2), "")
+        return unescape(around.substr(span["start"] % _PAGE_CHARS + 1, length))
+
+    # A substring is found by counting from the start of its text, so spans are cut from short pages.
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    return F.array_join(let(pages, lambda bound: F.transform(loss_spans, lambda span: masked(bound, span))), "")
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -83,13 +91,15 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     loss_chars, loss_sha256 and formatted_chars. SHA-256 cannot be computed in parts, so this check, unlike the
     formatting, needs each conversation to fit in one row.
     """
-    lines = F.transform(read_turns(F.col("text")), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    turns = read_turns(F.col("text"))
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     read = F.struct("example", lines.alias("lines"), read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"))
     # Only conversations of several examples are shuffled again.
     long_ids = materialize(examples.where("example > 0").selectExpr("conv_id AS long_id").distinct())
     short, long = (examples.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
     gathered = F.sort_array(F.collect_list(read)).alias("examples"), F.sum(F.length("text")).alias("formatted_chars")
-    conversations = long.groupBy("conv_id").agg(*gathered).union(short.select("conv_id", F.array(read), F.length("text")))
+    singles = short.select("conv_id", F.array(read), F.length("text"))
+    conversations = long.groupBy("conv_id").agg(*gathered).union(singles)
     all_lines, loss = F.flatten("examples.lines"), F.array_join("examples.loss", "")
     return conversations.select(
         "conv_id",
@@ -111,15 +121,26 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"({_TO_ESCAPE})\\", "$1")
 
 
-def _add_turn(messages: Column, turn: Column) -> Column:
-    """Extend the last message if it has the turn's role, or else start a new one."""
-    last = F.try_element_at(messages, F.lit(-1))
+def _merge_turns(turns: Column) -> Column:
+    """Fold turns into messages. Each step copies its array, so n turns are folded in √n batches, and then those."""
+
+    def message(role: Column, texts: Column) -> Column:
+        return F.array(F.struct(role, texts)).cast(_MESSAGES)
+
+    def append(earlier: Column, later: Column) -> Column:
+        last, first = F.try_element_at(earlier, F.lit(-1)), later[0]
+        joint = message(first["role"], F.concat(last["texts"], first["texts"]))
+        merged = F.concat(F.slice(earlier, 1, F.size(earlier) - 1), joint, F.slice(later, 2, F.size(later)))
+        return F.when(last["role"] == first["role"], merged).otherwise(F.concat(earlier, later))
+
+    def fold(parts: Column) -> Column:
+        return F.aggregate(parts, F.array().cast(_MESSAGES), append)
 
-    def message(texts: Column) -> Column:
-        return F.array(F.struct(turn["role"], texts)).cast(_MESSAGES)
+    def fold_batch(start: Column) -> Column:
+        return fold(F.transform(F.slice(turns, start, size), lambda turn: message(turn["role"], F.array(turn["text"]))))
 
-    extended = F.concat(F.slice(messages, 1, F.size(messages) - 1), message(F.array_append(last["texts"], turn["text"])))
-    return F.when(last["role"] == turn["role"], extended).otherwise(F.concat(messages, message(F.array(turn["text"]))))
+    size = F.sqrt(F.size(turns)).cast("int") + 1
+    return fold(F.transform(F.sequence(F.lit(1), F.size(turns), size), fold_batch))
 
 
 def _pieces(messages: Column, loss_role: str) -> Column:
