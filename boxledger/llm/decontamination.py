@@ -7,7 +7,7 @@ often as it occurs. The benchmark travels to the documents in bounded blocks, so
 
 Words are runs of letters and digits, compared without case. A copy of an item is therefore always found, however it is
 spaced, capitalised or punctuated. An edited copy is found if its fingerprint stays within the radius: at the default
-radius that is so for about 9 in 10 at similarity 0.8, and for over 99 in 100 from 0.9 on.
+radius that is so for about 98 in 100 at similarity 0.8, and for 999 in 1,000 from 0.86 on.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def find_benchmark_items(
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 13,
+    radius: int = 15,
     items_per_pass: int = ITEMS_PER_PASS,
     name: str = "matches",
 ) -> DataFrame:

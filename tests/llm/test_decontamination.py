@@ -31,7 +31,7 @@ def test_every_window_gets_the_majority_bits_of_its_hashes(lengths):
         assert np.array_equal(fingerprints, np.packbits(majorities).view(np.uint64))
 
 
-@pytest.mark.parametrize("radius", [0, 2, 3, 7, 13])
+@pytest.mark.parametrize("radius", [0, 2, 3, 7, 13, 15])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = random.Random(radius)
     stored = np.array([rng.getrandbits(64) for _ in range(150)] * 2, np.uint64)
@@ -58,7 +58,7 @@ def test_copies_are_found_anywhere_and_in_any_spelling(spark, items_per_pass):
     }
 
 
-@pytest.mark.parametrize(("words", "recall"), [(48, 0.0), (49, 0.85), (99, 0.98)])
+@pytest.mark.parametrize(("words", "recall"), [(48, 0.0), (49, 0.95), (99, 0.995)])
 def test_edited_copies_are_found_by_their_exact_similarity(spark, words, recall):
     items = [(number, prose(number, words)) for number in range(400)]
     docs = [(number, " ".join([*text.split()[:20], "edited", *text.split()[21:]])) for number, text in items]
