@@ -21,7 +21,7 @@ _SPACES = re.compile(b"   *")
 
 def text_bytes() -> Column:
     """The column `text` as UTF-8 bytes, empty where it is null."""
-    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
 
 
 def measure_texts(
