@@ -35,7 +35,12 @@ ship_with_tasks(__name__)
 
 _BOX = pa.struct({"object_no": pa.int32(), **dict.fromkeys(CORNERS, pa.string())})
 _TEXTS = pa.struct(
-    {"is_whole": pa.bool_(), **dict.fromkeys(SIDES, pa.string()), "names": pa.list_(pa.string()), "boxes": pa.list_(_BOX)}
+    {
+        "is_whole": pa.bool_(),
+        **dict.fromkeys(SIDES, pa.string()),
+        "names": pa.list_(pa.string()),
+        "boxes": pa.list_(_BOX),
+    }
 )
 
 

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from operator import or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +65,8 @@ def read_annotations(files: DataFrame) -> DataFrame:
     `problem` is null or the first of `malformed_xml`, `bad_coordinate` and `bad_size`. `width` and `height` are set
     if the file has a size and no problem. `boxes` holds the valid boxes in document order, and none if it is broken.
     """
-    return spread(files).select(*(name for name in files.columns if name != "xml_text"), _annotation_columns())
+    others = (name for name in files.columns if name != "xml_text")
+    return spread(files).select(*others, _annotation_columns(files.sparkSession.sparkContext))
 
 
 def box_texts(files: DataFrame) -> DataFrame:
@@ -108,8 +110,10 @@ def match_files(images: DataFrame, files: DataFrame, key: Sequence[str] = ("imag
     return existing.withColumn("rank", rank).where("rank = 1").select(*key, "candidate_no", *files.columns)
 
 
-@cache
-def _annotation_columns() -> Column:
+@lru_cache(maxsize=1)
+def _annotation_columns(context: SparkContext) -> Column:
+    """The expression is slow to build and its parser is bound to a context, so it is kept for that context."""
+
     def judge(content: Column) -> Column:
         has_bad_corner = F.exists(content["boxes"], lambda box: reduce(or_, map(F.isnull, corners(box))))
         breakage = F.when(content.isNull(), MALFORMED_XML).when(has_bad_corner, BAD_COORDINATE)

@@ -77,20 +77,39 @@ def breaks_row_rule(table: Table, rule: str) -> Column:
     return _any_fails(checks_for([rule], [table]))
 
 
+def faulty_keys(catalog: Catalog, rules: Sequence[str] = SCHEMA_RULES) -> DataFrame:
+    """The key values that are repeated or have no parent, each with its number of rows in every table."""
+    checks = checks_for([rule for rule in rules if rule in _KEY_RULES])
+    return _key_usage(catalog, checks).where(_any_fails(checks))
+
+
+def faulty_row_counts(catalog: Catalog, rules: Sequence[str] = SCHEMA_RULES) -> DataFrame:
+    """Each table's `row_count`, and its `faulty_rows`: those that break a rule on their own."""
+    row_rules = [rule for rule in rules if rule not in _KEY_RULES]
+    return union_all(
+        rows.select(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(_any_fails(checks_for(row_rules, [table]))).alias("faulty_rows"),
+        )
+        for table, rows in catalog.tables().items()
+    )
+
+
 def with_faults(catalog: Catalog, rules: Sequence[str] = SCHEMA_RULES) -> Catalog:
     """Add `faults` to every row: a (rule_name, column_name, value) for each check that it fails.
 
     Nulls break no rule but `not_null`, and a parent row counts as present whatever else is wrong with it.
     """
     key_checks = checks_for([rule for rule in rules if rule in _KEY_RULES])
-    faulty_keys = materialize(_key_usage(catalog, key_checks).where(_any_fails(key_checks))) if key_checks else None
+    at_fault = materialize(faulty_keys(catalog, rules)) if key_checks else None
 
     def judge(table: Table) -> DataFrame:
         rows = flagged = catalog.tables()[table]
         flags = {check: f"fails_{check.rule}_{check.column}" for check in key_checks if check.table is table}
         for column in dict.fromkeys(check.column for check in flags):
             on_column = [check for check in flags if check.column == column]
-            values = faulty_keys.where(_any_fails(on_column)).selectExpr(
+            values = at_fault.where(_any_fails(on_column)).selectExpr(
                 f"{'text' if table.is_text(column) else 'number'} AS {column}",
                 *(f"{check.failure} AS {flags[check]}" for check in on_column),
             )

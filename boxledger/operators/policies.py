@@ -75,7 +75,7 @@ class LastWins(ListMerge):
             last["label"].alias("class_label"),
             breed_name_of(last["relative_path"]).alias("breed_name"),
         )
-        return resolve_ids(per_synset, self.stored.breeds, "synset", "breed_id")
+        return resolve_ids(materialize(per_synset), self.stored.breeds, "synset", "breed_id")
 
     @cached_property
     def listed_images(self) -> DataFrame:

@@ -107,7 +107,8 @@ class Database:
         """The counts that `publish_changes` recorded under this id, if that load has committed."""
         if _LOADS not in self._existing_tables(spark):
             return None
-        query = f"(SELECT breed_count, image_count, box_count FROM {_LOADS} WHERE load_key = '{_load_key(load_id)}') one"
+        counts = "breed_count, image_count, box_count"
+        query = f"(SELECT {counts} FROM {_LOADS} WHERE load_key = '{_load_key(load_id)}') recorded"
         return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()
 
     def read_catalog(self, spark: SparkSession) -> Catalog:
@@ -157,13 +158,14 @@ class Database:
             raise ValueError(f"The database table {filled[0]} is not empty.")
         definitions = {table.name: self.table_definition(table) for table in TABLES}
         definitions[_LOADS] = [f"CREATE TABLE {_LOADS} ({_LOADS_LAYOUT})"]
-        self._execute(spark, (sql for name, creating in definitions.items() if name not in existing for sql in creating))
+        self._execute(spark, (sql for name in definitions if name not in existing for sql in definitions[name]))
 
     def _change_statements(self, table: Table, staging: Table) -> tuple[str, str, str]:
         """The delete, update and insert that apply a staging table, in SQL that needs no dialect."""
         key, *others = columns = [self._column(name) for name in table.columns]
         name, listed, having = table.name, ", ".join(columns), f"FROM {staging.name} WHERE effect ="
-        values = (f"{column} = (SELECT s.{column} FROM {staging.name} s WHERE s.{key} = {name}.{key})" for column in others)
+        of_same_key = f"FROM {staging.name} staged WHERE staged.{key} = {name}.{key}"
+        values = (f"{column} = (SELECT staged.{column} {of_same_key})" for column in others)
         return (
             f"DELETE FROM {name} WHERE {key} IN (SELECT {key} {having} {_DELETE})",
             f"UPDATE {name} SET {', '.join(values)} WHERE {key} IN (SELECT {key} {having} {_UPDATE})",

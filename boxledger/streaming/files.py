@@ -41,7 +41,8 @@ def start_annotation_load(
 
     def load(draft: Draft, batch: DataFrame) -> None:
         with cached(read_annotations(batch)) as read:
-            named = narrow_to_batch(images, without_suffixes("relative_path"), read, without_suffixes("annotation_path"))
+            image_name, file_name = without_suffixes("relative_path"), without_suffixes("annotation_path")
+            named = narrow_to_batch(images, image_name, read, file_name)
             _IMAGE_FILES.add(draft, offers(read, named))
 
     files = files_below(annotation_files, root).select("annotation_path", "xml_text")

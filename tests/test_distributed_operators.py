@@ -129,7 +129,8 @@ def test_overlap_groups_follow_chains_of_any_length(spark, crowd_limit):
 @pytest.mark.parametrize("crowd_limit", [1, 10_000])
 def test_boxes_whose_areas_only_just_fit_64_bits_overlap(spark, crowd_limit):
     side = 3 * 10**9
-    boxes = frame(spark, "bounding_boxes", [(no, 1, shift, 0, side + shift, side, "a") for no, shift in enumerate([0, 0, 10**9])])
+    rows = [(no, 1, shift, 0, side + shift, side, "manual") for no, shift in enumerate([0, 0, 10**9])]
+    boxes = frame(spark, "bounding_boxes", rows)
     pairs = overlap_pairs(boxes, crowd_limit).select("bbox_id_a", "bbox_id_b", "overlap")
     assert_same_rows(pairs, [(0, 1, 1.0), (0, 2, 0.5), (1, 2, 0.5)])
     assert tuples(overlap_groups(boxes, crowd_limit).select("box_count")) == [(3,)]
@@ -139,7 +140,7 @@ def test_boxes_whose_areas_only_just_fit_64_bits_overlap(spark, crowd_limit):
     ("count", "least_side", "outliers"),
     [(5000, 970, 0), (5000, 950, 0), (300, 1, 3), *((count, 1, 0) for count in (1, 2, 8, 10, 13, 20))],
 )
-def test_shape_clusters_beat_the_even_grid_on_tight_crops_few_boxes_and_outliers(spark, tmp_path, count, least_side, outliers):
+def test_shape_clusters_are_never_worse_than_the_even_grid(spark, tmp_path, count, least_side, outliers):
     rng = random.Random(count)
     sides = [[rng.randint(least_side, 10**9 if no < outliers else 1000) for _ in range(2)] for no in range(count)]
     boxes = [(no, 1, 0, 0, *corner, "manual") for no, corner in enumerate(sides)]

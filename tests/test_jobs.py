@@ -66,7 +66,8 @@ def test_the_rows_with_missing_values_are_saved_with_their_faults(spark, data, o
         faults = ((row, [name for name in table.required if row[name] is None]) for row in rows.collect())
         expected = [(*row, names) for row, names in faults if names]
         assert expected
-        assert_same_rows(saved.where(saved.table_name == table.name).select(*table.columns, "faults.column_name"), expected)
+        own_rows = saved.where(saved.table_name == table.name)
+        assert_same_rows(own_rows.select(*table.columns, "faults.column_name"), expected)
 
 
 def test_merging_an_export_keeps_stored_rows_and_merging_it_again_changes_nothing(spark, data, output):

@@ -210,7 +210,8 @@ def test_a_merge_that_would_break_a_constraint_publishes_nothing(spark, output,
     with pytest.raises(load.LoadRefused, match=cause):
         load.merge_load(deliveries(spark), annotation_files(spark), output, stored=catalog_of(spark, **stored))
     assert TableSet(spark, output).latest() is None
-    assert TableSet(spark, load.quarantine_of(output)).current().names == [load.QUARANTINED_ROWS, load.QUARANTINED_FILES]
+    quarantine = TableSet(spark, load.quarantine_of(output)).current()
+    assert quarantine.names == [load.QUARANTINED_ROWS, load.QUARANTINED_FILES]
 
 
 def test_refused_loads_show_no_images_or_the_stored_ones(spark, tmp_path):
