@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxledger.llm.columns import prefix_sums
+
 RELATIVE_ERROR = 0.005
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 _ZERO_BUCKET = -(2**31)
@@ -31,16 +33,12 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """(keys..., count, a column per named fraction): the lowest value that so large a share of the values reach."""
-    buckets = Window.partitionBy(*keys).orderBy("bucket")
-    ranked = sketches.withColumns(
-        {
-            "up_to": F.sum("count").over(buckets),
-            "of_all": F.sum("count").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    middle = F.pow(F.lit(_GROWTH), F.col("bucket")) * (2 / (1 + _GROWTH))
-    estimates = (
-        F.min(F.when(F.col("up_to") >= fraction * F.col("of_all"), middle)).alias(name)
-        for name, fraction in fractions.items()
-    )
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *estimates)
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    gathered = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
+
+    def estimate(fraction: float) -> Column:
+        passed = F.size(F.filter("running_counts", lambda running: running < fraction * F.col("count")))
+        return F.pow(F.lit(_GROWTH), F.col("buckets")[passed]["bucket"]) * (2 / (1 + _GROWTH))
+
+    summed = gathered.withColumn("running_counts", prefix_sums(F.col("buckets.count")))
+    return summed.select(*keys, "count", *(estimate(fraction).alias(name) for name, fraction in fractions.items()))
