@@ -5,9 +5,10 @@ Texts are reduced to fingerprints where they are scanned. Distinct fingerprints
 
 Copies collapse to one fingerprint before any search. A crowded bucket is cut into blocks that are joined pairwise in
 many tasks, and a task passes on a spanning forest of its links, not the links, so no step emits all pairs of a group.
-Two unrelated fingerprints meet about once in 15,000 times, which costs one XOR and no row. The members of
-a bucket too full even for blocks meet instead at their midpoints: the 2,081 values within two bits of each, for a
-distance of four. That is exact too, and bounds the work per fingerprint however large a group of near copies grows.
+Two unrelated fingerprints meet about once in 15,000 times, which costs one XOR and no row.
+
+The members of a bucket too full even for blocks meet instead at their midpoints: for a distance of four, the 2,081
+values within two bits of each. That is exact too, and bounds the work per fingerprint however large a group grows.
 """
 
 from __future__ import annotations
@@ -65,8 +66,9 @@ def drop_near_duplicates(
     identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text_hash"))
     rows = materialize(docs.select(simhash(shingle_words).alias("fingerprint"), identity.alias("first")))
     keepers = materialize(_smallest_reachable(rows, max_distance, block_size).select("first").distinct())
+    # As text, the identity has one type on both sides, so the join and the removal of repeats share their shuffle.
     name = unused_name(docs)
-    kept = docs.withColumn(name, identity).join(keepers.toDF(name), name, "left_semi")
+    kept = docs.withColumn(name, identity.cast("string")).join(keepers.selectExpr(f"string(first) AS {name}"), name)
     return kept.dropDuplicates([name]).drop(name)
 
 
