@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.llm.columns import let, prefix_sums
-from boxledger.workspace import materialize
+from boxledger.operators.ordering import ordered_blocks, running_totals
+from boxledger.workspace import materialize, materialize_counted
 
 BEGIN, END, ROLE_BEGIN, ROLE_END, NEXT_TURN = "<s>", "</s>", "[ROLE]", "[/ROLE]", "[NEXT]"
 # The template's own markers, and those that common tokenizers and instruction formats reserve.
@@ -34,16 +35,17 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_p
     """(conv_id, example, text, loss_spans) from rows of (conv_id, turn, role, text).
 
     `loss_spans` holds the (start, end) of every turn of `loss_role`, in code points from 0 with the end exclusive.
-    Each `turns_per_example` turn numbers make one `example`, so that a conversation of millions of turns is shared
-    among tasks and no turn is lost; an ordinary conversation is the single example 0.
+    A conversation is the single `example` 0, however its turns are numbered. One of more than `turns_per_example` rows
+    goes on in further examples of that size, so that millions of turns are shared among tasks and none is lost.
 
-    A null role or text is empty. Turns without a number come first, in example 0. Ties in `turn` are ordered by role,
-    then text, and repeated rows all stay. Rows with a null `conv_id` form one conversation. Other columns are
-    ignored, and an empty table gives an empty result.
+    A null role or text is empty. Turns without a number come first. Ties in `turn` are ordered by role, then text, and
+    repeated rows all stay. Rows with a null `conv_id` form one conversation. Other columns are ignored, and an empty
+    table gives an empty result.
     """
-    example = F.expr(f"greatest(turn, 0) div {int(turns_per_example)}").alias("example")
+    if turns_per_example < 1:
+        raise ValueError("turns_per_example must be positive.")
     turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    collected = turns.groupBy("conv_id", example).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    collected = _collect_examples(turns.select("conv_id", turn.alias("turn")), int(turns_per_example))
 
     messages = _merge_turns(F.col("turns"))
     laid_out = collected.select("conv_id", "example", _pieces(messages, loss_role).alias("pieces"))
@@ -96,7 +98,7 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     read = F.struct("example", lines.alias("lines"), read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"))
     # Only conversations of several examples are shuffled again.
     long_ids = materialize(examples.where("example > 0").selectExpr("conv_id AS long_id").distinct())
-    short, long = (examples.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
+    short, long = _short_and_long(examples, long_ids)
     gathered = F.sort_array(F.collect_list(read)).alias("examples"), F.sum(F.length("text")).alias("formatted_chars")
     singles = short.select("conv_id", F.array(read), F.length("text"))
     conversations = long.groupBy("conv_id").agg(*gathered).union(singles)
@@ -121,6 +123,41 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"({_TO_ESCAPE})\\", "$1")
 
 
+def _short_and_long(rows: DataFrame, long_ids: DataFrame) -> list[DataFrame]:
+    return [rows.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi")]
+
+
+def _collect_examples(rows: DataFrame, size: int) -> DataFrame:
+    """(conv_id, example, turns), with at most `size` turns in order. Only longer conversations have to be ranked."""
+
+    def collect_whole(short: DataFrame) -> DataFrame:
+        turns = F.sort_array(F.collect_list("turn")).alias("turns")
+        return short.groupBy("conv_id").agg(F.lit(0).cast("long").alias("example"), turns)
+
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids, count = materialize_counted(lengths.where(F.col("count") > size).select("long_id"))
+    if not count:
+        return collect_whole(rows)
+    short, long = _short_and_long(rows, long_ids)
+    return collect_whole(short).union(_collect_in_parts(long, size))
+
+
+def _collect_in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Cut conversations after every `size` turns. Repeated rows travel as one, with their number of `copies`."""
+    # Inside a struct, a null id joins like any other.
+    distinct = rows.groupBy(F.struct("conv_id").alias("conversation"), "turn").count()
+    blocks = ordered_blocks(distinct, ["conversation", "turn"])
+    ranked = running_totals(blocks, ["conversation"], "turn", {"turns": "count"})
+
+    # A row's copies take the places from `first` to before `end`, which may lie in several examples.
+    placed = ranked.selectExpr("conversation.conv_id", "turn", "running_turns - count AS first", "running_turns AS end")
+    dealt = placed.withColumn("example", F.explode(F.expr(f"sequence(first div {size}, (end - 1) div {size})")))
+    copies = F.expr(f"int(least(end, (example + 1) * {size}) - greatest(first, example * {size}))").alias("copies")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", copies)))
+    turns = F.flatten(F.transform(in_order, lambda row: F.array_repeat(row["turn"], row["copies"])))
+    return dealt.groupBy("conv_id", "example").agg(turns.alias("turns"))
+
+
 def _merge_turns(turns: Column) -> Column:
     """Fold turns into messages. Each step copies its array, so n turns are folded in √n batches, and then those."""
 
