@@ -44,6 +44,19 @@ def test_a_very_long_conversation_is_formatted_in_parts(spark):
     assert (sum(counts), max(counts)) == (50_000, 1024)
 
 
+@pytest.mark.parametrize(("turn", "text"), [("null", "'hi' || id"), ("id % 3", "'hi'")])
+def test_unnumbered_and_repeated_turns_fill_parts_of_the_same_size(spark, like_a_cluster, turn, text):
+    columns = "bigint(null) AS conv_id", f"bigint({turn}) AS turn", "'user' AS role", f"{text} AS text"
+    examples = format_conversations(spark.range(10_500).selectExpr(*columns)).collect()
+    assert sorted((row.example, row.text.count("hi")) for row in examples) == [*enumerate([1024] * 10 + [260])]
+
+
+def test_widely_spaced_turn_numbers_stay_in_one_example(spark):
+    turns = [(1, 5000, "user", "a"), (1, 10**12, "user", "b"), (1, 2**63 - 1, "assistant", "c")]
+    (row,) = format_conversations(corpus.documents(spark, turns, TURNS)).collect()
+    assert (row.example, row.text) == (0, "<s>[ROLE]user[/ROLE]a[NEXT]b</s><s>[ROLE]assistant[/ROLE]c</s>")
+
+
 def test_the_plan_is_native_and_loses_nothing(spark):
     examples = plans.chat_examples(spark, corpus.sample_folder())
     assert not re.search("Python|Arrow", physical_plan(examples)) and physical_plan(examples).count("Exchange") == 1
