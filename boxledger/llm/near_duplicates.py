@@ -66,10 +66,11 @@ def drop_near_duplicates(
     identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text_hash"))
     rows = materialize(docs.select(simhash(shingle_words).alias("fingerprint"), identity.alias("first")))
     keepers = materialize(_smallest_reachable(rows, max_distance, block_size).select("first").distinct())
-    # As text, the identity has one type on both sides, so the join and the removal of repeats share their shuffle.
+    # Repeats go first, so a task sends on one row however often it has it. As text, the identity has one type on both
+    # sides, which lets the join use the same shuffle.
     name = unused_name(docs)
-    kept = docs.withColumn(name, identity.cast("string")).join(keepers.selectExpr(f"string(first) AS {name}"), name)
-    return kept.dropDuplicates([name]).drop(name)
+    distinct = docs.withColumn(name, identity.cast("string")).dropDuplicates([name])
+    return distinct.join(keepers.selectExpr(f"string(first) AS {name}"), name).drop(name)
 
 
 def simhash(shingle_words: int = 4) -> Column:

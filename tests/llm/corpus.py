@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support.tables import physical_plan
+
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
@@ -50,10 +52,21 @@ def odd_rows() -> list[tuple]:
     return [*rows, (None, prose(4, 80)), (2**63 - 1, prose(5, 60))]
 
 
+def with_a_hot_row(spark: SparkSession) -> DataFrame:
+    """Documents 0 to 9 with unrelated texts, of which the last is repeated 5,000 times."""
+    return spark.range(5009).selectExpr("least(id, 9) AS doc_id", "sha2(string(least(id, 9)), 512) AS text")
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_COLUMNS))
 
 
+def is_reduced_before_its_first_shuffle(result: DataFrame) -> bool:
+    """Whether every branch of the plan that starts at `spark.range` meets a partial aggregate before any exchange."""
+    *branches, _ = physical_plan(result).split("Range (")
+    return bool(branches) and all("partial_" in branch.rpartition("Exchange")[2] for branch in branches)
+
+
 def sample_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
