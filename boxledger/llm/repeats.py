@@ -57,7 +57,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, pieces_per_part: int =
     width = shuffle_partitions(docs.sparkSession)
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     # Every use of the texts reads this one shuffle, and whatever is joined to them is dealt out in the same way.
-    texts = rows.repartition(width, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
+    texts = rows.groupBy("doc_id").agg(F.max("text").alias("text"))
 
     def beside_texts(found: DataFrame, name: str, *fields: str) -> DataFrame:
         return texts.join(found.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias(name)), "doc_id", "left")

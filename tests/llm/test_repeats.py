@@ -12,6 +12,7 @@ import pytest
 from boxledger.llm import plans
 from boxledger.llm.repeats import remove_repeats
 from boxledger.llm.suffix_sort import BASE, sort_suffixes
+from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows, prose, sample_folder, sample_rows, with_clashing_columns
 from tests.support.tables import assert_same_rows, physical_plan
 
@@ -64,6 +65,12 @@ def test_odd_rows_copies_and_a_hot_passage_lose_exactly_their_repeats(spark, pie
     assert cleaned(with_clashing_columns(documents(spark, rows)), 100, pieces_per_part) == brute_force(rows, 100)
 
 
+def test_a_much_repeated_row_is_not_gathered_in_one_task(spark, like_a_cluster):
+    result = remove_repeats(corpus.with_a_hot_row(spark))
+    assert corpus.is_reduced_before_its_first_shuffle(result)
+    assert sorted(row[:3] for row in result.collect()) == [(doc_id, 128, []) for doc_id in range(10)]
+
+
 def test_the_plan_covers_every_document_and_shuffles_the_texts_once(spark):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
