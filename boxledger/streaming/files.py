@@ -20,8 +20,9 @@ from boxledger.operators.annotation_files import (
     read_annotations,
 )
 from boxledger.operators.merge import greatest_per_key, sums_per_key
+from boxledger.operators.screening import screen
 from boxledger.sinks.versions import Draft
-from boxledger.streaming.runner import MergedTable, cached, narrow_to_batch, start_stream
+from boxledger.streaming.runner import MergedTable, cached, start_stream
 
 _IMAGE_FILES = MergedTable("image_annotations", greatest_per_key(["image_id"], by="-candidate_no"))
 _ARRIVALS = MergedTable("annotation_arrivals", sums_per_key(["modified_date", "class_folder"]))
@@ -42,7 +43,7 @@ def start_annotation_load(
     def load(draft: Draft, batch: DataFrame) -> None:
         with cached(read_annotations(batch)) as read:
             image_name, file_name = without_suffixes("relative_path"), without_suffixes("annotation_path")
-            named = narrow_to_batch(images, image_name, read, file_name)
+            named = screen(images, image_name, read, file_name)
             _IMAGE_FILES.add(draft, offers(read, named))
 
     files = files_below(annotation_files, root).select("annotation_path", "xml_text")

@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from boxledger.functions.paths import annotation_candidates, without_suffixes
 from boxledger.operators.annotation_files import ROOT_FOLDERS, files_below
 from boxledger.operators.entries import to_entries
+from boxledger.operators.screening import screen
 from boxledger.session import concurrently
 from boxledger.sinks.versions import Draft, TableSet
-from boxledger.streaming.runner import MergedTable, cached, narrow_to_batch, start_stream
+from boxledger.streaming.runner import MergedTable, cached, start_stream
 
 _ENTRY = ["shard_id", "split", "pos"]
 _DAY = timedelta(days=1) // timedelta(microseconds=1)
@@ -57,7 +58,7 @@ def start_annotation_lag(
     def match(draft: Draft, batch: DataFrame) -> None:
         with cached(batch):
             nearby = draft.read(_ARRIVED.name).where(F.col("day").isin(_days_in_reach(batch, reach)))
-            earlier = narrow_to_batch(nearby, name, batch, name)
+            earlier = screen(nearby, name, batch, name)
             matches = _timely(batch, batch.unionByName(earlier), reach).unionByName(_timely(earlier, batch, reach))
             concurrently(batch.sparkSession, lambda: _ARRIVED.add(draft, batch), lambda: _MATCHES.add(draft, matches))
 

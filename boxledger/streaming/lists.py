@@ -16,9 +16,10 @@ from boxledger.functions.paths import file_name_of, synset_of
 from boxledger.operators.entries import to_entries
 from boxledger.operators.merge import greatest_per_key
 from boxledger.operators.policies import splits_by_path
+from boxledger.operators.screening import screen
 from boxledger.schema import SPLITS, TRAIN
 from boxledger.sinks.versions import Draft
-from boxledger.streaming.runner import MergedTable, cached, narrow_to_batch, start_stream
+from boxledger.streaming.runner import MergedTable, cached, start_stream
 
 
 def _merge_positions(words: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def start_new_images(list_rows: DataFrame, stored: Catalog, output: str, every:
     def announce(draft: Draft, batch: DataFrame) -> None:
         known = stored.images.select("relative_path").union(draft.read(_NEW_IMAGES.name).select("relative_path"))
         with cached(batch.distinct()) as listed:
-            known = narrow_to_batch(known, F.col("relative_path"), listed, F.col("relative_path"))
+            known = screen(known, F.col("relative_path"), listed, F.col("relative_path"))
             _NEW_IMAGES.add(draft, describe(listed.join(known, "relative_path", "left_anti")))
 
     paths = to_entries(list_rows).select("relative_path")

@@ -12,12 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from boxledger.operators.screening import screen
 from boxledger.plans import streams
 from boxledger.plans.directory import all_plans
 from boxledger.sinks.versions import Draft, TableSet
 from boxledger.sources.tables import stream_table
 from boxledger.streaming import lists
-from boxledger.streaming.runner import MergedTable, narrow_to_batch
+from boxledger.streaming.runner import MergedTable
 from tests.support.awkward import awkward_tables
 from tests.support.tables import (
     COLUMNS,
@@ -123,7 +124,7 @@ def test_a_batch_shuffles_neither_the_catalog_nor_the_history(
 
 def test_narrowing_keeps_every_key_of_the_batch_and_hardly_any_other(spark):
     history, batch = spark.range(200_000), spark.range(0, 400_000, 100)
-    kept = {row.id for row in narrow_to_batch(history, F.col("id"), batch, F.col("id")).collect()}
+    kept = {row.id for row in screen(history, F.col("id"), batch, F.col("id")).collect()}
     assert kept >= set(range(0, 200_000, 100)) and len(kept) < 2050
 
 
