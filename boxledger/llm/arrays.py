@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -24,6 +24,19 @@ def chunks_of(values: pa.Array, chunk_bytes: int) -> Iterator[slice]:
         yield from (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 
 
+def bundles[Item](items: Iterable[Item], least: int, size: Callable[[Item], int] = len) -> Iterator[list[Item]]:
+    """Consecutive items in lists that end as soon as their sizes add up to `least`."""
+    waiting, total = [], 0
+    for item in items:
+        waiting.append(item)
+        total += size(item)
+        if total >= least:
+            yield waiting
+            waiting, total = [], 0
+    if waiting:
+        yield waiting
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """For each position, whether it is the first or any key differs from the position before."""
     starts = np.zeros(len(keys[0]), bool)
@@ -52,7 +65,29 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of `width` consecutive hashes, which depends on their order."""
+    windows = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+    for place, factor in enumerate(scramble(np.arange(1, width + 1, dtype=np.uint64)) | 1):
+        windows += hashes[place : place + len(windows)] * factor
+    return scramble(windows)
+
+
 def bit_flips(width: int, most: int) -> np.ndarray:
     """Every mask of `width` bits in which at most `most` are set."""
     chosen = (bits for count in range(most + 1) for bits in combinations([1 << bit for bit in range(width)], count))
     return np.fromiter(map(sum, chosen), np.uint64).view(np.int64)
+
+
+def spanning_forest(links: np.ndarray) -> pa.RecordBatch:
+    """Replace links, a 2 x n array, by one from each node to the smallest that it reaches."""
+    nodes = np.unique(links)
+    ends, roots = np.searchsorted(nodes, links), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = roots != np.arange(len(nodes))
+    return pa.record_batch({"one": nodes[roots[moved]], "other": nodes[moved]})

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from boxledger.frames import shuffle_partitions, union_all
 from boxledger.llm import golay
-from boxledger.llm.arrays import bit_flips, ranges
+from boxledger.llm.arrays import bit_flips, ranges, spanning_forest
 from boxledger.llm.columns import unused_name
 from boxledger.llm.texts import Words, measure_texts
 from boxledger.operators.components import connected_components
@@ -166,10 +166,10 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
             waiting.append(links)
             size += links.shape[1] + 1
             if size >= _COMPARISONS_AT_ONCE:
-                yield _spanning_forest(np.hstack(waiting))
+                yield spanning_forest(np.hstack(waiting))
                 waiting, size = [], 0
     if waiting:
-        yield _spanning_forest(np.hstack(waiting))
+        yield spanning_forest(np.hstack(waiting))
 
 
 def _close_pairs(ones: pa.ListArray, others: pa.ListArray, max_distance: int) -> Iterator[np.ndarray]:
@@ -187,17 +187,3 @@ def _close_pairs(ones: pa.ListArray, others: pa.ListArray, max_distance: int) ->
             distances = np.bitwise_count(differences.view(np.uint64))
             row, column = np.divmod(np.flatnonzero((distances <= max_distance) & (distances > 0)), width)
             yield np.stack([one[row], one[row] ^ differences[row, column]])
-
-
-def _spanning_forest(links: np.ndarray) -> pa.RecordBatch:
-    """Replace links, a 2 x n array, by one from each node to the smallest that it reaches."""
-    nodes = np.unique(links)
-    ends, roots = np.searchsorted(nodes, links), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    moved = roots != np.arange(len(nodes))
-    return pa.record_batch({"one": nodes[roots[moved]], "other": nodes[moved]})

@@ -44,3 +44,31 @@ joined AS (
 SELECT conv_id, n_turns, sha256(lines) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256
 FROM joined
 """
+
+JACCARD_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT one.doc_id, other.doc_id AS other_id FROM sized one JOIN sized other USING (shingle)
+    WHERE one.doc_id <> other.doc_id GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS first FROM documents
+    UNION SELECT other_id, first FROM reached JOIN links USING (doc_id) WHERE first < other_id
+)
+SELECT doc_id, size AS n_shingles, (SELECT min(first) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes
+"""
