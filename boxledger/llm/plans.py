@@ -1,7 +1,7 @@
 """Each operator with its production settings, as a function of (spark, data_dir).
 
-The folder holds the Parquet tables `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `benchmark`
-(item_id, text) and `conversations` (conv_id, turn, role, text). Every plan returns a row per document or conversation.
+The folder holds the Parquet tables `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
+`benchmark` (item_id, text) and `conversations` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.llm import chat, decontamination, mixing, quality_classifier, quality_rules, secret_scan, sharding
+from boxledger.llm.jaccard_join import similarity_groups
+from boxledger.llm.merkle import build_manifest
 from boxledger.llm.near_duplicates import near_duplicate_groups
+from boxledger.llm.prefix_trie import build_trie
 from boxledger.llm.repeats import remove_repeats
 from boxledger.llm.texts import text_bytes
 from boxledger.llm.token_counts import count_tokens
@@ -114,3 +117,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
         F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
     )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's five-word shingles, its links at a similarity of 0.8, and the first document that they reach."""
+    return similarity_groups(read(spark, data_dir, "documents"), shingle_words=5, min_percent=80)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with the tokens that sharing it and its sequels would save."""
+    return build_trie(read(spark, data_dir, "conversations")).nodes
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in the corpus's Merkle tree, with the witness that leads from there to the root."""
+    return build_manifest(read(spark, data_dir, "documents"))

@@ -16,6 +16,7 @@ from tests.support.tables import physical_plan
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
+TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 
 ODD_TEXTS = [
     *(None, "", " \t\n\v\f\r", "a", "Two words", "Three little\twords", "\0", "x" * 5000, "ab " * 3000),
@@ -27,6 +28,7 @@ CLASHING_COLUMNS = (
     *("slot", "shard", "score", "predicted", "probability", "sampled", "n_tokens", "topic", "fingerprint", "first"),
     *("component_id", "matches", "secrets", "key", "id", "names", "block", "count", "kept", "n_words", "digest"),
     *("document", "quality", "label", "item_id", "value_0", "_own", "_OWN_slot", "with.dot", "with space"),
+    *("set_id", "node", "size", "owner", "place", "number", "depth", "leaf", "root", "entry", "bitmap_word"),
 )
 
 
