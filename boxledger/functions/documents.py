@@ -11,7 +11,7 @@
 The top element may have any name. Only direct children count, and of repeated elements the first one, except that
 every `object` is read. Each public function gives null for text that is not exactly one well-formed document.
 
-A load reads the usual documents in the JVM (see `plain_documents`). All others go in Arrow batches to a conforming XML
+The usual documents are read in the JVM (see `plain_documents`). All others go in Arrow batches to a conforming XML
 parser. Spark's `from_xml` is none: it ignores what follows the top element, refuses a document's own entities, and
 returns escaped markup and child elements alike. External entities are never fetched.
 """
@@ -19,6 +19,7 @@ returns escaped markup and child elements alike. External entities are never fet
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from boxledger.functions.numbers import truncated_number
-from boxledger.functions.plain_documents import is_plain, plain_content
+from boxledger.functions.plain_documents import is_plain, plain_box_texts, plain_content, plain_object_names
 from boxledger.schema import CORNERS, SIDES
 from boxledger.session import ship_with_tasks
 
@@ -50,8 +51,7 @@ def content_of(xml: Column) -> Column:
     `size` has `width` and `height`, and is null if either is missing or empty. `boxes` has `object_no` and the corners
     of every object with a box, in document order; a missing corner is 0. Any value that is not a number is null.
     """
-    unusual = _texts_of(F.when(~is_plain(xml), xml))
-    return F.when(unusual.isNotNull(), _numbers(unusual)).when(xml.isNotNull(), plain_content(xml))
+    return _plain_or_parsed(xml, plain_content, _numbers)
 
 
 def parsed_content(xml: Column) -> Column:
@@ -61,12 +61,19 @@ def parsed_content(xml: Column) -> Column:
 
 def box_texts_of(xml: Column) -> Column:
     """`object_no` and each `<corner>_text` of every object with a box: trimmed, and null if the element is missing."""
-    return _boxes(_texts_of(xml), lambda text, name: _trim(text).alias(f"{name}_text"))
+    trimmed = partial(_boxes, read_corner=lambda text, name: _trim(text).alias(f"{name}_text"))
+    return _plain_or_parsed(xml, plain_box_texts, trimmed)
 
 
 def object_names_of(xml: Column) -> Column:
     """Every object's trimmed name, which is empty if it has none."""
-    return F.transform(_texts_of(xml)["names"], _trim)
+    return _plain_or_parsed(xml, plain_object_names, lambda texts: F.transform(texts["names"], _trim))
+
+
+def _plain_or_parsed(xml: Column, plain: Callable[[Column], Column], parsed: Callable[[Column], Column]) -> Column:
+    """What `plain` reads from a plain document, and what `parsed` makes of the parser's texts for any other."""
+    unusual = _texts_of(F.when(~is_plain(xml), xml))
+    return F.when(unusual.isNotNull(), parsed(unusual)).when(xml.isNotNull(), plain(xml))
 
 
 def _numbers(texts: Column) -> Column:

@@ -56,8 +56,24 @@ def plain_content(xml: Column) -> Column:
     def numbers(name: str) -> Column:
         return F.regexp_extract_all(xml, F.lit(rf"<{name}>\s*+([+-]?\d++)")).cast("array<bigint>").alias(name)
 
+    size = F.get(F.arrays_zip(*map(numbers, SIDES)), 0)
+    return F.struct(size.alias("size"), _numbered_boxes({name: numbers(name) for name in CORNERS}).alias("boxes"))
+
+
+def plain_box_texts(xml: Column) -> Column:
+    """What `documents.box_texts_of` gives, for a document that `is_plain`."""
+    patterns = {f"{name}_text": rf"<{name}>\s*+([^<\s]++)" for name in CORNERS}
+    return _numbered_boxes({name: F.regexp_extract_all(xml, F.lit(pattern)) for name, pattern in patterns.items()})
+
+
+def plain_object_names(xml: Column) -> Column:
+    """What `documents.object_names_of` gives, for a document that `is_plain`. Its names all come before their box."""
+    names = F.regexp_extract_all(xml, F.lit(r"(?s)<object>.*?(?:<name>([^<]*+)|<bndbox>)"))
+    return F.transform(names, lambda name: F.trim(name))
+
+
+def _numbered_boxes(corners: dict[str, Column]) -> Column:
     def numbered(box: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("object_no"), *(box[name].alias(name) for name in CORNERS))
+        return F.struct((index + 1).alias("object_no"), *(box[name].alias(name) for name in corners))
 
-    size = F.get(F.arrays_zip(*map(numbers, SIDES)), 0)
-    return F.struct(size.alias("size"), F.transform(F.arrays_zip(*map(numbers, CORNERS)), numbered).alias("boxes"))
+    return F.transform(F.arrays_zip(*(values.alias(name) for name, values in corners.items())), numbered)
