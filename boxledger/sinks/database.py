@@ -13,7 +13,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ _WRITE_ATTEMPTS = 3
 # The table in which each load records its counts, under the SHA-256 of its id.
 _LOADS = "catalog_loads"
 _LOADS_LAYOUT = "load_key CHAR(64) NOT NULL PRIMARY KEY, breed_count BIGINT, image_count BIGINT, box_count BIGINT"
+_OWN_TABLES = (*(table.name for table in TABLES), _LOADS)
 # What a staged row does to its table.
 _INSERT, _UPDATE, _DELETE = range(3)
 
@@ -112,7 +114,7 @@ class Database:
         return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()
 
     def read_catalog(self, spark: SparkSession) -> Catalog:
-        """The four tables, each read in parallel by ranges of its primary key. One that doesn't exist is empty."""
+        """The four tables, each read in parallel between its `key_quantiles`. One that doesn't exist is empty."""
         existing = self._existing_tables(spark)
 
         def read(table: Table) -> DataFrame:
@@ -120,6 +122,44 @@ class Database:
 
         return Catalog(*concurrently(spark, *(partial(read, table) for table in TABLES)))
 
+    def define_view(self, spark: SparkSession, name: str, query: str, replace_existing: bool = False) -> None:
+        """Store a view. One that has the name already is kept, unless it is to be replaced."""
+        exists = name in self._existing_tables(spark, [name], "WHERE 1 = 0")
+        if replace_existing or not exists:
+            self._execute(spark, [*([f"DROP VIEW {name}"] if exists else []), f"CREATE VIEW {name} AS {query}"])
+
+    def read_view(self, spark: SparkSession, name: str) -> DataFrame:
+        """The rows of a view, which the database works out once and one task reads."""
+        return spark.read.jdbc(self.url, name, properties={**_TRANSFER_OPTIONS, **self.properties})
+
+    def key_quantiles(self, spark: SparkSession, table: Table) -> list[int]:
+        """Rising keys that cut a table into at most `connections` ranges, none a quarter larger than its share.
+
+        The fullest range of keys is halved until all are small. The database counts them on its primary key's index,
+        in SQL that needs no dialect, and no row is read.
+        """
+        key = self._column(table.key)
+        with self.connect(spark) as connection, closing(connection.createStatement()) as probe:
+
+            def measure(condition: str) -> tuple[int, int, int]:
+                found = probe.executeQuery(f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table.name} {condition}")
+                found.next()
+                return found.getLong(1), found.getLong(2), found.getLong(3)
+
+            ranges = [measure("")]
+            total = ranges[0][0]
+            while (fullest := max(ranges))[0] > max(total // (4 * self.connections), 1):
+                ranges.remove(fullest)
+                _, lowest, highest = fullest
+                halves = (lowest, (lowest + highest) // 2), ((lowest + highest) // 2 + 1, highest)
+                ranges += [measure(f"WHERE {key} BETWEEN {first} AND {last}") for first, last in halves]
+
+        starts, passed = {}, 0
+        for count, lowest, _ in sorted(ranges, key=itemgetter(1)):
+            starts.setdefault(passed * self.connections // max(total, 1), lowest)
+            passed += count
+        return list(starts.values())[1:]
+
     def table_definition(self, table: Table) -> list[str]:
         """The statements that create a table with its constraints and lookup indexes.
 
@@ -142,14 +182,16 @@ class Database:
         properties.putAll(dict(self.properties))
         return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _existing_tables(self, spark: SparkSession) -> dict[str, bool]:
-        """Each of the library's tables that the database has, and whether it has any row."""
+    def _existing_tables(
+        self, spark: SparkSession, names: Sequence[str] = _OWN_TABLES, condition: str = ""
+    ) -> dict[str, bool]:
+        """Each of the named tables that the database has, and whether it has any row that meets the condition."""
         found = {}
         with self.connect(spark) as connection, closing(connection.createStatement()) as probe:
             probe.setMaxRows(1)
-            for name in (*(table.name for table in TABLES), _LOADS):
+            for name in names:
                 with suppress(Py4JJavaError):
-                    found[name] = probe.executeQuery(f"SELECT 1 FROM {name}").next()
+                    found[name] = probe.executeQuery(f"SELECT 1 FROM {name} {condition}").next()
         return found
 
     def _prepare_tables(self, spark: SparkSession, may_have_rows: bool) -> None:
@@ -187,10 +229,10 @@ class Database:
                 _log.warning("Writing %s failed; trying again with the rows that it still lacks.", table.name)
 
     def _read(self, spark: SparkSession, table: Table) -> DataFrame:
-        name, key, options = table.name, self._column(table.key), {**_TRANSFER_OPTIONS, **self.properties}
-        extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}) extremes"
-        lowest, highest = spark.read.jdbc(self.url, extremes, properties=options).first()
-        rows = spark.read.jdbc(self.url, name, key, lowest or 0, highest or 0, self.connections, properties=options)
+        key, options = self._column(table.key), {**_TRANSFER_OPTIONS, **self.properties}
+        bounds = [-(2**63), *self.key_quantiles(spark, table), 2**63]
+        ranges = [f"{key} BETWEEN {start} AND {end - 1}" for start, end in pairwise(bounds)]
+        rows = spark.read.jdbc(self.url, table.name, predicates=ranges, properties=options)
         typed = (rows[self._column(column)].cast(kind).alias(column) for column, kind in table.columns.items())
         return rows.select(*typed)
 
