@@ -3,23 +3,27 @@
 Spark's `binaryFile` source skips empty files and names that start with a dot or underscore, all of which matter to a
 load, and it holds the whole listing in one process. Here tasks list the tree level by level, and the files are then
 dealt out evenly to be read, however many share a folder. Locations are local paths or URIs that `pyarrow.fs` knows.
+
+A folder on a mounted file system is listed in pages, so a task's memory doesn't grow with it. For other file systems
+`pyarrow.fs` only offers a folder's whole listing.
 """
 
 from __future__ import annotations
 
 import codecs
+import errno
 import os
 import re
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.frames import shuffle_partitions, union_all
-from boxledger.functions.paths import file_name_of
+from boxledger.functions.paths import annotation_candidates, file_name_of
 from boxledger.operators.annotation_files import ROOT_FOLDERS
 from boxledger.operators.ordering import number_rows
 from boxledger.session import ship_with_tasks
@@ -27,8 +31,8 @@ from boxledger.workspace import materialize_measured
 
 ship_with_tasks(__name__)
 
-_LISTING_SCHEMA = "file_path STRING, is_file BOOLEAN, modified_at TIMESTAMP_NTZ"
-_LISTING_BATCH_ROWS = 10_000
+PAGE_ROWS = 10_000
+
 _FOLDERS_PER_TASK, _LISTS_PER_TASK, _DOCUMENTS_PER_TASK = 16, 16, 2000
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
 
@@ -41,63 +45,114 @@ def read_annotation_tree(
     Other top folders, such as the one with the photos, are not entered, and a file is opened only if its text is used.
     """
     base = _absolute(dataset_folder)
-    read_text = F.arrow_udf(lambda paths: pa.array(map(_xml_text, _contents(base, paths)), pa.string()), "string")
     files, count = _list_tree(spark, base, top_folders)
     return _dealt_out(files, count, _DOCUMENTS_PER_TASK).select(
         "file_path",
         F.nullif(F.regexp_extract("file_path", r"\A[^/]*/([^/]*)/", 1), F.lit("")).alias("class_folder"),
-        read_text("file_path").alias("xml_text"),
-        "modified_at",
+        _text_of(base, "file_path"),
+        _modified_at(base),
     )
 
 
-def read_list_folder(spark: SparkSession, lists_folder: str) -> DataFrame:
+def with_first_existing_candidate(images: DataFrame, root_folder: str) -> DataFrame:
+    """(image_id, annotation_path) for each image of which a candidate is a file below `root_folder`.
+
+    Names count exactly as they are listed: a path that would leave the folder or skip a segment names no file.
+    """
+    base = _absolute(root_folder)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(base)
+
+        def is_file(path: str) -> bool:
+            if "\0" in path or {"", ".", ".."} & set(path.split("/")):
+                return False
+            try:
+                return files.get_file_info(f"{root}/{path}").is_file
+            except OSError as error:
+                if error.errno != errno.ENAMETOOLONG:
+                    raise
+                return False
+
+        for batch in batches:
+            chosen = pa.array((next(filter(is_file, names), None) for names in batch["names"].to_pylist()), pa.string())
+            yield pa.record_batch({"image_id": batch["image_id"], "annotation_path": chosen}).drop_null()
+
+    dealt = _dealt_out(images, images.count(), _DOCUMENTS_PER_TASK, "image_id")
+    named = dealt.select("image_id", annotation_candidates("relative_path").alias("names"))
+    return named.mapInArrow(probe, "image_id BIGINT, annotation_path STRING")
+
+
+def read_documents(paths: DataFrame, count: int, root_folder: str) -> DataFrame:
+    """(annotation_path, xml_text) for each distinct one of `count` files below `root_folder`."""
+    dealt = _dealt_out(paths.distinct(), count, _DOCUMENTS_PER_TASK, "annotation_path")
+    return dealt.select("annotation_path", _text_of(_absolute(root_folder), "annotation_path"))
+
+
+def holds_a_file(folder: str) -> bool:
+    """Whether there is any file in or below a folder. The search ends at the first one."""
+    files, root = fs.FileSystem.from_uri(_absolute(folder))
+
+    def search(path: str) -> bool:
+        return any(is_file or search(f"{path}/{name}") for name, is_file in _children(files, path))
+
+    return search(root)
+
+
+def listing_pages(base: str, folder: str, page_rows: int = PAGE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The (file_path, is_file) of all files and folders directly in `folder`, relative to `base`, a page at a time."""
+    files, root = fs.FileSystem.from_uri(base)
+    prefix = f"{folder}/" if folder else ""
+    for page in batched(_children(files, f"{root}/{folder}"), page_rows):
+        names, are_files = zip(*page)
+        yield pa.record_batch({"file_path": [prefix + name for name in names], "is_file": are_files})
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """A file for reading at any offset."""
+    files, path = fs.FileSystem.from_uri(_absolute(location))
+    return files.open_input_file(path)
+
+
+def read_list_folder(spark: SparkSession, lists_folder: str, most_bytes: int | None = None) -> DataFrame:
     """Every file in or below a lists folder, as (volume_id, file_name, content).
 
     Each folder that holds files is a volume. Volumes are numbered from 1 by folder name, with runs of digits
-    compared as numbers, so `part9` comes before `part10`.
+    compared as numbers, so `part9` comes before `part10`. With `most_bytes`, larger files are left unread: their
+    content is null, and the further columns `location` and `modified_at` stand for it.
     """
     base = _absolute(lists_folder)
 
     def read_one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, content in enumerate(_contents(base, batch["file_path"])):
+            for row, content in enumerate(_contents(base, batch["file_path"], most_bytes)):
                 yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
 
     files, count = _list_tree(spark, base, [""])
     files = files.withColumn("folder", F.regexp_replace("file_path", r"/?[^/]*+\z", ""))
     padded = F.regexp_replace(F.regexp_replace("folder", r"\d+", "0" * 20 + "$0"), r"0*(\d{20,})", "$1")
     volumes = number_rows(files.select("folder").distinct(), [padded, "folder"], "volume_id")
-    return (
-        _dealt_out(files.join(volumes, "folder").select("volume_id", "file_path"), count, _LISTS_PER_TASK)
-        .mapInArrow(read_one_by_one, "volume_id BIGINT, file_path STRING, content BINARY")
-        .select("volume_id", file_name_of("file_path").alias("file_name"), "content")
-    )
+    dealt = _dealt_out(files.join(volumes, "folder").select("volume_id", "file_path"), count, _LISTS_PER_TASK)
+    read = dealt.mapInArrow(read_one_by_one, "volume_id BIGINT, file_path STRING, content BINARY")
+    # In a URI, a percent sign would start an escape.
+    path = F.col("file_path") if os.path.isabs(base) else F.replace(F.url_encode("file_path"), F.lit("+"), F.lit("%20"))
+    more = () if most_bytes is None else (F.concat(F.lit(f"{base}/"), path).alias("location"), _modified_at(base))
+    return read.select("volume_id", file_name_of("file_path").alias("file_name"), "content", *more)
 
 
 def _list_tree(spark: SparkSession, base: str, start_folders: Sequence[str]) -> tuple[DataFrame, int]:
-    """The (file_path, modified_at) of all files below the start folders, relative to `base`, and their number."""
+    """The file_path of all files below the start folders, relative to `base`, and their number."""
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(base)
         for folder in (cell.as_py() for batch in batches for cell in batch["file_path"]):
-            found = files.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-            wanted = (item for item in found if item.type in (fs.FileType.File, fs.FileType.Directory))
-            prefix = f"{folder}/" if folder else ""
-            while items := list(islice(wanted, _LISTING_BATCH_ROWS)):
-                yield pa.record_batch(
-                    {
-                        "file_path": [prefix + item.base_name for item in items],
-                        "is_file": [item.is_file for item in items],
-                        "modified_at": pa.array([(item.mtime_ns or 0) // 1000 for item in items], pa.timestamp("us")),
-                    }
-                )
+            yield from listing_pages(base, folder)
 
     folders = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(start_folders))).alias("file_path"))
     folder_count, file_count, levels = len(start_folders), 0, []
     while folder_count:
+        dealt = _dealt_out(folders, folder_count, _FOLDERS_PER_TASK)
         children, measured = materialize_measured(
-            _dealt_out(folders, folder_count, _FOLDERS_PER_TASK).mapInArrow(list_children, _LISTING_SCHEMA),
+            dealt.mapInArrow(list_children, "file_path STRING, is_file BOOLEAN"),
             folders=F.count_if(~F.col("is_file")),
             files=F.count_if("is_file"),
         )
@@ -107,18 +162,45 @@ def _list_tree(spark: SparkSession, base: str, start_folders: Sequence[str]) ->
     return union_all(levels), file_count
 
 
-def _dealt_out(paths: DataFrame, count: int, per_task: int) -> DataFrame:
+def _children(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """(name, is_file) for each file and folder in a folder that may not exist."""
+    if not isinstance(files, fs.LocalFileSystem):
+        found = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        kinds = (fs.FileType.File, fs.FileType.Directory)
+        yield from ((item.base_name, item.is_file) for item in found if item.type in kinds)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.is_file()) for entry in entries if entry.is_file() or entry.is_dir())
+
+
+def _dealt_out(paths: DataFrame, count: int, per_task: int, key: str = "file_path") -> DataFrame:
     """`count` paths in about `per_task` to a task, but in no fewer tasks than cores and no more than a shuffle has."""
     spark = paths.sparkSession
     tasks = max(min(count // per_task, shuffle_partitions(spark)), spark.sparkContext.defaultParallelism)
-    return paths.repartition(max(min(tasks, count), 1), "file_path")
+    return paths.repartition(max(min(tasks, count), 1), key)
+
+
+def _text_of(base: str, path: str) -> Column:
+    read_text = F.arrow_udf(lambda paths: pa.array(map(_xml_text, _contents(base, paths)), pa.string()), "string")
+    return read_text(path).alias("xml_text")
+
+
+def _modified_at(base: str) -> Column:
+    """Times are asked for by the tasks to which the files are dealt, not by the one that lists their folder."""
+
+    def times(paths: pa.Array) -> pa.Array:
+        files, root = fs.FileSystem.from_uri(base)
+        found = files.get_file_info([f"{root}/{path}" for path in paths.to_pylist()])
+        return pa.array([(item.mtime_ns or 0) // 1000 for item in found], pa.timestamp("us"))
+
+    return F.arrow_udf(times, "timestamp_ntz")("file_path").alias("modified_at")
 
 
-def _contents(base: str, paths: pa.Array) -> Iterator[bytes]:
+def _contents(base: str, paths: pa.Array, most_bytes: int | None = None) -> Iterator[bytes | None]:
     files, root = fs.FileSystem.from_uri(base)
     for path in paths.to_pylist():
-        with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
-            yield stream.read()
+        with files.open_input_file(f"{root}/{path}") as file:
+            yield file.read() if most_bytes is None or file.size() <= most_bytes else None
 
 
 def _xml_text(content: bytes) -> str:

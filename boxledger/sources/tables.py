@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from boxledger.catalog import Catalog
 from boxledger.filesystem import Folder
 from boxledger.frames import empty_frame
+from boxledger.operators.annotation_files import ROOT_FOLDERS
 from boxledger.schema import INPUT_SCHEMAS, STAGED_NAMES, TABLES, Table
 from boxledger.sinks.versions import TableSet
+from boxledger.sources.folders import read_annotation_tree
 
 _CATALOG_TABLES = {table.name: table for table in TABLES}
 _SCHEMAS = {
@@ -25,10 +27,12 @@ _SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw input, staged table or catalog table."""
+    """One raw input, staged table or catalog table. A real annotation tree can stand in for `annotation_files`."""
     published = TableSet(spark, data_dir).latest() if name in _CATALOG_TABLES else None
     if published and name in published.names:
         return published.read_declared(_CATALOG_TABLES[name])
+    if name == "annotation_files" and _is_dataset_folder(Folder(spark, data_dir)):
+        return read_annotation_tree(spark, data_dir)
     return _read_plain(spark, data_dir, name)
 
 
@@ -59,6 +63,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.option("maxFileAge", "36500d").parquet(f"{literal_dir}/{{{name}.parquet}}")
 
 
+def _is_dataset_folder(folder: Folder) -> bool:
+    return not folder.exists("annotation_files.parquet") and any(map(folder.exists, ROOT_FOLDERS))
+
+
 def _read_plain(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     # The columns that a table is partitioned by are read last, whatever the schema says.
