@@ -16,6 +16,15 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def absolute(self) -> str:
+        """The location with its file system and whole path, which means the same to every process."""
+        return self._files.makeQualified(self._path_class(self.location)).toString()
+
+    def names(self, name: str = ".") -> list[str]:
+        """What lies directly in the folder or a subfolder, in order; nothing if that doesn't exist."""
+        listed = self._files.listStatus(self._handle(name)) if self.exists(name) else ()
+        return sorted(status.getPath().getName() for status in listed)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._handle(name))
 

@@ -5,6 +5,7 @@ Nothing is trimmed or case-folded; paths that differ in any code point are diffe
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -58,6 +59,12 @@ def annotation_candidates(path: Column | str) -> Column:
     return F.array(stem, F.concat(stem, suffix), path, F.concat(path, suffix))
 
 
+def stems_served_by(annotation_path: str) -> Column:
+    """The stems that an image can have if this file is one of its candidates."""
+    without_xml = F.regexp_replace(annotation_path, rf"{re.escape(ANNOTATION_SUFFIX)}\z", "")
+    return F.array_distinct(F.array(annotation_path, stem_of(annotation_path), without_xml, stem_of(without_xml)))
+
+
 def fold_ascii_case(path: Column | str) -> Column:
     """Lower the letters A to Z only, which every case-insensitive system agrees on."""
     is_ascii = F.octet_length(path) == F.char_length(path)

@@ -1,7 +1,8 @@
 """Publishing several Parquet tables together or not at all.
 
-    <location>/data/<draft>/<table>/    Parquet files, never changed once written
-    <location>/commits/<number>.json    which of those folders make up each table
+    <location>/data/<draft>/<table>/             Parquet files, never changed once written
+    <location>/data/<draft>/<table>/part=<k>/    the same for one partition of a partitioned table
+    <location>/commits/<number>.json             which of those folders make up each table
 
 Readers only follow commit files, and a commit file appears by a single rename. Whatever a stopped run leaves under
 `data` is therefore invisible, and earlier versions stay readable.
@@ -12,12 +13,13 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
 from functools import partial
 from types import MappingProxyType
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boxledger.catalog import Catalog
@@ -27,6 +29,7 @@ from boxledger.schema import TABLES, Table
 from boxledger.session import concurrently
 
 _NOTHING: Mapping[str, DataFrame] = MappingProxyType({})
+_PARTITION = "part"
 
 
 class ConcurrentCommit(RuntimeError):
@@ -51,7 +54,15 @@ class Version:
         return [self._folder.path(part) for part in self._tables[name]["parts"]]
 
     def read(self, name: str) -> DataFrame:
-        return self._read(self.folders(name), StructType.fromJson(self._tables[name]["schema"]))
+        return self._read(self.folders(name), self._schema(name))
+
+    def partitions(self, name: str) -> Counter[int]:
+        """Each partition of a partitioned table that has rows, with its number of folders."""
+        return Counter(map(_partition_of, self._tables[name]["parts"]))
+
+    def read_partitions(self, name: str, numbers: Collection[int]) -> DataFrame:
+        """Some partitions of a partitioned table. The files of the others are not even listed."""
+        return self._read([path for path in self.folders(name) if _partition_of(path) in numbers], self._schema(name))
 
     def read_declared(self, table: Table) -> DataFrame:
         """A catalog table under its declared schema, without any further columns that it was written with."""
@@ -63,6 +74,9 @@ class Version:
     def draft_next(self) -> Draft:
         return Draft(self._spark, self._folder, self.number + 1, dict(self._tables), dict(self.notes))
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self._spark, schema)
 
@@ -74,6 +88,10 @@ class Draft(Version):
         """Create an empty table, unless there is one of that name."""
         self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": []})
 
+    def clear(self, name: str, schema: StructType) -> None:
+        """Make the table of that name an empty one."""
+        self._tables[name] = {"schema": schema.jsonValue(), "parts": []}
+
     def write(self, replace: Mapping[str, DataFrame] = _NOTHING, append: Mapping[str, DataFrame] = _NOTHING) -> None:
         """Give the tables in `replace` those rows in place of any they had, and add the rows in `append` to theirs."""
         parent, tables = f"data/{self.number}-{uuid.uuid4().hex}", {**replace, **append}
@@ -83,9 +101,28 @@ class Draft(Version):
             kept = self._tables[name]["parts"] if name in append and name in self._tables else []
             self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, f"{parent}/{name}"]}
 
+    def write_partitions(self, name: str, rows: DataFrame, partition: Column, order: str, **options: Any) -> int:
+        """Add rows to the partitions of an empty or partitioned table, sorted by `order`; returns how many got any.
+
+        `options` go to the Parquet writer. A partition that is too large for one task is written by several.
+        """
+        parent = f"data/{self.number}-{uuid.uuid4().hex}/{name}"
+        dealt = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        writer = dealt.sortWithinPartitions(_PARTITION, order).write.options(**options)
+        writer.partitionBy(_PARTITION).parquet(self._folder.path(parent))
+        written = [f"{parent}/{child}" for child in self._folder.names(parent) if child.startswith(f"{_PARTITION}=")]
+        self._tables[name] = {**self._tables[name], "parts": [*self._tables[name]["parts"], *written]}
+        return len(written)
+
+    def take_partitions(self, name: str, numbers: Collection[int]) -> DataFrame:
+        """Remove some partitions' rows from the draft and return them, to be written anew."""
+        table, taken = self._tables[name], self.read_partitions(name, numbers)
+        self._tables[name] = {**table, "parts": [part for part in table["parts"] if _partition_of(part) not in numbers]}
+        return taken
+
     def read_newest(self, name: str, parts: int = 1) -> DataFrame:
         """The rows of a table's last `parts` writes."""
-        return self._read(self.folders(name)[-parts:], StructType.fromJson(self._tables[name]["schema"]))
+        return self._read(self.folders(name)[-parts:], self._schema(name))
 
     def take_newest(self, name: str, parts: int) -> DataFrame:
         """Remove the rows of a table's last `parts` writes from the draft and return them, to be written as one."""
@@ -160,5 +197,9 @@ def create_catalog(spark: SparkSession, location: str) -> Catalog:
     return (draft.commit() if absent else draft).catalog()
 
 
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _commit_file(number: int) -> str:
     return f"commits/{number:010d}.json"

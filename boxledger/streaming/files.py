@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxledger.functions.geometry import box_area
-from boxledger.functions.paths import without_suffixes
 from boxledger.operators.annotation_files import (
     ROOT_FOLDERS,
     candidate_files,
@@ -20,21 +19,27 @@ from boxledger.operators.annotation_files import (
     read_annotations,
 )
 from boxledger.operators.merge import greatest_per_key, sums_per_key
-from boxledger.operators.screening import screen
+from boxledger.sinks.path_index import PathIndex
 from boxledger.sinks.versions import Draft
-from boxledger.streaming.runner import MergedTable, cached, start_stream
+from boxledger.streaming.runner import MergedTable, cached, start_stream, stored_paths
 
 _IMAGE_FILES = MergedTable("image_annotations", greatest_per_key(["image_id"], by="-candidate_no"))
 _ARRIVALS = MergedTable("annotation_arrivals", sums_per_key(["modified_date", "class_folder"]))
 
 
 def start_annotation_load(
-    annotation_files: DataFrame, images: DataFrame, output: str, root: str = ROOT_FOLDERS[0], every: str | None = None
+    annotation_files: DataFrame,
+    images: DataFrame,
+    output: str,
+    root: str = ROOT_FOLDERS[0],
+    every: str | None = None,
+    index: PathIndex | None = None,
 ) -> StreamingQuery:
     """Keep each image's size and boxes current. A better-named file replaces an earlier match, even if it is broken.
 
-    Only the images that are named like a file of the batch are expanded into candidates and shuffled.
+    A batch finds the images that could use its files in the `index` of `images` (see `stored_paths`).
     """
+    index = index or stored_paths(images, output)
 
     def offers(annotations: DataFrame, wanting: DataFrame) -> DataFrame:
         candidates = candidate_files(wanting).select("image_id", "candidate_no", "annotation_path")
@@ -42,9 +47,7 @@ def start_annotation_load(
 
     def load(draft: Draft, batch: DataFrame) -> None:
         with cached(read_annotations(batch)) as read:
-            image_name, file_name = without_suffixes("relative_path"), without_suffixes("annotation_path")
-            named = screen(images, image_name, read, file_name)
-            _IMAGE_FILES.add(draft, offers(read, named))
+            _IMAGE_FILES.add(draft, offers(read, index.near_files(read)))
 
     files = files_below(annotation_files, root).select("annotation_path", "xml_text")
     return start_stream(files, output, load, {_IMAGE_FILES.name: offers(read_annotations(files), images)}, every=every)

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxledger.catalog import Catalog
+from boxledger.frames import union_all
 from boxledger.functions.manifests import declared_counts
 from boxledger.functions.paths import file_name_of, synset_of
 from boxledger.operators.entries import to_entries
 from boxledger.operators.merge import greatest_per_key
 from boxledger.operators.policies import splits_by_path
-from boxledger.operators.screening import screen
 from boxledger.schema import SPLITS, TRAIN
-from boxledger.sinks.versions import Draft
-from boxledger.streaming.runner import MergedTable, cached, start_stream
+from boxledger.sinks.path_index import PathIndex
+from boxledger.sinks.versions import Draft, TableSet
+from boxledger.streaming.runner import MergedTable, cached, start_stream, stored_paths
 
 
 def _merge_positions(words: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def _merge_positions(words: DataFrame) -> DataFrame:
 
 
 _ASSIGNMENTS = MergedTable("split_assignments", greatest_per_key(["relative_path"], by="ordinal"))
-_NEW_IMAGES = MergedTable("new_images")
+_NEW_IMAGES = "new_images"
 _POSITIONS = MergedTable("received_positions", _merge_positions)
 
 
@@ -46,12 +47,15 @@ def read_split_assignments(spark: SparkSession, output: str) -> DataFrame:
     return _ASSIGNMENTS.read(spark, output).select("relative_path", "split", "list_label", "ordinal.shard_id")
 
 
-def start_new_images(list_rows: DataFrame, stored: Catalog, output: str, every: str | None = None) -> StreamingQuery:
+def start_new_images(
+    list_rows: DataFrame, stored: Catalog, output: str, every: str | None = None, index: PathIndex | None = None
+) -> StreamingQuery:
     """Append each listed path that the catalog lacks to a table, once.
 
-    That table itself remembers what was announced, so no executor holds state that grows with the stream. Of the
-    stored and announced paths, only those that a batch may repeat are shuffled.
+    That table itself remembers what was announced, so no executor holds state that grows with the stream. It is kept
+    as a `PathIndex`, and a batch looks its paths up there and in the `index` of the stored images (see `stored_paths`).
     """
+    index = index or stored_paths(stored.images, output)
 
     def describe(paths: DataFrame) -> DataFrame:
         with_class = paths.withColumn("synset", synset_of("relative_path")).join(stored.breeds, "synset", "left")
@@ -59,18 +63,21 @@ def start_new_images(list_rows: DataFrame, stored: Catalog, output: str, every:
         return with_class.select("relative_path", "synset", file_name, "breed_id")
 
     def announce(draft: Draft, batch: DataFrame) -> None:
-        known = stored.images.select("relative_path").union(draft.read(_NEW_IMAGES.name).select("relative_path"))
+        announced = PathIndex(draft, _NEW_IMAGES)
+        if _NEW_IMAGES not in draft.notes:
+            announced.rebuild(announced.rows(), announced.rows().count())
         with cached(batch.distinct()) as listed:
-            known = screen(known, F.col("relative_path"), listed, F.col("relative_path"))
-            _NEW_IMAGES.add(draft, describe(listed.join(known, "relative_path", "left_anti")))
+            known = union_all(paths.near_paths(listed).select("relative_path") for paths in (index, announced))
+            with cached(describe(listed.join(known, "relative_path", "left_anti"))) as new:
+                announced.add(new, new.count())
 
-    paths = to_entries(list_rows).select("relative_path")
-    return start_stream(paths, output, announce, {_NEW_IMAGES.name: describe(paths)}, every=every)
+    arriving = to_entries(list_rows).select("relative_path")
+    return start_stream(arriving, output, announce, {_NEW_IMAGES: describe(arriving)}, every=every)
 
 
 def read_new_images(spark: SparkSession, output: str) -> DataFrame:
     """The announced paths, each with its stored class's breed_id if there is one."""
-    return _NEW_IMAGES.read(spark, output)
+    return PathIndex(TableSet(spark, output).current(), _NEW_IMAGES).rows()
 
 
 def start_shard_completeness(list_rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from boxledger.operators.merge import Transform
+from boxledger.sinks.path_index import PathIndex
 from boxledger.sinks.versions import Draft, TableSet
 
 
@@ -61,6 +62,11 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def stored_paths(images: DataFrame, output: str) -> PathIndex:
+    """An index for a stream whose catalog has none. It is kept at `output` and rebuilt if a start finds it stale."""
+    return PathIndex.kept_at(f"{output}/stored_paths", images)
+
+
 def start_stream(
     stream: DataFrame,
     output: str,

@@ -104,22 +104,12 @@ def unnarrowed_scans(node) -> int:
     return node.nodeName().startswith("Scan parquet") + sum(map(unnarrowed_scans, children))
 
 
-@pytest.mark.parametrize(
-    ("name", "table", "class_tables"),
-    [
-        ("stream_annotation_load", "image_annotations", 0),
-        ("stream_new_images", "new_images", 1),
-        ("stream_annotation_lag", "timely_matches", 0),
-    ],
-)
-def test_a_batch_shuffles_neither_the_catalog_nor_the_history(
-    spark, tmp_path, output, like_a_cluster, added_rows, name, table, class_tables
-):
+def test_a_batch_of_arrivals_does_not_shuffle_the_history(spark, tmp_path, output, like_a_cluster, added_rows):
     for part in range(2):
         deliver(tmp_path / "data", part, parts=2)
-        STREAMS[name](spark, str(tmp_path / "data"), output)
-    plan = added_rows[table]._jdf.queryExecution().sparkPlan()
-    assert "bitmap_word" in plan.toString() and unnarrowed_scans(plan) == class_tables
+        streams.stream_annotation_lag(spark, str(tmp_path / "data"), output)
+    plan = added_rows["timely_matches"]._jdf.queryExecution().sparkPlan()
+    assert "bitmap_word" in plan.toString() and unnarrowed_scans(plan) == 0
 
 
 def test_narrowing_keeps_every_key_of_the_batch_and_hardly_any_other(spark):
