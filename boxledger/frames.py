@@ -25,6 +25,12 @@ def has_rows(rows: DataFrame) -> bool:
     return bool(rows.selectExpr("1").take(1))
 
 
+def has_row_positions(rows: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files, so that `_metadata` tells each one's file and `row_index`."""
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    return hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 

@@ -1,7 +1,8 @@
 """Where a load goes: versions at an output location and, if there is one, a SQL database.
 
 The database commits first, and records the load's id in the same transaction. A run that stops between the two
-commits is therefore recognised by its rerun, which only finishes the second.
+commits is therefore recognised by its rerun, which only finishes the second. If the output has named tables, they
+are moved on last, by the load or by its rerun.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from boxledger.catalog import Catalog
 from boxledger.functions.numbers import exact_sum
 from boxledger.session import concurrently
 from boxledger.sinks.database import Database
+from boxledger.sinks.named_tables import register_latest
 from boxledger.sinks.versions import TableSet, Version
 from boxledger.workspace import materialize, output_or_new
 
@@ -69,7 +71,10 @@ class Destination:
             if not published:
                 self.draft.write(replace=self.database.read_catalog(self._spark).named())
                 return self._publish(LoadCounts(*counts))
-        return LoadResult.of(self._versions.version(published)) if published else None
+        if not published:
+            return None
+        register_latest(self._spark, self.output)
+        return LoadResult.of(self._versions.version(published))
 
     def commit(self, counts: LoadCounts, **notes: Any) -> LoadResult:
         """Make the draft's catalog the state of the database and of the output."""
@@ -81,6 +86,7 @@ class Destination:
         if self._load_id is not None:
             notes["loads"] = {**self.draft.notes.get("loads", {}), self._load_id: self.draft.number}
         version = self.draft.commit(counts=counts._asdict(), **notes)
+        register_latest(self._spark, self.output)
         _log.info("Published version %d at %s: %s", version.number, self.output, counts)
         return LoadResult(version, counts)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
 from boxledger.frames import union_all
-from boxledger.jobs.load import validate
+from boxledger.jobs.validation import validate
 from boxledger.operators.constraints import DOMAIN, NOT_NULL, UNIQUE, with_faults
 from boxledger.operators.merge import append_rows, insert_absent, issue_ids, resolve_ids
 from boxledger.schema import BREEDS, IMAGES, TABLES, Table

@@ -65,8 +65,13 @@ def read_annotations(files: DataFrame) -> DataFrame:
     `problem` is null or the first of `malformed_xml`, `bad_coordinate` and `bad_size`. `width` and `height` are set
     if the file has a size and no problem. `boxes` holds the valid boxes in document order, and none if it is broken.
     """
+    return parse_in_place(spread(files))
+
+
+def parse_in_place(files: DataFrame) -> DataFrame:
+    """`read_annotations` in the tasks that hold the files, however few those are."""
     others = (name for name in files.columns if name != "xml_text")
-    return spread(files).select(*others, _annotation_columns(files.sparkSession.sparkContext))
+    return files.select(*others, _annotation_columns(files.sparkSession.sparkContext))
 
 
 def box_texts(files: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from boxledger.operators.annotation_files import has_problem
 from boxledger.operators.merge import append_rows, highest_id
+from boxledger.operators.ordering import number_rows, running_totals
 from boxledger.schema import ANNOTATION_SOURCE, BOUNDING_BOXES, CORNERS
 from boxledger.workspace import materialize
 
 # New box ids are dealt in this many interleaved sequences, each of which one task can count on its own.
 _LANES = 1 << 14
+_BOX = ("image_id", *CORNERS)
 
 
 def backfill_sizes(images: DataFrame, matched: DataFrame) -> DataFrame:
@@ -45,29 +47,60 @@ def with_box_offsets(matched: DataFrame, box_count: Column) -> DataFrame:
     return matched.withColumn("box_offset", (F.sum(box_count).over(so_far) - box_count) * _LANES + lane + 1)
 
 
-def new_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
+def new_boxes(highest_bbox_id: int, matched: DataFrame) -> DataFrame:
     """The valid boxes of files `with_box_offsets` as table rows, whose ids are new and rise in document order."""
     found = matched.select("image_id", "box_offset", F.posexplode("boxes").alias("place", "box"))
-    bbox_id = f"{highest_id(stored_boxes, 'bbox_id')}L + box_offset + place * {_LANES}L AS bbox_id"
+    bbox_id = f"{highest_bbox_id}L + box_offset + place * {_LANES}L AS bbox_id"
     rows = found.selectExpr(bbox_id, "image_id", "box.*", f"'{ANNOTATION_SOURCE}' AS source")
     return rows.selectExpr(*BOUNDING_BOXES.columns)
 
 
+def reread_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
+    """The boxes that earlier loads read for an image whose file can be read again."""
+    return stored_boxes.join(_reread(matched), ["image_id", "source"], "left_semi").select(*stored_boxes.columns)
+
+
 def without_reread_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
-    """Drop the boxes that earlier loads read for an image whose file can be read again."""
-    reread = matched.where(~has_problem()).select("image_id", F.lit(ANNOTATION_SOURCE).alias("source"))
-    return stored_boxes.join(reread, ["image_id", "source"], "left_anti").select(*stored_boxes.columns)
+    """All but the `reread_boxes`."""
+    return stored_boxes.join(_reread(matched), ["image_id", "source"], "left_anti").select(*stored_boxes.columns)
 
 
 def append_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
     """Add every valid box, marked `is_new`. Nothing is deduplicated, so loading twice doubles the boxes."""
-    return append_rows(stored_boxes, new_boxes(stored_boxes, with_box_offsets(matched, F.size("boxes"))))
+    added = new_boxes(highest_id(stored_boxes, "bbox_id"), with_box_offsets(matched, F.size("boxes")))
+    return append_rows(stored_boxes, added)
 
 
 def replace_boxes(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
     """Swap each re-read image's annotation boxes for those in its file; boxes from other sources stay."""
     matched = materialize(with_box_offsets(matched.select("image_id", "problem", "boxes"), F.size("boxes")))
-    return append_rows(without_reread_boxes(stored_boxes, matched), new_boxes(stored_boxes, matched))
+    added = new_boxes(highest_id(stored_boxes, "bbox_id"), matched)
+    return append_rows(without_reread_boxes(stored_boxes, matched), added)
+
+
+def box_differences(stored_boxes: DataFrame, matched: DataFrame) -> DataFrame:
+    """(image_id, corners, stored_copies, wanted_copies) where a matched image's annotation boxes and file disagree."""
+    stored = reread_boxes(stored_boxes, matched).select(*_BOX, F.lit(True).alias("is_stored"))
+    wanted = matched.select("image_id", F.inline("boxes")).select(*_BOX, F.lit(False))
+    copies = F.count_if("is_stored").alias("stored_copies"), F.count_if(~F.col("is_stored")).alias("wanted_copies")
+    return stored.union(wanted).groupBy(*_BOX).agg(*copies).where("stored_copies <> wanted_copies")
+
+
+def missing_boxes(differences: DataFrame, highest_bbox_id: int) -> DataFrame:
+    """Table rows for the copies that the `box_differences` call for, numbered on from the highest id without gaps."""
+    lacking = differences.where("wanted_copies > stored_copies")
+    copies = lacking.select(*_BOX, F.expr("explode(sequence(stored_copies + 1, wanted_copies)) AS copy"))
+    numbered = number_rows(copies, [*_BOX, "copy"], "bbox_id").withColumn("bbox_id", F.col("bbox_id") + highest_bbox_id)
+    return numbered.withColumn("source", F.lit(ANNOTATION_SOURCE)).select(*BOUNDING_BOXES.columns)
+
+
+def surplus_boxes(stored_boxes: DataFrame, differences: DataFrame) -> DataFrame:
+    """The stored boxes that the `box_differences` have no room for. Of equal boxes the oldest stay."""
+    from_files = stored_boxes.where(F.col("source") == ANNOTATION_SOURCE)
+    too_many = from_files.join(differences.where("stored_copies > wanted_copies"), list(_BOX))
+    counted = too_many.withColumns({"block": F.shiftright("bbox_id", 20), "one": F.lit(1)})
+    ranked = running_totals(counted, _BOX, "bbox_id", {"copies": "one"})
+    return ranked.where("running_copies > wanted_copies").select(*stored_boxes.columns)
 
 
 def remove_copies(boxes: DataFrame) -> DataFrame:
@@ -76,3 +109,7 @@ def remove_copies(boxes: DataFrame) -> DataFrame:
         F.min("bbox_id").alias("bbox_id"), (F.count("*") - 1).alias("copies_removed")
     )
     return kept.select(*BOUNDING_BOXES.columns, "copies_removed")
+
+
+def _reread(matched: DataFrame) -> DataFrame:
+    return matched.where(~has_problem()).select("image_id", F.lit(ANNOTATION_SOURCE).alias("source"))

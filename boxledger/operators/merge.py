@@ -27,16 +27,23 @@ def issue_ids(rows: DataFrame, order: list, stored: DataFrame, id_column: str) -
     return numbered.withColumn(id_column, F.col(id_column) + highest)
 
 
-def resolve_ids(incoming: DataFrame, stored: DataFrame, natural_key: str, id_column: str) -> DataFrame:
+def resolve_ids(
+    incoming: DataFrame, stored: DataFrame, natural_key: str, id_column: str, highest: int | None = None
+) -> DataFrame:
     """Give each incoming row its stored id, or the next free one in `first_seen` order, and say which by `is_new`.
 
-    `incoming` has one row per natural key. Only the new rows are sorted and written down, and a filter on `is_new`
-    reads nothing else.
+    `incoming` has one row per natural key, and is evaluated and written once. If `stored` is only the part of a table
+    that has those keys, `highest` is the highest id of the whole table.
     """
-    ids = stored.select(natural_key, id_column)
-    new = issue_ids(incoming.join(ids, natural_key, "left_anti"), ["first_seen"], stored, id_column)
-    known = incoming.join(ids, natural_key).selectExpr(id_column, *incoming.columns, "false AS is_new")
-    return known.union(new.selectExpr(id_column, *incoming.columns, "true AS is_new"))
+    looked_up = incoming.join(stored.select(natural_key, id_column), natural_key, "left")
+    is_new = F.isnull(id_column)
+    numbered, highest = concurrently(
+        incoming.sparkSession,
+        lambda: number_rows(looked_up, [~is_new, "first_seen"], "turn"),
+        lambda: highest_id(stored, id_column) if highest is None else highest,
+    )
+    resolved = F.coalesce(id_column, F.col("turn") + highest).alias(id_column)
+    return numbered.select(resolved, *incoming.columns, is_new.alias("is_new"))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -61,6 +68,11 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return old.join(new, key, "full").select(*values, action.alias("action"))
 
 
+def differing_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows, cut down to the stored columns, that are not stored as they are. Nulls are equal."""
+    return rows.select(stored.columns).subtract(stored)
+
+
 def append_rows(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The stored rows and the added ones, told apart by `is_new`. Stored columns that `added` lacks are null."""
     shared = [name for name in stored.columns if name in added.columns]

@@ -15,7 +15,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
@@ -31,11 +31,20 @@ KEPT = "kept"
 
 
 class ListMerge(ABC):
-    """One merge of `entries` into `stored`. Ids are issued on first use and then shared by all results."""
+    """One merge of `entries` into `stored`. Ids are issued on first use and then shared by all results.
 
-    def __init__(self, stored: Catalog, entries: DataFrame):
+    `stored` may hold only the images that the entries name, if `highest_image_id` is that of the whole catalog.
+    """
+
+    def __init__(self, stored: Catalog, entries: DataFrame, highest_image_id: int | None = None):
         self.stored = stored
         self.entries = entries
+        self._highest_image_id = highest_image_id
+
+    @staticmethod
+    @abstractmethod
+    def is_changed() -> Column:
+        """Whether the merge added or changed a row of `breeds`, `images` or `splits`."""
 
     @property
     @abstractmethod
@@ -63,10 +72,17 @@ class ListMerge(ABC):
         keys = ["image_id", "relative_path"]
         return self.stored.images.select(keys).union(self.listed_images.where("is_new").select(keys))
 
+    def _with_image_ids(self, paths: DataFrame) -> DataFrame:
+        return resolve_ids(paths, self.stored.images, "relative_path", "image_id", self._highest_image_id)
+
 
 class LastWins(ListMerge):
     """Upsert: the last entry of a synset or path overwrites what is stored. `action` tells what became of a row."""
 
+    @staticmethod
+    def is_changed() -> Column:
+        return F.col("action") != "unchanged"
+
     @cached_property
     def listed_breeds(self) -> DataFrame:
         """Each listed synset with its breed_id and the label and name of its last entry."""
@@ -80,7 +96,7 @@ class LastWins(ListMerge):
 
     @cached_property
     def listed_images(self) -> DataFrame:
-        return resolve_ids(last_entry_per_path(self.entries), self.stored.images, "relative_path", "image_id")
+        return self._with_image_ids(last_entry_per_path(self.entries))
 
     def breeds(self) -> DataFrame:
         return upsert(self.stored.breeds, self.listed_breeds, "breed_id")
@@ -114,6 +130,10 @@ class LastWins(ListMerge):
 class FirstWins(ListMerge):
     """Insert if absent: stored rows never change, and only train entries create classes. Added rows are `is_new`."""
 
+    @staticmethod
+    def is_changed() -> Column:
+        return F.col("is_new")
+
     @cached_property
     def new_breeds(self) -> DataFrame:
         """The classes that train entries create because synset and label are both free, with `created_at`."""
@@ -149,7 +169,7 @@ class FirstWins(ListMerge):
     @cached_property
     def listed_images(self) -> DataFrame:
         kept_paths = first_entry_per_path(self.judged_entries.where(F.col("verdict") == KEPT))
-        return resolve_ids(kept_paths, self.stored.images, "relative_path", "image_id")
+        return self._with_image_ids(kept_paths)
 
     def breeds(self) -> DataFrame:
         return append_rows(self.stored.breeds, self.new_breeds)
