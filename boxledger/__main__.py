@@ -12,11 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from boxledger.jobs import load, reporting
+from boxledger.jobs import incremental, load, publishing, reporting
 from boxledger.plans.directory import all_plans
 from boxledger.session import SHORT_LOCAL_RUN_SETTINGS, build_session
 from boxledger.sinks.database import Database
 from boxledger.sinks.versions import save_table
+from boxledger.sources.annotations import AnnotationFolder
 from boxledger.sources.tables import read_catalog, read_table
 
 
@@ -66,6 +67,24 @@ def _merge(options: argparse.Namespace) -> None:
     _print_counts(result)
 
 
+def _update(options: argparse.Namespace) -> None:
+    """Apply a data folder's list_entries to a catalog, reading and rewriting only what they touch."""
+    spark = _session(options)
+    if options.dataset_folder:
+        files = AnnotationFolder(spark, options.dataset_folder)
+    else:
+        files = read_table(spark, options.data_dir, "annotation_files")
+    result = incremental.incremental_load(read_table(spark, options.data_dir, "list_entries"), files, options.catalog)
+    _print_counts(result)
+    print("Its changes are listed in", *result.version.folders(incremental.CHANGE_LOG))
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Publish a data folder's catalog as the tables of a Spark database, with a summary view that follows its loads."""
+    catalog = read_catalog(_session(options), options.data_dir)
+    publishing.publish_with_view(catalog, options.catalog, options.database, options.replace_view)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a plan on a data folder or catalog."""
     spark, plan = _session(options), all_plans()[options.plan]
@@ -122,6 +141,11 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--policy", choices=load.POLICIES, default=load.LAST_WINS.name)
         loader.add_argument("--replace-boxes", action="store_true", help="replace boxes that earlier loads read")
 
+    update = add("update", _update, "data_dir", "catalog")
+    update.add_argument("--dataset-folder", help="read annotations from this folder, not from annotation_files")
+    publish = add("publish", _publish, "data_dir", "catalog", "database")
+    publish.add_argument("--replace-view", action="store_true", help="replace a summary view that exists")
+
     run = add("run", _run)
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("data_dir")

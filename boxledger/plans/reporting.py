@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.frames import union_all
-from boxledger.jobs import reporting, summary_refresh
+from boxledger.jobs import publishing, reporting, summary_refresh
 from boxledger.operators import reports
 from boxledger.plans.inputs import DataFolder
+from boxledger.sinks.database import Database
 from boxledger.sources.tables import read_catalog
 from boxledger.workspace import output_or_new
 
@@ -100,6 +102,23 @@ def breed_summary_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.largest_breeds(breed_summary(spark, data_dir))
 
 
+def stored_summary_view(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str | Database | None = None,
+    replace_view: bool = False,
+) -> DataFrame:
+    """Publish the tables with a stored summary view, and read it in new sessions before and after an annotation load.
+
+    `database` is a Spark database's name or a SQL database. It defaults to the SQL database in the session's settings,
+    or else to a name made from `output`.
+    """
+    data, output = DataFolder(spark, data_dir), output_or_new(spark, output, "catalog")
+    database = database or Database.from_settings(spark) or f"catalog_{uuid.uuid5(uuid.NAMESPACE_URL, output).hex}"
+    return publishing.publish_and_reload(data.catalog, data.table("annotation_files"), output, database, replace_view)
+
+
 def breed_summary_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the per-class summary, and bring it up to date with the list deliveries."""
     data = DataFolder(spark, data_dir)

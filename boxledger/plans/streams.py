@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxledger.jobs.indexed_catalog import IndexedCatalog
+from boxledger.sinks.path_index import PathIndex
 from boxledger.sources.tables import read_catalog, read_table, stream_table
 from boxledger.streaming import files, lag, lists
 from boxledger.workspace import output_or_new
@@ -20,8 +22,8 @@ def stream_split_upserts(spark: SparkSession, data_dir: str, output: str | None
 def stream_new_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Announce each listed image that the catalog doesn't hold, exactly once."""
     output = output_or_new(spark, output, "new-images")
-    list_rows = stream_table(spark, data_dir, "list_entries")
-    lists.start_new_images(list_rows, read_catalog(spark, data_dir), output).awaitTermination()
+    list_rows, index = stream_table(spark, data_dir, "list_entries"), _own_index(spark, data_dir)
+    lists.start_new_images(list_rows, read_catalog(spark, data_dir), output, index=index).awaitTermination()
     return lists.read_new_images(spark, output)
 
 
@@ -35,8 +37,8 @@ def stream_shard_completeness(spark: SparkSession, data_dir: str, output: str |
 def stream_annotation_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each stored image's size and boxes current as annotation files arrive."""
     output = output_or_new(spark, output, "annotation-load")
-    arriving = stream_table(spark, data_dir, "annotation_files")
-    files.start_annotation_load(arriving, read_table(spark, data_dir, "images"), output).awaitTermination()
+    arriving, index = stream_table(spark, data_dir, "annotation_files"), _own_index(spark, data_dir)
+    files.start_annotation_load(arriving, read_table(spark, data_dir, "images"), output, index=index).awaitTermination()
     return files.read_image_annotations(spark, output).drop("boxes")
 
 
@@ -53,3 +55,8 @@ def stream_annotation_lag(spark: SparkSession, data_dir: str, output: str | None
     list_rows, arriving = (stream_table(spark, data_dir, name) for name in ("list_entries", "annotation_files"))
     lag.start_annotation_lag(list_rows, arriving, output).awaitTermination()
     return lag.read_annotation_lag(spark, output)
+
+
+def _own_index(spark: SparkSession, data_dir: str) -> PathIndex | None:
+    indexed = IndexedCatalog.at(spark, data_dir)
+    return indexed.paths if indexed else None
