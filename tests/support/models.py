@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from functools import cached_property
 from itertools import combinations, count
 from xml.etree import ElementTree
@@ -108,6 +108,7 @@ class ImageState:
     size: tuple = (None, None)
     assignment: tuple = (None, None)
     boxes: list = field(default_factory=list)
+    read_boxes: Counter = field(default_factory=Counter)
 
 
 class CatalogState:
@@ -122,6 +123,7 @@ class CatalogState:
             by_id[image_id].assignment = tuple(assignment)
         for row in boxes:
             by_id[row[1]].boxes.append(row[2:6])
+            by_id[row[1]].read_boxes[row[2:6]] += row[6] == "annotation"
         self._last_image_id = max(by_id, default=0)
         self.met_a_clash = self.met_a_fault = False
 
@@ -160,6 +162,29 @@ class CatalogState:
             rows.append((*head, *image.assignment, *image.size, len(image.boxes), sum(map(area, image.boxes))))
         return rows
 
+    def values(self) -> dict[tuple, object]:
+        """Every value that a change log can name, under its (kind, item, field)."""
+        found = {}
+        for synset, (_, name, label) in self.classes.items():
+            found |= {("breed", synset, "breed_name"): name, ("breed", synset, "class_label"): label}
+        for path, image in self.images.items():
+            names = ("synset", "file_name", "split", "list_label", "width", "height")
+            fields = dict(zip(names, (image.synset, image.file_name, *image.assignment, *image.size)))
+            fields |= {",".join(map(str, box)): copies for box, copies in image.read_boxes.items()}
+            found |= {("image", path, name): value for name, value in fields.items()}
+        return found
+
+    def summary(self) -> list[tuple]:
+        rows = []
+        for synset, (breed_id, name, label) in self.classes.items():
+            images = [image for image in self.images.values() if image.synset == synset]
+            splits = Counter(image.assignment[0] for image in images for _ in image.boxes or [None])
+            areas = [area(box) for image in images for box in image.boxes]
+            mean = areas and float((Decimal(sum(areas)) / len(areas)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+            counts = len(images), splits["train"], splits["test"], len(areas)
+            rows.append((breed_id, label, synset, name, *counts, mean if areas else None))
+        return rows
+
     def _list_image(self, path: str, synset: str, assignment: tuple, overwrite: bool) -> None:
         file_name = path.split("/")[-1]
         if path not in self.images:
@@ -248,6 +273,31 @@ class Expected:
     def merge_load_first_wins(self):
         return self._load(self._stored(), self._table("list_entries"), last_wins=False).overview()
 
+    def incrementally_loaded(self) -> CatalogState:
+        state, tree, entries = self._stored(), self._tree(), in_list_order(self._table("list_entries"))
+        state.apply_entries(entries, overwrite=True)
+        for path in {path for _, path, _ in entries}:
+            if (file := tree.get(best_file(path, tree))) and not file.problem:
+                image = state.images[path]
+                others = Counter(image.boxes) - image.read_boxes
+                image.size, image.read_boxes = file.size or image.size, Counter(file.boxes.values())
+                image.boxes = list((others + image.read_boxes).elements())
+        labels = [label for _, _, label in state.classes.values() if label is not None]
+        return state if len(labels) == len(set(labels)) else self._stored()
+
+    def incremental_load(self):
+        before, after = self._stored().values(), self.incrementally_loaded().values()
+        for key in before.keys() | after.keys():
+            old, new = (values.get(key, 0 if "," in key[2] else None) for values in (before, after))
+            if old != new:
+                yield *key, *(None if value is None else str(value) for value in (old, new))
+
+    def stored_summary_view(self):
+        state = self._stored()
+        yield from (("published", *row) for row in state.summary())
+        state.apply_files(self._tree(), strict_sizes=False)
+        yield from (("reloaded", *row) for row in state.summary())
+
     def database_merge_load(self):
         def fits(path: str) -> bool:
             texts = (*class_of(path), path, path.split("/")[-1])

@@ -49,6 +49,22 @@ def catalog_of(spark: SparkSession, breeds=(), images=(), splits=(), boxes=()) -
     return Catalog(*(frame(spark, table.name, rows) for table, rows in zip(TABLES, (breeds, images, splits, boxes))))
 
 
+def numbered_path(number: int) -> str:
+    return f"n{number % 10}-breed/{number}.jpg"
+
+
+def numbered_catalog(spark: SparkSession, images: int) -> Catalog:
+    """Ten classes, and for each number an image with ten times that id, its `numbered_path`, a split and two boxes."""
+    path = "'n' || id % 10 || '-breed/' || id || '.jpg'"
+    frames = (
+        spark.range(10).selectExpr("id", "id AS label", "'n' || id", "'breed'"),
+        spark.range(images).selectExpr("10 * id", "id % 10", path, "id || '.jpg'", "8L", "6L"),
+        spark.range(images).selectExpr("10 * id", "'train'", "id % 10"),
+        spark.range(2 * images).selectExpr("id", "id div 2 * 10", "0L", "0L AS y", "id % 2 + 1", "1L", "'annotation'"),
+    )
+    return Catalog(*(rows.toDF(*table.columns) for table, rows in zip(TABLES, frames)))
+
+
 def write_data_folder(folder: Path, **tables) -> str:
     """A data folder with the given rows, in which all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
