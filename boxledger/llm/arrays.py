@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import combinations, pairwise
+from itertools import chain, combinations, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,17 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each run of rows with the same integer `key` as one batch. The caller makes sure that runs are bounded."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(run_starts(batch[key].to_numpy())).tolist()
+        return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    for _, run in groupby(chain.from_iterable(map(pieces, batches)), lambda piece: piece[key][0].as_py()):
+        yield pa.concat_batches(list(run))
+
+
 def run_bounds(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each position, where its run of equal keys starts and ends (exclusive)."""
     edges = np.append(np.flatnonzero(run_starts(*keys)), len(keys[0]))

@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.frames import shuffle_partitions
-from boxledger.llm.arrays import bundles, spanning_forest
+from boxledger.llm.arrays import bundles, runs_of, spanning_forest
 from boxledger.llm.set_filters import Block, BlockJoin, could_be_enough, in_guest_prefix, in_host_prefix
-from boxledger.llm.shingle_counts import HASH_BITS, ShingleCounts, count_shingles, hashed_sets, owner_id
+from boxledger.llm.shingle_counts import HASH_BITS, ShingleCounts, count_shingles, owner_id, shingle_set
 from boxledger.operators.components import connected_components
 from boxledger.operators.screening import screen
-from boxledger.workspace import materialize
+from boxledger.workspace import materialize, release
 
 # About so many shingles make a block. Small sets count as larger ones, so that a block has at most about 512.
 BLOCK_SHINGLES = 1 << 18
@@ -99,36 +99,26 @@ def _prepare(docs: DataFrame, shingle_words: int, percent: int, block_shingles:
     hopeful = sets.join(counts.shared, "owner").where(in_guest_prefix(F.col("shared"), F.col("size"), percent))
     nodes = materialize(hopeful.withColumn("node", F.monotonically_increasing_id()))
 
-    wanted = hashed_sets(screen(docs, owner_id(), nodes, F.col("owner")), shingle_words)
-    ordered = materialize(_rarest_first(wanted, nodes, counts))
+    ordered = materialize(_rarest_first(docs, shingle_words, nodes, counts))
     hosts = materialize(_in_blocks(ordered.select("node", "size", "anchor"), "anchor", block_shingles))
-    ordered = ordered.drop("anchor")
-    meetings = materialize(_meetings(ordered, hosts, percent))
-    guests = _in_blocks(meetings, "host_block", block_shingles)
+    guests = materialize(_in_blocks(_meetings(ordered, hosts, percent), "host_block", block_shingles))
+    return counts.members, sets, nodes, _visits(ordered.drop("anchor"), hosts, guests)
 
-    def gathered(places: DataFrame, name: str, *keys: Column | str) -> DataFrame:
-        whole_sets = F.collect_list(F.struct(*ordered.columns)).alias(name)
-        return places.drop("size").join(ordered, "node").groupBy(*keys).agg(whole_sets)
 
-    visited = hosts.join(meetings, hosts["block"] == meetings["host_block"], "left_semi")
-    visits = gathered(guests, "guests", "host_block", "block").join(
-        gathered(visited, "hosts", F.col("block").alias("host_block")).hint("merge"), "host_block"
-    )
-    # A pair of blocks is small but can be costly, so pairs are dealt evenly instead of by their bytes.
-    return counts.members, sets, nodes, visits.repartition(shuffle_partitions(docs.sparkSession), "block")
-
-
-def _rarest_first(wanted: DataFrame, nodes: DataFrame, counts: ShingleCounts) -> DataFrame:
+def _rarest_first(docs: DataFrame, shingle_words: int, nodes: DataFrame, counts: ShingleCounts) -> DataFrame:
     """(node, size, copies, shingles, anchor), with the shingles that occur more than once in the global order.
 
     A shingle's frequency class, the binary logarithm of its count, goes in front of its hash. The `anchor` is the
     first shingle of the class in the middle of the order: near copies agree on it, whatever each has added.
     """
-    hashes = wanted.join(nodes.select("set_id", "node"), "set_id").select("node", F.explode("shingles").alias("hash"))
+    texts = screen(docs.select(owner_id().alias("owner"), "text"), F.col("owner"), nodes, F.col("owner"))
+    texts = texts.repartition(shuffle_partitions(docs.sparkSession), "owner").join(nodes, "owner")
+    # Several texts may have the owner's id.
+    hashed = texts.withColumn("found", shingle_set(shingle_words))
+    hashes = hashed.selectExpr("node", "explode_outer(if(found.set_id = set_id, found.shingles, NULL)) AS hash")
     counted = hashes.join(counts.frequencies, counts.key_of(F.col("hash")) == F.col("key"))
-    shingle = F.shiftleft(F.floor(F.log2("frequency")), HASH_BITS).bitwiseOR(F.col("hash")).alias("shingle")
-    by_node = counted.select("node", shingle).groupBy("node")
-    sets = by_node.agg(F.sort_array(F.collect_set("shingle")).alias("shingles"))
+    shingle = F.shiftleft(F.floor(F.log2("frequency")), HASH_BITS).bitwiseOR(F.col("hash"))
+    sets = counted.groupBy("node").agg(F.sort_array(F.collect_set(shingle)).alias("shingles"))
     middle_class = F.shiftright(F.get("shingles", F.expr("int(size(shingles) / 2)")), HASH_BITS)
     anchor = F.filter("shingles", lambda value: F.shiftright(value, HASH_BITS) == middle_class)[0]
     return sets.join(nodes, "node").select("node", "size", "copies", "shingles", anchor.alias("anchor"))
@@ -169,19 +159,34 @@ def _meetings(ordered: DataFrame, hosts: DataFrame, percent: int) -> DataFrame:
     has_smaller = F.expr("smallest < size OR smallest = size AND first_node < node")
     is_long_enough = F.col("largest") * 100 >= F.col("size") * percent
     is_early_enough = could_be_enough(F.least("rest", "longest_rest"), F.col("size"), F.col("smallest"), percent)
-    met = materialize(prefixes(in_guest_prefix)).join(index, "shingle")
-    return met.where(has_smaller & is_long_enough & is_early_enough).select("node", "size", "host_block").distinct()
+    met = prefixes(in_guest_prefix).join(index.hint("merge"), "shingle")
+    passing = met.where(has_smaller & is_long_enough & is_early_enough)
+    meetings = materialize(passing.select("node", "size", "host_block").distinct())
+    release(index)
+    return meetings
+
+
+def _visits(ordered: DataFrame, hosts: DataFrame, guests: DataFrame) -> DataFrame:
+    """(block, is_guest, node, size, copies, shingles), with each block of guests right behind its hosts."""
+    visited = guests.select("host_block", "block").distinct()
+    hosting = hosts.selectExpr("node", "block AS host_block").join(visited, "host_block")
+    roles = guests.select("node", "block", F.lit(True).alias("is_guest"))
+    roles = materialize(roles.union(hosting.select("node", "block", F.lit(False))))
+    sets = screen(ordered, F.col("node"), roles, F.col("node")).join(roles.hint("merge"), "node")
+    # A pair of blocks is small but can be costly, so pairs are dealt evenly instead of by their bytes.
+    dealt = sets.repartition(shuffle_partitions(ordered.sparkSession), "block")
+    return dealt.sortWithinPartitions("block", "is_guest")
 
 
 def _join_blocks(
     visits: DataFrame, percent: int, report: Callable[[BlockJoin], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (pair for batch in batches for pair in zip(batch["guests"], batch["hosts"]))
-        joins = (BlockJoin(Block(guests.values), Block(hosts.values), percent) for guests, hosts in blocks)
-        return map(pa.concat_batches, bundles((rows for joined in joins for rows in report(joined)), _ROWS_AT_ONCE))
+        for visit in runs_of(batches, "block"):
+            hosts = visit["is_guest"].false_count
+            yield from report(BlockJoin(Block(visit[hosts:]), Block(visit[:hosts]), percent))
 
-    return visits.select("guests", "hosts").mapInArrow(join, schema)
+    return visits.mapInArrow(lambda batches: map(pa.concat_batches, bundles(join(batches), _ROWS_AT_ONCE)), schema)
 
 
 def _listed(joined: BlockJoin) -> Iterator[pa.RecordBatch]:

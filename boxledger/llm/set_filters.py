@@ -38,10 +38,10 @@ def in_host_prefix(rest, size, percent: int):
 class Block:
     """Sets as (node, size, copies, shingles). `shingles` leaves out those that no other set has, which come first."""
 
-    def __init__(self, sets: pa.StructArray):
-        self.node, self.size, self.copies = (sets.field(name).to_numpy() for name in ("node", "size", "copies"))
-        lengths = sets.field("shingles").value_lengths().to_numpy()
-        self.shingles = sets.field("shingles").flatten().to_numpy()
+    def __init__(self, sets: pa.RecordBatch):
+        self.node, self.size, self.copies = (sets[name].to_numpy() for name in ("node", "size", "copies"))
+        lengths = sets["shingles"].value_lengths().to_numpy()
+        self.shingles = sets["shingles"].flatten().to_numpy()
         self.owner, self.end = np.arange(len(sets)).repeat(lengths), lengths.cumsum()
 
     def prefixes(self, in_prefix, percent: int) -> np.ndarray:

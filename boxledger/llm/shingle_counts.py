@@ -11,7 +11,7 @@ and none seems rarer: a shingle that is counted once is in no other document.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -27,14 +27,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from boxledger.frames import shuffle_partitions
 from boxledger.llm.arrays import bundles, chunks_of, ranges, run_starts, window_hashes
-from boxledger.llm.texts import CHUNK_BYTES, Words, text_bytes
+from boxledger.llm.texts import CHUNK_BYTES, Words, measure_texts, text_bytes
 from boxledger.workspace import materialize, release
 
 # A shingle is known by a hash of so many bits, which leaves room above them for its frequency class.
 HASH_BITS = 57
 _KEY_BITS_IN_BUCKET = 32
 _TEXT_BYTES_PER_BUCKET = 16 << 20
-_SHINGLES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 6 << 20
 
 # Each step has two kinds of rows, which leave the other kind's columns null.
 _SETS_AND_PACKETS = pa.schema(
@@ -47,7 +47,6 @@ _COUNTS_AND_CREDITS = pa.schema({"key": pa.int64(), "frequency": pa.int64(), "ow
 class ShingleSets(NamedTuple):
     """The sets of several documents: `hashes` has `sizes[k]` rising values for document k, one set after another."""
 
-    doc_ids: pa.Array
     hashes: np.ndarray
     sizes: np.ndarray
 
@@ -83,7 +82,7 @@ def owner_id() -> Column:
 
 def count_shingles(docs: DataFrame, shingle_words: int) -> ShingleCounts:
     """Count all shingles of all documents, without shuffling a text."""
-    texts = _texts(docs)
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     total_bytes = texts.select(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(total_bytes // _TEXT_BYTES_PER_BUCKET, 4 * shuffle_partitions(docs.sparkSession))
     bucket_bits = min(buckets.bit_length(), HASH_BITS - _KEY_BITS_IN_BUCKET)
@@ -106,58 +105,54 @@ def count_shingles(docs: DataFrame, shingle_words: int) -> ShingleCounts:
     )
 
 
-def hashed_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(set_id, shingles) for every row.
+def shingle_set(shingle_words: int) -> Column:
+    """The `set_id` and the hashed `shingles` of `text`, as a struct.
 
     Words lie between ASCII white space, with A to Z in lower case. A shingle is `shingle_words` consecutive ones, or
     all words of a shorter text.
     """
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in _sets_of(batches, shingle_words):
+    def listed(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in (_sets_of(texts, shingle_words) for texts in chunks):
             shingles = pa.ListArray.from_arrays(np.append(0, sets.sizes.cumsum()), sets.hashes)
-            yield pa.record_batch({"set_id": sets.set_ids(), "shingles": shingles})
+            yield pa.StructArray.from_arrays([sets.set_ids(), shingles], ["set_id", "shingles"])
 
-    return _texts(docs).mapInArrow(listed, "set_id binary, shingles array<long>")
+    return measure_texts(listed, "set_id binary, shingles array<long>")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+def _sets_of(texts: pa.Array, width: int) -> ShingleSets:
+    words = Words([text.lower() for text in texts.to_pylist()])
+    lengths = words.counts()
+    # Zeros follow each text, and fill up the one shingle of a short one.
+    firsts = words.bounds[:-1] + np.arange(len(texts)) * width
+    padded = np.zeros(words.bounds[-1] + len(texts) * width, np.uint64)
+    padded[ranges(firsts, lengths)] = words.hashes() + (words.ends - words.starts).astype(np.uint64)
 
-
-def _sets_of(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[ShingleSets]:
-    for docs in (batch[rows] for batch in batches for rows in chunks_of(batch["text"], CHUNK_BYTES)):
-        words = Words([text.lower() for text in docs["text"].to_pylist()])
-        lengths = words.counts()
-        # Zeros follow each text, and fill up the one shingle of a short one.
-        firsts = words.bounds[:-1] + np.arange(len(docs)) * width
-        padded = np.zeros(words.bounds[-1] + len(docs) * width, np.uint64)
-        padded[ranges(firsts, lengths)] = words.hashes() + (words.ends - words.starts).astype(np.uint64)
-
-        counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
-        hashes = (window_hashes(padded, width)[ranges(firsts, counts)] >> (64 - HASH_BITS)).view(np.int64)
-        for of_one_text in np.split(hashes, counts.cumsum()[:-1]):
-            of_one_text.sort()
-        owners = np.arange(len(docs)).repeat(counts)
-        distinct = run_starts(owners, hashes)
-        yield ShingleSets(docs["doc_id"], hashes[distinct], np.bincount(owners[distinct], minlength=len(docs)))
+    counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
+    hashes = (window_hashes(padded, width)[ranges(firsts, counts)] >> (64 - HASH_BITS)).view(np.int64)
+    for of_one_text in np.split(hashes, counts.cumsum()[:-1]):
+        of_one_text.sort()
+    owners = np.arange(len(texts)).repeat(counts)
+    distinct = run_starts(owners, hashes)
+    return ShingleSets(hashes[distinct], np.bincount(owners[distinct], minlength=len(texts)))
 
 
 def _pack(batches: Iterator[pa.RecordBatch], shingle_words: int, bucket_bits: int) -> Iterator[pa.RecordBatch]:
     """A packet has the keys that occur once here, with their `owners`, followed by the others, with their `counts`."""
-    for parts in bundles(_sets_of(batches, shingle_words), _SHINGLES_AT_ONCE, lambda sets: (sets.sizes + 1).sum()):
-        doc_ids, hashes, sizes = zip(*parts)
-        sets = ShingleSets(pa.concat_arrays(doc_ids), np.concatenate(hashes), np.concatenate(sizes))
+    chunks = (batch[rows] for batch in batches for rows in chunks_of(batch["text"], CHUNK_BYTES))
+    for parts in bundles(chunks, _BYTES_AT_ONCE, lambda docs: docs.nbytes):
+        doc_ids = pa.concat_arrays([docs["doc_id"] for docs in parts])
+        sets = ShingleSets(*map(np.concatenate, zip(*(_sets_of(docs["text"], shingle_words) for docs in parts))))
         keys = sets.hashes >> (HASH_BITS - _KEY_BITS_IN_BUCKET - bucket_bits)
         rows = np.arange(len(sets.sizes)).repeat(sets.sizes)
         distinct, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
         alone = np.flatnonzero(counts[which] == 1)
         shared = sets.sizes - np.bincount(rows[alone], minlength=len(sets.sizes))
-        yield _rows(_SETS_AND_PACKETS, doc_id=sets.doc_ids, set_id=sets.set_ids(), n_shingles=sets.sizes, shared=shared)
+        yield _rows(_SETS_AND_PACKETS, doc_id=doc_ids, set_id=sets.set_ids(), n_shingles=sets.sizes, shared=shared)
 
         # Within a bucket the rows stay in order, so that the differences between their ids compress well.
         alone = np.sort(keys[alone] >> _KEY_BITS_IN_BUCKET << 32 | alone) & 0xFFFFFFFF
-        owners = sets.doc_ids.fill_null(0).to_numpy()[rows[alone]]
+        owners = doc_ids.fill_null(0).to_numpy()[rows[alone]]
         buckets = np.unique(distinct >> _KEY_BITS_IN_BUCKET)
         singles = _by_bucket(buckets, keys[alone], owners)
         repeats = _by_bucket(buckets, distinct[counts > 1], counts[counts > 1].astype(np.uint32))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boxledger.llm import jaccard_join, plans
 from boxledger.llm.jaccard_join import similar_pairs, similarity_groups
 from boxledger.llm.set_filters import Block, BlockJoin
-from boxledger.llm.shingle_counts import count_shingles, hashed_sets
+from boxledger.llm.shingle_counts import count_shingles, shingle_set
 from boxledger.llm.statements import JACCARD_GROUPS_SQL
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
@@ -57,7 +57,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 def block_of(sets: list) -> Block:
     rows = [{"node": n, "size": len(held), "copies": 1, "shingles": sorted(held)} for n, held in enumerate(sets)]
-    return Block(pa.array(rows))
+    return Block(pa.RecordBatch.from_pylist(rows))
 
 
 @pytest.mark.parametrize("percent", [30, 60, 80, 100])
@@ -83,7 +83,7 @@ def test_every_shingle_is_counted_over_all_documents(spark):
     assert_same_rows(counts.frequencies.select("frequency"), [(n,) for n in frequency.values() if n > 1])
     shared = [(doc_id, sum(frequency[shingle] > 1 for shingle in shingles_of(text, 4))) for doc_id, text in rows]
     assert_same_rows(counts.shared, shared)
-    keys = hashed_sets(docs, 4).select(F.explode("shingles").alias("hash")).select(counts.key_of(F.col("hash")))
+    keys = docs.select(F.explode(shingle_set(4)["shingles"]).alias("hash")).select(counts.key_of(F.col("hash")))
     assert_same_rows(keys.toDF("key").groupBy("key").count().where("count > 1"), counts.frequencies)
 
 
