@@ -19,11 +19,17 @@ def screen(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column)
     The keys are hashed into a bitmap of fixed size. An exact join with the result then moves the wanted rows, and one
     in 67 of the others for each million wanted keys.
     """
+    return split_by_screen(rows, key, wanted, wanted_key)[0]
+
+
+def split_by_screen(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column) -> list[DataFrame]:
+    """The rows that pass the `screen`, and the others, which certainly have no wanted key."""
 
     def position(value: Column) -> Column:
         return F.pmod(F.xxhash64(value), 64 * BITMAP_WORDS)
 
-    return where_set(rows, position(key), bitmap_of(wanted, position(wanted_key)))
+    bitmap = bitmap_of(wanted, position(wanted_key))
+    return [where_set(rows, position(key), bitmap, how) for how in ("left_semi", "left_anti")]
 
 
 def bitmap_of(rows: DataFrame, position: Column, *groups: Column | str) -> DataFrame:
@@ -32,11 +38,11 @@ def bitmap_of(rows: DataFrame, position: Column, *groups: Column | str) -> DataF
     return rows.groupBy(*groups, word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
 
 
-def where_set(rows: DataFrame, position: Column, bitmap: DataFrame) -> DataFrame:
-    """The rows whose position is set in `bitmap`, which must have no more than about `BITMAP_WORDS` words."""
+def where_set(rows: DataFrame, position: Column, bitmap: DataFrame, how: str = "left_semi") -> DataFrame:
+    """A semi- or anti-join of the rows with the positions in `bitmap`, which has at most about `BITMAP_WORDS`."""
     word, bit = _word_and_bit(position)
     is_set = (word == bitmap["bitmap_word"]) & (bit.bitwiseAND(bitmap["bitmap_bits"]) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def _word_and_bit(position: Column) -> tuple[Column, Column]:
