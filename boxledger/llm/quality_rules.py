@@ -1,8 +1,9 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Every text is reduced to a few counts. Ratios of those counts are sketched per language and source, and a document is
-kept if none of its ratios lies far outside the quartiles of its own group. Long compounds or symbols are thus normal
-where they are common, and a clean source loses nothing, as it would to a rule that cuts a fixed percentile.
+kept if none of its ratios lies far outside the percentiles of its own group. Long compounds or symbols are thus normal
+where they are common, and a clean source doesn't lose its top percent, as it would to a rule that cuts a percentile.
+No rule has a cutoff or a floor of its own: every threshold comes from the sketches.
 """
 
 from __future__ import annotations
@@ -24,19 +25,16 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 SYMBOLS = b"#*$%&|<>"
 _NOT_WORD_CHARACTERS = WHITE_SPACE + bytes(range(0x80, 0xC0))
 _GROUP = ("lang", "source")
+_PERCENTILES = [(number + 0.5) / 100 for number in range(100)]
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A ratio of two counts that must not be unusually high or, if `two_sided`, unusually low.
-
-    `least_spread` stands in for a smaller distance between the quartiles, which is 0 where most texts score 0.
-    """
+    """A ratio of two counts that must not be unusually high or, if `two_sided`, unusually low."""
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
 
     def ratio(self) -> Column:
@@ -44,22 +42,22 @@ class Rule:
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", least_spread=0.4, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", least_spread=0.025),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.1),
-    Rule("repeated_words", "n_repeat_words", "n_words", least_spread=0.1),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines"),
+    Rule("repeated_words", "n_repeat_words", "n_words"),
 )
 
 
-def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, min_group: int = 100) -> DataFrame:
+def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, prior: float = 20) -> DataFrame:
     """One row per input row: doc_id, lang, source, the `COUNTS`, base_failed, kept and failed_rules.
 
-    The texts are read once. A null or empty text has all counts 0 and fails the base rule. A null language or source
-    is a group of its own. Repeated rows each count and each get the same verdict, ids may be null, other input
-    columns are ignored, and an empty table gives an empty result.
+    Texts are read once, and whole. A null or empty one has all counts 0 and fails the base rule. A null language or
+    source is a group of its own. Repeated rows each count and each get the same verdict, ids may be null, other
+    input columns are ignored, and an empty table gives an empty result.
     """
     counted = materialize(with_counts(docs.select("doc_id", *_GROUP, "text")).drop("text"))
-    return judge(counted, thresholds(sketch_ratios(counted, rules), rules, reach, min_group), rules)
+    return judge(counted, thresholds(sketch_ratios(counted, rules), rules, reach, prior), rules)
 
 
 def with_counts(docs: DataFrame) -> DataFrame:
@@ -79,42 +77,53 @@ def sketch_ratios(counted: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     return sketches.sketch(counted.select(*_GROUP, F.inline(ratios)), [*_GROUP, "rule"], "ratio")
 
 
-def thresholds(
-    sketched: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, min_group: int = 100
-) -> DataFrame:
-    """(lang, source, rule, low, high): `reach` times the distance between the quartiles, below and above them.
+def thresholds(sketched: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, prior: float = 20) -> DataFrame:
+    """(lang, source, rule, low, high): `reach` times a group's deviation below and above its centre.
 
-    `sketched` may be the union of several loads' sketches. A group of fewer than `min_group` documents takes the
-    merged sketch of its language, or that of the whole corpus if the language is as small.
+    The centre is the mean of the middle fifty percentiles, and the deviation the distance of all hundred from it,
+    averaged as square roots. Unlike the distance between the quartiles, that is not 0 for a ratio that most texts have
+    at 0, and unlike in a plain mean, gross junk doesn't hide milder junk. Every group uses its own sketch, blended with
+    its language's as if that had added `prior` documents; a language leans on the corpus in the same way. `sketched`
+    may be the union of several loads' sketches.
     """
     sketched = materialize(sketched)
 
-    def quartiles(name: str, keys: Sequence[str], fewest: int) -> DataFrame:
-        found = sketches.quantiles(sketches.merge(sketched, keys), keys, {"lower": 0.25, "upper": 0.75})
-        return found.select(*keys, F.when(F.col("count") >= fewest, F.struct("lower", "upper")).alias(name))
-
-    groups = quartiles("own", [*_GROUP, "rule"], min_group)
-    groups = attach(groups, materialize(quartiles("language", ["lang", "rule"], min_group)), ["lang", "rule"])
-    groups = attach(groups, materialize(quartiles("corpus", ["rule"], 0)), ["rule"])
+    def mean(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
 
-    def setting(name: str) -> Column:
-        by_rule = F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, getattr(rule, name))))
-        return by_rule[F.col("rule")]
+    def shape(keys: Sequence[str], wider: DataFrame | None) -> DataFrame:
+        found = sketches.quantiles(sketches.merge(sketched, keys), keys, _PERCENTILES)
+        centred = found.withColumn("centre", mean(F.slice("quantiles", 26, 50)))
+        roots = F.transform("quantiles", lambda value: F.sqrt(F.abs(value - F.col("centre"))))
+        own = centred.withColumn("deviation", mean(roots) ** 2)
+        if wider is not None:
+            leaning = attach(own, wider.select(*keys[:-1], F.struct("centre", "deviation").alias("wider")), keys[:-1])
+            share = F.col("count") / (F.col("count") + prior)
+            own = leaning.withColumns(
+                {name: share * F.col(name) + (1 - share) * F.col("wider")[name] for name in ("centre", "deviation")}
+            )
+        return materialize(own.select(*keys, "centre", "deviation"))
 
-    chosen = F.coalesce("own", "language", "corpus")
-    margin = reach * F.greatest(chosen["upper"] - chosen["lower"], setting("least_spread"))
-    low = F.when(setting("two_sided"), chosen["lower"] - margin).otherwise(0.0)
-    return groups.select(*_GROUP, "rule", low.alias("low"), (chosen["upper"] + margin).alias("high"))
+    groups = shape(["rule", *_GROUP], shape(["rule", "lang"], shape(["rule"], None)))
+    centre, margin = F.col("centre"), reach * F.col("deviation")
+    low = F.when(F.col("rule").isin([rule.name for rule in rules if rule.two_sided]), centre - margin).otherwise(0.0)
+    return groups.select(*_GROUP, "rule", low.alias("low"), (centre + margin).alias("high"))
 
 
 def judge(
-    counted: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES, min_words: int = 50, max_repeat_pct: int = 50
+    counted: DataFrame,
+    limits: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    min_words: int = 50,
+    max_repeat_pct: int = 50,
+    doubt: float = 3.0,
 ) -> DataFrame:
     """Join the counts to their group's `thresholds` and add `base_failed`, `failed_rules` and `kept`.
 
-    The base rule rejects very short and mostly repeated texts in any group. A ratio that equals a threshold passes,
-    and so does one whose group has no thresholds. The thresholds are written first, so that Spark broadcasts them
-    only if they are small, and otherwise can split the join's hot groups.
+    The base rule rejects very short and mostly repeated texts in any group. A ratio over n words or lines is only an
+    estimate, whose standard error can reach 0.5 / √n, and it fails when it lies more than `doubt` of those beyond a
+    threshold. One stray symbol is therefore no fault even where no other text has any. A group without thresholds
+    passes. They are written first, so that Spark broadcasts them only if they are small, and else splits hot groups.
     """
     name = unused_name(counted)
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
@@ -122,7 +131,8 @@ def judge(
 
     def name_if_failed(rule: Rule) -> Column:
         limit = F.try_element_at(F.col(name), F.lit(rule.name))
-        return F.when(~rule.ratio().between(limit["low"], limit["high"]), rule.name)
+        leeway = F.try_divide(F.lit(doubt / 2), F.sqrt(rule.per))
+        return F.when(~rule.ratio().between(limit["low"] - leeway, limit["high"] + leeway), rule.name)
 
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     failed_rules = F.array_compact(F.array(*map(name_if_failed, rules)))

@@ -8,12 +8,12 @@ which is exact, so results don't depend on partitioning, and stored sketches of
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxledger.llm.columns import prefix_sums
+from boxledger.llm.columns import let, prefix_sums
 
 RELATIVE_ERROR = 0.005
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
@@ -31,14 +31,16 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
-def quantiles(sketches: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """(keys..., count, a column per named fraction): the lowest value that so large a share of the values reach."""
+def quantiles(sketches: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """(keys..., count, quantiles): for each fraction, the lowest value that so large a share of the values reach."""
     buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
     gathered = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
 
-    def estimate(fraction: float) -> Column:
-        passed = F.size(F.filter("running_counts", lambda running: running < fraction * F.col("count")))
-        return F.pow(F.lit(_GROWTH), F.col("buckets")[passed]["bucket"]) * (2 / (1 + _GROWTH))
+    def estimates(running_counts: Column) -> Column:
+        def estimate(fraction: Column) -> Column:
+            passed = F.size(F.filter(running_counts, lambda running: running < fraction * F.col("count")))
+            return F.pow(F.lit(_GROWTH), F.col("buckets")[passed]["bucket"]) * (2 / (1 + _GROWTH))
 
-    summed = gathered.withColumn("running_counts", prefix_sums(F.col("buckets.count")))
-    return summed.select(*keys, "count", *(estimate(fraction).alias(name) for name, fraction in fractions.items()))
+        return F.transform(F.expr(f"array({', '.join(f'{float(fraction)}D' for fraction in fractions)})"), estimate)
+
+    return gathered.select(*keys, "count", let(prefix_sums(F.col("buckets.count")), estimates).alias("quantiles"))

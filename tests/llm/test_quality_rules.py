@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 
 from boxledger.llm import plans, sketches
-from boxledger.llm.quality_rules import apply_rules
+from boxledger.llm.quality_rules import Rule, apply_rules, judge, sketch_ratios, thresholds
 from boxledger.llm.statements import RULE_COUNTS_SQL
 from tests.llm import corpus
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents
 from tests.support.tables import assert_same_rows
 
 
@@ -34,23 +34,37 @@ def test_merged_sketches_give_quantiles_within_the_relative_error(spark):
     rows = spark.createDataFrame(pa.table({"all": [1] * 10_000, "part": np.arange(10_000) % 7, "value": values}))
     merged = sketches.merge(sketches.sketch(rows, ["all", "part"], "value"), ["all"])
     assert_same_rows(merged, sketches.sketch(rows, ["all"], "value"))
-    fractions = {"zero": 0.05, "lower": 0.25, "median": 0.5, "top": 1.0}
-    found = sketches.quantiles(merged, ["all"], fractions).first()
-    for name, fraction in fractions.items():
-        exact = np.quantile(values, fraction, method="inverted_cdf")
-        assert found[name] == pytest.approx(exact, rel=sketches.RELATIVE_ERROR)
-
-
-def test_thresholds_follow_the_group_and_small_groups_their_language(spark, like_a_cluster):
-    def marked_up(seed: int) -> str:
-        return prose(seed, 80).replace("e", "*")
-
-    rows = [(number, prose(number, 80), "en", "news") for number in range(400)]
-    rows += [(number, marked_up(number), "md", "wiki") for number in range(400, 510)]
-    groups = [("en", "news"), ("md", "wiki"), ("md", "tiny"), ("en", "tiny"), (None, None)]
-    rows += [(1000 + number, marked_up(7), *group) for number, group in enumerate(groups)]
-    failed = {row.doc_id: row.failed_rules for row in apply_rules(documents(spark, rows)).where("NOT kept").collect()}
-    assert failed == dict.fromkeys([1000, 1003, 1004], ["symbols"])
+    fractions = [0.05, 0.25, 0.5, 1.0]
+    found, exact = sketches.quantiles(merged, ["all"], fractions), np.quantile(values, fractions, method="inverted_cdf")
+    assert found.first().quantiles == pytest.approx(exact, rel=sketches.RELATIVE_ERROR)
+
+
+def test_verdicts_follow_each_group_as_exact_quantiles_say_and_one_more_document_changes_little(spark, like_a_cluster):
+    def shape(ratios: np.ndarray, wider: np.ndarray | None = None) -> np.ndarray:
+        percentiles = np.quantile(ratios, (np.arange(100) + 0.5) / 100, method="inverted_cdf")
+        centre = percentiles[25:75].mean()
+        own = np.array([centre, np.sqrt(abs(percentiles - centre)).mean() ** 2])
+        return own if wider is None else (len(ratios) * own + 20 * wider) / (len(ratios) + 20)
+
+    # The symbols in each group's texts of 1,000 words. Every group ends with one text of 500.
+    groups = {("en", "news"): np.arange(1000) % 7, ("en", "tiny"): [], ("md", "tiny"): [], (None, None): []}
+    groups |= {("en", f"code of {size}"): np.linspace(300, 600, size - 1) for size in (99, 100)}
+    groups["md", "wiki"] = np.linspace(400, 700, 200)
+    rows = [(*group, 1000, int(symbols), 0) for group, counts in groups.items() for symbols in [*counts, 500]]
+    counted = spark.createDataFrame(rows, "lang string, source string, n_words int, n_symbols int, n_repeat_words int")
+    rules = [Rule("symbols", "n_symbols", "n_words")]
+    limits = thresholds(sketch_ratios(counted, rules), rules)
+    highs = {(row.lang, row.source): row.high for row in limits.collect()}
+
+    def ratios(*key) -> np.ndarray:
+        return np.array([row[3] / 1000 for row in rows if row[: len(key)] == key])
+
+    exact = {group: shape(ratios(*group), shape(ratios(group[0]), shape(ratios()))) @ [1, 4] for group in groups}
+    assert highs == pytest.approx(exact, rel=0.03)
+    assert highs["en", "code of 99"] == pytest.approx(highs["en", "code of 100"], rel=0.02)
+    rejected = [row for row in rows if row[3] / 1000 > exact[row[:2]] + 1.5 / 1000**0.5]
+    assert_same_rows(judge(counted, limits, rules).where("NOT kept").select(counted.columns), rejected)
+    assert [row[:2] for row in rejected] == [("en", "news"), ("en", "tiny"), (None, None)]
 
 
 def test_odd_rows_all_get_a_verdict_and_an_empty_table_none(spark):
