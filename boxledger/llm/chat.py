@@ -31,31 +31,36 @@ _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _PAGE_CHARS = 1024
 
 
-def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_per_example: int = 1024) -> DataFrame:
-    """(conv_id, example, text, loss_spans) from rows of (conv_id, turn, role, text).
-
-    `loss_spans` holds the (start, end) of every turn of `loss_role`, in code points from 0 with the end exclusive.
-    A conversation is the single `example` 0, however its turns are numbered. One of more than `turns_per_example` rows
-    goes on in further examples of that size, so that millions of turns are shared among tasks and none is lost.
-
-    A null role or text is empty. Turns without a number come first. Ties in `turn` are ordered by role, then text, and
-    repeated rows all stay. Rows with a null `conv_id` form one conversation. Other columns are ignored, and an empty
-    table gives an empty result.
+def format_conversations(
+    turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = 1024, separate_parts: bool = False
+) -> DataFrame:
+    """(conv_id, part, text, loss_spans) from rows of (conv_id, turn, role, text).
+
+    `loss_spans` holds the (start, end) of every turn of `loss_role`, in code points of the part from 0, with the end
+    exclusive. A conversation of more than `turns_per_part` rows comes in several parts, so that millions of turns are
+    shared among tasks. Joined in order, the parts are the same text and mask whatever their size. With
+    `separate_parts`, each is instead a complete training example of its own.
+
+    A null role or text is empty, and a long text stays whole. Turns without a number come first. Ties in `turn` are
+    ordered by role, then text, and repeated rows all stay. Rows with a null `conv_id` form one conversation. Other
+    columns are ignored, and an empty table gives an empty result.
     """
-    if turns_per_example < 1:
-        raise ValueError("turns_per_example must be positive.")
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive.")
     turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    collected = _collect_examples(turns.select("conv_id", turn.alias("turn")), int(turns_per_example))
+    collected = _collect_parts(turns.select("conv_id", turn.alias("turn")), int(turns_per_part))
+    if separate_parts:
+        collected = collected.withColumns(_without_neighbours())
 
     messages = _merge_turns(F.col("turns"))
-    laid_out = collected.select("conv_id", "example", _pieces(messages, loss_role).alias("pieces"))
+    laid_out = collected.select("conv_id", "part", _pieces(messages, loss_role).alias("pieces"))
     ends = prefix_sums(F.transform("pieces", lambda piece: F.length(piece["text"])))
 
     def loss_span(piece: Column, end: Column) -> Column:
         return F.when(piece["has_loss"], F.struct((end - F.length(piece["text"])).alias("start"), end.alias("end")))
 
     text, loss_spans = F.array_join(F.col("pieces.text"), ""), F.array_compact(F.zip_with("pieces", ends, loss_span))
-    return laid_out.select("conv_id", "example", text.alias("text"), loss_spans.alias("loss_spans"))
+    return laid_out.select("conv_id", "part", text.alias("text"), loss_spans.alias("loss_spans"))
 
 
 def read_turns(text: Column) -> Column:
@@ -93,23 +98,25 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     loss_chars, loss_sha256 and formatted_chars. SHA-256 cannot be computed in parts, so this check, unlike the
     formatting, needs each conversation to fit in one row.
     """
+    loss = read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss")
+    # Only conversations of several parts are shuffled again.
+    long_ids = materialize(examples.where("part > 0").selectExpr("conv_id AS long_id").distinct())
+    short, long = _short_and_long(examples, long_ids)
+    parts = F.sort_array(F.collect_list(F.struct("part", "text", loss)))
+    joined = long.groupBy("conv_id").agg(*(F.array_join(parts[name], "").alias(name) for name in ("text", "loss")))
     turns = read_turns(F.col("text"))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    read = F.struct("example", lines.alias("lines"), read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"))
-    # Only conversations of several examples are shuffled again.
-    long_ids = materialize(examples.where("example > 0").selectExpr("conv_id AS long_id").distinct())
-    short, long = _short_and_long(examples, long_ids)
-    gathered = F.sort_array(F.collect_list(read)).alias("examples"), F.sum(F.length("text")).alias("formatted_chars")
-    singles = short.select("conv_id", F.array(read), F.length("text"))
-    conversations = long.groupBy("conv_id").agg(*gathered).union(singles)
-    all_lines, loss = F.flatten("examples.lines"), F.array_join("examples.loss", "")
-    return conversations.select(
-        "conv_id",
-        F.size(all_lines).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+    return (
+        joined.union(short.select("conv_id", "text", loss))
+        .withColumn("lines", lines)
+        .select(
+            "conv_id",
+            F.size("lines").cast("long").alias("n_turns"),
+            F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
+            F.length("loss").cast("long").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            F.length("text").cast("long").alias("formatted_chars"),
+        )
     )
 
 
@@ -127,12 +134,19 @@ def _short_and_long(rows: DataFrame, long_ids: DataFrame) -> list[DataFrame]:
     return [rows.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi")]
 
 
-def _collect_examples(rows: DataFrame, size: int) -> DataFrame:
-    """(conv_id, example, turns), with at most `size` turns in order. Only longer conversations have to be ranked."""
+def _without_neighbours() -> dict[str, Column]:
+    return {"role_before": F.lit(None).cast("string"), "is_last": F.lit(True)}
+
+
+def _collect_parts(rows: DataFrame, size: int) -> DataFrame:
+    """(conv_id, part, turns, role_before, is_last), with at most `size` turns in order.
+
+    `role_before` is the role with which the part before ends. Only longer conversations have to be ranked.
+    """
 
     def collect_whole(short: DataFrame) -> DataFrame:
         turns = F.sort_array(F.collect_list("turn")).alias("turns")
-        return short.groupBy("conv_id").agg(F.lit(0).cast("long").alias("example"), turns)
+        return short.groupBy("conv_id").agg(F.expr("0L AS part"), turns).withColumns(_without_neighbours())
 
     lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids, count = materialize_counted(lengths.where(F.col("count") > size).select("long_id"))
@@ -149,13 +163,17 @@ def _collect_in_parts(rows: DataFrame, size: int) -> DataFrame:
     blocks = ordered_blocks(distinct, ["conversation", "turn"])
     ranked = running_totals(blocks, ["conversation"], "turn", {"turns": "count"})
 
-    # A row's copies take the places from `first` to before `end`, which may lie in several examples.
-    placed = ranked.selectExpr("conversation.conv_id", "turn", "running_turns - count AS first", "running_turns AS end")
-    dealt = placed.withColumn("example", F.explode(F.expr(f"sequence(first div {size}, (end - 1) div {size})")))
-    copies = F.expr(f"int(least(end, (example + 1) * {size}) - greatest(first, example * {size}))").alias("copies")
+    # A row's copies take the places from `first` to before `end`, which may lie in several parts.
+    placed = ranked.withColumns({"first": F.expr("running_turns - count"), "end": F.col("running_turns")})
+    dealt = placed.withColumn("part", F.explode(F.expr(f"sequence(first div {size}, (end - 1) div {size})")))
+    copies = F.expr(f"int(least(end, (part + 1) * {size}) - greatest(first, part * {size}))").alias("copies")
     in_order = F.sort_array(F.collect_list(F.struct("turn", copies)))
     turns = F.flatten(F.transform(in_order, lambda row: F.array_repeat(row["turn"], row["copies"])))
-    return dealt.groupBy("conv_id", "example").agg(turns.alias("turns"))
+    is_last = F.expr(f"(part + 1) * {size} >= max(total_turns)").alias("is_last")
+    parts = materialize(dealt.groupBy("conversation", "part").agg(turns.alias("turns"), is_last))
+    borders = parts.selectExpr("conversation", "part + 1 AS part", "element_at(turns, -1).role AS role_before")
+    joined = parts.join(borders, ["conversation", "part"], "left")
+    return joined.select("conversation.conv_id", "part", "turns", "role_before", "is_last")
 
 
 def _merge_turns(turns: Column) -> Column:
@@ -186,13 +204,20 @@ def _pieces(messages: Column, loss_role: str) -> Column:
     def piece(text: Column | str, has_loss: Column | bool = False) -> Column:
         return F.struct(F.lit(text).alias("text"), F.lit(has_loss).alias("has_loss"))
 
-    def pieces_of(message: Column) -> Column:
+    def pieces_of(message: Column, number: Column) -> Column:
+        """A message's end is written with what follows it, since the next part may carry the message on."""
         header = F.concat(F.lit(BEGIN + ROLE_BEGIN), escape(message["role"]), F.lit(ROLE_END))
+        opening = (
+            F.when((number == 0) & F.isnull("role_before"), header)
+            .when((number == 0) & (F.col("role_before") == message["role"]), NEXT_TURN)
+            .otherwise(F.concat(F.lit(END), header))
+        )
 
         def marked(text: Column, index: Column) -> Column:
-            marker = F.when(index == 0, header).otherwise(NEXT_TURN)
+            marker = F.when(index == 0, opening).otherwise(NEXT_TURN)
             return F.array(piece(marker), piece(escape(text), message["role"] == loss_role))
 
-        return F.concat(F.flatten(F.transform(message["texts"], marked)), F.array(piece(END)))
+        return F.flatten(F.transform(message["texts"], marked))
 
-    return F.flatten(F.transform(messages, pieces_of))
+    ending = piece(F.when(F.col("is_last"), END).otherwise(""))
+    return F.concat(F.flatten(F.transform(messages, pieces_of)), F.array(ending))

@@ -4,17 +4,42 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import groupby
+from operator import itemgetter
 
-import pyarrow as pa
 import pytest
 
 from boxledger.llm import plans
 from boxledger.llm.chat import CONTROL_STRINGS, audit_examples, format_conversations
 from boxledger.llm.statements import TURN_DIGESTS_SQL
 from tests.llm import corpus
-from tests.support.tables import assert_same_rows, physical_plan
+from tests.llm.corpus import TURNS
+from tests.llm.trees import conversations_of
+from tests.support.tables import assert_same_rows, physical_plan, tuples
 
-TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+
+def plainly_formatted(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
+    def escaped(raw: str) -> str:
+        markers = (f"(?<={re.escape(marker[0])})(?=\\\\*{re.escape(marker[1:])})" for marker in CONTROL_STRINGS)
+        return re.sub("|".join(markers), r"\\", raw)
+
+    text, spans = "", []
+    for role, message in groupby(turns, itemgetter(0)):
+        for number, (_, said) in enumerate(message):
+            text += "[NEXT]" if number else f"<s>[ROLE]{escaped(role)}[/ROLE]"
+            start, text = len(text), text + escaped(said)
+            spans += [(start, len(text))] if role == "assistant" else []
+        text += "</s>"
+    return text, spans
+
+
+def joined_parts(examples) -> dict:
+    found = {}
+    for row in sorted(examples.collect(), key=lambda row: row.part):
+        text, spans = found.get(row.conv_id, ("", []))
+        shifted = [(start + len(text), end + len(text)) for start, end in row.loss_spans]
+        found[row.conv_id] = text + row.text, spans + shifted
+    return found
 
 
 def test_adjacent_turns_merge_and_only_assistant_texts_carry_loss(spark):
@@ -24,8 +49,8 @@ def test_adjacent_turns_merge_and_only_assistant_texts_carry_loss(spark):
     assert [row.text[start:end] for start, end in row.loss_spans] == ["🐕", r"b<\/s>"]
 
 
-@pytest.mark.parametrize("turns_per_example", [3, 1024])
-def test_hostile_and_odd_turns_come_back_exactly(spark, turns_per_example):
+@pytest.mark.parametrize("turns_per_part", [3, 1024])
+def test_hostile_and_odd_turns_come_back_exactly(spark, turns_per_part):
     rng = random.Random(1)
     fragments = [*CONTROL_STRINGS, *(marker[1:] for marker in CONTROL_STRINGS), *"<[\\\n$é🐕 ", "\\\\"]
     roles = ["user", "assistant", "assistant", "system", None, "[/ROLE]</s>"]
@@ -33,9 +58,17 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, turns_per_example):
     turns = [(*map(rng.choice, choices), "".join(rng.choices(fragments, k=n % 7))) for n in range(900)]
     turns += turns[:20] + [(50, n, "assistant", text) for n, text in enumerate([*corpus.ODD_TEXTS, "long " * 200_000])]
     rows = corpus.with_clashing_columns(corpus.documents(spark, turns, TURNS))
-    examples = format_conversations(rows, turns_per_example=turns_per_example)
+    examples = format_conversations(rows, turns_per_part=turns_per_part)
     stated = corpus.stated(TURN_DIGESTS_SQL, "conversations", corpus.table(TURNS, turns))
-    assert_same_rows(audit_examples(examples).drop("formatted_chars"), stated)
+    expected = {conv_id: plainly_formatted(said) for conv_id, said in conversations_of(turns).items()}
+    assert joined_parts(examples) == expected
+    assert_same_rows(audit_examples(examples), [(*row, len(expected[row[0]][0])) for row in tuples(stated)])
+
+
+def test_separate_parts_are_complete_examples(spark):
+    turns = corpus.documents(spark, [(1, number, "user", str(number)) for number in range(3)], TURNS)
+    examples = format_conversations(turns, turns_per_part=2, separate_parts=True).select("part", "text")
+    assert_same_rows(examples, [(0, "<s>[ROLE]user[/ROLE]0[NEXT]1</s>"), (1, "<s>[ROLE]user[/ROLE]2</s>")])
 
 
 def test_a_very_long_conversation_is_formatted_in_parts(spark):
@@ -48,13 +81,13 @@ def test_a_very_long_conversation_is_formatted_in_parts(spark):
 def test_unnumbered_and_repeated_turns_fill_parts_of_the_same_size(spark, like_a_cluster, turn, text):
     columns = "bigint(null) AS conv_id", f"bigint({turn}) AS turn", "'user' AS role", f"{text} AS text"
     examples = format_conversations(spark.range(10_500).selectExpr(*columns)).collect()
-    assert sorted((row.example, row.text.count("hi")) for row in examples) == [*enumerate([1024] * 10 + [260])]
+    assert sorted((row.part, row.text.count("hi")) for row in examples) == [*enumerate([1024] * 10 + [260])]
 
 
 def test_widely_spaced_turn_numbers_stay_in_one_example(spark):
     turns = [(1, 5000, "user", "a"), (1, 10**12, "user", "b"), (1, 2**63 - 1, "assistant", "c")]
     (row,) = format_conversations(corpus.documents(spark, turns, TURNS)).collect()
-    assert (row.example, row.text) == (0, "<s>[ROLE]user[/ROLE]a[NEXT]b</s><s>[ROLE]assistant[/ROLE]c</s>")
+    assert (row.part, row.text) == (0, "<s>[ROLE]user[/ROLE]a[NEXT]b</s><s>[ROLE]assistant[/ROLE]c</s>")
 
 
 def test_the_plan_is_native_and_loses_nothing(spark):
