@@ -24,10 +24,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxledger.frames import shuffle_partitions
+from boxledger.frames import has_rows, shuffle_partitions
 from boxledger.llm.arrays import chunks_of, run_bounds, run_starts, scramble
 from boxledger.llm.pieces import Cuts, Cutter, piece_bytes, repeated_windows
 from boxledger.llm.texts import text_bytes
+from boxledger.operators.ordering import number_rows
 
 PIECES_PER_PART = 2048
 _CHUNK_BYTES = 1 << 20
@@ -48,14 +49,23 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, pieces_per_part: int =
     or further left in the same one. Strings may overlap, are judged on the input and never cross documents. `kept` is
     binary, since a span can end inside a character.
 
-    Null, empty and short texts lose nothing, and long ones are searched whole. Rows that share an id are one document,
-    with the greatest of their texts. Rows without an id have no place in the order and are left out. Other columns are
-    ignored, and an empty table gives an empty result.
+    Null, empty and short texts lose nothing, and long ones are searched whole. Rows with the same id and text are one
+    document. Different texts under one id are documents of their own, in the order of their bytes, and those without
+    an id come last. Other columns are ignored, and an empty table gives an empty result.
     """
     if min_bytes < 1 or pieces_per_part < 1:
         raise ValueError("min_bytes and pieces_per_part must be positive.")
-    width = shuffle_partitions(docs.sparkSession)
-    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    if not has_rows(rows.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")):
+        return _remove_in_id_order(rows, min_bytes, pieces_per_part)
+    numbered = number_rows(rows.distinct(), [F.asc_nulls_last("doc_id"), "text"], "number")
+    cleaned = _remove_in_id_order(numbered.selectExpr("number AS doc_id", "text"), min_bytes, pieces_per_part)
+    return cleaned.withColumnRenamed("doc_id", "number").join(numbered.drop("text"), "number").select(cleaned.columns)
+
+
+def _remove_in_id_order(rows: DataFrame, min_bytes: int, pieces_per_part: int) -> DataFrame:
+    """`remove_repeats` for rows of (doc_id, text as bytes) whose ids are distinct and not null."""
+    width = shuffle_partitions(rows.sparkSession)
     # Every use of the texts reads this one shuffle, and whatever is joined to them is dealt out in the same way.
     texts = rows.groupBy("doc_id").agg(F.max("text").alias("text"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import duckdb
 import pyarrow as pa
@@ -66,7 +67,23 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def is_reduced_before_its_first_shuffle(result: DataFrame) -> bool:
     """Whether every branch of the plan that starts at `spark.range` meets a partial aggregate before any exchange."""
     *branches, _ = physical_plan(result).split("Range (")
-    return bool(branches) and all("partial_" in branch.rpartition("Exchange")[2] for branch in branches)
+    return bool(branches) and all("Aggregate(" in branch.rpartition("Exchange")[2] for branch in branches)
+
+
+def text_shuffles(result: DataFrame) -> list[str]:
+    """The plan below each shuffle that is fed with the column `text`."""
+
+    def search(node) -> list[str]:
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        own = [children[0].toString()] if node.nodeName() == "Exchange" and "text#" in children[0].toString() else []
+        return own + [found for child in children for found in search(child)]
+
+    return search(result._jdf.queryExecution().executedPlan().initialPlan())
+
+
+def screened_text_shuffles(result: DataFrame) -> list[bool]:
+    """For each of the `text_shuffles`, whether its rows have passed a broadcast bitmap."""
+    return [bool(re.search("BroadcastHashJoin .*bitmap_word.*LeftSemi", plan)) for plan in text_shuffles(result)]
 
 
 def sample_folder() -> str:

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from boxledger.llm import plans
+from boxledger.llm import plans, repeats
 from boxledger.llm.repeats import remove_repeats
 from boxledger.llm.suffix_sort import BASE, sort_suffixes
 from tests.llm import corpus
@@ -18,9 +18,9 @@ from tests.support.tables import assert_same_rows, physical_plan
 
 
 def brute_force(rows, window: int) -> list[tuple]:
-    texts = dict(sorted((row[0], (row[1] or "").encode()) for row in rows if row[0] is not None))
+    texts = sorted({(row[0] is None, row[0], (row[1] or "").encode()) for row in rows})
     seen, results = set(), []
-    for doc_id, text in texts.items():
+    for _, doc_id, text in texts:
         removed = bytearray(len(text))
         for start in range(len(text) - window + 1):
             if text[start : start + window] in seen:
@@ -28,12 +28,13 @@ def brute_force(rows, window: int) -> list[tuple]:
             seen.add(text[start : start + window])
         kept = bytes(byte for byte, gone in zip(text, removed) if not gone)
         results.append((doc_id, len(text), [run.span() for run in re.finditer(b"x+", removed)], kept))
-    return results
+    return sorted(results, key=repr)
 
 
 def cleaned(docs, *options) -> list[tuple]:
     rows = remove_repeats(docs, *options).collect()
-    return sorted((row.doc_id, row.n_bytes, [tuple(span) for span in row.removed], bytes(row.kept)) for row in rows)
+    found = ((row.doc_id, row.n_bytes, [tuple(span) for span in row.removed], bytes(row.kept)) for row in rows)
+    return sorted(found, key=repr)
 
 
 # With base 1 or 0 the hashes collide all the time, so only the verification can make the result right.
@@ -65,9 +66,11 @@ def test_odd_rows_copies_and_a_hot_passage_lose_exactly_their_repeats(spark, pie
     assert cleaned(with_clashing_columns(documents(spark, rows)), 100, pieces_per_part) == brute_force(rows, 100)
 
 
-def test_a_much_repeated_row_is_not_gathered_in_one_task(spark, like_a_cluster):
+def test_a_much_repeated_row_is_not_gathered_in_one_task(spark, like_a_cluster, monkeypatch):
+    numbered, number_rows = [], repeats.number_rows
+    monkeypatch.setattr(repeats, "number_rows", lambda rows, *how: numbered.append(rows) or number_rows(rows, *how))
     result = remove_repeats(corpus.with_a_hot_row(spark))
-    assert corpus.is_reduced_before_its_first_shuffle(result)
+    assert corpus.is_reduced_before_its_first_shuffle(*numbered)
     assert sorted(row[:3] for row in result.collect()) == [(doc_id, 128, []) for doc_id in range(10)]
 
 
