@@ -52,9 +52,10 @@ def mix(
 
     A null source, language or topic is a value like any other. Null token counts are 0, and documents without tokens
     are drawn with the rest of their cell. The draw depends only on `seed` and `doc_id`, so it survives retries, and
-    rows with the same id, null included, share it. An empty table gives an empty result.
+    rows with the same id, null included, share it. Texts are not read, however long. Every row also gets the fit's
+    `target_miss` (see `calibrate`); columns of these three names are replaced. An empty table gives an empty result.
     """
-    probabilities = calibrate(docs, targets, token_share).select(*targets, "probability")
+    probabilities = calibrate(docs, targets, token_share).select(*targets, "probability", "target_miss")
     draw = uniform_draw(f"mix {seed}")
     return attach(docs, probabilities, list(targets)).withColumn("sampled", draw < F.col("probability"))
 
@@ -64,13 +65,14 @@ def calibrate(
     targets: Mapping[str, Target] = TARGETS,
     token_share: float = 0.5,
     tolerance: float = 1e-6,
-    max_sweeps: int = 200,
+    max_sweeps: int | None = None,
     cells_in_memory: int = CELLS_IN_MEMORY,
 ) -> DataFrame:
-    """One row per cell with its `n_tokens` and its sampling `probability`.
+    """One row per cell with its `n_tokens`, its sampling `probability` and the fit's `target_miss`.
 
-    No document is repeated, so probabilities stop at 1. Targets that the corpus cannot meet are approached as far as
-    `max_sweeps` allow, the last one most closely, and the remaining miss is logged as a warning.
+    The miss is the largest distance of any value from its target, as a share of the token budget. Sweeps go on until
+    it is within `tolerance` or no longer falls; there is no limit on them unless `max_sweeps` is given. No document is
+    repeated, so probabilities stop at 1. Of targets that the corpus cannot meet, the last is approached most closely.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Give at least one target, and a token_share above 0 and at most 1.")
@@ -79,7 +81,7 @@ def calibrate(
     cells, size = materialize_measured(docs.groupBy(*keys).agg(tokens), cells=F.count("*"), tokens=F.sum("n_tokens"))
 
     budget = token_share * (size["tokens"] or 0)
-    cells = cells.withColumn("probability", F.lit(float(token_share)))
+    cells, miss = cells.withColumn("probability", F.lit(float(token_share))), 0.0
     if budget:
         wanted = {
             f"value_{number}": _wanted_tokens(cells, f"value_{number}", target, budget)
@@ -90,7 +92,7 @@ def calibrate(
         if miss > tolerance * budget:
             _log.warning("The targets cannot all be met: one is missed by %.3g of the token budget.", miss / budget)
     margins = [F.col(f"value_{number}").alias(margin) for number, margin in enumerate(targets)]
-    return cells.select(*margins, "n_tokens", "probability")
+    return cells.select(*margins, "n_tokens", "probability", F.lit(miss / (budget or 1)).alias("target_miss"))
 
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = 8, content_bytes: int = 6) -> DataFrame:
@@ -141,8 +143,18 @@ def _weight(value: Column, target: Target) -> Column:
     return weight.otherwise(F.try_element_at(F.create_map(*named), value)) if named else weight
 
 
+def _is_settled(misses: list[float], allowed_miss: float, max_sweeps: int | None) -> bool:
+    """Whether the last sweep met the targets, or the second half of all sweeps gained next to nothing.
+
+    That is less than 1% of the miss, or less than a thousandth of the allowed miss for each sweep.
+    """
+    half = len(misses) // 2
+    has_stalled = half >= 8 and misses[half] - misses[-1] < max(0.01 * misses[half], half * allowed_miss / 1000)
+    return bool(misses) and (misses[-1] <= allowed_miss or has_stalled or len(misses) == max_sweeps)
+
+
 def _rake_in_memory(
-    cells: DataFrame, wanted: Mapping[str, DataFrame], allowed_miss: float, max_sweeps: int
+    cells: DataFrame, wanted: Mapping[str, DataFrame], allowed_miss: float, max_sweeps: int | None
 ) -> tuple[DataFrame, float]:
     table = cells.toArrow().sort_by([(margin, "ascending") for margin in wanted])
     tokens, probability = table["n_tokens"].to_numpy(), table["probability"].to_numpy()
@@ -152,25 +164,24 @@ def _rake_in_memory(
         numbers = {value: number for number, value in enumerate(goals)}
         margins.append((np.array([numbers[value] for value in table[margin].to_pylist()]), np.array([*goals.values()])))
 
-    miss = np.inf
-    for _ in range(max_sweeps):
+    misses = []
+    while not _is_settled(misses, allowed_miss, max_sweeps):
         miss = 0.0
         for value_of_cell, goals in margins:
             expected = np.bincount(value_of_cell, tokens * probability)
             miss = max(miss, np.abs(expected - goals).max())
             factors = np.divide(goals, expected, out=np.ones_like(goals), where=expected > 0)
             probability = np.minimum(probability * factors[value_of_cell], 1.0)
-        if miss <= allowed_miss:
-            break
+        misses.append(miss)
     fitted = table.drop_columns("probability").append_column("probability", pa.array(probability))
-    return materialize(cells.sparkSession.createDataFrame(fitted).coalesce(1)), miss
+    return materialize(cells.sparkSession.createDataFrame(fitted).coalesce(1)), float(miss)
 
 
 def _rake_in_spark(
-    cells: DataFrame, wanted: Mapping[str, DataFrame], allowed_miss: float, max_sweeps: int
+    cells: DataFrame, wanted: Mapping[str, DataFrame], allowed_miss: float, max_sweeps: int | None
 ) -> tuple[DataFrame, float]:
-    miss = np.inf
-    for _ in range(max_sweeps):
+    misses = []
+    while not _is_settled(misses, allowed_miss, max_sweeps):
         miss = 0.0
         for margin, goals in wanted.items():
             expected = cells.groupBy(margin).agg(F.sum(F.col("n_tokens") * F.col("probability")).alias("expected"))
@@ -181,6 +192,5 @@ def _rake_in_spark(
             superseded, raked = cells, attach(cells, compared, [margin]).withColumn("probability", scaled)
             cells = materialize(raked.select(cells.columns))
             release(superseded, compared)
-        if miss <= allowed_miss:
-            break
+        misses.append(miss)
     return cells, miss

@@ -49,6 +49,20 @@ def test_sweeps_in_spark_equal_those_in_memory(corpus):
     assert_same_rows(calibrate(corpus, TARGETS, cells_in_memory=0, **options), calibrate(corpus, TARGETS, **options))
 
 
+def test_slowly_converging_targets_are_met_as_a_plain_raking_meets_them(spark, caplog):
+    supplies = {("a", "x"): 1000, ("a", "y"): 1000, ("b", "y"): 1000}
+    targets = {"source": {"a": 0.501, "b": 0.499}, "lang": {"x": 0.5, "y": 0.5}}
+    taken = dict(supplies)
+    for _ in range(10_000):
+        for margin, shares in enumerate(targets.values()):
+            totals = {value: sum(n for cell, n in taken.items() if cell[margin] == value) for value in shares}
+            taken = {cell: n * 600 * shares[cell[margin]] / totals[cell[margin]] for cell, n in taken.items()}
+    docs = spark.createDataFrame([(*cell, n) for cell, n in supplies.items()], ["source", "lang", "n_tokens"])
+    cells = calibrate(docs, targets, token_share=0.2).collect()
+    assert {row[:2]: 1000 * row.probability for row in cells} == pytest.approx(taken, abs=0.01)
+    assert cells[0].target_miss <= 1e-6 and not caplog.text
+
+
 def test_the_draw_depends_on_the_seed_and_not_on_partitioning(corpus):
     def drawn(docs, seed):
         return {row.doc_id for row in mix(docs.where("doc_id < 600"), TARGETS, 0.3, seed).where("sampled").collect()}
@@ -59,6 +73,7 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitioning(corpus):
 def test_a_target_beyond_the_supply_takes_all_of_it_and_is_reported(corpus, caplog):
     cells = calibrate(corpus, {"source": {"books": 9, "web": 1}})
     assert cells.where(F.col("source") == "books").first().probability == 1
+    assert cells.first().target_miss == pytest.approx(0.9 - 1 / 3, abs=0.01)
     assert "cannot all be met" in caplog.text
 
 
@@ -66,7 +81,8 @@ def test_tempered_targets_take_all_of_a_rare_value_and_still_fill_the_budget(spa
     supplies = [("rare", 10), ("small", 190), ("large", 400), ("huge", 600)]
     docs = spark.createDataFrame(supplies, "source string, n_tokens long")
     cells = calibrate(docs, {"source": Tempered(0)})
-    assert_same_rows(cells, [("rare", 10, 1.0), ("small", 190, 1.0), ("large", 400, 1 / 2), ("huge", 600, 1 / 3)])
+    expected = [("rare", 10, 1.0), ("small", 190, 1.0), ("large", 400, 1 / 2), ("huge", 600, 1 / 3)]
+    assert_same_rows(cells, [(*row, 0.0) for row in expected])
     assert not caplog.text
 
 
