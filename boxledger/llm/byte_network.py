@@ -8,6 +8,7 @@ the network sees both what is typical of a text and what is worst in it.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,6 @@ CHUNK_BYTES, CHUNK_STRIDE = 256, 240
 # What fills the chunk of a shorter text. Each place has a symbol of its own, so that short doesn't look repetitive.
 _PADDING = np.arange(256, 256 + CHUNK_BYTES, dtype=np.uint16)
 _CHUNKS_AT_ONCE = 8
-_WANTED_STEPS, _EXTRA_TRAINING_BYTES = 400, 32 << 20
 _LEARNING_RATES = {"filters": 0.006, "hidden": 0.006, "hidden_bias": 0.04, "output": 0.04, "output_bias": 0.04}
 
 # Plain arrays by name, which `numpy.savez` can store.
@@ -49,19 +49,28 @@ def predict(weights: Weights, texts: pa.Array) -> np.ndarray:
     return _combine(weights, _pooled(weights["filters"], chunks), bounds)[-1]
 
 
-def train(texts: Sequence[bytes], labels: np.ndarray, epochs: int = 6, batch_size: int = 16, seed: int = 0) -> Weights:
+def train(
+    texts: Sequence[bytes],
+    labels: np.ndarray,
+    steps: int = 750,
+    batch_size: int = 16,
+    most_bytes: int = 96 << 20,
+    seed: int = 0,
+) -> Weights:
     """Minimise the cross-entropy on whole texts with Adam (Kingma and Ba, 2015) at a rate that falls to zero.
 
-    A sample that is small in texts and in bytes gets more epochs, since filters need some hundreds of steps to form.
+    Training takes `steps` batches whatever the size of the sample, which is shuffled anew as often as that needs.
+    `most_bytes` bounds the time that very long texts can take: no step starts once so many bytes have been read.
     """
     random = np.random.default_rng(seed)
     weights = initial_weights(random)
     if not texts:
         return weights
     samples, batches_per_epoch = pa.array(texts, pa.large_binary()), -(-len(texts) // batch_size)
-    epochs = max(epochs, min(_WANTED_STEPS // batches_per_epoch, _EXTRA_TRAINING_BYTES // samples.nbytes))
-    orders = (random.permutation(len(texts)) for _ in range(epochs))
-    batches = [rows for order in orders for rows in np.array_split(order, batches_per_epoch)]
+    orders = (random.permutation(len(texts)) for _ in count())
+    batches = list(islice((rows for order in orders for rows in np.array_split(order, batches_per_epoch)), steps))
+    lengths = np.array([len(text) for text in texts])
+    del batches[np.cumsum([lengths[rows].sum() for rows in batches]).searchsorted(most_bytes) + 1 :]
     # Shift the filters so that their pooled responses start out around zero.
     filters = weights["filters"]
     filters -= _pooled(filters, _chunks(samples.take(batches[0]))[0]).mean(axis=0) / len(filters)

@@ -37,6 +37,19 @@ def test_gradients_equal_finite_differences():
         assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-3, abs=0)
 
 
+@pytest.mark.parametrize("length", [0, 5, 256, 257, 700])
+def test_scores_equal_those_of_plain_loops(length):
+    weights, text = random_weights(), prose(3, 200).encode()[:length]
+    taps, last_start, described = weights["filters"], max(length - 256, 0), []
+    for start in [*range(0, last_start, 240), last_start]:
+        symbols = [text[start + place] if place < length else 256 + place for place in range(256)]
+        windows = (symbols[place : place + len(taps)] for place in range(257 - len(taps)))
+        pooled = np.max([sum(tap[symbol] for tap, symbol in zip(taps, window)) for window in windows], axis=0)
+        described.append(np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"]))
+    logit = np.append(np.mean(described, 0), np.max(described, 0)) @ weights["output"] + weights["output_bias"]
+    assert byte_network.predict(weights, pa.array([text])) == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 def test_a_pattern_is_seen_wherever_it_lies_in_a_text():
     weights = {**random_weights(), "filters": np.zeros((4, 512, 16))}
     weights["filters"][range(4), list(b"JUNK")] = 0.1
