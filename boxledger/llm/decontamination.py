@@ -5,9 +5,11 @@ multi-index over the items' fingerprints returns all that lie within a Hamming r
 candidate is verified by the exact weighted Jaccard similarity of the two's shingles. In both steps a shingle weighs as
 often as it occurs. The benchmark travels to the documents in bounded blocks, so no text is shuffled to be searched.
 
-Words are runs of letters and digits, compared without case. A copy of an item is therefore always found, however it is
-spaced, capitalised or punctuated. An edited copy is found if its fingerprint stays within the radius: at the default
-radius that is so for about 98 in 100 at similarity 0.8, and for 999 in 1,000 from 0.86 on.
+Words are runs of letters and digits, compared without case; in scripts without spaces, each character is a word. A copy
+of an item's words is therefore always found, however it is spaced, capitalised or punctuated. An edited copy that is
+similar enough is found if its fingerprint stays within the radius: at the default radius that is so for about 98 in 100
+at similarity 0.8, and for 999 in 1,000 from 0.86 on. With the defaults, a word changed in the middle of an item of
+fewer than 49 words makes it too dissimilar.
 """
 
 from __future__ import annotations
@@ -38,6 +40,13 @@ _MATCH = pa.struct(
 _MATCHES = "array<struct<item_id: long, similarity: double, start_word: long, end_word: long>>"
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    r"\U00020000-\U0003ffff]"
+)
+# In UTF-8, all of those start with one of the other bytes.
+_BYTES_OF_SHORT_CHARACTERS = bytes(range(0xE0))
 _WINDOWS_AT_ONCE = 24_000
 _CHUNK_BYTES = 1 << 20
 
@@ -112,7 +121,10 @@ def _plain_words(texts: Sequence[bytes]) -> Words:
     def fold(text: bytes) -> bytes:
         if text.isascii():
             return text.lower()
-        return _OTHER_SEPARATORS.sub(" ", text.decode(errors="replace").casefold()).encode()
+        folded = _OTHER_SEPARATORS.sub(" ", text.decode(errors="replace").casefold())
+        if text.translate(None, _BYTES_OF_SHORT_CHARACTERS):
+            folded = _UNSPACED.sub(r" \g<0> ", folded)
+        return folded.encode()
 
     return Words([fold(text) for text in texts], _ASCII_SEPARATORS)
 
@@ -139,6 +151,10 @@ class _Matcher:
         self._words = _plain_words([text for _, text in items])
         self._lengths, self._min_similarity = self._words.counts(), min_similarity
 
+        def radius_for(count: int) -> int:
+            """An item that cannot spare a single shingle matches only windows with its very fingerprint."""
+            return radius if (count - 1) / count >= min_similarity else 0
+
         # By shingle width, then by number of shingles: the items of that size, and their index.
         self._indexes: dict[int, dict[int, tuple[np.ndarray, HammingIndex]]] = {}
         widths = np.minimum(self._lengths, shingle_words)
@@ -147,7 +163,7 @@ class _Matcher:
             shingles, counts = _shingle_hashes(self._words.hashes(), width), self._lengths[members] - width + 1
             fingerprints = stretch_fingerprints(shingles, self._words.bounds[members], counts)
             self._indexes[width] = {
-                count: (members[counts == count], HammingIndex(fingerprints[counts == count], radius))
+                count: (members[counts == count], HammingIndex(fingerprints[counts == count], radius_for(count)))
                 for count in set(counts.tolist())
             }
 

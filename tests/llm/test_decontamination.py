@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -38,7 +39,9 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     errors = [sum(1 << bit for bit in rng.sample(range(64), radius + number % 2)) for number in range(6000)]
     queries = np.tile(stored, 20) ^ np.array(errors, np.uint64)
     within = np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert HammingIndex(stored, radius).search(queries) == set(map(tuple, within.tolist()))
+    index = HammingIndex(stored, radius)
+    assert index.search(queries) == set(map(tuple, within.tolist()))
+    assert set(index.in_reach(queries).tolist()) >= set(within[:, 0].tolist())
 
 
 @pytest.mark.parametrize("items_per_pass", [2, 10_000])
@@ -67,6 +70,28 @@ def test_edited_copies_are_found_by_their_exact_similarity(spark, words, recall)
     assert len(found) >= recall * len(docs) if recall else not found
 
 
+def test_a_copy_is_found_in_a_script_without_spaces(spark):
+    item = "今天天气很好我们一起去公园散步然后回家吃饭"
+    assert matches(spark, [(1, f"他说{item}了"), (2, item[::-1])], [(7, item)]) == {1: [(7, 1.0, 2, 23)]}
+
+
+def test_short_items_match_exactly_the_windows_that_a_full_comparison_accepts(spark):
+    def similarity(window: list, item: list) -> float:
+        one, other = (Counter(zip(*(words[at:] for at in range(min(len(item), 5))))) for words in (window, item))
+        return (one & other).total() / (one | other).total()
+
+    rng = random.Random(1)
+    docs, items = ([rng.choices("ab", k=rng.randint(*sizes)) for _ in range(30)] for sizes in ((9, 40), (3, 8)))
+    expected = {
+        (doc_id, item_id)
+        for doc_id, words in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if any(similarity(words[at : at + len(item)], item) >= 0.8 for at in range(len(words) - len(item) + 1))
+    }
+    found = matches(spark, *(list(enumerate(map(" ".join, texts))) for texts in (docs, items)))
+    assert {(doc_id, hit[0]) for doc_id, hits in found.items() for hit in hits} == expected
+
+
 def test_a_document_that_is_most_of_an_item_is_found(spark):
     docs = [(words, prose(1, words)) for words in (4, 83, 100, 103)]
     assert matches(spark, docs, [(1, prose(1, 104))]) == {100: [(1, 0.96, 0, 100)], 103: [(1, 0.99, 0, 103)]}
