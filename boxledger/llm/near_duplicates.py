@@ -28,6 +28,7 @@ from boxledger.llm.arrays import bit_flips, ranges, spanning_forest
 from boxledger.llm.columns import unused_name
 from boxledger.llm.texts import Words, measure_texts
 from boxledger.operators.components import connected_components
+from boxledger.operators.screening import split_by_screen
 from boxledger.workspace import materialize, materialize_measured, release
 
 # About so many fingerprints of one bucket are gathered in a row; a larger bucket has several such blocks.
@@ -65,12 +66,19 @@ def drop_near_duplicates(
     doc_id = F.col("doc_id")
     identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text_hash"))
     rows = materialize(docs.select(simhash(shingle_words).alias("fingerprint"), identity.alias("first")))
-    keepers = materialize(_smallest_reachable(rows, max_distance, block_size).select("first").distinct())
+    keepers = _smallest_reachable(rows, max_distance, block_size).selectExpr("first", "0 AS copies")
+    tallied = rows.selectExpr("first", "1 AS copies").union(keepers).groupBy("first")
+    judged = tallied.agg(F.sum("copies").alias("copies"), (F.min("copies") == 0).alias("stays"))
+    affected = materialize(judged.where("copies > 1 OR NOT stays"))
+    # Only rows that go or are repeated, and the few others that pass the screen, leave the task that scans them.
+    likely, untouched = split_by_screen(docs, doc_id, affected, F.col("first.doc_id"))
     # Repeats go first, so a task sends on one row however often it has it. As text, the identity has one type on both
     # sides, which lets the join use the same shuffle.
     name = unused_name(docs)
-    distinct = docs.withColumn(name, identity.cast("string")).dropDuplicates([name])
-    return distinct.join(keepers.selectExpr(f"string(first) AS {name}"), name).drop(name)
+    distinct = likely.withColumn(name, identity.cast("string")).dropDuplicates([name])
+    losers = affected.where("NOT stays").selectExpr(f"string(first) AS {name}", f"true AS {name}goes")
+    kept = distinct.join(losers, name, "left").where(F.isnull(f"{name}goes")).drop(name, f"{name}goes")
+    return untouched.union(kept)
 
 
 def simhash(shingle_words: int = 4) -> Column:

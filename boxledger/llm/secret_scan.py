@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from boxledger.llm import trigrams
 from boxledger.llm.columns import attach, let, prefix_sums, unused_name
+from boxledger.operators.screening import split_by_screen
 from boxledger.workspace import materialize
 
 
@@ -67,7 +68,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     suspected = unused_name(docs)
     if queries:
         candidates = materialize(trigrams.search(trigrams.build_index(docs) if index is None else index, queries))
-        docs = attach(docs, candidates.withColumnRenamed("names", suspected), {"id": trigrams.posting_id()})
+        # Only the texts of likely candidates can be drawn into a shuffle.
+        likely, others = split_by_screen(docs, trigrams.posting_id(), candidates, F.col("id"))
+        likely = attach(likely, candidates.withColumnRenamed("names", suspected), {"id": trigrams.posting_id()})
+        docs = likely.union(others.withColumn(suspected, F.lit(None)))
 
     def verified(rank: int, rule: SecretRule) -> Column:
         is_candidate = F.array_contains(suspected, rule.kind).eqNullSafe(True) if rule.kind in queries else True

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boxledger.llm import decontamination, mixing, near_duplicates, quality_classifier, sharding
 from boxledger.llm.plans import read
-from boxledger.workspace import materialize
+from boxledger.workspace import materialize, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is written to the shared folder and read from there."""
+    """Apply the stages to `documents`. Each result is written to the shared folder, and stays until the next is."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(superseded)
     return docs

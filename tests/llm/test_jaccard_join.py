@@ -112,6 +112,7 @@ def test_pairs_come_once_with_their_similarity_and_the_threshold_itself_links(sp
 def test_a_large_group_of_near_copies_never_becomes_rows_of_pairs(spark, monkeypatch):
     written, materialize = [], jaccard_join.materialize
     monkeypatch.setattr(jaccard_join, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    monkeypatch.setattr(jaccard_join, "release", lambda *_: None)
     docs = spark.range(3000).selectExpr("id AS doc_id", f"'{prose(1, 40)} ' || id AS text")
     assert_same_rows(similarity_groups(docs).drop("doc_id").distinct(), [(37, 0, 2999)])
     assert max(rows.count() for rows in written) < 0.02 * math.comb(3000, 2)

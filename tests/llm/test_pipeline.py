@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from boxledger.llm import mixing, quality_classifier
+from boxledger.llm.plans import read
 from boxledger.workspace import materialize
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
@@ -36,6 +40,20 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert set(survivors[3]) < set(CLEAN) and 90 < len(survivors[3]) < 150 and survivors[4] == survivors[3]
 
 
+def odd_kept(name: str, spark, folder: str) -> list[tuple]:
+    """The (doc_id, text) of the odd rows that a stage must keep, by its operator's own verdicts."""
+    rows = corpus.odd_rows()
+    docs = documents(spark, rows)
+    if name == "quality_classifier":
+        weights = quality_classifier.fit(read(spark, folder, "documents"), read(spark, folder, "labels"))
+        return quality_classifier.classify(docs, weights).where("predicted = 1").collect()
+    if name == "simhash_near_dedup":
+        return [row for row in set(rows) if row[1] is None or row[1].strip()]
+    if name == "source_mixing":
+        return mixing.mix(mixing.with_tokens_and_topic(docs)).where("sampled").collect()
+    return rows
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, name, stage):
     docs = corpus.with_clashing_columns(documents(spark, corpus.odd_rows()))
@@ -43,6 +61,7 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, name
     own_columns = ("slot", "shard") if name == "sharding" else ()
     assert result.columns == docs.columns
     assert set() < set(result.drop(*own_columns).collect()) <= set(docs.drop(*own_columns).collect())
+    assert Counter(row[:2] for row in result.collect()) == Counter(row[:2] for row in odd_kept(name, spark, folder))
     assert stage(spark, documents(spark, []), folder).collect() == []
 
 

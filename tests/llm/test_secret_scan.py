@@ -71,6 +71,11 @@ def test_spans_equal_those_of_a_full_scan(spark, like_a_cluster):
     assert all([tuple(span) for span in row.secrets] == scan(row.text) for row in found)
 
 
+def test_only_candidates_carry_their_text_into_a_shuffle(spark, like_a_cluster):
+    docs = documents(spark, [(1, "token=made-up-value"), (2, "plain")])
+    assert corpus.screened_text_shuffles(find_secrets(docs)) == [True]
+
+
 def test_a_stored_index_names_only_documents_with_all_needed_trigrams(spark, output):
     docs = documents(spark, [(1, "a needle"), (2, "need"), (65, "NEED a candle, medley"), (-1, None)])
     trigrams.build_index(docs).write.parquet(output)
