@@ -47,14 +47,17 @@ def incremental_load(
         LoadRefused: two classes would end with the same label, or the catalog would break another constraint.
     """
     spark, files, entries = list_rows.sparkSession, AnnotationFiles.of(annotation_files), to_entries(list_rows)
-    base, root = concurrently(
-        spark, partial(_indexed, spark, output, initial), partial(files.find_root, LAST_WINS.root_folders)
-    )
-    before = base.rows_of(base.image_ids(entries))
-    lists = LastWins(before, entries, base.layout.highest_image_id)
-    merged, matched = lists.catalog(), materialize(files.read_for(lists.listed_images, root))
-    is_faulty = has_problem(LAST_WINS.faults)
-    usable, faulty = matched.where(~is_faulty), faulty_files(matched.where(is_faulty), root)
+    root, paths = files.find_root(LAST_WINS.root_folders), entries.select("relative_path").distinct()
+
+    def merge_lists() -> tuple[IndexedCatalog, LastWins, Catalog]:
+        indexed = _indexed(spark, output, initial)
+        merge = LastWins(indexed.rows_of(indexed.image_ids(paths)), entries, indexed.layout.highest_image_id)
+        return indexed, merge, merge.catalog()
+
+    (base, lists, merged), matched = concurrently(spark, merge_lists, lambda: materialize(files.read_for(paths, root)))
+    before, is_faulty = lists.stored, has_problem(LAST_WINS.faults)
+    usable = matched.where(~is_faulty).join(lists.listed_images.select("relative_path", "image_id"), "relative_path")
+    faulty = faulty_files(matched.where(is_faulty), root)
 
     breeds, images, splits, box_differences, *_ = concurrently(
         spark,

@@ -20,12 +20,12 @@ _LANES = 1 << 14
 _BOX = ("image_id", *CORNERS)
 
 
-def backfill_sizes(images: DataFrame, matched: DataFrame) -> DataFrame:
-    """Overwrite width and height together wherever the image's file has a usable size.
+def backfill_sizes(images: DataFrame, matched: DataFrame, key: str = "image_id") -> DataFrame:
+    """Overwrite width and height together wherever the image's file has a usable size. Both sides have `key`.
 
     `action` is `kept` (no usable size), `same`, `filled` (a stored side was null) or `overwritten`.
     """
-    found = matched.where("width IS NOT NULL").selectExpr("image_id", "width AS new_width", "height AS new_height")
+    found = matched.where("width IS NOT NULL").selectExpr(key, "width AS new_width", "height AS new_height")
     action = (
         F.when(F.isnull("new_width"), "kept")
         .when(F.expr("width = new_width AND height = new_height"), "same")
@@ -33,7 +33,7 @@ def backfill_sizes(images: DataFrame, matched: DataFrame) -> DataFrame:
         .otherwise("overwritten")
     )
     new_sides = {side: F.coalesce(f"new_{side}", side) for side in ("width", "height")}
-    updated = images.join(found, "image_id", "left").withColumn("action", action).withColumns(new_sides)
+    updated = images.join(found, key, "left").withColumn("action", action).withColumns(new_sides)
     return updated.drop("new_width", "new_height")
 
 

@@ -25,7 +25,6 @@ from boxledger.operators.matching import grant_first_come
 from boxledger.operators.merge import append_rows, insert_absent, issue_ids, resolve_ids, upsert
 from boxledger.schema import TRAIN
 from boxledger.session import concurrently
-from boxledger.workspace import materialize
 
 KEPT = "kept"
 
@@ -67,6 +66,14 @@ class ListMerge(ABC):
         """The catalog after the merge; its boxes are the stored ones."""
         return self.stored._replace(images=self.images(), breeds=self.breeds(), splits=self.splits())
 
+    def taken_entries(self) -> DataFrame:
+        """The entries that the merge doesn't drop."""
+        return self.entries
+
+    def paths(self) -> DataFrame:
+        """The relative_path of all images after the merge, which is known before any image has an id."""
+        return self.stored.images.select("relative_path").union(self.taken_entries().select("relative_path")).distinct()
+
     def image_paths(self) -> DataFrame:
         """The image_id and relative_path of all images after the merge, which takes no join."""
         keys = ["image_id", "relative_path"]
@@ -92,7 +99,7 @@ class LastWins(ListMerge):
             last["label"].alias("class_label"),
             breed_name_of(last["relative_path"]).alias("breed_name"),
         )
-        return resolve_ids(materialize(per_synset), self.stored.breeds, "synset", "breed_id")
+        return resolve_ids(per_synset, self.stored.breeds, "synset", "breed_id")
 
     @cached_property
     def listed_images(self) -> DataFrame:
@@ -168,8 +175,10 @@ class FirstWins(ListMerge):
 
     @cached_property
     def listed_images(self) -> DataFrame:
-        kept_paths = first_entry_per_path(self.judged_entries.where(F.col("verdict") == KEPT))
-        return self._with_image_ids(kept_paths)
+        return self._with_image_ids(first_entry_per_path(self.taken_entries()))
+
+    def taken_entries(self) -> DataFrame:
+        return self.judged_entries.where(F.col("verdict") == KEPT)
 
     def breeds(self) -> DataFrame:
         return append_rows(self.stored.breeds, self.new_breeds)

@@ -27,7 +27,7 @@ from boxledger.functions.paths import annotation_candidates, file_name_of
 from boxledger.operators.annotation_files import ROOT_FOLDERS
 from boxledger.operators.ordering import number_rows
 from boxledger.session import ship_with_tasks
-from boxledger.workspace import materialize_measured
+from boxledger.workspace import materialize_counted, materialize_measured
 
 ship_with_tasks(__name__)
 
@@ -54,8 +54,8 @@ def read_annotation_tree(
     )
 
 
-def with_first_existing_candidate(images: DataFrame, root_folder: str) -> DataFrame:
-    """(image_id, annotation_path) for each image of which a candidate is a file below `root_folder`.
+def with_first_existing_candidate(paths: DataFrame, root_folder: str) -> DataFrame:
+    """(relative_path, annotation_path) for each path of which a candidate is a file below `root_folder`.
 
     Names count exactly as they are listed: a path that would leave the folder or skip a segment names no file.
     """
@@ -76,11 +76,11 @@ def with_first_existing_candidate(images: DataFrame, root_folder: str) -> DataFr
 
         for batch in batches:
             chosen = pa.array((next(filter(is_file, names), None) for names in batch["names"].to_pylist()), pa.string())
-            yield pa.record_batch({"image_id": batch["image_id"], "annotation_path": chosen}).drop_null()
+            yield pa.record_batch({"relative_path": batch["relative_path"], "annotation_path": chosen}).drop_null()
 
-    dealt = _dealt_out(images, images.count(), _DOCUMENTS_PER_TASK, "image_id")
-    named = dealt.select("image_id", annotation_candidates("relative_path").alias("names"))
-    return named.mapInArrow(probe, "image_id BIGINT, annotation_path STRING")
+    dealt = _dealt_out(*materialize_counted(paths), _DOCUMENTS_PER_TASK, "relative_path")
+    named = dealt.select("relative_path", annotation_candidates("relative_path").alias("names"))
+    return named.mapInArrow(probe, "relative_path STRING, annotation_path STRING")
 
 
 def read_documents(paths: DataFrame, count: int, root_folder: str) -> DataFrame:

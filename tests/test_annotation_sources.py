@@ -59,7 +59,7 @@ def test_each_used_file_is_parsed_once_no_other_is_and_no_xml_is_shuffled(
     images = frame(spark, "images", [(number, 1, path) for number, path in enumerate(PATHS)])
     found = source.read_for(images, source.find_root(ROOT_FOLDERS))
     everything = read_annotations(files_below(table, "annotation").select("annotation_path", "xml_text"))
-    assert_same_rows(found, match_files(images, everything).select(found.columns))
+    assert_same_rows(found, match_files(images, everything, ["relative_path"]).select(found.columns))
     assert sorted(name for files in parsed for name, _ in tuples(files)) == sorted(USED) and len(USED) < len(TEXTS) / 2
     assert (len(parsed) > 1) == ("passes" in kind) and ("row_index" in physical_plan(parsed[0])) == ("parquet" in kind)
     plans = [files._jdf.queryExecution().executedPlan().initialPlan() for files in parsed]
@@ -73,7 +73,7 @@ def test_a_listed_path_cannot_reach_a_file_by_another_name(spark, dataset):
     images = frame(spark, "images", [(no, 1, path) for no, path in enumerate(odd)])
     source = AnnotationFolder(spark, dataset)
     assert source.find_root(["Annotation", "annotations", "annotation"]) == "annotation"
-    assert tuples(source.read_for(images, "annotation").select("image_id")) == [(len(odd) - 1,)]
+    assert tuples(source.read_for(images, "annotation").select("relative_path")) == [("orphan",)]
     assert source.read_for(images, None).isEmpty()
 
 
