@@ -135,7 +135,8 @@ class _Tiers:
         block, siblings = F.expr(f"place div {size}"), F.expr(f"(group_size - 1) div {size} + 1")
         members = F.sort_array(F.collect_list(F.struct("place", "digest", "entry"))).alias("members")
         gathered = nodes.groupBy("tree", block.alias("block"), siblings.alias("blocks")).agg(members)
-        root = F.arrow_udf(lambda digests, blocks: self._roots(digests, blocks), "string")("members.digest", "blocks")
+        builder = _BlockBuilder(self.arity, self.height)
+        root = F.arrow_udf(lambda digests, blocks: builder.roots(digests, blocks), "string")("members.digest", "blocks")
         blocks, found = materialize_measured(
             gathered.withColumn("digest", root), count=F.count("*"), in_one_tree=F.max("blocks")
         )
@@ -146,7 +147,7 @@ class _Tiers:
         above = above.select("entry.*", "witness", "subroot", "root").repartition(tasks, *key)
         joined = blocks.repartition(tasks, *key).join(above.hint("merge"), key)
         schema = joined.selectExpr("members[0].entry AS entry", "digest", "witness", "subroot", "root").schema
-        return joined.mapInArrow(self._with_witnesses, schema)
+        return joined.mapInArrow(builder.with_witnesses, schema)
 
     def _above(self, roots: DataFrame, found: dict, are_subroots: bool) -> DataFrame:
         """The blocks' roots as further appends: to their own tree, or to that of the subroots, or to none."""
@@ -160,6 +161,14 @@ class _Tiers:
         )
         return self.witnessed(subroots, are_subroots=True).withColumn("subroot", F.col("digest"))
 
+
+@dataclass(frozen=True)
+class _BlockBuilder:
+    """What tasks do with the blocks of a tier."""
+
+    arity: int
+    height: int
+
     def _build(self, digests: list[str], blocks: int, witnesses: Sequence[Witness] = ()) -> str:
         """The root of one of a tree's `blocks`. Unless it is the only one, even a short block has the full height."""
         accumulator = Accumulator(self.arity)
@@ -167,10 +176,10 @@ class _Tiers:
             accumulator.append(digest, witnesses[place : place + 1])
         return accumulator.finish(self.height if blocks > 1 else 0)
 
-    def _roots(self, digests: pa.Array, blocks: pa.Array) -> pa.Array:
+    def roots(self, digests: pa.Array, blocks: pa.Array) -> pa.Array:
         return pa.array((self._build(run.as_py(), count.as_py()) for run, count in zip(digests, blocks)), pa.string())
 
-    def _with_witnesses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_witnesses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ("members", "blocks", "witness", "subroot", "root")
         for batch in batches:
             for members, blocks, above, subroot, root in zip(*(batch[name] for name in columns)):
