@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxledger.llm import topics
 from boxledger.llm.columns import attach, uniform_draw, with_fields
 from boxledger.llm.texts import Words, measure_texts
 from boxledger.workspace import materialize, materialize_measured, release
@@ -28,13 +29,17 @@ class Tempered:
     """Weigh each value by its tokens to this power: 1 keeps the corpus's shares, 0 makes them equal.
 
     A value that has fewer tokens than that asks for gives all it has, and the others share what is left.
+
+    With `within`, the name of another margin, values compete only inside each value of that one. This is for margins
+    that partly coincide, as learned topics do with languages: separate targets for them would contradict each other.
     """
 
     exponent: float
+    within: str | None = None
 
 
 Target = Mapping[str | int | None, float] | Tempered
-TARGETS: Mapping[str, Target] = {"topic": Tempered(0.7), "lang": Tempered(0.7), "source": Tempered(0.5)}
+TARGETS: Mapping[str, Target] = {"topic": Tempered(0.7, within="lang"), "lang": Tempered(0.7), "source": Tempered(0.5)}
 # Up to so many cells are fitted in memory; more are fitted by the same sweeps as Spark jobs.
 CELLS_IN_MEMORY = 200_000
 
@@ -76,43 +81,60 @@ def calibrate(
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Give at least one target, and a token_share above 0 and at most 1.")
+    nested = {name: target for name, target in targets.items() if isinstance(target, Tempered) and target.within}
+    if not {target.within for target in nested.values()} <= targets.keys() - nested.keys():
+        raise ValueError("`within` must name a margin that has a target of its own.")
+    columns = {name: f"value_{number}" for number, name in enumerate(targets)}
     tokens = F.sum(F.greatest(F.col("n_tokens").cast("long"), F.lit(0))).alias("n_tokens")
-    keys = [F.col(margin).alias(f"value_{number}") for number, margin in enumerate(targets)]
+    keys = [F.col(name).alias(column) for name, column in columns.items()]
     cells, size = materialize_measured(docs.groupBy(*keys).agg(tokens), cells=F.count("*"), tokens=F.sum("n_tokens"))
 
     budget = token_share * (size["tokens"] or 0)
     cells, miss = cells.withColumn("probability", F.lit(float(token_share))), 0.0
     if budget:
         wanted = {
-            f"value_{number}": _wanted_tokens(cells, f"value_{number}", target, budget)
-            for number, target in enumerate(targets.values())
+            columns[name]: _wanted_tokens(cells, columns[name], target, budget)
+            for name, target in targets.items()
+            if name not in nested
         }
         rake = _rake_in_memory if size["cells"] <= cells_in_memory else _rake_in_spark
+        for name, target in nested.items():
+            tilted, outer = _tilted(cells, columns[name], target.exponent), columns[target.within]
+            shared_out, _ = rake(tilted, {outer: wanted[outer]}, tolerance * budget / 100, max_sweeps)
+            wanted[columns[name]] = shared_out.groupBy(columns[name]).agg(_expected_tokens().alias("wanted"))
+        wanted = {column: wanted[column] for column in columns.values()}
         cells, miss = rake(cells, wanted, tolerance * budget, max_sweeps)
         if miss > tolerance * budget:
             _log.warning("The targets cannot all be met: one is missed by %.3g of the token budget.", miss / budget)
-    margins = [F.col(f"value_{number}").alias(margin) for number, margin in enumerate(targets)]
+    margins = [F.col(column).alias(name) for name, column in columns.items()]
     return cells.select(*margins, "n_tokens", "probability", F.lit(miss / (budget or 1)).alias("target_miss"))
 
 
-def with_tokens_and_topic(docs: DataFrame, topics: int = 8, content_bytes: int = 6) -> DataFrame:
+def with_tokens_and_topic(docs: DataFrame, model: topics.TopicModel | None = None) -> DataFrame:
     """Add `n_tokens` (words between white space) and `topic`, for a corpus that comes with neither.
 
-    Words of `content_bytes` or more are hashed into `topics` vocabularies, and the one that a text uses most is its
-    topic. Ties go to the lowest number, so a null or empty text has topic 0.
+    Without a `model`, the topics are learned from `docs` (see `topics.fit`). A null or empty text has no tokens and
+    topic 0, a long one is read whole, and columns of the two names are replaced.
     """
+    model = model or topics.fit(docs)
 
     def profile(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in chunks:
-            words = Words(texts.to_pylist())
-            votes = words.owners() * topics + (words.hashes() % topics).astype(np.int64)
-            tally = np.bincount(votes[words.ends - words.starts >= content_bytes], minlength=len(texts) * topics)
-            favourite = tally.reshape(-1, topics).argmax(axis=1).astype(np.int32)
-            yield pa.StructArray.from_arrays([words.counts(), favourite], ["n_tokens", "topic"])
+        for texts in (chunk.to_pylist() for chunk in chunks):
+            yield pa.StructArray.from_arrays([Words(texts).counts(), model.assign(texts)], ["n_tokens", "topic"])
 
     return with_fields(docs, measure_texts(profile, "n_tokens long, topic int"))
 
 
+def _expected_tokens() -> Column:
+    return F.sum(F.col("n_tokens") * F.col("probability"))
+
+
+def _tilted(cells: DataFrame, margin: str, exponent: float) -> DataFrame:
+    """The cells with probabilities under which each value of the margin expects its tokens to the power `exponent`."""
+    tilt = F.pow(F.greatest(F.sum("n_tokens"), F.lit(1)), exponent - 1)
+    return attach(cells, cells.groupBy(margin).agg(tilt.alias("probability")), [margin])
+
+
 def _wanted_tokens(cells: DataFrame, margin: str, target: Target, budget: float) -> DataFrame:
     """(margin, wanted): the budget shared among the margin's values that have tokens, by their weights."""
     supply, weight = F.col("n_tokens"), F.col("weight")
@@ -184,7 +206,7 @@ def _rake_in_spark(
     while not _is_settled(misses, allowed_miss, max_sweeps):
         miss = 0.0
         for margin, goals in wanted.items():
-            expected = cells.groupBy(margin).agg(F.sum(F.col("n_tokens") * F.col("probability")).alias("expected"))
+            expected = cells.groupBy(margin).agg(_expected_tokens().alias("expected"))
             compared = attach(expected, goals, [margin])
             compared, measured = materialize_measured(compared, miss=F.expr("max(abs(expected - wanted))"))
             miss = max(miss, measured["miss"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from boxledger.llm.arrays import chunks_of, scramble
 
 WHITE_SPACE = b" \t\n\v\f\r"
+ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 _SPACES = re.compile(b"   *")

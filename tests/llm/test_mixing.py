@@ -86,6 +86,18 @@ def test_tempered_targets_take_all_of_a_rare_value_and_still_fill_the_budget(spa
     assert not caplog.text
 
 
+@pytest.mark.parametrize("cells_in_memory", [0, 100])
+def test_topics_that_follow_languages_are_flattened_within_them(spark, cells_in_memory):
+    supplies = [("en", 0, 6400), ("en", 1, 1600), ("de", 2, 2000)]
+    docs = spark.createDataFrame(supplies, "lang string, topic int, n_tokens long")
+    targets = {"topic": Tempered(0.5, within="lang"), "lang": {"en": 0.6, "de": 0.4}}
+    cells = calibrate(docs, targets, token_share=0.2, cells_in_memory=cells_in_memory).collect()
+    assert {row.topic: row.n_tokens * row.probability for row in cells} == pytest.approx({0: 800, 1: 400, 2: 800})
+    assert cells[0].target_miss <= 1e-6
+    with pytest.raises(ValueError, match="within"):
+        calibrate(docs, {"topic": targets["topic"]})
+
+
 def test_odd_rows_all_get_a_probability(spark):
     rows = mix(with_tokens_and_topic(with_clashing_columns(documents(spark, odd_rows())))).collect()
     assert len(rows) == len(odd_rows())
@@ -102,4 +114,5 @@ def test_a_corpus_without_tokens_keeps_the_overall_share(spark, rows):
 def test_the_plan_covers_every_document_and_aims_at_half_of_the_tokens(spark):
     rows = plans.source_mix(spark, sample_folder()).collect()
     assert_same_rows([row[:1] for row in rows], sample_rows("documents", "doc_id"))
+    assert rows[0].target_miss < 1e-3
     assert sum(r.n_tokens * r.probability for r in rows) == pytest.approx(sum(r.n_tokens for r in rows) / 2, rel=0.01)
