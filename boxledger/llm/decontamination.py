@@ -8,8 +8,10 @@ often as it occurs. The benchmark travels to the documents in bounded blocks, so
 Words are runs of letters and digits, compared without case; in scripts without spaces, each character is a word. A copy
 of an item's words is therefore always found, however it is spaced, capitalised or punctuated. An edited copy that is
 similar enough is found if its fingerprint stays within the radius: at the default radius that is so for about 98 in 100
-at similarity 0.8, and for 999 in 1,000 from 0.86 on. With the defaults, a word changed in the middle of an item of
-fewer than 49 words makes it too dissimilar.
+at similarity 0.8, and for 999 in 1,000 from 0.86 on.
+
+A changed word spoils as many shingles as a shingle has words, which would make a short item too dissimilar. Such an
+item is therefore cut into narrower shingles (see `shingle_width`).
 """
 
 from __future__ import annotations
@@ -21,14 +23,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.frames import union_all
-from boxledger.llm.arrays import ranges, scramble
+from boxledger.llm.arrays import ranges, scramble, window_hashes
 from boxledger.llm.columns import attach, unused_name
 from boxledger.llm.hamming import HammingIndex, stretch_fingerprints, window_fingerprints
-from boxledger.llm.texts import Words, measure_texts, text_bytes
+from boxledger.llm.texts import ASCII_SEPARATORS, Words, measure_texts, text_bytes
 from boxledger.workspace import materialize
 
 # The bounds on one broadcast block of the benchmark, whose index takes up to about 100 MB. More blocks are more passes.
@@ -38,7 +41,6 @@ _MATCH = pa.struct(
     [("item_id", pa.int64()), ("similarity", pa.float64()), ("start_word", pa.int64()), ("end_word", pa.int64())]
 )
 _MATCHES = "array<struct<item_id: long, similarity: double, start_word: long, end_word: long>>"
-_ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
 # Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
 _UNSPACED = re.compile(
@@ -48,7 +50,7 @@ _UNSPACED = re.compile(
 # In UTF-8, all of those start with one of the other bytes.
 _BYTES_OF_SHORT_CHARACTERS = bytes(range(0xE0))
 _WINDOWS_AT_ONCE = 24_000
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = _SHINGLES_AT_ONCE = 1 << 20
 
 
 def find_benchmark_items(
@@ -59,6 +61,7 @@ def find_benchmark_items(
     radius: int = 15,
     items_per_pass: int = ITEMS_PER_PASS,
     name: str = "matches",
+    edits: int = 1,
 ) -> DataFrame:
     """Add `matches`: (item_id, similarity, start_word, end_word) of the best window for each item found, by item_id.
 
@@ -66,13 +69,14 @@ def find_benchmark_items(
     shorter than an item is one window. An item shorter than a shingle must occur as a whole, and one without words
     matches nothing, as does a null or empty document. Repeated benchmark rows count once. Documents are independent,
     so null ids and repeated rows need no rule. Either table may be empty, and a column called `name` is replaced.
+    Long texts are searched whole. `edits` is the number of changed words that short items should withstand.
     """
 
     def matches_in(items: list[tuple[int, bytes]]) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_Matcher(shared.value, shingle_words, min_similarity, radius).match, chunks)
+            return map(_Matcher(shared.value, shingle_words, min_similarity, radius, edits).match, chunks)
 
         return measure_texts(search, _MATCHES, _CHUNK_BYTES)
 
@@ -97,6 +101,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return find_benchmark_items(docs, benchmark, name=name, **options).where(F.size(name) == 0).drop(name)
 
 
+def shingle_width(item_words: int, shingle_words: int, min_similarity: float, edits: int) -> int:
+    """The widest shingles, of `shingle_words` at most, with which an item withstands `edits` changed words.
+
+    With the defaults, items of 9, 19, 29, 39 and 49 words are the shortest to do so at widths 1 to 5; at width 1 the
+    order of the words plays no part. An item that is too short for any keeps the full width, or else its own length.
+    """
+    for width in range(shingle_words, 0, -1):
+        count, spoilt = item_words - width + 1, edits * width
+        if count > 0 and (count - spoilt) / (count + spoilt) >= min_similarity:
+            return width
+    return min(item_words, shingle_words)
+
+
 def _item_blocks(benchmark: DataFrame, items_per_pass: int) -> Iterator[list[tuple[int, bytes]]]:
     """The items in blocks, one at least. Items of one length stay together, since each length costs a scan."""
 
@@ -126,14 +143,7 @@ def _plain_words(texts: Sequence[bytes]) -> Words:
             folded = _UNSPACED.sub(r" \g<0> ", folded)
         return folded.encode()
 
-    return Words([fold(text) for text in texts], _ASCII_SEPARATORS)
-
-
-def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
-    hashes = np.zeros(max(len(word_hashes) - width + 1, 0), np.uint64)
-    for place, factor in enumerate(scramble(np.arange(1, width + 1, dtype=np.uint64)) | 1):
-        hashes += word_hashes[place : place + len(hashes)] * factor
-    return scramble(hashes)
+    return Words([fold(text) for text in texts], ASCII_SEPARATORS)
 
 
 def _weighted_jaccard(one: list[bytes], other: list[bytes], width: int) -> float:
@@ -143,10 +153,39 @@ def _weighted_jaccard(one: list[bytes], other: list[bytes], width: int) -> float
     return shared / (one.total() + other.total() - shared)
 
 
+class _ItemShingles:
+    """Flags that tell which shingles each item of one size may have, and how often. They can err only towards yes."""
+
+    def __init__(self, rows: np.ndarray, min_similarity: float):
+        self._flags, self._min_similarity = np.zeros(8 << rows.size.bit_length(), bool), min_similarity
+        self._flags[self._slots(_with_distinct_repeats(rows), np.arange(len(rows)))] = True
+
+    def plausible(self, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The positions of the rows of shingles that may be similar enough to their items. Only few get sorted."""
+        some = np.flatnonzero(self._share_enough(rows, items))
+        return some[self._share_enough(_with_distinct_repeats(rows[some]), items[some])]
+
+    def _share_enough(self, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        shared = self._flags.take(self._slots(rows, items)).sum(axis=1)
+        return shared / (2 * rows.shape[1] - shared) >= self._min_similarity
+
+    def _slots(self, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        return (rows ^ scramble(items.astype(np.uint64))[:, None]).view(np.int64) & (len(self._flags) - 1)
+
+
+def _with_distinct_repeats(rows: np.ndarray) -> np.ndarray:
+    """Each row of hashes in order, with the second and every further copy of a hash given a hash of its own."""
+    rows, places = np.sort(rows), np.arange(rows.shape[1], dtype=np.uint64)
+    firsts = np.maximum.accumulate(places * (rows != np.roll(rows, 1, axis=1)), axis=1)
+    return rows + scramble(places - firsts)
+
+
 class _Matcher:
     """One block of items, indexed for the search in a task."""
 
-    def __init__(self, items: list[tuple[int, bytes]], shingle_words: int, min_similarity: float, radius: int):
+    def __init__(
+        self, items: list[tuple[int, bytes]], shingle_words: int, min_similarity: float, radius: int, edits: int
+    ):
         self._ids = [item_id for item_id, _ in items]
         self._words = _plain_words([text for _, text in items])
         self._lengths, self._min_similarity = self._words.counts(), min_similarity
@@ -157,15 +196,19 @@ class _Matcher:
 
         # By shingle width, then by number of shingles: the items of that size, and their index.
         self._indexes: dict[int, dict[int, tuple[np.ndarray, HammingIndex]]] = {}
-        widths = np.minimum(self._lengths, shingle_words)
+        self._shingles: dict[tuple[int, int], _ItemShingles] = {}
+        widths = np.array([shingle_width(n, shingle_words, min_similarity, edits) for n in self._lengths.tolist()])
         for width in set(widths.tolist()) - {0}:
             members = np.flatnonzero(widths == width)
-            shingles, counts = _shingle_hashes(self._words.hashes(), width), self._lengths[members] - width + 1
+            shingles, counts = window_hashes(self._words.hashes(), width), self._lengths[members] - width + 1
             fingerprints = stretch_fingerprints(shingles, self._words.bounds[members], counts)
             self._indexes[width] = {
                 count: (members[counts == count], HammingIndex(fingerprints[counts == count], radius_for(count)))
                 for count in set(counts.tolist())
             }
+            for count, (alike, _) in self._indexes[width].items():
+                rows = sliding_window_view(shingles, count)[self._words.bounds[alike]]
+                self._shingles[width, count] = _ItemShingles(rows, min_similarity)
 
     def match(self, texts: pa.Array) -> pa.Array:
         """Verify the candidates, which come as (first word, number of words, item), and keep each text's best."""
@@ -184,17 +227,23 @@ class _Matcher:
         return pa.array([list(found.values()) for found in best], pa.list_(_MATCH))
 
     def _near_windows(self, hashes: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
-        """The windows within the radius of an item of their size; for each item, from left to right."""
-        indexes, waiting = self._indexes[width], defaultdict(list)
+        """The windows within the radius of an item of their size; for each item, from left to right.
+
+        Most are that near by chance. Those that cannot share enough shingles with their item are left out in bulk.
+        """
+        indexes, waiting, shingles = self._indexes[width], defaultdict(list), window_hashes(hashes, width)
         step = max(_WINDOWS_AT_ONCE, *indexes)
 
         def search(count: int) -> Iterator[tuple[int, int, int]]:
             (items, index), (starts, fingerprints) = indexes[count], map(np.concatenate, zip(*waiting.pop(count)))
-            return ((starts[at], count + width - 1, items[member]) for at, member in sorted(index.search(fingerprints)))
+            pairs = index.pairs(fingerprints)
+            for some in np.array_split(pairs, len(pairs) * count // _SHINGLES_AT_ONCE + 1):
+                start, member = starts[some[:, 0]], some[:, 1]
+                for at in self._shingles[width, count].plausible(sliding_window_view(shingles, count)[start], member):
+                    yield start[at], count + width - 1, items[member[at]]
 
         for offset in range(0, len(hashes), step):
-            shingles = _shingle_hashes(hashes[offset : offset + step + max(indexes) + width], width)
-            for count, fingerprints in window_fingerprints(shingles, indexes):
+            for count, fingerprints in window_fingerprints(shingles[offset : offset + step + max(indexes)], indexes):
                 if len(windows := indexes[count][1].in_reach(fingerprints[:step])):
                     waiting[count].append((offset + windows, fingerprints[windows]))
                     if sum(len(starts) for starts, _ in waiting[count]) >= _WINDOWS_AT_ONCE:
@@ -207,7 +256,7 @@ class _Matcher:
         indexes, lengths = self._indexes[width], words.counts()
         short = np.flatnonzero((width <= lengths) & (lengths < max(indexes) + width - 1))
         starts, lengths, counts = words.bounds[short], lengths[short], lengths[short] - width + 1
-        shingles = _shingle_hashes(hashes[ranges(starts, lengths)], width)
+        shingles = window_hashes(hashes[ranges(starts, lengths)], width)
         fingerprints = stretch_fingerprints(shingles, lengths.cumsum() - lengths, counts)
         for count, (items, index) in indexes.items():
             texts = index.in_reach(fingerprints)

@@ -61,7 +61,11 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """(position of a query, position of a stored fingerprint) for every pair within the radius."""
-        found = set()
+        return set(map(tuple, self.pairs(queries).tolist()))
+
+    def pairs(self, queries: np.ndarray) -> np.ndarray:
+        """The result of `search` as the sorted rows of an array."""
+        found, size = [], len(self._fingerprints)
         for values, (occupied, starts, members) in zip(_blocks(queries), self._tables):
             asking = occupied.take(values).nonzero()[0]
             value = values.take(asking).astype(np.intp)
@@ -69,8 +73,8 @@ class HammingIndex:
             counts = starts.take(value + 1) - first
             asking, stored = asking.repeat(counts), members.take(ranges(first, counts))
             close = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(stored)) <= self._radius
-            found.update(zip(asking[close].tolist(), stored[close].tolist()))
-        return found
+            found.append(asking[close] * size + stored[close])
+        return np.column_stack(np.divmod(np.unique(np.concatenate(found)), size))
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:

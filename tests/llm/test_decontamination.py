@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from boxledger.llm import plans
-from boxledger.llm.decontamination import drop_contaminated, find_benchmark_items
+from boxledger.llm.decontamination import drop_contaminated, find_benchmark_items, shingle_width
 from boxledger.llm.hamming import HammingIndex, window_fingerprints
 from tests.llm.corpus import BENCHMARK, documents, odd_rows, prose, sample_folder, sample_rows, with_clashing_columns
 from tests.support.tables import assert_same_rows, physical_plan
@@ -65,11 +65,48 @@ def test_copies_are_found_anywhere_and_in_any_spelling(spark, items_per_pass):
 def test_edited_copies_are_found_by_their_exact_similarity(spark, words, recall):
     items = [(number, prose(number, words)) for number in range(400)]
     docs = [(number, " ".join([*text.split()[:20], "edited", *text.split()[21:]])) for number, text in items]
-    found = matches(spark, docs, items)
+    found = matches(spark, docs, items, edits=0)
     assert all(hits == [(number, (words - 9) / (words + 1), 0, words)] for number, hits in found.items())
     assert len(found) >= recall * len(docs) if recall else not found
 
 
+def edited(text: str, removed: int, added: int) -> str:
+    """The text with words taken from its middle, and others put there."""
+    words = text.split()
+    return " ".join([*words[: len(words) // 2], *["edited"] * added, *words[len(words) // 2 + removed :]])
+
+
+@pytest.mark.parametrize(("removed", "added"), [(1, 1), (0, 1), (1, 0)])
+def test_one_edited_word_does_not_hide_the_items_of_the_sample(spark, removed, added):
+    items = sample_rows("benchmark", "item_id", "text")
+    docs = [(number, f"{prose(1, 40)} {edited(text, removed, added)} {prose(2, 40)}") for number, text in items]
+    found = matches(spark, docs, items)
+    assert all([hit[0] for hit in hits] == [number] for number, hits in found.items())
+    assert len(found) >= 0.95 * len(items)
+
+
+def test_the_search_agrees_with_the_weighted_similarity_of_all_windows(spark):
+    def best_similarity(words: list[str], item: list[str]) -> float:
+        def shingles(some: list[str]) -> Counter:
+            return Counter(zip(*(some[at:] for at in range(shingle_width(len(item), 5, 0.8, 1)))))
+
+        wanted, windows = shingles(item), (words[at : at + len(item)] for at in range(len(words) - len(item) + 1))
+        return max((wanted & own).total() / (wanted | own).total() for own in map(shingles, windows))
+
+    items = [(length, prose(length, length)) for length in (12, 19, 25, 33, 44, 60)]
+    copies = [edited(text, removed, added) for _, text in items for removed in range(3) for added in range(3)]
+    docs = [(number, f"{prose(1, 30)} {text} {prose(2, 30)}") for number, text in enumerate(copies)]
+    every = {(doc, item): best_similarity(text.split(), own.split()) for doc, text in docs for item, own in items}
+    expected = {pair: similarity for pair, similarity in every.items() if similarity >= 0.8}
+
+    def found(**options) -> dict:
+        return {(doc, hit[0]): hit[1] for doc, hits in matches(spark, docs, items, **options).items() for hit in hits}
+
+    assert found(radius=27) == expected and len(items) < len(expected) < len(docs)
+    by_default = found()
+    assert by_default.keys() <= expected.keys() and len(by_default) >= 0.9 * len(expected)
+
+
 def test_a_copy_is_found_in_a_script_without_spaces(spark):
     item = "今天天气很好我们一起去公园散步然后回家吃饭"
     assert matches(spark, [(1, f"他说{item}了"), (2, item[::-1])], [(7, item)]) == {1: [(7, 1.0, 2, 23)]}
