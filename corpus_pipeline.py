@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boxledger.llm import decontamination, mixing, near_duplicates, quality_classifier, sharding
 from boxledger.llm.plans import read
-from boxledger.workspace import materialize, release
+from boxledger.workspace import materialize, output_or_new, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def sample_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the target mix. A null source or language is a value of its own, and rows with one id share a draw."""
     packed = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document"))
-    return mixing.mix(mixing.with_tokens_and_topic(packed)).where("sampled").select("document.*")
+    profiled = materialize(mixing.with_tokens_and_topic(packed).drop("text"))
+    drawn = materialize(mixing.mix(profiled).where("sampled").select("document.*"))
+    release(profiled)
+    return drawn
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +57,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder, and stays until the next is."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(superseded)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, and return the shards as written to the new folder `output`, one folder each.
+
+    Each earlier result is written to the shared folder, and stays until the next is. `output` defaults to that folder.
+    """
+    docs, (*filters, (_, place)) = read(spark, sf_dir, "documents"), STAGES
+    for _, stage in filters:
+        kept = stage(spark, docs, sf_dir)
+        superseded, docs = docs, materialize(kept)
+        release(superseded, kept)
+    placed, output = place(spark, docs, sf_dir), output_or_new(spark, output, "shards")
+    sharding.write_shards(placed, output)
+    release(docs)
+    return spark.read.schema(placed.schema).parquet(output)

@@ -65,8 +65,9 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, name
     assert stage(spark, documents(spark, []), folder).collect() == []
 
 
-def test_the_whole_run_gives_a_sharded_part_of_the_documents(spark):
-    result = corpus_pipeline.run(spark, corpus.sample_folder())
+def test_the_whole_run_gives_a_sharded_part_of_the_documents(spark, tmp_path):
+    result = corpus_pipeline.run(spark, corpus.sample_folder(), str(tmp_path / "shards"))
+    assert {path.name for path in tmp_path.glob("shards/shard=*")} == {f"shard={row.shard}" for row in result.collect()}
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "slot", "shard"]
     texts = [row.text for row in result.collect()]
     assert 300 < len(texts) == len(set(texts)) < 500
