@@ -32,6 +32,12 @@ def split_by_screen(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key:
     return [where_set(rows, position(key), bitmap, how) for how in ("left_semi", "left_anti")]
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is not among the unwanted ones. Only those that pass the `screen` go through a join."""
+    near, others = split_by_screen(rows, F.col(key), unwanted, F.col(key))
+    return others.unionByName(near.join(unwanted, key, "left_anti"))
+
+
 def bitmap_of(rows: DataFrame, position: Column, *groups: Column | str) -> DataFrame:
     """(groups..., bitmap_word, bitmap_bits), with the bit of each row's 64-bit `position` set."""
     word, bit = _word_and_bit(position)

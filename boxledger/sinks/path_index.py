@@ -6,12 +6,14 @@ that has none of them. The stem is the key because it serves both questions that
 and which images could use an annotation file.
 
 Added rows form a run of their own, with as many partitions as their number calls for. A run is merged into a later one
-that reaches half its size, so there are logarithmically many, and a row is rewritten only that often.
+that reaches half its size, so there are logarithmically many, and a row is rewritten only that often. Removing paths
+rewrites just the partitions that could hold them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from boxledger.functions.numbers import exact_sum
 from boxledger.functions.paths import stem_of, stems_served_by
-from boxledger.operators.screening import screen
+from boxledger.operators.screening import screen, without_keys
 from boxledger.sinks.versions import Draft, TableSet, Version
 
 # Up to so many hashes become a filter for Parquet's reader. A larger lookup screens the partitions that it needs.
@@ -93,8 +95,23 @@ class PathIndex:
         folders = draft.write_partitions(self.name, rows, F.pmod(_KEY, width) + width, _KEY, **_PARQUET_OPTIONS)
         draft.notes[self.name] = [*runs, {"rows": count, "folders": folders}]
 
+    def remove(self, paths: DataFrame) -> None:
+        """Drop the rows that have a `relative_path` of `paths`. A run goes on counting as large as it was."""
+        draft, widths = self.version, self._widths()
+        remainders = _remainders(_keyed(paths), _KEY, max(widths, default=1))
+        for width in widths:
+            numbers = {value % width + width for value in remainders}
+            kept = without_keys(draft.read_partitions(self.name, numbers), paths, "relative_path")
+            partition = F.pmod(_KEY, width) + width
+            taken = iter(draft.rewrite_partitions(self.name, numbers, kept, partition, _KEY, **_PARQUET_OPTIONS))
+            runs = [{**run, "folders": sum(islice(taken, run["folders"]))} for run in draft.notes[self.name]]
+            draft.notes[self.name] = [run for run in runs if run["folders"]]
+
+    def _widths(self) -> set[int]:
+        return {_run_width(partition) for partition in self.version.partitions(self.name)}
+
     def _lookup(self, keys: DataFrame, stem: Column) -> DataFrame:
-        widths = {_run_width(partition) for partition in self.version.partitions(self.name)}
+        widths = self._widths()
         if not widths:
             return self.rows()
 
@@ -106,7 +123,7 @@ class PathIndex:
         if len(few) <= PUSHED_KEYS:
             is_wanted = f"{_KEY} IN ({', '.join(f'{value}L' for value in few)})" if few else "false"
             return partitions_of(few).where(is_wanted).drop(_KEY)
-        remainders = [value for (value,) in hashes.select(F.pmod("wanted_hash", max(widths))).distinct().collect()]
+        remainders = _remainders(hashes, "wanted_hash", max(widths))
         return screen(partitions_of(remainders), F.col(_KEY), hashes, F.col("wanted_hash")).drop(_KEY)
 
 
@@ -114,5 +131,9 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_KEY, F.xxhash64(stem_of("relative_path")))
 
 
+def _remainders(rows: DataFrame, key: str, width: int) -> list[int]:
+    return [value for (value,) in rows.select(F.pmod(key, width)).distinct().collect()]
+
+
 def _run_width(number: int) -> int:
     return 1 << (number.bit_length() - 1)

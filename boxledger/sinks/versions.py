@@ -68,6 +68,11 @@ class Version:
         """A catalog table under its declared schema, without any further columns that it was written with."""
         return self._read(self.folders(table.name), table.schema)
 
+    def read_unshared(self, table: Table, other: Version) -> DataFrame:
+        """The rows of a catalog table in those folders that `other`, a version of the same location, doesn't have."""
+        shared = set(other.folders(table.name))
+        return self._read([path for path in self.folders(table.name) if path not in shared], table.schema)
+
     def catalog(self) -> Catalog:
         return Catalog.build(self.read_declared)
 
@@ -114,6 +119,20 @@ class Draft(Version):
         self._tables[name] = {**self._tables[name], "parts": [*self._tables[name]["parts"], *written]}
         return len(written)
 
+    def rewrite_partitions(
+        self, name: str, numbers: Collection[int], rows: DataFrame, partition: Column, order: str, **options: Any
+    ) -> list[bool]:
+        """Give some partitions these rows instead of theirs. Each new folder takes the place of its partition's first.
+
+        Returns, for each folder that the table had, whether its place is still taken.
+        """
+        before = self._tables[name]["parts"]
+        self.write_partitions(name, rows, partition, order, **options)
+        written = {_partition_of(part): part for part in self._tables[name]["parts"][len(before) :]}
+        after = [written.pop(_partition_of(part), None) if _partition_of(part) in numbers else part for part in before]
+        self._tables[name] = {**self._tables[name], "parts": [part for part in after if part]}
+        return [part is not None for part in after]
+
     def take_partitions(self, name: str, numbers: Collection[int]) -> DataFrame:
         """Remove some partitions' rows from the draft and return them, to be written anew."""
         table, taken = self._tables[name], self.read_partitions(name, numbers)
