@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from boxledger.catalog import Catalog
 from boxledger.jobs.destination import Destination, LoadCounts, LoadResult
@@ -22,9 +22,7 @@ from boxledger.operators.entries import to_entries, unusable_rows
 from boxledger.operators.merge import differing_rows
 from boxledger.operators.policies import LastWins
 from boxledger.session import concurrently
-from boxledger.sinks.versions import TableSet
 from boxledger.sources.annotations import AnnotationFiles
-from boxledger.sources.tables import read_catalog
 from boxledger.workspace import materialize
 
 CHANGE_LOG = "change_log"
@@ -50,7 +48,7 @@ def incremental_load(
     root, paths = files.find_root(LAST_WINS.root_folders), entries.select("relative_path").distinct()
 
     def merge_lists() -> tuple[IndexedCatalog, LastWins, Catalog]:
-        indexed = _indexed(spark, output, initial)
+        indexed = IndexedCatalog.opened(spark, output, initial)
         merge = LastWins(indexed.rows_of(indexed.image_ids(paths)), entries, indexed.layout.highest_image_id)
         return indexed, merge, merge.catalog()
 
@@ -87,11 +85,3 @@ def incremental_load(
     )
     counts = LoadCounts(new_breeds, layout.image_count - base.layout.image_count, new_boxes)
     return destination.commit(counts, policy=LAST_WINS.name)
-
-
-def _indexed(spark: SparkSession, output: str, initial: Catalog | None) -> IndexedCatalog:
-    if indexed := IndexedCatalog.at(spark, output):
-        return indexed
-    if initial is None or TableSet(spark, output).latest():
-        initial = read_catalog(spark, output, missing_as_empty=True)
-    return IndexedCatalog.store(initial, output)

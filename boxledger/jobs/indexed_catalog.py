@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
-from boxledger.frames import union_all
+from boxledger.frames import empty_frame, has_rows, union_all
 from boxledger.jobs.validation import LoadRefused, validate
 from boxledger.operators.merge import highest_id
-from boxledger.operators.screening import screen
+from boxledger.operators.screening import screen, without_keys
 from boxledger.schema import BOUNDING_BOXES, BREEDS, DATASET_SPLIT, IMAGES, Table
 from boxledger.session import concurrently
 from boxledger.sinks.path_index import PathIndex, partitions_for
 from boxledger.sinks.versions import Draft, TableSet, Version
+from boxledger.sources.tables import read_catalog
 from boxledger.workspace import materialize, materialize_measured, release
 
 # A range that has gathered so many folders of added rows is rewritten as one.
@@ -34,13 +35,16 @@ _IMAGE_KEYS = ["image_id", "relative_path"]
 
 
 class Changes(NamedTuple):
-    """What a load does to a catalog.
+    """What a load or a correction does to a catalog.
 
     Attributes:
         breeds: all classes afterwards.
         images, splits: the new rows, and those that replace the stored row of their image_id.
         boxes: the new boxes, with ids above `IndexedCatalog.layout.highest_bbox_id`.
         removed_boxes: the bbox_id and image_id of the boxes that go.
+        removed_splits: the image_id of the split rows that go.
+        vacated: the image_id and relative_path of the stored images that give up their path. One that is among
+            `images` moves to the path it has there, and any other goes.
     """
 
     breeds: DataFrame
@@ -48,6 +52,8 @@ class Changes(NamedTuple):
     splits: DataFrame
     boxes: DataFrame
     removed_boxes: DataFrame
+    removed_splits: DataFrame | None = None
+    vacated: DataFrame | None = None
 
 
 class Layout(NamedTuple):
@@ -66,6 +72,7 @@ class _Measured(NamedTuple):
     rows: DataFrame
     ranges: list[int]
     stored_ranges: list[int]
+    row_count: int
     of_new_images: int
     lowest_key: int | None
     highest_key: int | None
@@ -85,6 +92,15 @@ class IndexedCatalog:
         latest = TableSet(spark, location).latest()
         return cls(latest) if latest and latest.notes.get("layout", {}).get("version") == latest.number else None
 
+    @classmethod
+    def opened(cls, spark: SparkSession, location: str, initial: Catalog | None = None) -> IndexedCatalog:
+        """The catalog at `location`, arranged first if need be. If nothing is published there, that is `initial`."""
+        if indexed := cls.at(spark, location):
+            return indexed
+        if initial is None or TableSet(spark, location).latest():
+            initial = read_catalog(spark, location, missing_as_empty=True)
+        return cls.store(initial, location)
+
     @classmethod
     def store(cls, catalog: Catalog, location: str) -> IndexedCatalog:
         """Validate, arrange and publish a whole catalog. Quantiles of the ids bound the ranges, whatever their gaps."""
@@ -130,36 +146,51 @@ class IndexedCatalog:
         """Validate `changes` and write them into `draft`, which must follow this version. The caller commits it.
 
         Raises:
-            LoadRefused: the catalog would break a constraint, or an image would change its path.
+            LoadRefused: the catalog would break a constraint, or an image would change a path that is not `vacated`.
         """
         if draft.number != self.version.number + 1:
             raise ValueError(f"Changes to version {self.version.number} cannot make version {draft.number}.")
         spark, old = changes.images.sparkSession, self.layout
         tables = Catalog(*changes[:4]).named()
-        images, splits, boxes, removed, _ = concurrently(
+        images, splits, boxes, removed_boxes, removed_splits, vacated, _ = concurrently(
             spark,
             *(partial(self._measure, tables[table.name], table.key) for table in _BY_IMAGE),
-            partial(self._measure, changes.removed_boxes.select("bbox_id", "image_id"), "bbox_id"),
+            partial(self._measure_keys, spark, changes.removed_boxes, BOUNDING_BOXES, ["bbox_id", "image_id"]),
+            partial(self._measure_keys, spark, changes.removed_splits, DATASET_SPLIT, ["image_id"]),
+            partial(self._measure_keys, spark, changes.vacated, IMAGES, _IMAGE_KEYS),
             partial(draft.write, {BREEDS.name: tables[BREEDS.name]}),
         )
         if boxes.ranges and boxes.lowest_key <= old.highest_bbox_id:
             raise LoadRefused("constraint_violation", f"the bbox_id {boxes.lowest_key} is not above the stored ones")
         changed = Catalog(draft.read_declared(BREEDS), images.rows, splits.rows, boxes.rows)
-        self._validate(changed, {*splits.stored_ranges, *boxes.stored_ranges})
+        moved = images.rows.join(vacated.rows, "image_id", "left_semi")
+        moved_count, *_ = concurrently(
+            spark,
+            lambda: vacated.row_count and moved.count(),
+            partial(self._validate, changed, {*splits.stored_ranges, *boxes.stored_ranges}, vacated.rows),
+            partial(self._validate_departures, images.rows, vacated, removed_splits.rows, removed_boxes.rows),
+            partial(self._validate_dropped_breeds, changed, vacated.rows),
+        )
 
-        image_count = old.image_count + images.of_new_images
+        image_count = old.image_count + images.of_new_images + moved_count - vacated.row_count
         highest_image_id = images.highest_key if images.of_new_images else old.highest_image_id
         highest_bbox_id = boxes.highest_key if boxes.ranges else old.highest_bbox_id
-        starts = old.starts + self._new_starts(image_count, highest_image_id)
-        new_paths = images.rows.where(F.col("image_id") > old.highest_image_id).select(_IMAGE_KEYS)
+        starts = old.starts + self._new_starts(old.image_count + images.of_new_images, highest_image_id)
+        new_paths = images.rows.where(F.col("image_id") > old.highest_image_id).unionByName(moved).select(_IMAGE_KEYS)
+
+        def update_index() -> None:
+            if vacated.row_count:
+                PathIndex(draft).remove(vacated.rows)
+            PathIndex(draft).add(new_paths, images.of_new_images + moved_count)
+
         concurrently(
             spark,
-            partial(PathIndex(draft).add, new_paths, images.of_new_images),
-            partial(_patch, draft, IMAGES, starts, images, outdated=images),
-            partial(_patch, draft, DATASET_SPLIT, starts, splits, outdated=splits),
-            partial(_patch, draft, BOUNDING_BOXES, starts, boxes, outdated=removed),
+            update_index,
+            partial(_patch, draft, IMAGES, starts, images, outdated=[images, vacated]),
+            partial(_patch, draft, DATASET_SPLIT, starts, splits, outdated=[splits, removed_splits]),
+            partial(_patch, draft, BOUNDING_BOXES, starts, boxes, outdated=[removed_boxes]),
         )
-        release(images.rows, splits.rows, boxes.rows, removed.rows)
+        release(*(saved.rows for saved in (images, splits, boxes, removed_boxes, removed_splits, vacated)))
         layout = Layout(draft.number, starts, image_count, highest_image_id, highest_bbox_id)
         draft.notes.update(layout=layout._asdict(), validated_version=draft.number)
         return layout
@@ -170,19 +201,27 @@ class IndexedCatalog:
             rows,
             ranges=F.collect_set(range_of),
             stored_ranges=F.collect_set(F.when(~is_new, range_of)),
+            row_count=F.count("*"),
             of_new_images=F.count_if(is_new),
             lowest_key=F.min(key),
             highest_key=F.max(key),
         )
         return _Measured(saved, **measured)
 
-    def _validate(self, changed: Catalog, parent_ranges: Collection[int]) -> None:
+    def _measure_keys(self, spark: SparkSession, rows: DataFrame | None, table: Table, keys: list[str]) -> _Measured:
+        if rows is None:
+            return _Measured(empty_frame(spark, table.schema).select(keys), [], [], 0, 0, None, None)
+        return self._measure(rows.select(keys), table.key)
+
+    def _validate(self, changed: Catalog, parent_ranges: Collection[int], vacated: DataFrame) -> None:
         """Check the changed rows among the stored images that have their paths or are their parents."""
         parent_ids = changed.splits.select("image_id").union(changed.boxes.select("image_id"))
         parents = self._near(IMAGES, parent_ranges, parent_ids).select(_IMAGE_KEYS)
         stored = materialize(parents.unionByName(self.paths.near_paths(changed.images)).distinct())
-        images = union_all([changed.images, stored.join(changed.images, _IMAGE_KEYS, "left_anti")])
-        replacing = changed.images.where(F.col("image_id") <= self.layout.highest_image_id)
+        untouched = stored.join(changed.images, _IMAGE_KEYS, "left_anti").join(vacated, "image_id", "left_anti")
+        images = union_all([changed.images, untouched])
+        is_stored = F.col("image_id") <= self.layout.highest_image_id
+        replacing = changed.images.where(is_stored).join(vacated, "image_id", "left_anti")
         _, stranger = concurrently(
             changed.spark,
             partial(validate, changed, among=changed._replace(images=images)),
@@ -191,6 +230,28 @@ class IndexedCatalog:
         if stranger:
             raise LoadRefused("constraint_violation", f"{stranger} is neither a stored image nor has a new id")
 
+    def _validate_departures(self, images: DataFrame, vacated: _Measured, *removed: DataFrame) -> None:
+        """Check that each vacated path is stored, and that no image goes whose split row or boxes are not `removed`."""
+        if not vacated.row_count:
+            return
+        stored = self.paths.near_paths(vacated.rows).join(vacated.rows, _IMAGE_KEYS, "left_semi")
+        if stored.count() != vacated.row_count:
+            raise LoadRefused("constraint_violation", "a vacated path is repeated, or is not that of its image")
+        gone = vacated.rows.join(images, "image_id", "left_anti").select("image_id")
+        for table, removed_rows in zip((DATASET_SPLIT, BOUNDING_BOXES), removed):
+            dependants = self._near(table, vacated.stored_ranges, gone).join(gone, "image_id", "left_semi")
+            if orphan := dependants.join(removed_rows, removed_rows.columns, "left_anti").first():
+                raise LoadRefused("still_referenced", f"{table.name} has {orphan}, whose image would go")
+
+    def _validate_dropped_breeds(self, changed: Catalog, vacated: DataFrame) -> None:
+        """Check that no untouched image loses its class. The images are scanned only if a class does go."""
+        dropped = self.version.read_declared(BREEDS).select("breed_id").join(changed.breeds, "breed_id", "left_anti")
+        if has_rows(dropped):
+            members = screen(self.version.read_declared(IMAGES), F.col("breed_id"), dropped, F.col("breed_id"))
+            untouched = members.join(union_all([changed.images, vacated]), "image_id", "left_anti")
+            if used := untouched.select("breed_id").distinct().join(dropped, "breed_id").first():
+                raise LoadRefused("still_referenced", f"the class {used.breed_id} would go but has images")
+
     def _near(self, table: Table, ranges: Collection[int], image_ids: DataFrame) -> DataFrame:
         """The table's rows of the given images and a few more. The others in their ranges never leave the scan."""
         return screen(self.version.read_partitions(table.name, ranges), F.col("image_id"), image_ids, F.col("image_id"))
@@ -204,12 +265,14 @@ class IndexedCatalog:
         return list(range(first, highest_image_id + 1, width))
 
 
-def _patch(draft: Draft, table: Table, starts: Sequence[int], added: _Measured, outdated: _Measured) -> None:
+def _patch(draft: Draft, table: Table, starts: Sequence[int], added: _Measured, outdated: list[_Measured]) -> None:
     """Add rows to a table, and drop the stored rows that have a key of the `outdated` ones."""
     folders = draft.partitions(table.name)
-    rewritten = {*outdated.stored_ranges, *(number for number in added.ranges if folders[number] >= FOLDERS_PER_RANGE)}
+    rewritten = {number for rows in outdated for number in rows.stored_ranges}
+    rewritten |= {number for number in added.ranges if folders[number] >= FOLDERS_PER_RANGE}
     if rewritten or added.ranges:
-        kept = draft.take_partitions(table.name, rewritten).join(outdated.rows, table.key, "left_anti")
+        keys = union_all(measured.rows.select(table.key) for measured in outdated)
+        kept = without_keys(draft.take_partitions(table.name, rewritten), keys, table.key)
         draft.write_partitions(table.name, added.rows.unionByName(kept), _range_of(starts), "image_id")
 
 
