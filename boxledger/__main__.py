@@ -12,11 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from boxledger.jobs import incremental, load, publishing, reporting
+from boxledger.jobs import corrections, history, incremental, load, publishing, reporting
 from boxledger.plans.directory import all_plans
 from boxledger.session import SHORT_LOCAL_RUN_SETTINGS, build_session
 from boxledger.sinks.database import Database
-from boxledger.sinks.versions import save_table
+from boxledger.sinks.versions import TableSet, save_table
 from boxledger.sources.annotations import AnnotationFolder
 from boxledger.sources.tables import read_catalog, read_table
 
@@ -79,6 +79,24 @@ def _update(options: argparse.Namespace) -> None:
     print("Its changes are listed in", *result.version.folders(incremental.CHANGE_LOG))
 
 
+def _remove(options: argparse.Namespace) -> None:
+    """Remove the images whose paths stand in a text file, one to a line."""
+    paths = _session(options).read.text(options.paths).toDF("relative_path")
+    _print_changes(corrections.remove_images(paths, options.catalog, cascade=options.cascade))
+
+
+def _move(options: argparse.Namespace) -> None:
+    """Give images the new paths in a CSV file with the header relative_path,new_path."""
+    moves = _session(options).read.csv(options.moves, header=True, escape='"')
+    _print_changes(corrections.move_images(moves, options.catalog))
+
+
+def _changes(options: argparse.Namespace) -> None:
+    """Count the rows that have been inserted, updated and deleted since a version."""
+    versions = TableSet(_session(options), options.catalog)
+    _print_changes(history.Revision(versions.version(options.since), versions.current()))
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Publish a data folder's catalog as the tables of a Spark database, with a summary view that follows its loads."""
     catalog = read_catalog(_session(options), options.data_dir)
@@ -121,6 +139,12 @@ def _print_counts(result: load.LoadResult) -> None:
     print(f"Published version {result.version.number}: {breeds} classes, {images} images, {boxes} boxes.")
 
 
+def _print_changes(revision: history.Revision) -> None:
+    print(f"From version {revision.before.number} to {revision.after.number}:")
+    for table_name, action, count in sorted(revision.feed().groupBy("table_name", "action").count().collect()):
+        print(f"{table_name}: {count} {action}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boxledger")
     parser.add_argument("--small", action="store_true", help="run on this machine, with settings for small data")
@@ -143,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
 
     update = add("update", _update, "data_dir", "catalog")
     update.add_argument("--dataset-folder", help="read annotations from this folder, not from annotation_files")
+    remove = add("remove", _remove, "paths", "catalog")
+    remove.add_argument("--cascade", action="store_true", help="remove the images' split rows and boxes too")
+    add("move", _move, "moves", "catalog")
+    add("changes", _changes, "catalog").add_argument("since", type=int)
     publish = add("publish", _publish, "data_dir", "catalog", "database")
     publish.add_argument("--replace-view", action="store_true", help="replace a summary view that exists")
 

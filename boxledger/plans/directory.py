@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from boxledger.plans import annotation_files, boxes, checks, copies, lists, loads, merges, reporting, streams
+from boxledger.plans import annotation_files, boxes, checks, copies, edits, lists, loads, merges, reporting, streams
 
-MODULES = (loads, lists, annotation_files, merges, checks, reporting, copies, boxes, streams)
+MODULES = (loads, lists, annotation_files, merges, edits, checks, reporting, copies, boxes, streams)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
