@@ -166,12 +166,15 @@ def _weight(value: Column, target: Target) -> Column:
 
 
 def _is_settled(misses: list[float], allowed_miss: float, max_sweeps: int | None) -> bool:
-    """Whether the last sweep met the targets, or the second half of all sweeps gained next to nothing.
+    """Whether the last sweep met the targets, or the miss has barely moved in the second half of all sweeps.
 
-    That is less than 1% of the miss, or less than a thousandth of the allowed miss for each sweep.
+    That is by less than 1%, or by less than a thousandth of the allowed miss for each sweep. A miss may rise for a
+    while before it falls further, so one that moves without gain ends the sweeps only after hundreds of them.
     """
-    half = len(misses) // 2
-    has_stalled = half >= 8 and misses[half] - misses[-1] < max(0.01 * misses[half], half * allowed_miss / 1000)
+    half, has_stalled = len(misses) // 2, False
+    if half >= 8:
+        start = max(misses[half:]) if half < 256 else min(misses[:half])
+        has_stalled = start - min(misses[half:]) < max(0.01 * start, half * allowed_miss / 1000)
     return bool(misses) and (misses[-1] <= allowed_miss or has_stalled or len(misses) == max_sweeps)
 
 
