@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxledger.llm import plans
-from boxledger.llm.mixing import Tempered, calibrate, mix, with_tokens_and_topic
+from boxledger.llm.mixing import Tempered, _is_settled, calibrate, mix, with_tokens_and_topic
 from tests.llm.corpus import documents, odd_rows, sample_folder, sample_rows, with_clashing_columns
 from tests.support.tables import assert_same_rows
 
@@ -63,6 +63,14 @@ def test_slowly_converging_targets_are_met_as_a_plain_raking_meets_them(spark, c
     assert cells[0].target_miss <= 1e-6 and not caplog.text
 
 
+def test_sweeps_outlast_a_passing_rise_of_the_miss_but_not_a_standstill_or_a_cycle():
+    def ends(misses: list[int]) -> bool:
+        return _is_settled(misses, allowed_miss=1, max_sweeps=None)
+
+    assert not ends([*range(1700, 800, -100), *range(800, 1025, 25)])
+    assert ends([900] * 16) and ends([900, 1000] * 256)
+
+
 def test_the_draw_depends_on_the_seed_and_not_on_partitioning(corpus):
     def drawn(docs, seed):
         return {row.doc_id for row in mix(docs.where("doc_id < 600"), TARGETS, 0.3, seed).where("sampled").collect()}
