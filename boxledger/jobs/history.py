@@ -41,6 +41,12 @@ class Revision(NamedTuple):
         """The rows that went, as they were."""
         return Catalog.build(lambda table: self.changed_rows(table).where(F.col("action") == DELETED).select("old.*"))
 
+    def touched_images(self) -> DataFrame:
+        """The image_id of each image that came or went, or whose own row, split row or boxes differ."""
+        owners = F.explode(F.array_compact(F.array("old.image_id", "new.image_id"))).alias("image_id")
+        changes = (self.changed_rows(table) for table in TABLES if "image_id" in table.columns)
+        return union_all(rows.select(owners) for rows in changes).distinct()
+
     def feed(self) -> DataFrame:
         """(table_name, row_id, action, changed_columns) of all tables. Only updates name columns, comma-joined."""
 

@@ -86,11 +86,16 @@ class IndexedCatalog:
         self.layout = Layout(**version.notes["layout"])
         self.paths = PathIndex(version)
 
+    @classmethod
+    def of(cls, version: Version) -> IndexedCatalog | None:
+        """That version, unless a job that doesn't keep the layout wrote it."""
+        return cls(version) if version.notes.get("layout", {}).get("version") == version.number else None
+
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> IndexedCatalog | None:
         """The latest version at `location`, unless there is none or a job that doesn't keep the layout wrote it."""
         latest = TableSet(spark, location).latest()
-        return cls(latest) if latest and latest.notes.get("layout", {}).get("version") == latest.number else None
+        return latest and cls.of(latest)
 
     @classmethod
     def opened(cls, spark: SparkSession, location: str, initial: Catalog | None = None) -> IndexedCatalog:
