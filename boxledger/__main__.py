@@ -12,7 +12,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from boxledger.jobs import corrections, history, incremental, load, publishing, reporting
+from boxledger.jobs import annotation_refresh, corrections, history, incremental, load, publishing, reporting
+from boxledger.jobs.maintained_summary import current_summary
+from boxledger.operators.reports import PREVIEW_ROWS, largest_breeds
 from boxledger.plans.directory import all_plans
 from boxledger.session import SHORT_LOCAL_RUN_SETTINGS, build_session
 from boxledger.sinks.database import Database
@@ -79,6 +81,13 @@ def _update(options: argparse.Namespace) -> None:
     print("Its changes are listed in", *result.version.folders(incremental.CHANGE_LOG))
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Apply the added, edited or deleted annotation files whose paths below the dataset folder stand in a text file."""
+    spark = _session(options)
+    changed, files = spark.read.text(options.paths).toDF("file_path"), AnnotationFolder(spark, options.dataset_folder)
+    _print_changes(annotation_refresh.refresh_annotations(changed, files, options.catalog))
+
+
 def _remove(options: argparse.Namespace) -> None:
     """Remove the images whose paths stand in a text file, one to a line."""
     paths = _session(options).read.text(options.paths).toDF("relative_path")
@@ -97,6 +106,12 @@ def _changes(options: argparse.Namespace) -> None:
     _print_changes(history.Revision(versions.version(options.since), versions.current()))
 
 
+def _summary(options: argparse.Namespace) -> None:
+    """Bring a catalog's saved summary up to date from what has changed, and print its largest classes."""
+    summary = current_summary(_session(options), options.catalog, options.output)
+    largest_breeds(summary).show(PREVIEW_ROWS, truncate=False)
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Publish a data folder's catalog as the tables of a Spark database, with a summary view that follows its loads."""
     catalog = read_catalog(_session(options), options.data_dir)
@@ -167,10 +182,12 @@ def _parser() -> argparse.ArgumentParser:
 
     update = add("update", _update, "data_dir", "catalog")
     update.add_argument("--dataset-folder", help="read annotations from this folder, not from annotation_files")
+    add("refresh", _refresh, "paths", "dataset_folder", "catalog")
     remove = add("remove", _remove, "paths", "catalog")
     remove.add_argument("--cascade", action="store_true", help="remove the images' split rows and boxes too")
     add("move", _move, "moves", "catalog")
     add("changes", _changes, "catalog").add_argument("since", type=int)
+    add("summary", _summary, "catalog", "output")
     publish = add("publish", _publish, "data_dir", "catalog", "database")
     publish.add_argument("--replace-view", action="store_true", help="replace a summary view that exists")
 

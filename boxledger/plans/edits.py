@@ -1,4 +1,4 @@
-"""Corrections of the stored catalog, each described by comparing the published versions before and after.
+"""Corrections of the stored catalog, and what follows from comparing its published versions.
 
 The stored catalog is only the start: given the same `output` again, a plan goes on from what is published there.
 """
@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxledger.jobs import corrections
+from boxledger.jobs import annotation_refresh, corrections
+from boxledger.jobs.indexed_catalog import IndexedCatalog
+from boxledger.jobs.maintained_summary import current_summary
 from boxledger.operators.reports import image_overview
 from boxledger.plans.inputs import DataFolder
 from boxledger.schema import BREEDS
@@ -28,3 +30,19 @@ def withdraw_leaked_images(spark: SparkSession, data_dir: str, output: str | Non
 def repair_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mend the classes and file names that contradict their paths, drop reloaded boxes, and list each changed row."""
     return corrections.repair(spark, output_or_new(spark, output, "catalog"), read_catalog(spark, data_dir)).feed()
+
+
+def sync_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry the annotation files that are new, edited or gone since the last sync into the catalog; list its images."""
+    data, output = DataFolder(spark, data_dir), output_or_new(spark, output, "catalog")
+    revision = annotation_refresh.sync_annotations(data.table("annotation_files"), output, data.catalog)
+    return image_overview(revision.after.catalog())
+
+
+def repaired_breed_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair the catalog, and bring its saved summary up to date from just the images that the repair changed."""
+    output = output_or_new(spark, output, "catalog")
+    IndexedCatalog.opened(spark, output, read_catalog(spark, data_dir))
+    current_summary(spark, output, f"{output}/summary")
+    corrections.repair(spark, output)
+    return current_summary(spark, output, f"{output}/summary")

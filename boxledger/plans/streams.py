@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxledger.jobs.indexed_catalog import IndexedCatalog
+from boxledger.operators.reports import image_overview
 from boxledger.sinks.path_index import PathIndex
 from boxledger.sources.tables import read_catalog, read_table, stream_table
-from boxledger.streaming import files, lag, lists
+from boxledger.streaming import files, lag, lists, refresh
 from boxledger.workspace import output_or_new
 
 
@@ -42,6 +45,15 @@ def stream_annotation_load(spark: SparkSession, data_dir: str, output: str | Non
     return files.read_image_annotations(spark, output).drop("boxes")
 
 
+def stream_annotation_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the sizes and boxes of arriving annotation files in the catalog itself, and list its images."""
+    output = output_or_new(spark, output, "catalog")
+    arriving = stream_table(spark, data_dir, "annotation_files")
+    current_files = partial(read_table, data_dir=data_dir, name="annotation_files")
+    refresh.start_annotation_refresh(arriving, current_files, output, read_catalog(spark, data_dir)).awaitTermination()
+    return image_overview(read_catalog(spark, output))
+
+
 def stream_annotation_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the files, broken files and boxes that come in per day and class folder."""
     output = output_or_new(spark, output, "annotation-arrivals")

@@ -150,6 +150,14 @@ class CatalogState:
                     image.size = tree[name].size or image.size
         return self.box_count - before
 
+    def reread(self, paths, tree: dict[str, Document]) -> None:
+        for path in paths:
+            if (file := tree.get(best_file(path, tree))) and not file.problem:
+                image = self.images[path]
+                others = Counter(image.boxes) - image.read_boxes
+                image.size, image.read_boxes = file.size or image.size, Counter(file.boxes.values())
+                image.boxes = list((others + image.read_boxes).elements())
+
     @property
     def box_count(self) -> int:
         return sum(len(image.boxes) for image in self.images.values())
@@ -276,12 +284,7 @@ class Expected:
     def incrementally_loaded(self) -> CatalogState:
         state, tree, entries = self._stored(), self._tree(), in_list_order(self._table("list_entries"))
         state.apply_entries(entries, overwrite=True)
-        for path in {path for _, path, _ in entries}:
-            if (file := tree.get(best_file(path, tree))) and not file.problem:
-                image = state.images[path]
-                others = Counter(image.boxes) - image.read_boxes
-                image.size, image.read_boxes = file.size or image.size, Counter(file.boxes.values())
-                image.boxes = list((others + image.read_boxes).elements())
+        state.reread({path for _, path, _ in entries}, tree)
         labels = [label for _, _, label in state.classes.values() if label is not None]
         return state if len(labels) == len(set(labels)) else self._stored()
 
@@ -292,6 +295,13 @@ class Expected:
             if old != new:
                 yield *key, *(None if value is None else str(value) for value in (old, new))
 
+    def sync_annotations(self):
+        state = self._stored()
+        state.reread(state.images, self._tree())
+        return state.overview()
+
+    stream_annotation_refresh = sync_annotations
+
     def stored_summary_view(self):
         state = self._stored()
         yield from (("published", *row) for row in state.summary())
