@@ -56,6 +56,30 @@ def build_manifest(docs: DataFrame, keep: Sequence[str] = (), arity: int = 16, b
     return flat.select(*MANIFEST_COLUMNS, *keep)
 
 
+def audit_copy(docs: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
+    """(doc_id, n_listed, n_found, verdict) for every id of a saved `manifest` or of `docs`, a copy of its corpus.
+
+    Only `root` is trusted. An id is `unproven` if one of its witnesses doesn't lead there, else `intact` if the copy
+    has exactly its listed rows, and else `added`, `missing` or `changed`. A witness proves only that its row belongs,
+    so a row that was dropped or doubled in both tables shows only in the root of a new `build_manifest`.
+
+    Texts are hashed whole and witnesses folded where they are scanned, so neither is shuffled. Null ids count as one
+    id, repeated rows are counted, other columns are ignored, and either table may be empty.
+    """
+    is_proven = fold_witness(F.col("leaf"), F.col("witness")).eqNullSafe(root)
+    listed = manifest.select("doc_id", "leaf", is_proven.alias("is_proven"))
+    found = docs.select(F.col("doc_id").cast("long"), leaf_hash(), F.lit(None))
+    by_leaf = listed.union(found).groupBy("doc_id", "leaf").agg(
+        F.count("is_proven").alias("listed"),
+        F.count_if(F.isnull("is_proven")).alias("found"),
+        F.every("is_proven").alias("is_proven"),
+    )
+    n_listed, n_found = F.sum("listed"), F.sum("found")
+    verdict = F.when(~F.every("is_proven"), "unproven").when(F.every(F.col("listed") == F.col("found")), "intact")
+    verdict = verdict.when(n_listed == 0, "added").when(n_found == 0, "missing").otherwise("changed")
+    return by_leaf.groupBy("doc_id").agg(n_listed.alias("n_listed"), n_found.alias("n_found"), verdict.alias("verdict"))
+
+
 def leaf_hash(**replaced: Column) -> Column:
     """The SHA-256 of a row's `LEAF_COLUMNS`, each as `-` if null, else as its bytes' count, a colon and its value.
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxledger.llm import plans
-from boxledger.llm.merkle import Accumulator, build_manifest, fold_witness, leaf_hash, witness_digest
+from boxledger.llm.merkle import Accumulator, audit_copy, build_manifest, fold_witness, leaf_hash, witness_digest
 from tests.llm import corpus
 from tests.llm.trees import manifest_rows, merkle_tree, sha256
 from tests.support.tables import assert_same_rows, physical_plan
@@ -62,6 +62,25 @@ def test_only_unchanged_rows_fold_to_the_root(spark):
     assert_same_rows(found, [(doc_id, True, text == "", digests[doc_id]) for doc_id, text, *_ in rows])
 
 
+def test_an_audit_tells_what_became_of_every_id_in_a_copy(spark, output):
+    def docs(rows):
+        return corpus.with_clashing_columns(corpus.documents(spark, rows, SIZED_DOCUMENTS))
+
+    same = [(None, "no id"), (1, None), (2, "twice"), (2, "twice"), (3, "long " * 200_000)]
+    build_manifest(docs([*same, (4, None), (5, "lost"), (6, "once"), (7, "true")])).write.parquet(output)
+    manifest = spark.read.parquet(output)
+    root = manifest.first().root
+    # The damage and the forged leaf are made up for the test.
+    copy = docs([*same, (4, ""), (6, "once"), (6, "once"), (7, "forged"), (8, "new")])
+    forged = F.when(F.col("doc_id") == 7, sha256("1:7---6:forged")).otherwise(F.col("leaf"))
+    intact = [(None, 1, 1, "intact"), (1, 1, 1, "intact"), (2, 2, 2, "intact"), (3, 1, 1, "intact")]
+    damaged = [(4, 1, 1, "changed"), (5, 1, 0, "missing"), (6, 1, 2, "changed"), (7, 1, 1, "unproven")]
+    audit = audit_copy(copy, manifest.withColumn("leaf", forged), root)
+    assert_same_rows(audit, [*intact, *damaged, (8, 0, 1, "added")])
+    assert {row.verdict for row in audit_copy(docs([]), manifest, root).collect()} == {"missing"}
+    assert {row.verdict for row in audit_copy(copy, manifest.limit(0), root).collect()} == {"added"}
+
+
 def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     (row,) = build_manifest(corpus.documents(spark, [(7, "é")], SIZED_DOCUMENTS)).collect()
     assert row.leaf == row.subroot == row.root == sha256("1:7---2:é") and row.witness == []
