@@ -10,17 +10,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
+from boxledger.frames import union_all
 from boxledger.jobs.destination import Destination, LoadCounts, LoadResult
 from boxledger.jobs.indexed_catalog import Changes, IndexedCatalog
-from boxledger.jobs.load import LAST_WINS, faulty_files, publish_quarantine, refuse_lasting_clash
+from boxledger.jobs.load import LAST_WINS, Policy, faulty_files, publish_quarantine, refuse_lasting_clash
 from boxledger.operators import box_updates
 from boxledger.operators.annotation_files import has_problem
 from boxledger.operators.change_log import change_log
 from boxledger.operators.entries import to_entries, unusable_rows
 from boxledger.operators.merge import differing_rows
-from boxledger.operators.policies import LastWins
+from boxledger.operators.policies import KEPT, FirstWins
 from boxledger.session import concurrently
 from boxledger.sources.annotations import AnnotationFiles
 from boxledger.workspace import materialize
@@ -29,9 +31,13 @@ CHANGE_LOG = "change_log"
 
 
 def incremental_load(
-    list_rows: DataFrame, annotation_files: DataFrame | AnnotationFiles, output: str, initial: Catalog | None = None
+    list_rows: DataFrame,
+    annotation_files: DataFrame | AnnotationFiles,
+    output: str,
+    initial: Catalog | None = None,
+    policy: Policy = LAST_WINS,
 ) -> LoadResult:
-    """Merge a delivery into the catalog at `output`, the last entry winning, and publish it with its `CHANGE_LOG`.
+    """Merge a delivery into the catalog at `output`, and publish it with its `CHANGE_LOG`.
 
     A listed image's file overwrites its size, and its boxes take the place of those that earlier loads read. Every row
     that stays keeps its id. Unusable list rows and faulty files are published at `quarantine_of(output)` first. The
@@ -40,20 +46,24 @@ def incremental_load(
     Args:
         initial: the catalog to start from if nothing is published at `output` yet. Only a load that finds no
             `IndexedCatalog` there reads and writes the whole catalog, to make one.
+        policy: with `FIRST_WINS`, stored classes and splits stay, as do the class and file name of a stored image.
+            Entries for which there is no class are set aside, and their files are not read.
 
     Raises:
         LoadRefused: two classes would end with the same label, or the catalog would break another constraint.
     """
     spark, files, entries = list_rows.sparkSession, AnnotationFiles.of(annotation_files), to_entries(list_rows)
-    root, paths = files.find_root(LAST_WINS.root_folders), entries.select("relative_path").distinct()
-
-    def merge_lists() -> tuple[IndexedCatalog, LastWins, Catalog]:
-        indexed = IndexedCatalog.opened(spark, output, initial)
-        merge = LastWins(indexed.rows_of(indexed.image_ids(paths)), entries, indexed.layout.highest_image_id)
-        return indexed, merge, merge.catalog()
+    base, root = concurrently(
+        spark, partial(IndexedCatalog.opened, spark, output, initial), partial(files.find_root, policy.root_folders)
+    )
+    before = base.rows_of(base.image_ids(entries))
+    lists, set_aside = policy.merge(before, entries, base.layout.highest_image_id), [unusable_rows(list_rows)]
+    if isinstance(lists, FirstWins):
+        set_aside.append(lists.judged_entries.where(F.col("verdict") != KEPT).withColumnRenamed("verdict", "reason"))
+    bad_rows = union_all(rows.select(set_aside[0].columns) for rows in set_aside)
 
-    (base, lists, merged), matched = concurrently(spark, merge_lists, lambda: materialize(files.read_for(paths, root)))
-    before, is_faulty = lists.stored, has_problem(LAST_WINS.faults)
+    paths, is_faulty = lists.taken_entries().select("relative_path").distinct(), has_problem(policy.faults)
+    merged, matched = concurrently(spark, lists.catalog, lambda: materialize(files.read_for(paths, root)))
     usable = matched.where(~is_faulty).join(lists.listed_images.select("relative_path", "image_id"), "relative_path")
     faulty = faulty_files(matched.where(is_faulty), root)
 
@@ -63,7 +73,7 @@ def incremental_load(
         partial(materialize, box_updates.backfill_sizes(merged.images, usable)),
         partial(materialize, merged.splits),
         partial(materialize, box_updates.box_differences(before.boxes, usable)),
-        partial(publish_quarantine, output, unusable_rows(list_rows), faulty, policy=LAST_WINS.name),
+        partial(publish_quarantine, output, bad_rows, faulty, policy=policy.name),
         partial(refuse_lasting_clash, lists),
     )
     changes = Changes(
@@ -79,9 +89,9 @@ def incremental_load(
     layout, new_breeds, new_boxes, _ = concurrently(
         spark,
         partial(base.apply, destination.draft, changes),
-        breeds.where("action = 'inserted'").count,
+        breeds.join(before.breeds, "breed_id", "left_anti").count,
         changes.boxes.count,
         partial(destination.draft.write, {CHANGE_LOG: log}),
     )
     counts = LoadCounts(new_breeds, layout.image_count - base.layout.image_count, new_boxes)
-    return destination.commit(counts, policy=LAST_WINS.name)
+    return destination.commit(counts, policy=policy.name)
