@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from boxledger.catalog import Catalog
 from boxledger.frames import union_all
 from boxledger.schema import TABLES, Table
+from boxledger.sinks.change_script import write_change_script
 from boxledger.sinks.versions import Version
 
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
@@ -56,3 +57,8 @@ class Revision(NamedTuple):
             return self.changed_rows(table).select(F.lit(table.name).alias("table_name"), "row_id", "action", changed)
 
         return union_all(map(of, TABLES))
+
+    def export(self, output: str) -> str:
+        """Write the SQL script that takes a database from the one version to the other, and return its folder."""
+        changes = {table: self.changed_rows(table) for table in TABLES}
+        return write_change_script(changes, output, f"changes-{self.before.number}-{self.after.number}")

@@ -38,16 +38,18 @@ class ScriptManifest(NamedTuple):
     sql_file: str
 
 
-def insert_statement(table: Table) -> Column:
-    """A row's statement in standard SQL: only single quotes are escaped, so MySQL needs `NO_BACKSLASH_ESCAPES`."""
+def sql_literal(table: Table, column: str, value: Column) -> Column:
+    """A column's value in standard SQL: only single quotes are escaped, so MySQL needs `NO_BACKSLASH_ESCAPES`."""
+    quote, value = F.lit("'"), value.cast("string")
+    spelled = F.concat(quote, F.replace(value, quote, F.lit("''")), quote) if table.is_text(column) else value
+    return F.coalesce(spelled, F.lit("NULL"))
 
-    def literal(name: str) -> Column:
-        quote, value = F.lit("'"), F.col(name).cast("string")
-        spelled = F.concat(quote, F.replace(value, quote, F.lit("''")), quote) if table.is_text(name) else value
-        return F.coalesce(spelled, F.lit("NULL"))
 
+def insert_statement(table: Table) -> Column:
+    """The statement that inserts a row."""
+    literals = (sql_literal(table, name, F.col(name)) for name in table.columns)
     head = f"INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES ("
-    return F.concat(F.lit(head), F.concat_ws(", ", *map(literal, table.columns)), F.lit(");"))
+    return F.concat(F.lit(head), F.concat_ws(", ", *literals), F.lit(");"))
 
 
 def write_insert_script(
