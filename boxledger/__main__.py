@@ -76,7 +76,8 @@ def _update(options: argparse.Namespace) -> None:
         files = AnnotationFolder(spark, options.dataset_folder)
     else:
         files = read_table(spark, options.data_dir, "annotation_files")
-    result = incremental.incremental_load(read_table(spark, options.data_dir, "list_entries"), files, options.catalog)
+    list_rows = read_table(spark, options.data_dir, "list_entries")
+    result = incremental.incremental_load(list_rows, files, options.catalog, policy=load.POLICIES[options.policy])
     _print_counts(result)
     print("Its changes are listed in", *result.version.folders(incremental.CHANGE_LOG))
 
@@ -103,7 +104,10 @@ def _move(options: argparse.Namespace) -> None:
 def _changes(options: argparse.Namespace) -> None:
     """Count the rows that have been inserted, updated and deleted since a version."""
     versions = TableSet(_session(options), options.catalog)
-    _print_changes(history.Revision(versions.version(options.since), versions.current()))
+    revision = history.Revision(versions.version(options.since), versions.current())
+    _print_changes(revision)
+    if options.script:
+        print("The SQL that makes these changes is in", revision.export(options.script))
 
 
 def _summary(options: argparse.Namespace) -> None:
@@ -181,12 +185,15 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--replace-boxes", action="store_true", help="replace boxes that earlier loads read")
 
     update = add("update", _update, "data_dir", "catalog")
+    update.add_argument("--policy", choices=load.POLICIES, default=load.LAST_WINS.name)
     update.add_argument("--dataset-folder", help="read annotations from this folder, not from annotation_files")
     add("refresh", _refresh, "paths", "dataset_folder", "catalog")
     remove = add("remove", _remove, "paths", "catalog")
     remove.add_argument("--cascade", action="store_true", help="remove the images' split rows and boxes too")
     add("move", _move, "moves", "catalog")
-    add("changes", _changes, "catalog").add_argument("since", type=int)
+    changes = add("changes", _changes, "catalog")
+    changes.add_argument("since", type=int)
+    changes.add_argument("--script", help="also write the changes as a SQL script into this folder")
     add("summary", _summary, "catalog", "output")
     publish = add("publish", _publish, "data_dir", "catalog", "database")
     publish.add_argument("--replace-view", action="store_true", help="replace a summary view that exists")

@@ -14,6 +14,7 @@ from boxledger.jobs.maintained_summary import current_summary
 from boxledger.operators.reports import image_overview
 from boxledger.plans.inputs import DataFolder
 from boxledger.schema import BREEDS
+from boxledger.sinks.change_script import read_change_script
 from boxledger.sources.tables import read_catalog
 from boxledger.workspace import materialize, output_or_new
 
@@ -46,3 +47,10 @@ def repaired_breed_summary(spark: SparkSession, data_dir: str, output: str | Non
     current_summary(spark, output, f"{output}/summary")
     corrections.repair(spark, output)
     return current_summary(spark, output, f"{output}/summary")
+
+
+def repair_script_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair the catalog, export the SQL that does the same to a copy in a database, and list its statements."""
+    output = output_or_new(spark, output, "catalog")
+    revision = corrections.repair(spark, output, read_catalog(spark, data_dir))
+    return read_change_script(spark, revision.export(f"{output}/scripts"))

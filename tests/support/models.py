@@ -150,9 +150,9 @@ class CatalogState:
                     image.size = tree[name].size or image.size
         return self.box_count - before
 
-    def reread(self, paths, tree: dict[str, Document]) -> None:
+    def reread(self, paths, tree: dict[str, Document], strict_sizes: bool = True) -> None:
         for path in paths:
-            if (file := tree.get(best_file(path, tree))) and not file.problem:
+            if (file := tree.get(best_file(path, tree))) and not (file.is_broken or strict_sizes and file.problem):
                 image = self.images[path]
                 others = Counter(image.boxes) - image.read_boxes
                 image.size, image.read_boxes = file.size or image.size, Counter(file.boxes.values())
@@ -289,7 +289,19 @@ class Expected:
         return state if len(labels) == len(set(labels)) else self._stored()
 
     def incremental_load(self):
-        before, after = self._stored().values(), self.incrementally_loaded().values()
+        return self._changed_values(self.incrementally_loaded())
+
+    def incremental_first_wins(self):
+        state, taken = self._stored(), set()
+        for split, path, label in in_list_order(self._table("list_entries")):
+            state.apply_entries([(split, path, label)], overwrite=False)
+            if class_of(path)[0] in state.classes:
+                taken.add(path)
+        state.reread(taken, self._tree(FIRST_WINS_ROOTS), strict_sizes=False)
+        return self._changed_values(state)
+
+    def _changed_values(self, state: CatalogState):
+        before, after = self._stored().values(), state.values()
         for key in before.keys() | after.keys():
             old, new = (values.get(key, 0 if "," in key[2] else None) for values in (before, after))
             if old != new:
