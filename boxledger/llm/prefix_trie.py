@@ -3,8 +3,8 @@
 Sums over subtrees come from an Euler tour (Tarjan and Vishkin, 1985): every node has an arc that enters it and one
 that leaves it, and each arc knows only the next. Once that list is ranked (see `list_ranking`), a subtree is the
 stretch between its top's two arcs, and any sum over it is the difference of two prefix sums. No step goes level by
-level, so a conversation of a million turns takes no more passes than a million short ones, and no step gathers the
-turns of one conversation or the children of one node.
+level, so a conversation of a million turns takes about as few passes as a million short ones, and no step gathers more
+than a block of one conversation's turns or of one node's children.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxledger.frames import union_all
@@ -24,11 +24,12 @@ from boxledger.llm.columns import attach
 from boxledger.llm.list_ranking import ELEMENTS_PER_TASK, END, rank_list
 from boxledger.llm.places import extents, tell_members, with_places
 from boxledger.operators.ordering import number_rows, running_totals
-from boxledger.workspace import materialize, release
+from boxledger.workspace import materialize, materialize_measured
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _HASH_PARTS = [f"part_{number}" for number in range(4)]
 _ROWS_PER_BLOCK = 1024
+_STEP_ORDER = ("is_turn", "turn", "tie")
 
 
 class Trie(NamedTuple):
@@ -83,28 +84,23 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     A prefix is named by the sum of its turns' 128-bit hashes, each of which covers the turn's depth. Unlike a chain
     of hashes, such a sum can be taken in blocks.
     """
-    ids = turns.select("conv_id")
-    starts = (ids if conversations is None else ids.union(conversations.select("conv_id"))).distinct()
-    steps = materialize(union_all([_digested(turns).withColumn("is_turn", F.lit(True)), starts]))
-    placed = with_places(steps, "conv_id", ["is_turn", "turn", "tie"])
-    release(steps)
-
-    def own_part(name: str) -> Column:
-        hashed = F.shiftrightunsigned(F.xxhash64(F.lit(name), "place", "content"), 32)
-        return F.when(F.col("is_turn"), hashed).otherwise(0).alias(name)
+    ids = turns.select("conv_id", F.lit(True).alias("is_turn"))
+    ids = ids if conversations is None else union_all([ids, conversations.select("conv_id")])
+    lengths, is_long = ids.groupBy("conv_id").agg(F.count("is_turn").alias("length")), F.col("length") > _ROWS_PER_BLOCK
+    starts, found = materialize_measured(lengths, long_ones=F.count_if(is_long))
+    steps = union_all([_digested(turns).withColumn("is_turn", F.lit(True)), starts.select("conv_id")])
+    if found["long_ones"]:
+        steps = materialize(attach(steps, materialize(starts.where(is_long)), ["conv_id"]))
+        summed = union_all([_summed_at_once(steps.where("length IS NULL")), _summed_in_blocks(steps.where(is_long))])
+    else:
+        summed = _summed_at_once(steps)
 
     def spelled(sums: Iterator[Column]) -> Column:
         return F.unhex(F.concat(*(F.lpad(F.hex(total.bitwiseAND(0xFFFFFFFF)), 8, "0") for total in sums)))
 
-    # Inside a struct, a null id joins like any other.
-    hashed = placed.select(
-        *(F.struct("conv_id").alias("conversation"), F.expr(f"place div {_ROWS_PER_BLOCK}").alias("block")),
-        *("place", "group_size", "n_words", *map(own_part, _HASH_PARTS)),
-    )
-    summed = running_totals(materialize(hashed), ["conversation"], "place", {name: name for name in _HASH_PARTS})
     before = spelled(F.col(f"running_{name}") - F.col(name) for name in _HASH_PARTS)
     return summed.select(
-        F.col("conversation.conv_id").cast("long").alias("conv_id"),
+        F.col("conv_id").cast("long").alias("conv_id"),
         F.col("place").alias("depth"),
         spelled(F.col(f"running_{name}") for name in _HASH_PARTS).alias("node"),
         F.when(F.col("place") > 0, before).alias("parent"),
@@ -113,6 +109,31 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     )
 
 
+def _summed_at_once(steps: DataFrame) -> DataFrame:
+    """The running sums of the hash parts for conversations of at most one block, which takes a single shuffle."""
+    conversation = Window.partitionBy("conv_id")
+    place = F.row_number().over(conversation.orderBy(*_STEP_ORDER)).cast("long") - 1
+    hashed = _with_hash_parts(steps.withColumns({"place": place, "group_size": F.count("*").over(conversation)}))
+    so_far = conversation.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hashed.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in _HASH_PARTS})
+
+
+def _summed_in_blocks(steps: DataFrame) -> DataFrame:
+    """The same sums for conversations of any length."""
+    hashed = _with_hash_parts(with_places(steps, "conv_id", _STEP_ORDER))
+    # Inside a struct, a null id joins like any other.
+    blocks = hashed.withColumns({"conversation": F.struct("conv_id"), "block": F.expr(f"place div {_ROWS_PER_BLOCK}")})
+    return running_totals(materialize(blocks), ["conversation"], "place", {name: name for name in _HASH_PARTS})
+
+
+def _with_hash_parts(placed: DataFrame) -> DataFrame:
+    def own_part(name: str) -> Column:
+        hashed = F.shiftrightunsigned(F.xxhash64(F.lit(name), "place", "content"), 32)
+        return F.when(F.col("is_turn"), hashed).otherwise(0).alias(name)
+
+    return placed.select("conv_id", "place", "group_size", "n_words", *map(own_part, _HASH_PARTS))
+
+
 def _digested(turns: DataFrame) -> DataFrame:
     """(conv_id, turn, tie, content, n_words). Only the turns that share their number keep their text, as `tie`."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
