@@ -4,6 +4,7 @@ In each pass every task joins those of its elements that follow each other into
 the next pass. Ranks then flow back from the one stretch that is left. The first pass uses the caller's idea of which
 elements lie close. Later ones send an element and its successor to the same task if the successor's hash is lower than
 those of both its neighbours, which removes a third of any list, so the work is linear and the passes logarithmic.
+Once the counted rest fits one task it becomes one neighbourhood, which ends the passes however wide the shuffle is.
 """
 
 from __future__ import annotations
@@ -45,8 +46,9 @@ def rank_list(links: DataFrame, elements_per_task: int = ELEMENTS_PER_TASK) -> D
         if left["count"] <= 1:
             break
         lower_hash = F.least(*(F.xxhash64(F.lit(len(passes)), end) for end in ("head", "successor")))
+        neighbourhood = lower_hash if left["count"] > elements_per_task else F.lit(0)
         stretches = contracted.where("is_last").select(
-            F.col("head").alias("element"), "successor", "length", lower_hash.alias("neighbourhood")
+            F.col("head").alias("element"), "successor", "length", neighbourhood.alias("neighbourhood")
         )
         tasks = min(-(-left["count"] // elements_per_task), widest)
 
