@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from boxledger.catalog import Catalog
-from boxledger.frames import empty_frame, union_all
+from boxledger.frames import empty_frame, never_broadcast, union_all
 from boxledger.schema import CORNERS
 
 
@@ -17,16 +17,15 @@ def change_log(before: Catalog, after: Catalog, box_differences: DataFrame) -> D
     A `breed` is named by its synset and an `image` by its path. Each of the `box_differences` is a field of its image,
     named by its comma-joined corners, whose value is its number of copies.
     """
-    boxes = box_differences.join(after.images, "image_id").select(
-        F.lit("image").alias("kind"),
-        F.col("relative_path").alias("item"),
-        F.concat_ws(",", *CORNERS).alias("field"),
-        F.col("stored_copies").cast("string").alias("old_value"),
-        F.col("wanted_copies").cast("string").alias("new_value"),
-    )
-    breeds = _differing_values("breed", *(_breed_values(catalog) for catalog in (before, after)))
-    images = _differing_values("image", *(_image_values(catalog) for catalog in (before, after)))
-    return union_all([breeds, images, boxes])
+    breeds, breed_cells = _paired(_breed_values(before), _breed_values(after))
+    images, image_cells = _paired(_image_values(before), _image_values(after))
+    # A row without a box stands for the image's own fields, so that the paths are shuffled once for both.
+    boxes = box_differences.select("image_id", *CORNERS, "stored_copies", "wanted_copies")
+    subjects = union_all([after.images.select("image_id"), boxes]).withColumnRenamed("image_id", "id")
+    box_cell = _cell(f"concat_ws(',', {', '.join(CORNERS)})", "stored_copies", "wanted_copies")
+    cells = f"if(stored_copies IS NULL, {image_cells}, array({box_cell}))"
+    of_images = _differing_values("image", images.join(never_broadcast(subjects), "id"), cells)
+    return _differing_values("breed", breeds, breed_cells).unionByName(of_images)
 
 
 def no_changes(spark: SparkSession) -> DataFrame:
@@ -45,10 +44,18 @@ def _image_values(catalog: Catalog) -> DataFrame:
     return described.selectExpr("image_id AS id", "relative_path AS item", *fields)
 
 
-def _differing_values(kind: str, before: DataFrame, after: DataFrame) -> DataFrame:
+def _paired(before: DataFrame, after: DataFrame) -> tuple[DataFrame, str]:
+    """Each item's new row beside its old one, and SQL for the array of its cells."""
+    cells = (_cell(f"'{name}'", f"old.{name}", f"new.{name}") for name in after.drop("id", "item").columns)
+    old = never_broadcast(before.drop("item")).alias("old")
+    return after.alias("new").join(old, "id", "left"), f"array({', '.join(cells)})"
+
+
+def _cell(field: str, old: str, new: str) -> str:
+    return f"named_struct('field', {field}, 'old_value', string({old}), 'new_value', string({new}))"
+
+
+def _differing_values(kind: str, paired: DataFrame, cells: str) -> DataFrame:
     """Items are compared as whole rows, and only then taken apart, so that no single value is shuffled."""
-    fields = after.drop("id", "item").columns
-    cells = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in fields)
-    paired = after.alias("new").join(before.drop("item").alias("old"), "id", "left")
-    stacked = f"stack({len(fields)}, {cells}) AS (field, old_value, new_value)"
-    return paired.selectExpr(f"'{kind}' AS kind", "item", stacked).where("old_value IS DISTINCT FROM new_value")
+    values = paired.selectExpr(f"'{kind}' AS kind", "item", f"inline({cells})")
+    return values.where("old_value IS DISTINCT FROM new_value")
