@@ -52,3 +52,9 @@ def test_an_upserting_delivery_shuffles_few_rows_for_each_image(run):
     log, shuffled = run(loads.incremental_load)
     assert len(log) == 5 * IMAGES and {row.field for row in log} == {"split", "width", "height", "0,0,1,1", "0,0,2,2"}
     assert shuffled < 60
+
+
+def test_an_insert_only_delivery_shuffles_few_rows_for_each_image(run):
+    log, shuffled = run(loads.incremental_first_wins)
+    assert len(log) == 4 * IMAGES and {row.field for row in log} == {"width", "height", "0,0,1,1", "0,0,2,2"}
+    assert shuffled < 55
