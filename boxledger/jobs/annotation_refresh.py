@@ -18,8 +18,7 @@ from boxledger.jobs.history import Revision
 from boxledger.jobs.indexed_catalog import Changes, IndexedCatalog
 from boxledger.jobs.load import LAST_WINS, QUARANTINED_FILES, faulty_files, quarantine_of
 from boxledger.operators import box_updates
-from boxledger.operators.annotation_files import candidate_files, files_below, has_problem
-from boxledger.operators.merge import differing_rows
+from boxledger.operators.annotation_files import choose_files, files_below, has_problem
 from boxledger.session import concurrently
 from boxledger.sinks.versions import TableSet
 from boxledger.sources.annotations import AnnotationFiles
@@ -43,7 +42,7 @@ def refresh_annotations(
     """
     files = AnnotationFiles.of(annotation_files)
     base, root = IndexedCatalog.opened(changed.sparkSession, location, initial), files.find_root(LAST_WINS.root_folders)
-    return _refresh(base, files_below(changed.select("file_path"), root), files, root, location, {})
+    return _refresh(base, files_below(changed.select("file_path"), root).distinct(), files, root, location, {})
 
 
 def sync_annotations(annotation_files: DataFrame, location: str, initial: Catalog | None = None) -> Revision:
@@ -71,16 +70,13 @@ def _refresh(
     location: str,
     further_tables: dict[str, DataFrame],
 ) -> Revision:
-    spark, changed = changed.sparkSession, materialize(changed.select("annotation_path").distinct())
-    served = candidate_files(base.paths.near_files(changed)).join(changed, "annotation_path", "left_semi")
-    concerned = materialize(served.select("image_id", "relative_path").distinct())
+    spark, changed = changed.sparkSession, materialize(changed.select("annotation_path"))
+    concerned, _ = choose_files(base.paths.near_files(changed), changed)
     before, matched = concurrently(
-        spark,
-        partial(base.rows_of, concerned),
-        lambda: materialize(files.read_for(concerned, root).join(concerned, "relative_path")),
+        spark, partial(base.rows_of, concerned), lambda: materialize(files.read_by_id(concerned, root))
     )
     is_faulty = has_problem(LAST_WINS.faults)
-    usable, faulty = matched.where(~is_faulty).drop("relative_path"), faulty_files(matched.where(is_faulty), root)
+    usable, faulty = matched.where(~is_faulty), faulty_files(matched.where(is_faulty), root)
 
     destination = Destination(spark, location, database=None, load_id=None)
     differences, *_ = concurrently(
@@ -91,7 +87,7 @@ def _refresh(
     )
     changes = Changes(
         before.breeds,
-        differing_rows(before.images, box_updates.backfill_sizes(before.images, usable)),
+        box_updates.backfill_sizes(before.images, usable).where(box_updates.is_resized()),
         Catalog.empty(spark).splits,
         box_updates.missing_boxes(differences, base.layout.highest_bbox_id),
         box_updates.surplus_boxes(before.boxes, differences),

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from boxledger.plans import loads
+from boxledger.plans import edits, loads
 from tests.support.inputs import MatWriter, document
 from tests.support.tables import numbered_path, write_data_folder
 from tests.support.work import measured_work
@@ -58,3 +58,9 @@ def test_an_insert_only_delivery_shuffles_few_rows_for_each_image(run):
     log, shuffled = run(loads.incremental_first_wins)
     assert len(log) == 4 * IMAGES and {row.field for row in log} == {"width", "height", "0,0,1,1", "0,0,2,2"}
     assert shuffled < 55
+
+
+def test_a_sync_shuffles_few_rows_for_each_image(run):
+    images, shuffled = run(edits.sync_annotations)
+    assert [(row.width, row.box_count, row.box_area_sum) for row in images] == [(9, 1, 4)] * IMAGES
+    assert shuffled < 45
