@@ -8,6 +8,7 @@ only the chosen files are parsed, and only the id ranges in which a size or a bo
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,11 @@ SEEN_FILES = "seen_files"
 
 
 def refresh_annotations(
-    changed: DataFrame, annotation_files: DataFrame | AnnotationFiles, location: str, initial: Catalog | None = None
+    changed: DataFrame,
+    annotation_files: DataFrame | AnnotationFiles,
+    location: str,
+    initial: Catalog | None = None,
+    **notes: Any,
 ) -> Revision:
     """Let every image that could use a `file_path` of `changed` read the file that is now its own.
 
@@ -39,10 +44,11 @@ def refresh_annotations(
 
     Args:
         initial: the catalog to start from if nothing is published at `location` yet.
+        notes: what to record with the published version.
     """
     files = AnnotationFiles.of(annotation_files)
     base, root = IndexedCatalog.opened(changed.sparkSession, location, initial), files.find_root(LAST_WINS.root_folders)
-    return _refresh(base, files_below(changed.select("file_path"), root).distinct(), files, root, location, {})
+    return _refresh(base, files_below(changed.select("file_path"), root).distinct(), files, root, location, {}, **notes)
 
 
 def sync_annotations(annotation_files: DataFrame, location: str, initial: Catalog | None = None) -> Revision:
@@ -69,6 +75,7 @@ def _refresh(
     root: str | None,
     location: str,
     further_tables: dict[str, DataFrame],
+    **notes: Any,
 ) -> Revision:
     spark, changed = changed.sparkSession, materialize(changed.select("annotation_path"))
     concerned, _ = choose_files(base.paths.near_files(changed), changed)
@@ -94,4 +101,4 @@ def _refresh(
     )
     new_boxes = base.apply(destination.draft, changes).highest_bbox_id - base.layout.highest_bbox_id
     release(changed, concerned, matched, differences, *before)
-    return Revision(base.version, destination.commit(LoadCounts(0, 0, new_boxes)).version)
+    return Revision(base.version, destination.commit(LoadCounts(0, 0, new_boxes), **notes).version)

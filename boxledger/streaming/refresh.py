@@ -2,7 +2,7 @@
 
 A batch names files; it doesn't bring their content. Each image concerned reads the file that is its own at that moment,
 and only differences are written. Notices may therefore come late, twice or in any order, and a batch that Spark replays
-after a stop doubles no box.
+after a stop doubles no box. Each version records the `batch_id` that made it.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ def start_annotation_refresh(
     """
     IndexedCatalog.opened(changed.sparkSession, location, initial)
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        refresh_annotations(batch, current_files(batch.sparkSession), location)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        refresh_annotations(batch, current_files(batch.sparkSession), location, batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = changed.select("file_path").writeStream.option("checkpointLocation", f"{location}/refresh_checkpoint")

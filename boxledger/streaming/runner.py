@@ -83,7 +83,7 @@ def start_stream(
     """
     table_set = TableSet(stream.sparkSession, output)
     latest = table_set.latest()
-    if latest and "batch_id" not in latest.notes:
+    if latest and ("batch_id" not in latest.notes or "layout" in latest.notes):
         raise ValueError(f"{output} holds another job's tables; a stream needs a location of its own.")
     if latest is None:
         first = table_set.draft()

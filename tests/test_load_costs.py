@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from boxledger.plans import edits, loads
+from boxledger.plans import edits, loads, streams
 from tests.support.inputs import MatWriter, document
 from tests.support.tables import numbered_path, write_data_folder
 from tests.support.work import measured_work
@@ -64,3 +64,9 @@ def test_a_sync_shuffles_few_rows_for_each_image(run):
     images, shuffled = run(edits.sync_annotations)
     assert [(row.width, row.box_count, row.box_area_sum) for row in images] == [(9, 1, 4)] * IMAGES
     assert shuffled < 45
+
+
+def test_a_streamed_refresh_shuffles_few_rows_for_each_image(run):
+    images, shuffled = run(streams.stream_annotation_refresh)
+    assert [(row.width, row.box_count, row.box_area_sum) for row in images] == [(9, 1, 4)] * IMAGES
+    assert shuffled < 45
