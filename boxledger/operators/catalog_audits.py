@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ from boxledger.frames import union_all
 from boxledger.functions.geometry import box_area, has_frame, image_frame, is_valid_box, shared_area
 from boxledger.functions.paths import file_name_of, synset_of
 from boxledger.operators.annotation_files import match_files
-from boxledger.operators.constraints import as_cells
 from boxledger.operators.reports import image_facts
-from boxledger.schema import CORNERS, NO_SPLIT, TABLES
+from boxledger.schema import CORNERS, NO_SPLIT, TABLES, Table
+from boxledger.session import concurrently
+
+# A profile gets a task for so many cells, which bounds the distinct values that one task holds.
+CELLS_PER_TASK = 1 << 19
 
 
 def path_consistency(catalog: Catalog) -> DataFrame:
@@ -99,13 +104,20 @@ def compare_images(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def column_profile(catalog: Catalog) -> DataFrame:
-    """Every column's rows, nulls, exact number of distinct values and extremes, by which to tell two copies apart."""
-    cells = union_all(as_cells(table, rows, table.columns) for table, rows in catalog.tables().items())
+    """Every column's rows, nulls, exact number of distinct values and extremes, by which to tell two copies apart.
+
+    A scan holds the values of only one batch at a time, and more cells get more tasks rather than larger ones.
+    """
+    spark, tables = catalog.spark, catalog.tables()
+    row_counts = concurrently(spark, *(rows.count for rows in catalog))
+    cell_count = sum(len(table.columns) * count for table, count in zip(tables, row_counts))
+    tasks = max(spark.sparkContext.defaultParallelism, cell_count // CELLS_PER_TASK + 1)
     # A weightless cell for every column keeps the columns of empty tables in the result.
     names = ", ".join(f"('{table.name}', '{column}', 0)" for table in TABLES for column in table.columns)
-    weightless = catalog.spark.sql(f"VALUES {names} AS columns(table_name, column_name, rows)")
-    weighted = union_all([cells.withColumn("rows", F.lit(1)), weightless])
-    values = weighted.groupBy("number", "text", "table_name", "column_name").agg(F.sum("rows").alias("rows"))
+    weightless = spark.sql(f"VALUES {names} AS columns(table_name, column_name, rows)")
+    weighted = union_all([*(_values_per_batch(table, rows) for table, rows in tables.items()), weightless])
+    value = ("number", "text", "table_name", "column_name")
+    values = weighted.repartition(tasks, *value).groupBy(*value).agg(F.sum("rows").alias("rows"))
     is_null = F.isnull("number") & F.isnull("text")
     return values.groupBy("table_name", "column_name").agg(
         F.sum("rows").alias("row_count"),
@@ -114,3 +126,24 @@ def column_profile(catalog: Catalog) -> DataFrame:
         F.coalesce(F.min("number").cast("string"), F.min("text")).alias("min_value"),
         F.coalesce(F.max("number").cast("string"), F.max("text")).alias("max_value"),
     )
+
+
+def _values_per_batch(table: Table, rows: DataFrame) -> DataFrame:
+    """Each column's values, null included, with their `rows` in one Arrow batch, so a common value stays few rows."""
+    table_name, is_text = table.name, {column: table.is_text(column) for column in table.columns}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for column, holds_text in is_text.items():
+                values, counts = batch[column].value_counts().flatten()
+                yield pa.record_batch(
+                    {
+                        "column_name": pa.repeat(column, len(values)),
+                        "number": pa.nulls(len(values), pa.int64()) if holds_text else values.cast(pa.int64()),
+                        "text": values.cast(pa.string()) if holds_text else pa.nulls(len(values), pa.string()),
+                        "rows": counts,
+                    }
+                )
+
+    counted = rows.select(*is_text).mapInArrow(count, "column_name STRING, number BIGINT, text STRING, rows BIGINT")
+    return counted.withColumn("table_name", F.lit(table_name))
