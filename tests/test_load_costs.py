@@ -70,3 +70,9 @@ def test_a_streamed_refresh_shuffles_few_rows_for_each_image(run):
     images, shuffled = run(streams.stream_annotation_refresh)
     assert [(row.width, row.box_count, row.box_area_sum) for row in images] == [(9, 1, 4)] * IMAGES
     assert shuffled < 45
+
+
+def test_a_strict_load_and_reload_shuffle_few_rows_for_each_image(run):
+    images, shuffled = run(loads.ingest_reload)
+    assert [(row.width, row.box_count, row.box_area_sum) for row in images] == [(9, 2, 8)] * IMAGES
+    assert shuffled < 50
