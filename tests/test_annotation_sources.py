@@ -66,6 +66,19 @@ def test_each_used_file_is_parsed_once_no_other_is_and_no_xml_is_shuffled(
     assert all(exchanged_columns(plan) and "xml_text" not in exchanged_columns(plan) for plan in plans)
 
 
+def test_images_keep_their_ids_and_find_their_best_file_whatever_suffixes_the_names_have(spark, output):
+    paths = ["a.xml", "a.jpg", "b.jpg.xml", "b.jpg", "c/.xml", "d.1.jpg", "d.2.jpg", "d.3", "e", "e.", "f.xml.jpg"]
+    names = ["a.xml.xml", "b.jpg.xml", "c/", "c/.xml.xml", "d.1.xml", "d.2.jpg", "d.3.xml", "e..xml", "f", "f.xml.jpg"]
+    texts = {name: document((number, 1)) for number, name in enumerate(names, 1)}
+    rows = [(f"annotation/{name}", None, xml) for name, xml in texts.items()]
+    frame(spark, "annotation_files", rows).write.parquet(output)
+    images = frame(spark, "images", [(number, 1, path) for number, path in enumerate([*paths, None])])
+    found = AnnotationTable(spark.read.parquet(output)).read_by_id(images, "annotation")
+    best = {number: best_file(path, texts) for number, path in enumerate(paths)}
+    expected = [(number, names.index(name) + 1) for number, name in best.items() if name]
+    assert_same_rows(found.select("image_id", "width"), expected)
+
+
 def test_a_listed_path_cannot_reach_a_file_by_another_name(spark, dataset):
     (dataset / "outside.xml").write_text("<a/>")
     (dataset / "annotations/only/folders").mkdir(parents=True)

@@ -76,3 +76,9 @@ def test_a_strict_load_and_reload_shuffle_few_rows_for_each_image(run):
     images, shuffled = run(loads.ingest_reload)
     assert [(row.width, row.box_count, row.box_area_sum) for row in images] == [(9, 2, 8)] * IMAGES
     assert shuffled < 50
+
+
+def test_a_merge_load_shuffles_few_rows_for_each_image(run):
+    images, shuffled = run(loads.merge_load_last_wins)
+    assert [(row.width, row.box_count, row.box_area_sum) for row in images] == [(9, 2, 5)] * IMAGES
+    assert shuffled < 30
