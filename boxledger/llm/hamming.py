@@ -18,12 +18,33 @@ Planes = list[np.ndarray]
 
 
 def window_fingerprints(hashes: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each length that fits, in rising order, the SimHash of `hashes[i:i + length]` for every i."""
-    planes, covered = [], 0
-    for length in sorted(length for length in lengths if length <= len(hashes)):
-        extension = _count_bits(hashes[covered:], length - covered)
-        planes, covered = _add(planes, extension, length) if planes else extension, length
-        yield length, _at_least(planes, length // 2 + 1)
+    """For each length that fits, in rising order, the SimHash of `hashes[i:i + length]` for every i.
+
+    Bits are counted only for the cores: the windows of even length that start at an odd place. Any other window is a
+    core with the hash before it, the hash after it, or both, so four fingerprints share one count.
+    """
+    wanted = {length for length in lengths if length <= len(hashes)}
+    if 1 in wanted:
+        yield 1, hashes
+    if 2 in wanted:
+        yield 2, hashes[:-1] & hashes[1:]
+    evens, odds = np.append(hashes, np.zeros(2 - len(hashes) % 2, np.uint64)).reshape(-1, 2).T.copy()
+    pairs, planes, covered, levels = _add([odds], [evens[1:]], 2), [], 0, {}
+    for length in sorted(wanted - {1, 2}):
+        half, inner = length // 2, (length - 1) // 2
+        for size in range(max(inner, covered + 1), half + 1):
+            extension = _count_bits([plane[covered:] for plane in pairs], size - covered)
+            planes, covered = _add(planes, extension, 2 * size) if planes else extension, size
+            levels = {size - 1: levels.get(size - 1), size: _around_half(planes, size)}
+        tied, ahead, far_ahead = levels[inner]
+        before, after = evens[: len(tied)], odds[inner:]
+        fingerprints, with_after = np.empty(2 * len(tied), np.uint64), _or_both(ahead, tied, after)
+        if length % 2:
+            fingerprints[::2], fingerprints[1::2] = _or_both(ahead, tied, before), with_after
+        else:
+            fingerprints[::2] = _or_both(_or_both(far_ahead, ahead, after), with_after, before)
+            fingerprints[1:-1:2] = levels[half][1]
+        yield length, fingerprints[: len(hashes) - length + 1]
 
 
 def stretch_fingerprints(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -56,7 +77,9 @@ class HammingIndex:
 
     def in_reach(self, queries: np.ndarray) -> np.ndarray:
         """The positions of the queries worth a `search`: those whose blocks' least errors fit the radius together."""
-        errors = (table.take(values, mode="wrap") for table, values in zip(self._least_errors, _blocks(queries)))
+        # Indexes take turns, so the tables have left the processor's cache. A copy fetches one faster than lookups do.
+        tables = map(np.copy, self._least_errors)
+        errors = (table.take(values, mode="wrap") for table, values in zip(tables, _blocks(queries)))
         return (reduce(iadd, errors) <= self._radius).nonzero()[0]
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
@@ -89,14 +112,14 @@ def _least_errors(values: np.ndarray) -> np.ndarray:
     return least.ravel()
 
 
-def _count_bits(hashes: np.ndarray, length: int) -> Planes:
-    """The counters of all windows of one length, by doubling."""
-    if length == 1:
-        return [hashes]
-    half = length // 2
-    planes = _count_bits(hashes, half)
-    planes = _add(planes, [plane[half:] for plane in planes], 2 * half)
-    return _add(planes, [hashes[2 * half :]], length) if length % 2 else planes
+def _count_bits(pairs: Planes, size: int) -> Planes:
+    """From the counters of pairs of hashes, those of every `size` consecutive pairs, by doubling."""
+    if size == 1:
+        return pairs
+    half = size // 2
+    planes = _count_bits(pairs, half)
+    planes = _add(planes, [plane[half:] for plane in planes], 4 * half)
+    return _add(planes, [plane[2 * half :] for plane in pairs], 2 * size) if size % 2 else planes
 
 
 def _add(heads: Planes, tails: Planes, length: int) -> Planes:
@@ -105,16 +128,32 @@ def _add(heads: Planes, tails: Planes, length: int) -> Planes:
     for level in range(length.bit_length()):
         first, *others = [plane[:windows] for plane in heads[level : level + 1]] + tails[level : level + 1] + carry
         carry = []
-        for other in others:
-            carry = [first & other | carry[0]] if carry else [first & other]
-            first = first ^ other
+        if others:
+            carry = [first & others[0]] if level + 1 < length.bit_length() else []
+            first = first ^ others[0]
+        if others[1:]:
+            carry = [_or_both(plane, first, others[1]) for plane in carry]
+            first ^= others[1]
         total.append(first)
     return total
 
 
+def _around_half(planes: Planes, half: int) -> list[np.ndarray]:
+    """The bits that are set in at least half of a window's hashes, in at least one more, and in at least two more."""
+    return [_at_least(planes, half + lead) for lead in range(3)]
+
+
 def _at_least(planes: Planes, threshold: int) -> np.ndarray:
     lowest = (threshold & -threshold).bit_length() - 1
-    reached = planes[lowest]
+    reached, own = planes[lowest], None
     for level in range(lowest + 1, len(planes)):
-        reached = planes[level] & reached if threshold >> level & 1 else planes[level] | reached
+        combine = np.bitwise_and if threshold >> level & 1 else np.bitwise_or
+        reached = own = combine(planes[level], reached, out=own)
     return reached
+
+
+def _or_both(bits: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """`bits | one & other`, without an array in between."""
+    both = one & other
+    both |= bits
+    return both

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from boxledger.llm import plans
+from boxledger.llm import hamming, plans
 from boxledger.llm.decontamination import drop_contaminated, find_benchmark_items, shingle_width
 from boxledger.llm.hamming import HammingIndex, window_fingerprints
 from tests.llm.corpus import BENCHMARK, documents, odd_rows, prose, sample_folder, sample_rows, with_clashing_columns
@@ -32,6 +32,29 @@ def test_every_window_gets_the_majority_bits_of_its_hashes(lengths):
         assert np.array_equal(fingerprints, np.packbits(majorities).view(np.uint64))
 
 
+def test_windows_reach_the_last_hash_whatever_their_number_and_lengths():
+    rng = np.random.default_rng(2)
+    for size in list(range(20)) * 5:
+        hashes, lengths = rng.integers(0, 2**64, size, np.uint64), {*rng.integers(1, 20, 4).tolist(), max(size, 1)}
+        for length, fingerprints in window_fingerprints(hashes, lengths):
+            starts = np.arange(size - length + 1)
+            expected = hamming.stretch_fingerprints(hashes, starts, np.full(len(starts), length))
+            assert np.array_equal(fingerprints, expected)
+
+
+def test_neighbouring_windows_share_their_bit_counts(monkeypatch):
+    add, counted = hamming._add, []
+
+    def counting_add(heads, tails, length):
+        counted.append(len(tails[0]))
+        return add(heads, tails, length)
+
+    monkeypatch.setattr(hamming, "_add", counting_add)
+    hashes = np.random.default_rng(1).integers(0, 2**64, 1000, np.uint64)
+    windows = sum(len(fingerprints) for _, fingerprints in window_fingerprints(hashes, range(15, 60)))
+    assert sum(counted) < windows / 3
+
+
 @pytest.mark.parametrize("radius", [0, 2, 3, 7, 13, 15])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = random.Random(radius)
