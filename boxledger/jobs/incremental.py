@@ -68,11 +68,12 @@ def incremental_load(
     merged, is_changed, is_faulty = lists.catalog(), lists.is_changed(), has_problem(policy.faults)
     matched = materialize(files.read_by_id(lists.listed_images, root))
     usable, faulty = matched.where(~is_faulty), faulty_files(matched.where(is_faulty), root)
+    sized = box_updates.backfill_sizes_in_order(merged.images.withColumn("is_changed", is_changed), usable)
 
     breeds, images, splits, box_differences, *_ = concurrently(
         spark,
         partial(materialize, merged.breeds),
-        partial(materialize, box_updates.backfill_sizes(merged.images.withColumn("is_changed", is_changed), usable)),
+        partial(materialize, sized),
         partial(materialize, merged.splits),
         partial(materialize, box_updates.box_differences(before.boxes, usable)),
         partial(publish_quarantine, output, bad_rows, faulty, policy=policy.name),

@@ -29,6 +29,8 @@ from boxledger.workspace import materialize, materialize_measured, release
 
 # A range that has gathered so many folders of added rows is rewritten as one.
 FOLDERS_PER_RANGE = 8
+# From so many rows on, it pays to ask whether they lie by range already before shuffling them into their ranges.
+BULK_ROWS = 10_000
 
 _BY_IMAGE = (IMAGES, DATASET_SPLIT, BOUNDING_BOXES)
 _IMAGE_KEYS = ["image_id", "relative_path"]
@@ -117,7 +119,7 @@ class IndexedCatalog:
         def write(table: Table) -> None:
             rows = catalog.named()[table.name]
             draft.clear(table.name, rows.schema)
-            draft.write_partitions(table.name, rows, _range_of(starts), "image_id")
+            draft.write_partitions(table.name, rows, _range_of(starts), "image_id", image_count >= BULK_ROWS)
 
         highest_image_id, highest_bbox_id, *_ = concurrently(
             spark,
@@ -303,7 +305,8 @@ def _patch(draft: Draft, table: Table, starts: Sequence[int], added: _Measured,
             kept = where_set(stored, F.col(table.key), bitmap, "left_anti")
         else:
             kept = without_keys(stored, keys, table.key)
-        draft.write_partitions(table.name, added.rows.unionByName(kept), _range_of(starts), "image_id")
+        may_be_grouped = bitmap is not None and added.row_count >= BULK_ROWS
+        draft.write_partitions(table.name, added.rows.unionByName(kept), _range_of(starts), "image_id", may_be_grouped)
 
 
 def _range_of(starts: Sequence[int]) -> Column:

@@ -141,10 +141,11 @@ def _best_file(images: DataFrame, name: Column, files: DataFrame) -> DataFrame:
 
     The name's hash only brings the rows together. Their paths decide, and they are ranked where they meet.
     """
-    wanted = images.withColumn("name_hash", F.xxhash64(without_annotation_suffixes(name)))
+    name_hash = F.xxhash64(without_annotation_suffixes(name))
     candidate_no = F.array_position(annotation_candidates("relative_path"), F.col("annotation_path")).cast("int")
-    has_name = F.col("name_hash") == F.xxhash64(without_annotation_suffixes("annotation_path"))
-    met = wanted.join(never_broadcast(files), has_name & (candidate_no > 0), "left")
+    has_name = name_hash == F.xxhash64(without_annotation_suffixes("annotation_path"))
+    # Hashes don't compress, so the column is made only after the shuffle.
+    met = images.join(never_broadcast(files), has_name & (candidate_no > 0), "left").withColumn("name_hash", name_hash)
     rank = F.row_number().over(Window.partitionBy("name_hash", "relative_path").orderBy("candidate_no"))
     ranked = met.withColumn("candidate_no", candidate_no).withColumn("rank", rank)
     return ranked.where("rank = 1").drop("name_hash", "annotation_path", "rank")

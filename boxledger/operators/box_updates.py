@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxledger.frames import never_broadcast
+from boxledger.frames import never_broadcast, union_all
 from boxledger.operators.annotation_files import has_problem
 from boxledger.operators.merge import append_rows, highest_id
 from boxledger.operators.ordering import number_rows, running_totals
@@ -27,16 +27,14 @@ def backfill_sizes(images: DataFrame, matched: DataFrame, key: str = "image_id")
 
     `action` is `kept` (no usable size), `same`, `filled` (a stored side was null) or `overwritten`.
     """
-    found = matched.where("width IS NOT NULL").selectExpr(key, "width AS new_width", "height AS new_height")
-    action = (
-        F.when(F.isnull("new_width"), "kept")
-        .when(F.expr("width = new_width AND height = new_height"), "same")
-        .when(F.isnull("width") | F.isnull("height"), "filled")
-        .otherwise("overwritten")
-    )
-    new_sides = {side: F.coalesce(f"new_{side}", side) for side in ("width", "height")}
-    updated = images.join(never_broadcast(found), key, "left").withColumn("action", action).withColumns(new_sides)
-    return updated.drop("new_width", "new_height")
+    return _resized(images.join(never_broadcast(_found_sizes(matched, key)), key, "left"))
+
+
+def backfill_sizes_in_order(images: DataFrame, matched: DataFrame) -> DataFrame:
+    """`backfill_sizes` by one shuffle into ranges of image_id, so that neighbouring ids stay in the same task."""
+    rows = union_all([images.withColumn("is_image", F.lit(True)), _found_sizes(matched, "image_id")])
+    sides = {name: F.max(name).over(Window.partitionBy("image_id")) for name in ("new_width", "new_height")}
+    return _resized(rows.repartitionByRange("image_id").withColumns(sides).where("is_image").drop("is_image"))
 
 
 def is_resized() -> Column:
@@ -127,5 +125,20 @@ def remove_copies(boxes: DataFrame) -> DataFrame:
     return kept.select(*BOUNDING_BOXES.columns, "copies_removed")
 
 
+def _found_sizes(matched: DataFrame, key: str) -> DataFrame:
+    return matched.where("width IS NOT NULL").selectExpr(key, "width AS new_width", "height AS new_height")
+
+
+def _resized(images: DataFrame) -> DataFrame:
+    action = (
+        F.when(F.isnull("new_width"), "kept")
+        .when(F.expr("width = new_width AND height = new_height"), "same")
+        .when(F.isnull("width") | F.isnull("height"), "filled")
+        .otherwise("overwritten")
+    )
+    new_sides = {side: F.coalesce(f"new_{side}", side) for side in ("width", "height")}
+    return images.withColumn("action", action).withColumns(new_sides).drop("new_width", "new_height")
+
+
 def _reread(matched: DataFrame) -> DataFrame:
     return matched.where(~has_problem()).select("image_id", F.lit(ANNOTATION_SOURCE).alias("source"))

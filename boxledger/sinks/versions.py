@@ -20,6 +20,7 @@ from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxledger.catalog import Catalog
@@ -30,6 +31,9 @@ from boxledger.session import concurrently
 
 _NOTHING: Mapping[str, DataFrame] = MappingProxyType({})
 _PARTITION = "part"
+_COMPRESSION = "zstd"
+# One file of the rows that stay, one of added rows, and one more where the partition straddles two tasks.
+_FILES_PER_PARTITION = 3
 
 
 class ConcurrentCommit(RuntimeError):
@@ -100,21 +104,29 @@ class Draft(Version):
     def write(self, replace: Mapping[str, DataFrame] = _NOTHING, append: Mapping[str, DataFrame] = _NOTHING) -> None:
         """Give the tables in `replace` those rows in place of any they had, and add the rows in `append` to theirs."""
         parent, tables = f"data/{self.number}-{uuid.uuid4().hex}", {**replace, **append}
-        writes = (partial(rows.write.parquet, self._folder.path(f"{parent}/{name}")) for name, rows in tables.items())
-        concurrently(self._spark, *writes)
+
+        def write(name: str) -> None:
+            tables[name].write.option("compression", _COMPRESSION).parquet(self._folder.path(f"{parent}/{name}"))
+
+        concurrently(self._spark, *(partial(write, name) for name in tables))
         for name, rows in tables.items():
             kept = self._tables[name]["parts"] if name in append and name in self._tables else []
             self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, f"{parent}/{name}"]}
 
-    def write_partitions(self, name: str, rows: DataFrame, partition: Column, order: str, **options: Any) -> int:
+    def write_partitions(
+        self, name: str, rows: DataFrame, partition: Column, order: str, may_be_grouped: bool = False, **options: Any
+    ) -> int:
         """Add rows to the partitions of an empty or partitioned table, sorted by `order`; returns how many got any.
 
         `options` go to the Parquet writer. A partition that is too large for one task is written by several.
+        Rows that `may_be_grouped` are looked at first, and not shuffled if each partition's lie in few tasks already.
         """
         parent = f"data/{self.number}-{uuid.uuid4().hex}/{name}"
-        dealt = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        dealt = rows.withColumn(_PARTITION, partition)
+        if not (may_be_grouped and _is_grouped(dealt)):
+            dealt = dealt.hint("rebalance", _PARTITION)
         writer = dealt.sortWithinPartitions(_PARTITION, order).write.options(**options)
-        writer.partitionBy(_PARTITION).parquet(self._folder.path(parent))
+        writer.partitionBy(_PARTITION).parquet(self._folder.path(parent), compression=_COMPRESSION)
         written = [f"{parent}/{child}" for child in self._folder.names(parent) if child.startswith(f"{_PARTITION}=")]
         self._tables[name] = {**self._tables[name], "parts": [*self._tables[name]["parts"], *written]}
         return len(written)
@@ -216,6 +228,12 @@ def create_catalog(spark: SparkSession, location: str) -> Catalog:
     return (draft.commit() if absent else draft).catalog()
 
 
+def _is_grouped(rows: DataFrame) -> bool:
+    """Whether writing the rows from the tasks that hold them gives `_FILES_PER_PARTITION` at most, on average."""
+    files = rows.select(_PARTITION, F.spark_partition_id()).distinct().groupBy(_PARTITION).count()
+    return (files.agg(F.avg("count")).first()[0] or 0) <= _FILES_PER_PARTITION
+
+
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
