@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.catalog import Catalog
+from boxledger.frames import never_broadcast
 from boxledger.functions.paths import breed_name_of, file_name_of, synset_of
 from boxledger.operators.entries import first_entry_per_path, last_entry_per_path, without_copies
 from boxledger.operators.matching import grant_first_come
@@ -113,8 +114,19 @@ class LastWins(ListMerge):
         return upsert(self.stored.breeds, self.listed_breeds, "breed_id")
 
     def images(self) -> DataFrame:
-        """All images after the merge. Listed paths refresh their class and file name; sizes stay."""
-        return upsert(self.stored.images, self._described_images(), "image_id", self._is_narrowed)
+        """All images after the merge. Listed paths refresh their class and file name; sizes stay.
+
+        Each path is shuffled once, and a later join on image_id takes no second shuffle.
+        """
+        described = self._described_images()
+        rows = append_rows(self.stored.images, self.listed_images.where("is_new").select("image_id", "relative_path"))
+        classes = described.selectExpr("image_id", "breed_id AS listed_breed_id", "true AS is_listed")
+        listed = {"breed_id": F.col("listed_breed_id"), "file_name": file_name_of("relative_path")}
+        values = {name: F.when(F.col("is_listed"), value).otherwise(F.col(name)) for name, value in listed.items()}
+        is_same = values["breed_id"].eqNullSafe(F.col("breed_id")) & values["file_name"].eqNullSafe(F.col("file_name"))
+        action = F.when(F.col("is_new"), "inserted").when(is_same, "unchanged").otherwise("updated")
+        merged = rows.join(never_broadcast(classes), "image_id", "left").withColumns({**values, "action": action})
+        return merged.select(*self.stored.images.columns, "action")
 
     def splits(self) -> DataFrame:
         return upsert(self.stored.splits, self.listed_images, "image_id", self._is_narrowed)
