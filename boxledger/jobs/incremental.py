@@ -89,12 +89,13 @@ def incremental_load(
     log = change_log(before, merged._replace(breeds=breeds, images=images, splits=splits), box_differences)
 
     destination = Destination(spark, output, database=None, load_id=None)
-    layout, new_breeds, new_boxes, _ = concurrently(
+    layout, new_breeds, _ = concurrently(
         spark,
         partial(base.apply, destination.draft, changes, are_saved=True),
         breeds.join(before.breeds, "breed_id", "left_anti").count,
-        changes.boxes.count,
         partial(destination.draft.write, {CHANGE_LOG: log}),
     )
+    # The added boxes are numbered without gaps, so their ids count them.
+    new_boxes = layout.highest_bbox_id - base.layout.highest_bbox_id
     counts = LoadCounts(new_breeds, layout.image_count - base.layout.image_count, new_boxes)
     return destination.commit(counts, policy=policy.name)

@@ -23,7 +23,7 @@ from boxledger.operators.screening import id_bitmap, screen, where_set, without_
 from boxledger.schema import BOUNDING_BOXES, BREEDS, DATASET_SPLIT, IMAGES, Table
 from boxledger.session import concurrently
 from boxledger.sinks.path_index import PathIndex, partitions_for
-from boxledger.sinks.versions import Draft, TableSet, Version
+from boxledger.sinks.versions import Draft, TableSet, Version, is_grouped
 from boxledger.sources.tables import read_catalog
 from boxledger.workspace import materialize, materialize_measured, release
 
@@ -111,7 +111,8 @@ class IndexedCatalog:
     @classmethod
     def store(cls, catalog: Catalog, location: str) -> IndexedCatalog:
         """Validate, arrange and publish a whole catalog. Quantiles of the ids bound the ranges, whatever their gaps."""
-        spark, draft, image_count = catalog.spark, TableSet(catalog.spark, location).draft(), catalog.images.count()
+        spark, draft = catalog.spark, TableSet(catalog.spark, location).draft()
+        image_count, highest_image_id = catalog.images.selectExpr("count(*)", "coalesce(max(image_id), 0)").first()
         ranges = partitions_for(image_count)
         quantiles = catalog.images.approxQuantile("image_id", [k / ranges for k in range(ranges)], 0.1 / ranges)
         starts = sorted({min(int(value), 2**63 - 1) for value in quantiles[1:]})
@@ -119,11 +120,11 @@ class IndexedCatalog:
         def write(table: Table) -> None:
             rows = catalog.named()[table.name]
             draft.clear(table.name, rows.schema)
-            draft.write_partitions(table.name, rows, _range_of(starts), "image_id", image_count >= BULK_ROWS)
+            are_grouped = image_count >= BULK_ROWS and is_grouped(rows, _range_of(starts))
+            draft.write_partitions(table.name, rows, _range_of(starts), "image_id", are_grouped)
 
-        highest_image_id, highest_bbox_id, *_ = concurrently(
+        highest_bbox_id, *_ = concurrently(
             spark,
-            partial(highest_id, catalog.images, "image_id"),
             partial(highest_id, catalog.boxes, "bbox_id"),
             partial(validate, catalog),
             partial(draft.write, {BREEDS.name: catalog.named()[BREEDS.name]}),
@@ -235,8 +236,9 @@ class IndexedCatalog:
 
     def _validate(self, changed: Catalog, parent_ranges: Collection[int], vacated: DataFrame) -> None:
         """Check the changed rows among the stored images that have their paths or are their parents."""
-        parent_ids = changed.splits.select("image_id").union(changed.boxes.select("image_id"))
-        replacing = changed.images.where(F.col("image_id") <= self.layout.highest_image_id)
+        may_be_stored = F.col("image_id") <= self.layout.highest_image_id
+        parent_ids = changed.splits.select("image_id").union(changed.boxes.select("image_id")).where(may_be_stored)
+        replacing = changed.images.where(may_be_stored)
         mentions = [
             self._near(IMAGES, parent_ranges, parent_ids).select("image_id"),
             self.paths.near_paths(changed.images),
@@ -306,7 +308,8 @@ def _patch(draft: Draft, table: Table, starts: Sequence[int], added: _Measured,
         else:
             kept = without_keys(stored, keys, table.key)
         may_be_grouped = bitmap is not None and added.row_count >= BULK_ROWS
-        draft.write_partitions(table.name, added.rows.unionByName(kept), _range_of(starts), "image_id", may_be_grouped)
+        are_grouped = may_be_grouped and is_grouped(added.rows, _range_of(starts), stored.inputFiles())
+        draft.write_partitions(table.name, added.rows.unionByName(kept), _range_of(starts), "image_id", are_grouped)
 
 
 def _range_of(starts: Sequence[int]) -> Column:

@@ -112,7 +112,8 @@ def surplus_boxes(stored_boxes: DataFrame, differences: DataFrame) -> DataFrame:
     lone = too_many.where("stored_copies = 1").withColumnRenamed("oldest_id", "bbox_id")
     repeated = too_many.where("stored_copies > 1")
     copies = screen(stored_boxes, F.col("image_id"), repeated, F.col("image_id")).join(repeated, [*_BOX, "source"])
-    counted = copies.withColumns({"block": F.shiftright("bbox_id", 20), "one": F.lit(1)})
+    # The running totals go over the copies twice.
+    counted = materialize(copies).withColumns({"block": F.shiftright("bbox_id", 20), "one": F.lit(1)})
     later = running_totals(counted, _BOX, "bbox_id", {"copies": "one"}).where("running_copies > wanted_copies")
     return lone.select(*stored_boxes.columns).union(later.select(*stored_boxes.columns))
 

@@ -127,7 +127,9 @@ class PathIndex:
         if len(few) <= PUSHED_KEYS:
             is_wanted = f"{_KEY} IN ({', '.join(f'{value}L' for value in few)})" if few else "false"
             return partitions_of(few).where(is_wanted).drop(_KEY)
-        remainders = _remainders(hashes, "wanted_hash", max(widths))
+        # If the keys seen so far lie in every partition, a pass over all keys could not rule any out.
+        needs_all = len({value % max(widths) for value in few}) == max(widths)
+        remainders = few if needs_all else _remainders(hashes, "wanted_hash", max(widths))
         return screen(partitions_of(remainders), F.col(_KEY), hashes, F.col("wanted_hash")).drop(_KEY)
 
 

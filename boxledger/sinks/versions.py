@@ -114,16 +114,16 @@ class Draft(Version):
             self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, f"{parent}/{name}"]}
 
     def write_partitions(
-        self, name: str, rows: DataFrame, partition: Column, order: str, may_be_grouped: bool = False, **options: Any
+        self, name: str, rows: DataFrame, partition: Column, order: str, are_grouped: bool = False, **options: Any
     ) -> int:
         """Add rows to the partitions of an empty or partitioned table, sorted by `order`; returns how many got any.
 
         `options` go to the Parquet writer. A partition that is too large for one task is written by several.
-        Rows that `may_be_grouped` are looked at first, and not shuffled if each partition's lie in few tasks already.
+        Rows that `are_grouped`, as `is_grouped` tells, are not shuffled.
         """
         parent = f"data/{self.number}-{uuid.uuid4().hex}/{name}"
         dealt = rows.withColumn(_PARTITION, partition)
-        if not (may_be_grouped and _is_grouped(dealt)):
+        if not are_grouped:
             dealt = dealt.hint("rebalance", _PARTITION)
         writer = dealt.sortWithinPartitions(_PARTITION, order).write.options(**options)
         writer.partitionBy(_PARTITION).parquet(self._folder.path(parent), compression=_COMPRESSION)
@@ -228,10 +228,15 @@ def create_catalog(spark: SparkSession, location: str) -> Catalog:
     return (draft.commit() if absent else draft).catalog()
 
 
-def _is_grouped(rows: DataFrame) -> bool:
-    """Whether writing the rows from the tasks that hold them gives `_FILES_PER_PARTITION` at most, on average."""
-    files = rows.select(_PARTITION, F.spark_partition_id()).distinct().groupBy(_PARTITION).count()
-    return (files.agg(F.avg("count")).first()[0] or 0) <= _FILES_PER_PARTITION
+def is_grouped(rows: DataFrame, partition: Column, stored_files: Collection[str] = ()) -> bool:
+    """Whether writing the rows from the tasks that hold them gives `_FILES_PER_PARTITION` at most, on average.
+
+    `stored_files` are rewritten along with them. Each lies in one partition, so it is counted without being read.
+    """
+    pieces = rows.select(partition.alias(_PARTITION), F.spark_partition_id()).distinct()
+    files = Counter(dict(pieces.groupBy(_PARTITION).count().collect()))
+    files.update(_partition_of(path.rpartition("/")[0]) for path in stored_files)
+    return files.total() <= _FILES_PER_PARTITION * len(files)
 
 
 def _partition_of(folder: str) -> int:

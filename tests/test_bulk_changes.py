@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from boxledger.jobs.incremental import incremental_load
-from boxledger.jobs.indexed_catalog import IndexedCatalog
+from boxledger.jobs.indexed_catalog import Changes, IndexedCatalog
 from boxledger.jobs.load import FIRST_WINS
 from boxledger.operators import box_updates
+from boxledger.sinks.versions import is_grouped
 from boxledger.sources.tables import read_table
 from tests.support.inputs import document
 from tests.support.tables import assert_same_rows, frame, numbered_catalog, numbered_path, write_data_folder
@@ -30,6 +33,35 @@ def test_a_large_delivery_is_not_shuffled_again_to_be_stored(spark, output, tmp_
     assert work.shuffled < 31 * IMAGES
 
 
+def test_the_rows_of_a_rewritten_range_are_read_only_to_be_written(spark, output, tmp_path):
+    catalog = numbered_catalog(spark, 5 * IMAGES)
+    indexed = IndexedCatalog.store(catalog, output)
+    added = catalog.boxes.where("bbox_id % 10 = 0").selectExpr("bbox_id + 1000000 AS bbox_id", "* EXCEPT (bbox_id)")
+    removed, draft = catalog.boxes.where("bbox_id % 1000 = 1"), indexed.version.draft_next()
+    with measured_work(spark, tmp_path) as work:
+        indexed.apply(draft, Changes(catalog.breeds, catalog.images.limit(0), catalog.splits.limit(0), added, removed))
+    assert_same_rows(draft.catalog().boxes, catalog.boxes.exceptAll(removed).union(added))
+    assert work.read < 48 * IMAGES
+
+
+def test_stored_files_count_towards_the_files_of_their_partition(spark):
+    rows = spark.createDataFrame([(1,), (1,), (None,)], "image_id long").coalesce(1)
+    partition, files = F.coalesce("image_id", F.lit(0)), [f"images/part=1/{number}.parquet" for number in range(5)]
+    assert is_grouped(rows, partition, files[:4]) and not is_grouped(rows, partition, files)
+    assert is_grouped(rows.limit(0), partition)
+
+
+def test_the_oldest_copy_stays_among_null_and_repeated_boxes(spark):
+    copies = [(bbox_id, 7, 0, 0, 2, 2, "annotation") for bbox_id in (10, 20, 20, 30)]
+    stored = frame(spark, "bounding_boxes", [*copies, (40, None, 0, 0, 2, 2, "annotation"), (50, 7, 0, 0, 2, 2, None)])
+    differences = spark.sql(
+        "SELECT 7L AS image_id, 0L AS xmin, 0L AS ymin, 2L AS xmax, 2L AS ymax, "
+        "4L AS stored_copies, 1L AS wanted_copies, 10L AS oldest_id"
+    )
+    assert_same_rows(box_updates.surplus_boxes(stored, differences), copies[1:])
+    assert box_updates.surplus_boxes(stored.limit(0), differences.limit(0)).isEmpty()
+
+
 def test_scattered_rows_are_still_gathered_into_few_files(spark, output):
     catalog = numbered_catalog(spark, IMAGES)
     version = IndexedCatalog.store(catalog._replace(images=catalog.images.repartition(8, "image_id")), output).version

@@ -98,3 +98,13 @@ def test_a_small_batch_reads_a_small_part_of_a_large_catalog(
         with measured_work(spark, tmp_path) as work:
             assert tuples(plan(spark, str(folder), output)) == expected
         assert 0 < work.read < IMAGES / 10 and work.shuffled < 100
+
+
+def test_many_keys_are_not_read_again_to_find_their_partitions(spark, output, tmp_path):
+    index = IndexedCatalog.store(numbered_catalog(spark, 1000), output).paths
+    wanted = paths(spark, [None, numbered_path(7), *map(numbered_path, range(50_000))])
+    wanted.coalesce(1).write.parquet(str(tmp_path / "wanted"))
+    with measured_work(spark, tmp_path) as work:
+        found = index.near_paths(spark.read.parquet(str(tmp_path / "wanted"))).collect()
+    assert_same_rows(found, [(10 * number, numbered_path(number)) for number in range(1000)])
+    assert work.read < 1.5 * 50_000
