Reuse the first load's work in the reload of ingest_reload

Symptom: ingest_reload read 31.8 million rows in 81 scans and 108 stages to load 488,000 images twice.
Evidence: The second load decoded and grouped the same lists, chose and parsed the same annotation files (5.2 million rows, 68 CPU s), and rewrote and rechecked boxes that were already published and valid.
Fix: Inside shared_reads, a later load takes the decoded lists, their last entries and, if it adds no image, the parsed files from the earlier one; it still merges into the published tables, validates and commits, and appends its boxes to the stored ones.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1958 -> 1540 s, shuffle 4.76 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.93 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 8798 -> 5710 s, shuffle 28.53 -> 22.98 GB, spill 0.00 -> 0.00 GB, read 29.13 -> 18.63 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2206 -> 1439 s, shuffle 4.76 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.93 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -150,6 +150,23 @@ class LastWins(ListMerge):
         return _describe_images(images, breeds)
 
 
+class RepeatedLastWins(LastWins):
+    """An `earlier` merge's entries, upserted into any catalog from the last entries that it saved. Ids are its own."""
+
+    def __init__(self, stored: Catalog, earlier: LastWins):
+        super().__init__(stored, earlier.entries)
+        self._earlier = earlier
+
+    @cached_property
+    def listed_breeds(self) -> DataFrame:
+        per_synset = self._earlier.listed_breeds.drop("breed_id", "is_new")
+        return resolve_ids(per_synset, self.stored.breeds, "synset", "breed_id")
+
+    @cached_property
+    def listed_images(self) -> DataFrame:
+        return self._with_image_ids(self._earlier.listed_images.drop("image_id", "is_new"))
+
+
 class FirstWins(ListMerge):
     """Insert if absent: stored rows never change, and only train entries create classes. Added rows are `is_new`."""
 
