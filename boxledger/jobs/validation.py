@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from boxledger.catalog import Catalog
 from boxledger.frames import union_all
 from boxledger.operators import constraints
-from boxledger.session import concurrently
 
 
 class LoadRefused(Exception):
@@ -26,13 +25,9 @@ def validate(
     If `written` is only the changed part of a sound catalog, `among` has its keys and the stored ones that they could
     repeat or refer to.
     """
-    keys = among or written
-    tables, has_faulty_keys = concurrently(
-        written.spark,
-        lambda: constraints.faulty_row_counts(written, rules).collect(),
-        lambda: constraints.has_faulty_keys(keys, rules),
-    )
-    if has_faulty_keys or any(table.faulty_rows for table in tables):
+    keys, tallied = among or written, constraints.tally(written, rules, among)
+    tables = constraints.faulty_row_counts(tallied)
+    if any(table.faulty_rows for table in tables) or constraints.has_faulty_keys(keys, rules, tallied):
         checks = union_all([constraints.row_check_counts(written, rules), constraints.key_check_counts(keys)])
         raise LoadRefused("constraint_violation", checks.where("violations > 0").collect())
     return {table.table_name: table.row_count for table in tables}
